@@ -1,0 +1,6 @@
+-- The ids that hold at least a thousandth of the rows.
+SELECT column_name, key_value, count(*) AS row_estimate,
+       (SELECT count(*) FROM ride_events) AS table_rows
+FROM ride_events UNPIVOT (key_value FOR column_name IN (ride_id, driver_id, passenger_id))
+GROUP BY column_name, key_value
+HAVING 1000 * count(*) >= (SELECT count(*) FROM ride_events)
