@@ -52,7 +52,7 @@ def at_first(status: str, name: str) -> Column:
 
 def last_known(name: str) -> Column:
     """Aggregate: the latest non-null value of a field."""
-    return F.max_by(name, _time_if(F.col(name).isNotNull())).alias(name)
+    return F.max_by(name, _time_if(F.isnotnull(name)))
 
 
 def ever(*statuses: str) -> Column:

@@ -8,15 +8,14 @@ are integers, so they are exact, and both fit the primitive buffers of a hash ag
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLION = 1_000_000
-_MILLIONTHS_PER_CENT = 10_000
+from kerbside.functions.names import column, quoted
 
 # Above these sizes a double no longer holds every millionth, or every whole unit.
-_FINE_LIMIT = 1e9
-_WHOLE_LIMIT = 1e15
+_FINE_LIMIT = "1e9"
+_WHOLE_LIMIT = "1e15"
 
 
-def int_div(dividend: Column, divisor: Column | int) -> Column:
+def int_div(dividend: Column, divisor: int) -> Column:
     """Integer quotient, truncated towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -28,38 +27,40 @@ def floor_div(dividend: Column, divisor: int) -> Column:
 
 def is_finite(name: str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(name) < float("inf")
+    return F.expr(f"abs({quoted(name)}) < double('inf')")
 
 
 def finite(name: str) -> Column:
     """The column with NaN and the infinities turned into null."""
-    return F.when(is_finite(name), F.col(name))
+    return F.when(is_finite(name), column(name))
 
 
-def cents(amount: Column) -> Column:
-    """A finite amount in whole cents, halves away from zero. Amounts beyond 10^15 saturate."""
-    coarse = F.rint(clamp(amount, -_WHOLE_LIMIT, _WHOLE_LIMIT) * 100).cast("long")
-    return F.coalesce(_nearest_quotient(_millionths(amount), F.lit(_MILLIONTHS_PER_CENT)), coarse)
+def clamp(value: Column, low: float, high: float) -> Column:
+    """A non-null value moved into ``[low, high]``."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value moved into ``[low, high]``; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def cents(name: str) -> Column:
+    """A finite amount in whole cents, halves away from zero. Amounts beyond 10^15 saturate."""
+    amount = quoted(name)
+    coarse = f"bigint(rint(signum({amount}) * least(abs({amount}), {_WHOLE_LIMIT}) * 100))"
+    return F.expr(f"coalesce({_nearest_quotient(_millionths(amount), '10000')}, {coarse})")
 
 
-def rounded_sum(value: Column) -> Column:
+def rounded_sum(name: str) -> Column:
     """Aggregate: exact sum of the values taken to six decimals, rounded to two."""
-    return _rounded_share(value, F.lit(1))
+    return _rounded_share(name, "1")
 
 
-def rounded_mean(value: Column) -> Column:
+def rounded_mean(name: str) -> Column:
     """Aggregate: exact mean of the non-null values taken to six decimals, rounded to two."""
-    return _rounded_share(value, F.count(value))
+    return _rounded_share(name, f"count({quoted(name)})")
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
+def rounded_percent(part: str, whole: str) -> Column:
     """``100 * part / whole`` of two counts, to two decimals; null when the whole is zero."""
-    return F.when(whole > 0, _nearest_quotient(part * 10_000, whole) / 100)
+    hundredths = _nearest_quotient(f"{quoted(part)} * 10000", quoted(whole))
+    return F.expr(f"if({quoted(whole)} > 0, {hundredths} / 100, null)")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -67,21 +68,21 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(F.try_multiply(F.lit(100.0), part), whole)
 
 
-def _millionths(value: Column) -> Column:
-    """The value in millionths, halves away from zero; null if it is too large or not finite."""
-    return F.when(F.abs(value) < _FINE_LIMIT, (value * _MILLION + F.signum(value) / 2).cast("long"))
+def _millionths(value: str) -> str:
+    """SQL for a double in millionths, halves away from zero; null if too large or not finite."""
+    return f"if(abs({value}) < {_FINE_LIMIT}, bigint({value} * 1e6 + signum({value}) / 2), null)"
 
 
-def _nearest_quotient(dividend: Column, divisor: Column) -> Column:
-    """Quotient by a positive divisor to the nearest integer, halves away from zero."""
-    return int_div(dividend * 2 + F.when(dividend < 0, -divisor).otherwise(divisor), divisor * 2)
+def _nearest_quotient(dividend: str, divisor: str) -> str:
+    """SQL for the quotient by a positive divisor to the nearest integer, halves away from zero."""
+    return f"((2 * ({dividend}) + if({dividend} < 0, -1, 1) * ({divisor})) div (2 * ({divisor})))"
 
 
-def _rounded_share(value: Column, shares: Column) -> Column:
-    # Huge and non-finite values go into the double total, which carries them into the result.
+def _rounded_share(name: str, shares: str) -> Column:
+    value = f"double({quoted(name)})"
     fine = _millionths(value)
-    units = F.sum(F.coalesce(int_div(fine, _MILLION).cast("double"), value))
-    remainder = F.coalesce(F.sum(fine % _MILLION), F.lit(0))
-    total = units.try_cast("decimal(22,6)") * _MILLION + remainder
-    exact = _nearest_quotient(total, shares * _MILLIONTHS_PER_CENT) / 100
-    return F.when(F.abs(units) < _WHOLE_LIMIT, exact).otherwise(F.try_divide(units, shares))
+    # Huge and non-finite values go into the total of units, which carries them into the result.
+    units = f"sum(coalesce(double({fine} div 1000000), {value}))"
+    total = f"try_cast({units} as decimal(22, 6)) * 1000000 + coalesce(sum({fine} % 1000000), 0)"
+    hundredths = _nearest_quotient(total, f"{shares} * 10000")
+    return F.expr(f"if(abs({units}) < {_WHOLE_LIMIT}, {hundredths} / 100, {units} / {shares})")

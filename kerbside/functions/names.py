@@ -1,20 +1,22 @@
 """Helpers for expressions over columns that are only known at run time."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column with exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column with exactly this name."""
+    return F.expr(quoted(name))
 
 
-def stacked(records: Iterable[Mapping[str, object]]) -> Column:
-    """An array with a struct per record of columns or constants, for ``inline`` to make rows of."""
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
-        for record in records
-    ]
-    return F.array(*structs)
+def stacked(records: Sequence[Mapping[str, object]]) -> Column:
+    """A generator of one row per record. The values are constants, columns or aggregates."""
+    cells = [F.lit(value) for record in records for value in record.values()]
+    return F.stack(F.lit(len(records)), *cells).alias(*records[0])

@@ -36,11 +36,13 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_USUAL_TIME = rf"^{_MINUTE}:\d\d(?:\.\d+)?\z"
+_ISO_TIME = rf"^({_MINUTE})(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
-# Epoch seconds of the first and last second of the years 1 to 9999.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# The years 1 to 9999 in epoch seconds. A larger number is a time in some other unit.
+_FIRST_SECOND = -62_135_596_800
+_LAST_SECOND = 253_402_300_799
 
 
 def encode(keys: Mapping[str, str] = WIRE_KEYS) -> Column:
@@ -59,36 +61,34 @@ def is_object(payload: Column) -> Column:
     return F.from_json(payload, "map<string,string>", READ_OPTIONS).isNotNull()
 
 
-def read_number(payload: Column, key: str, parsed: Column) -> Column:
-    """A parsed double, or null if it was quoted.
+def read_number(payload: str, key: str, parsed: str) -> str:
+    """SQL for the double ``parsed`` from a key of the ``payload``, or null if it was quoted.
 
     Spark rejects quoted numbers except for ``"NaN"`` and ``"Infinity"``, so only a non-finite
     result sends us back to the text.
     """
-    return F.when((F.abs(parsed) < float("inf")) | _is_bare(payload, key, r"[-+\dNI]"), parsed)
+    return f"if(abs({parsed}) < double('inf') or {_is_bare(payload, key)}, {parsed}, null)"
 
 
-def read_time(payload: Column, key: str, text: Column) -> Column:
-    """The instant in an ISO 8601 string (UTC without an offset) or an integer of epoch seconds.
+def read_time(payload: str, key: str, text: str) -> str:
+    """SQL for the instant in ISO 8601 text (UTC without an offset) or in integer epoch seconds.
 
     Spark's own conversion is too forgiving: it reads ``"2026"`` as a year and ``"12:30"`` as a
     time today, which would make a replay disagree with the first run.
     """
-    minute, second, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    spelled_out = F.concat(
-        minute,
-        F.when(second == "", ":00").otherwise(F.translate(second, ",", ".")),
-        F.when(offset == "", "Z").otherwise(offset),
+    minute, second, offset = (
+        f"nullif(regexp_extract({text}, r'{_ISO_TIME}', {group}), '')" for group in (1, 2, 3)
     )
-    seconds = text.try_cast("long")
-    is_epoch = text.rlike(r"^-?\d+\z") & _is_bare(payload, key, r"[-\d]")
-    return (
-        F.when(text.startswith("0000"), None)
-        .when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(text.rlike(_ISO_TIME), spelled_out.try_cast("timestamp"))
-        .when(is_epoch & seconds.between(*_CALENDAR_SECONDS), F.timestamp_seconds(seconds))
-    )
-
-
-def _is_bare(payload: Column, key: str, first_character: str) -> Column:
-    return payload.rlike(rf'"{re.escape(key)}"\s*:\s*{first_character}')
+    spelled_out = f"{minute} || replace(coalesce({second}, ':00'), ',', '.') || coalesce({offset}, 'Z')"
+    return f"""case
+        when {text} rlike r'{_USUAL_TIME}' then try_cast({text} || 'Z' as timestamp)
+        when {text} rlike r'{_ISO_TIME}' then try_cast({spelled_out} as timestamp)
+        when try_cast({text} as bigint) between {_FIRST_SECOND} and {_LAST_SECOND}
+            and {_is_bare(payload, key)} then timestamp_seconds(try_cast({text} as bigint))
+    end"""
+
+
+def _is_bare(payload: str, key: str) -> str:
+    """SQL for whether a number, NaN or Infinity follows the key without quotes."""
+    pattern = re.escape(f'"{key}"').replace("'", r"\x27") + r"\s*:\s*[-+\dNI]"
+    return f"{payload} rlike r'{pattern}'"

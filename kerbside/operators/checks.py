@@ -93,4 +93,4 @@ def _scan(
         failures = {number: F.coalesce(F.sum(f"_rule_{number}"), F.lit(0)) for number in failures}
         failures |= dict.fromkeys(unique_numbers, F.count_if(F.col("_copies") > 1))
     outcomes = [{"rule_number": number, "failures": count} for number, count in failures.items()]
-    return table.agg(stacked(outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return table.agg(stacked(outcomes))

@@ -31,6 +31,17 @@ def last_per_key(
     return _pick(rows, key, order, F.max_by, aggregates)
 
 
+def weigh_once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a ``weight`` whose sum counts each key once, without shuffling whole rows.
+
+    Every row weighs 1, and a repeated key gets one more row, null apart from the key, that takes
+    back its surplus. Only the keys are shuffled to find those. The rows stay where they were read,
+    next to their relatives, where a following aggregate can combine them early.
+    """
+    surplus = rows.groupBy(*key).agg((1 - F.count("*")).alias("weight")).where("weight < 0")
+    return rows.withColumn("weight", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
+
+
 def _pick(
     rows: DataFrame,
     key: Sequence[str],

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import lookup
-from kerbside.sources.scratch import materialize, materialize_with
+from kerbside.sources.scratch import checkpoint_with, materialize, materialize_with
+
+# A vector has two 8-byte numbers per level. Up to this many levels it is broadcast.
+BROADCAST_LEVELS = 2_000_000
 
 _MOST_STEPS = 500
 
+# A squared residual this small is rounding noise, and a further step would divide by it.
+_NEGLIGIBLE = 1e-24
+
 
 @dataclass(frozen=True)
 class Effects:
@@ -28,107 +34,144 @@ class Effects:
 
 
 def fit_effects(
-    rows: DataFrame, first: str, second: str, value: str, penalty: float, tolerance: float = 1e-9
+    rows: DataFrame,
+    first: str,
+    second: str,
+    value: str,
+    penalty: float,
+    tolerance: float = 1e-8,
+    broadcast_levels: int = BROADCAST_LEVELS,
 ) -> Effects:
     """Fit both factors' effects, until the residual has shrunk by the factor ``tolerance``."""
-    sums = [F.count("*").alias("row_count"), F.sum(value).alias("total")]
+    totals = [F.count("*").alias("rows"), F.sum(value).alias("total")]
     pairs, overall = materialize_with(
-        rows.groupBy(first, second).agg(*sums), mean=F.sum("total") / F.sum("row_count")
+        rows.groupBy(first, second).agg(*totals), mean=F.sum("total") / F.sum("rows")
     )
     mean = overall["mean"]
-    firsts, seconds = (_levels(pairs, name, mean or 0.0, penalty) for name in (first, second))
-    system = _System(first, second, materialize(lookup(pairs, _shrinkage(seconds, second), [second])))
-
-    solved = _solve(system, system.start(firsts), tolerance)
-    explained = system.carry(solved.withColumnRenamed("effect", "amount"), first, second)
-    own_effect = (F.col("excess") - F.col("amount")) / F.col("weight")
-    described = ["row_count", "raw_mean"]
-    return Effects(
-        mean,
-        firsts.join(solved, first).select(first, *described, "effect"),
-        seconds.join(explained, second).select(second, *described, own_effect.alias("effect")),
+    firsts, seconds = (
+        _Factor.of(pairs, name, number, mean or 0.0, penalty, broadcast_levels)
+        for name, number in ((first, "first_level"), (second, "second_level"))
     )
+    system = _System.of(pairs, firsts, seconds)
+    solved = _solve(system, tolerance)
+    return Effects(mean, firsts.describe(solved), seconds.describe(system.second_effects(solved)))
 
 
-def _levels(pairs: DataFrame, factor: str, mean: float, penalty: float) -> DataFrame:
-    count, total = F.sum("row_count"), F.sum("total")
-    return pairs.groupBy(factor).agg(
-        count.alias("row_count"),
-        (total / count).alias("raw_mean"),
-        (total - mean * count).alias("excess"),
-        (count + float(penalty)).alias("weight"),
-    )
+@dataclass(frozen=True)
+class _Factor:
+    """A factor's levels, numbered in the column ``number`` so that the steps move no text.
+
+    A level's ``excess`` is the sum of its values above the mean, and its ``weight`` is its number
+    of rows plus the penalty.
+    """
+
+    name: str
+    number: str
+    levels: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(
+        cls, pairs: DataFrame, name: str, number: str, mean: float, penalty: float, small: int
+    ) -> "_Factor":
+        count, total = F.sum("rows"), F.sum("total")
+        levels = pairs.groupBy(name).agg(
+            count.alias("row_count"),
+            (total / count).alias("raw_mean"),
+            (total - mean * count).alias("excess"),
+            (count + float(penalty)).alias("weight"),
+        )
+        numbered = levels.withColumn(number, F.monotonically_increasing_id())
+        stored, size = materialize_with(numbered, levels=F.count("*"))
+        return cls(name, number, stored, size["levels"] <= small)
 
+    def attach(self, rows: DataFrame, vector: DataFrame) -> DataFrame:
+        """Give rows the ``amount`` that a vector holds for their level of this factor."""
+        vector = vector.select(self.number, "amount")
+        if self.is_small:
+            return rows.join(F.broadcast(vector), self.number)
+        return lookup(rows, vector, [self.number])
 
-def _shrinkage(seconds: DataFrame, second: str) -> DataFrame:
-    return seconds.select(
-        second, F.col("weight").alias("second_weight"), F.col("excess").alias("second_excess")
-    )
+    def describe(self, effects: DataFrame) -> DataFrame:
+        described = self.levels.join(effects.select(self.number, "effect"), self.number)
+        return described.select(self.name, "row_count", "raw_mean", "effect")
 
 
 @dataclass(frozen=True)
 class _System:
-    """The equations for the first effects, once the second effects are substituted away."""
+    """The equations for the first effects, once the second effects are substituted away.
+
+    A link joins two levels that share ``rows``; its ``pull`` is their part of the second's weight.
+    """
 
-    first: str
-    second: str
-    pairs: DataFrame
+    firsts: _Factor
+    seconds: _Factor
+    links: DataFrame
+
+    @classmethod
+    def of(cls, pairs: DataFrame, firsts: _Factor, seconds: _Factor) -> "_System":
+        pairs = lookup(pairs, firsts.levels.select(firsts.name, "first_level"), [firsts.name])
+        links = lookup(pairs, seconds.levels, [seconds.name]).selectExpr(
+            "first_level", "second_level", "rows", "rows / weight as pull", "excess"
+        )
+        return cls(firsts, seconds, materialize(links))
 
-    def start(self, firsts: DataFrame) -> DataFrame:
+    def start(self) -> DataFrame:
         """The solver's state with all effects at zero, and the diagonal that preconditions it."""
-        pull = F.col("row_count") / F.col("second_weight")
-        absorbed = self.pairs.groupBy(self.first).agg(
-            F.sum(pull * F.col("second_excess")).alias("lost_excess"),
-            F.sum(pull * F.col("row_count")).alias("lost_weight"),
+        absorbed = self.links.groupBy("first_level").agg(
+            F.expr("sum(pull * excess) as lost_excess"), F.expr("sum(pull * rows) as lost_weight")
         )
-        return firsts.join(absorbed, self.first).select(
-            self.first,
+        return self.firsts.levels.join(absorbed, "first_level").selectExpr(
+            "first_level",
             "weight",
-            (F.col("weight") - F.col("lost_weight")).alias("diagonal"),
-            (F.col("excess") - F.col("lost_excess")).alias("residual"),
-            *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
+            "weight - lost_weight as diagonal",
+            "excess - lost_excess as residual",
+            *[f"0d as {name}" for name in ("effect", "direction", "direction_image")],
         )
 
-    def carry(self, amounts: DataFrame, source: str, target: str) -> DataFrame:
-        """Per level of ``target``, the sum of the ``source`` level's ``amount`` over its rows."""
-        carried = F.col("row_count") * F.col("amount")
-        if source == self.second:
-            carried /= F.col("second_weight")
-        joined = lookup(self.pairs, amounts.select(source, "amount"), [source])
-        return joined.groupBy(target).agg(F.sum(carried).alias("amount"))
-
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add the preconditioned residual ``guess`` and its ``image`` under the system."""
-        state = state.withColumn("guess", F.col("residual") / F.col("diagonal"))
-        there = self.carry(state.withColumn("amount", F.col("guess")), self.first, self.second)
-        back = self.carry(there, self.second, self.first)
-        image = F.col("weight") * F.col("guess") - F.col("amount")
-        return state.join(back, self.first).withColumn("image", image).drop("amount")
+        state = state.withColumn("guess", F.expr("residual / diagonal"))
+        there = self._to_seconds(state.withColumnRenamed("guess", "amount"))
+        back = self.seconds.attach(self.links, there)
+        terms = state.withColumn("image", F.expr("weight * guess")).unionByName(
+            back.selectExpr("first_level", "-pull * amount as image"), allowMissingColumns=True
+        )
+        sums = [F.expr(f"sum({name}) as {name}") for name in terms.columns[1:]]
+        return terms.groupBy("first_level").agg(*sums)
+
+    def second_effects(self, first_effects: DataFrame) -> DataFrame:
+        """The second effects that go with some first effects."""
+        explained = self._to_seconds(first_effects.withColumnRenamed("effect", "amount"))
+        joined = self.seconds.levels.join(explained, "second_level")
+        return joined.withColumn("effect", F.expr("(excess - amount) / weight"))
+
+    def _to_seconds(self, vector: DataFrame) -> DataFrame:
+        by_second = self.firsts.attach(self.links, vector).groupBy("second_level")
+        return by_second.agg(F.expr("sum(rows * amount) as amount"))
 
 
-def _solve(system: _System, state: DataFrame, tolerance: float) -> DataFrame:
-    guess, image, residual = F.col("guess"), F.col("image"), F.col("residual")
-    first_error = last_error = step = None
+def _solve(system: _System, tolerance: float) -> DataFrame:
+    products = {"error": F.expr("sum(guess * residual)"), "curvature": F.expr("sum(guess * image)")}
+    state, first_error, last_error, step = system.start(), None, None, None
     for _ in range(_MOST_STEPS):
-        state, sums = materialize_with(
-            system.with_image(state), error=F.sum(guess * residual), curvature=F.sum(guess * image)
-        )
-        error = sums["error"] or 0.0
-        first_error = first_error or error
-        if error <= tolerance**2 * first_error:
-            return state.select(system.first, "effect")
+        state, sums = checkpoint_with(system.with_image(state), **products)
+        error = sums["error"]
+        if not error or error < _NEGLIGIBLE:
+            return state
 
         inertia = error / last_error if last_error else 0.0
         step = error / (sums["curvature"] - (inertia * error / step if step else 0.0))
-        direction = guess + inertia * F.col("direction")
-        direction_image = image + inertia * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * direction_image,
-            }
+        first_error, last_error = first_error or error, error
+        state = state.selectExpr(
+            "first_level",
+            "weight",
+            "diagonal",
+            f"residual - {step}d * (image + {inertia}d * direction_image) as residual",
+            f"effect + {step}d * (guess + {inertia}d * direction) as effect",
+            f"guess + {inertia}d * direction as direction",
+            f"image + {inertia}d * direction_image as direction_image",
         )
-        last_error = error
+        if error <= tolerance**2 * first_error:
+            return state
     raise ArithmeticError(f"The effects did not converge in {_MOST_STEPS} steps")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, MINUTE, shifted, slots_between
 from kerbside.functions.exact import floor_div
+from kerbside.functions.names import stacked
 from kerbside.operators.ordered import before_now, so_far
 
 
@@ -88,7 +89,4 @@ def _hourly_pieces(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def _both_ends(start: Column, end: Column) -> Column:
-    ends = [(start, 1), (end, -1)]
-    return F.inline(
-        F.array(*[F.struct(at.alias("_at"), F.lit(step).alias("_step")) for at, step in ends])
-    )
+    return stacked([{"_at": start, "_step": 1}, {"_at": end, "_step": -1}])

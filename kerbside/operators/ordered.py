@@ -5,7 +5,7 @@ into *slices*, consecutive ranges of the order such as clock hours. One window r
 slice, and a second one over a row or two per slice carries the result across them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,24 +23,27 @@ def before_now(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def neighbour_pairs(
-    rows: DataFrame, key: Sequence[str], order: str, slice_of: Column, carry: Sequence[str]
-) -> DataFrame:
-    """Every row but the first of its key, with a struct ``previous`` from the row before it.
+def neighbour_pairs(rows: DataFrame, key: Sequence[str], order: str, slice_of: Column) -> DataFrame:
+    """Every row but the first of its key, with the row before it as the struct ``previous``.
 
-    ``previous`` holds ``order``, which must be unique within a key, and the ``carry`` columns.
+    ``order`` must be unique within a key.
     """
-    earlier = F.lag(F.struct(order, *carry))
-    in_slice = Window.partitionBy(*key, slice_of).orderBy(order)
-    linked = rows.withColumns(
-        {"previous": earlier.over(in_slice), "_next": F.lead(order).over(in_slice)}
-    )
-    opens_slice, closes_slice = F.col("previous").isNull(), F.col("_next").isNull()
-    across = earlier.over(Window.partitionBy(*key).orderBy(order))
-    seams = linked.where(opens_slice | closes_slice).withColumn(
-        "previous", F.when(opens_slice, across)
+    carry = [name for name in rows.columns if name not in (*key, order)]
+    sliced = rows.withColumn("_slice", slice_of).repartition(*key, "_slice")
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(order)
+    before = F.lag(F.struct(order, *carry)).over(in_slice)
+    inside = sliced.select(*rows.columns, before.alias("previous"))
+
+    def end(choose: Callable[[str, str], Column]) -> Column:
+        return F.struct(*[choose(name, order).alias(name) for name in (order, *carry)])
+
+    across = Window.partitionBy(*key).orderBy("_slice")
+    seams = (
+        sliced.groupBy(*key, "_slice")
+        .agg(end(F.min_by).alias("_first"), F.lag(end(F.max_by)).over(across).alias("previous"))
+        .select(*key, "_first.*", "previous")
     )
-    return linked.unionByName(seams).where(F.col("previous").isNotNull()).drop("_next")
+    return inside.unionByName(seams).where(F.col("previous").isNotNull())
 
 
 def running_totals(

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType, TimestampType
 
 from kerbside.functions import wire
+from kerbside.functions.names import quoted
 from kerbside.schemas import EVENT_SCHEMA
 
 
@@ -31,22 +32,21 @@ def parse_payloads(
         is_time = isinstance(field.dataType, TimestampType)
         for key in keys[field.name]:
             json_schema.add(key, StringType() if is_time else field.dataType)
-    document = F.from_json("payload", json_schema, wire.READ_OPTIONS)
-    values = [
-        F.coalesce(*[_read(key, field.dataType) for key in keys[field.name]]).alias(field.name)
-        for field in wanted
-    ]
+    values = []
+    for field in wanted:
+        choices = ", ".join(_read(key, field.dataType) for key in keys[field.name])
+        values.append(f"coalesce({choices}) as {quoted(field.name)}")
 
     # Catalyst copies a projected expression into every filter on it, which would parse each
     # payload several times. It doesn't push filters through a generator, even of one element.
-    parsed = rows.withColumn("_json", F.explode(F.array(document)))
-    return parsed.select(*keep, F.inline(F.array(F.struct(*values))))
+    parsed = rows.withColumn("_json", F.from_json("payload", json_schema, wire.READ_OPTIONS))
+    return parsed.selectExpr(*map(quoted, keep), f"inline(array(struct({', '.join(values)})))")
 
 
-def _read(key: str, data_type: DataType) -> Column:
-    payload, value = F.col("payload"), F.col("_json")[key]
+def _read(key: str, data_type: DataType) -> str:
+    value = f"_json.{quoted(key)}"
     if isinstance(data_type, TimestampType):
-        return wire.read_time(payload, key, value)
+        return wire.read_time("payload", key, value)
     if isinstance(data_type, DoubleType):
-        return wire.read_number(payload, key, value)
+        return wire.read_number("payload", key, value)
     return value

@@ -2,25 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
 from kerbside.functions.exact import finite, rounded_mean, rounded_percent
-from kerbside.functions.names import column, stacked
+from kerbside.functions.names import quoted, stacked
 
 HIGH_NULL_PCT = 10.0
 
 # Sketches of all tasks are merged in one place, so their number must not grow with the table.
 _MOST_SKETCHES = 4096
 
-_UNMEASURED = {
-    "null_count": "bigint",
-    "null_pct": "double",
-    "min_value": "double",
-    "max_value": "double",
-    "mean_value": "double",
-}
+_STATISTICS = ["min_value", "max_value", "mean_value"]
 
 
 def numeric_columns(table: DataFrame) -> list[str]:
@@ -33,39 +27,28 @@ def profile(table: DataFrame) -> DataFrame:
 
     Percentages and means are rounded to two decimals. An empty table has no nulls.
     """
-    numeric = numeric_columns(table)
-    records = []
-    for number, field in enumerate(table.schema, start=1):
-        record = _identity(number, field)
-        record["null_count"] = F.count_if(column(field.name).isNull())
-        value = column(field.name).cast("double")
-        for name, statistic in {"min_value": F.min, "max_value": F.max, "mean_value": rounded_mean}.items():
-            record[name] = statistic(value) if field.name in numeric else F.lit(None).cast("double")
-        records.append(record)
-    share = rounded_percent(F.col("null_count"), F.col("row_count"))
-    described = _one_row_each(table, records).withColumn("null_pct", F.coalesce(share, F.lit(0.0)))
-    return described.select("column_name", "column_number", "data_type", "row_count", *_UNMEASURED)
+    numeric, blank = numeric_columns(table), F.lit(None).cast("double")
+    records = _identities(table)
+    for record, name in zip(records, table.columns):
+        record["null_count"] = _null_count(name)
+        record |= _statistics(name) if name in numeric else dict.fromkeys(_STATISTICS, blank)
+    described = _with_null_pct(table.agg(stacked(records)))
+    return described.select(*described.columns[:4], "null_count", "null_pct", *_STATISTICS)
 
 
 def inventory(table: DataFrame) -> DataFrame:
-    """Like ``profile`` with the statistics left null. For Parquet only file footers are read."""
-    records = [_identity(number, field) for number, field in enumerate(table.schema, start=1)]
-    blanks = {name: F.lit(None).cast(data_type) for name, data_type in _UNMEASURED.items()}
-    return _one_row_each(table, records).withColumns(blanks)
+    """Per column: position, type and row count. For Parquet only file footers are read."""
+    return table.agg(stacked(_identities(table)))
 
 
 def null_shares(table: DataFrame) -> DataFrame:
     """Per column: ``row_count``, ``null_count`` and ``null_pct``, without numeric statistics."""
+    rows = F.count("*")
     records = [
-        {
-            "column_name": name,
-            "row_count": F.count("*"),
-            "null_count": F.count_if(column(name).isNull()),
-        }
+        {"column_name": name, "row_count": rows, "null_count": _null_count(name)}
         for name in table.columns
     ]
-    share = rounded_percent(F.col("null_count"), F.col("row_count"))
-    return _one_row_each(table, records).withColumn("null_pct", F.coalesce(share, F.lit(0.0)))
+    return _with_null_pct(table.agg(stacked(records)))
 
 
 def high_null_columns(table: DataFrame, threshold_pct: float = HIGH_NULL_PCT) -> DataFrame:
@@ -83,35 +66,51 @@ def approximate_quantiles(
         value = finite(name).cast("double")
         estimates = F.percentile_approx(value, shares, round(1 / rank_error))
         records.append({"column_name": name, "value_count": F.count(value), "estimates": estimates})
-    sketched = _one_row_each(table.coalesce(_MOST_SKETCHES), records)
+    sketched = table.coalesce(_MOST_SKETCHES).agg(stacked(records))
     levels = sketched.select("*", F.posexplode(F.lit(list(levels_pct))).alias("at", "level_pct"))
     estimate = F.get("estimates", "at").alias("estimate")
     return levels.select("column_name", "level_pct", "value_count", estimate)
 
 
 def heavy_values(table: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
-    """Per column, the non-null values held by at least one row in ``one_in``, with exact counts."""
-    table_rows = table.count()
-    cells = [{"column_name": name, "key_value": column(name).cast("string")} for name in columns]
+    """Per column, the non-null values held by about one row in ``one_in`` or more.
+
+    Frequent-item sketches find them without a shuffle. No value that reaches the share is missed,
+    and a ``row_estimate`` exceeds the true count by less than a third of that share of the rows.
+    """
+    records = [
+        {
+            "column_name": name,
+            "table_rows": F.count("*"),
+            "top": F.expr(f"approx_top_k(string({quoted(name)}), {2 * one_in}, {12 * one_in})"),
+        }
+        for name in columns
+    ]
     return (
-        table.select(F.inline(stacked(cells)))
-        .where(F.col("key_value").isNotNull())
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("row_count") * one_in >= table_rows)
-        .withColumn("table_rows", F.lit(table_rows).cast("long"))
+        table.coalesce(_MOST_SKETCHES)
+        .agg(stacked(records))
+        .select("column_name", F.inline("top").alias("key_value", "row_estimate"), "table_rows")
+        .where(F.isnotnull("key_value") & (F.col("row_estimate") * one_in >= F.col("table_rows")))
     )
 
 
-def _identity(number: int, field: StructField) -> dict[str, object]:
-    return {
-        "column_name": field.name,
-        "column_number": number,
-        "data_type": field.dataType.simpleString(),
-        "row_count": F.count("*"),
-    }
+def _identities(table: DataFrame) -> list[dict[str, object]]:
+    rows = F.count("*")
+    return [
+        {"column_name": name, "column_number": number, "data_type": data_type, "row_count": rows}
+        for number, (name, data_type) in enumerate(table.dtypes, start=1)
+    ]
+
+
+def _null_count(name: str) -> Column:
+    return F.expr(f"count(*) - count({quoted(name)})")
+
+
+def _statistics(name: str) -> dict[str, Column]:
+    least, greatest = (F.expr(f"double({end}({quoted(name)}))") for end in ("min", "max"))
+    return dict(zip(_STATISTICS, (least, greatest, rounded_mean(name))))
 
 
-def _one_row_each(table: DataFrame, records: list[dict[str, object]]) -> DataFrame:
-    """Evaluate all the aggregates in the records at once, and give each record a row."""
-    return table.agg(stacked(records).alias("records")).select(F.inline("records"))
+def _with_null_pct(described: DataFrame) -> DataFrame:
+    share = F.coalesce(rounded_percent("null_count", "row_count"), F.lit(0.0))
+    return described.withColumn("null_pct", share)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.exact import clamp
-from kerbside.sources.scratch import materialize_with
+from kerbside.sources.scratch import checkpoint_with
 
 # Just enough regularisation to keep few or collinear rows solvable.
 _RIDGE = 1e-4
@@ -57,7 +57,7 @@ def _examples(
     cells: DataFrame, features: Sequence[Column], prior: float
 ) -> tuple[DataFrame, float | None]:
     """The cells as MLlib input, and the constant to predict if they leave nothing to learn."""
-    cells, labels = materialize_with(cells, low=F.min("label"), high=F.max("label"))
+    cells, labels = checkpoint_with(cells, low=F.min("label"), high=F.max("label"))
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
     examples = cells.select("label", "weight", vector.alias("features"))
     if labels["low"] is None:

@@ -35,7 +35,7 @@ def active_counts(sketches: DataFrame) -> DataFrame:
         for kind in _COUNTED
     ]
     return (
-        sketches.select("*", F.inline(stacked(periods)))
+        sketches.select("*", stacked(periods))
         .groupBy("grain", "start")
         .agg(
             F.coalesce("start", F.min("event_date")).alias("period_start"),

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, elapsed, slot, utc_date, week_start
-from kerbside.functions.events import at_first, earned, has_status, is_paid, is_rated
+from kerbside.functions.events import at_first, has_status, is_paid, is_rated
 from kerbside.functions.exact import cents
-from kerbside.operators.dedup import all_present
+from kerbside.operators.dedup import all_present, weigh_once
 from kerbside.operators.graph import connected_components
 from kerbside.operators.intervals import overlap_counts
 from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import label_sessions, running_totals, trailing_mean
 from kerbside.plans.rides import distinct_events, trips
+from kerbside.schemas import EVENT_KEY
 from kerbside.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def leaderboard(events: DataFrame, places: int = 10) -> DataFrame:
     weekly = (
         events.where(is_paid())
         .groupBy(week_start(utc_date("event_time")).alias("week_start"), "driver_id")
-        .agg(F.count("*").alias("ride_count"), F.try_sum(cents(F.col("fare"))).alias("revenue_cents"))
+        .agg(F.count("*").alias("ride_count"), F.try_sum(cents("fare")).alias("revenue_cents"))
     )
     rank = F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("revenue_cents")))
     leaders = weekly.withColumn("week_rank", rank).where(F.col("week_rank") <= places)
@@ -54,24 +55,30 @@ def rolling_ratings(events: DataFrame, length: int = 50) -> DataFrame:
 
 def shifts(events: DataFrame, longest_break: int = 2 * HOUR) -> DataFrame:
     """Each driver's stretches of work, with their rides, revenue and revenue per hour."""
-    worked = distinct_events(
-        events.where(all_present(["driver_id"])), "driver_id", earned().alias("earned")
+    worked = events.where(all_present(["driver_id"]))
+    fares = distinct_events(worked.where(is_paid()), "driver_id", F.col("fare").alias("earned"))
+    driver_slot = ["driver_id", "slot"]
+    visits = (
+        weigh_once(worked, [*EVENT_KEY, "driver_id"])
+        .unionByName(fares, allowMissingColumns=True)
+        .withColumn("slot", slot("event_time", longest_break))
+        .groupBy(*driver_slot, "ride_id")
+        .agg(F.sum("weight").alias("events"), F.sum("earned").alias("earned"))
+    )
+    spans = worked.groupBy("driver_id", slot("event_time", longest_break).alias("slot")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
-    driver_slot = ["driver_id", slot("event_time", longest_break).alias("slot")]
-    bounds = [F.min("event_time").alias("first"), F.max("event_time").alias("last")]
-    spans = events.where(all_present(["driver_id"])).groupBy(*driver_slot).agg(*bounds)
     sessions = label_sessions(spans, ["driver_id"], "first", "last", longest_break)
 
     hours = elapsed("shift_start", "shift_end") / HOUR
     return (
-        worked.select(*driver_slot, "ride_id", "earned")
-        .join(sessions, ["driver_id", "slot"])
+        visits.join(sessions, driver_slot)
         .groupBy("driver_id", F.col("session").alias("shift_start"))
         .agg(
             F.max("last").alias("shift_end"),
-            F.count("*").alias("event_count"),
+            F.sum("events").alias("event_count"),
             F.count_distinct("ride_id").alias("ride_count"),
-            F.sum("earned").alias("revenue"),
+            F.coalesce(F.sum("earned"), F.lit(0.0)).alias("revenue"),
         )
         .withColumn("revenue_per_hour", F.try_divide("revenue", hours))
     )

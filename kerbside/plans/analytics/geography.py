@@ -79,11 +79,12 @@ def nearby_supply(events: DataFrame, seconds: int = 300, metres: float = 500.0)
     )
     return (
         join_nearby(requests, "origin", drop_offs, "dest", ["slot"], metres, just_ended, "left")
-        .groupBy("ride_id", "requested_at")
+        .groupBy("tile", "slot", "ride_id", "requested_at")
         .agg(
             F.count_distinct("driver_id").alias("driver_count"),
             F.min("metres").alias("nearest_metres"),
         )
+        .drop("tile", "slot")
     )
 
 
@@ -132,7 +133,7 @@ def cell_flow_rank(events: DataFrame, cells_per_degree: int = 100, follow: float
         for end in ("from", "to")
     ]
     cells = (
-        flows.select("weight", F.inline(stacked(ends)))
+        flows.select("weight", stacked(ends))
         .groupBy(*_CELL)
         .agg(
             F.sum(F.when(F.col("leaves"), F.col("weight")).otherwise(0)).alias("departures"),

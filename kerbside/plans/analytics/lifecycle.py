@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR, MINUTE, SECOND, elapsed, slot, utc_date, utc_hour
 from kerbside.functions.events import at_first, first_time, has_status, last_known, last_time
 from kerbside.functions.exact import percent
+from kerbside.operators.dedup import weigh_once
 from kerbside.operators.intervals import hourly_concurrency
 from kerbside.operators.joins import lookup, next_from_another
 from kerbside.operators.ordered import neighbour_pairs
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.plans.rides import distinct_events, trips
-from kerbside.schemas import STAGES, STATUSES
+from kerbside.schemas import EVENT_KEY, STAGES, STATUSES
 from kerbside.sources.scratch import materialize
 
 FUNNEL = [*STAGES, "completed"]
@@ -31,15 +32,14 @@ _STATUS_TIMES = {
 
 def ride_lifecycle(events: DataFrame) -> DataFrame:
     """One row per ride: when it first had each status, its latest state, and its wait and trip."""
-    latest = ["driver_id", "passenger_id", "fare"]
     rides = (
-        distinct_events(events, "status", *latest)
+        weigh_once(events, EVENT_KEY)
         .groupBy("ride_id")
         .agg(
             *[first_time(status).alias(name) for status, name in _STATUS_TIMES.items()],
-            F.max_by("status", "event_time").alias("last_status"),
-            *[last_known(name) for name in latest],
-            F.count("*").alias("event_count"),
+            last_known("status").alias("last_status"),
+            *[last_known(name).alias(name) for name in ("driver_id", "passenger_id", "fare")],
+            F.sum("weight").alias("event_count"),
         )
     )
     return rides.withColumns(
@@ -116,28 +116,23 @@ def _follow(rides: DataFrame, events: DataFrame) -> DataFrame:
 
 def status_transitions(events: DataFrame) -> DataFrame:
     """How often each status follows each other one within a ride, and after how long."""
-    status = F.when(has_status(*STATUSES), F.col("status")).otherwise("other").alias("status")
-    pairs = neighbour_pairs(
-        distinct_events(events, status), ["ride_id"], "event_time", slot("event_time", HOUR), ["status"]
-    )
+    names = F.lit(["other", *STATUSES])
+    code = F.array_position(F.lit(STATUSES), F.col("status")).cast("int").alias("code")
+    coded = distinct_events(events, code)
+    pairs = neighbour_pairs(coded, ["ride_id"], "event_time", slot("event_time", HOUR))
     steps = pairs.select(
-        F.col("previous.status").alias("from_status"),
-        F.col("status").alias("to_status"),
+        F.col("previous.code").alias("from_code"),
+        "code",
         elapsed("previous.event_time", "event_time").alias("micros"),
     )
-    summary = exact_percentiles(
-        steps,
-        ["from_status", "to_status"],
-        "micros",
-        {"median": 50},
-        sums={"seconds": F.col("micros") / SECOND},
-    )
+    seconds = {"seconds": F.col("micros") / SECOND}
+    summary = exact_percentiles(steps, ["from_code", "code"], "micros", {"median": 50}, seconds)
     count = F.col("row_count")
     return summary.select(
-        "from_status",
-        "to_status",
+        F.get(names, "from_code").alias("from_status"),
+        F.get(names, "code").alias("to_status"),
         count.alias("transition_count"),
-        (count / F.sum(count).over(Window.partitionBy("from_status"))).alias("share"),
+        (count / F.sum(count).over(Window.partitionBy("from_code"))).alias("share"),
         (F.col("seconds") / count).alias("mean_seconds"),
         (F.col("median") / SECOND).alias("median_seconds"),
     )

@@ -24,7 +24,7 @@ def rollup(events: DataFrame) -> DataFrame:
     paid = _paid_rides(events)
     people = [{"role": role, "person": F.col(f"{role}_id")} for role in ("driver", "passenger")]
     active_days = (
-        paid.select("event_date", "fare", F.inline(stacked(people)))
+        paid.select("event_date", "fare", stacked(people))
         .where(F.col("person").isNotNull())
         .groupBy("role", "person", "event_date")
         .agg(F.count("*").alias("rides"), F.sum("fare").alias("fares"))
@@ -49,7 +49,7 @@ def rollup(events: DataFrame) -> DataFrame:
     newcomers = F.when(~F.col("period_name").eqNullSafe(F.col("period_before")), F.col("people"))
     rides, revenue = total("driver", F.col("rides")), total("driver", F.col("fares"))
     return (
-        returns.select("*", F.inline(stacked(periods)))
+        returns.select("*", stacked(periods))
         .groupBy("grain", "period_name")
         .agg(
             rides.alias("ride_count"),

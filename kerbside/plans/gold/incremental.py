@@ -5,6 +5,8 @@ they affect are recomputed from the changed history, not adjusted by a differenc
 batch is harmless, distinct counts stay exact, and a corrected NaN leaves no trace.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import materialize
 
 
+def follow_changes(root: str, history: DataFrame, changes: DataFrame) -> None:
+    """Update both tables under ``root``.
+
+    Do this before the changes are stored in the history, which would forget whose rides they
+    replace. If the run stops in between, the next one finds the same changes and repeats it.
+    """
+    update_daily_rate(open_daily_rate(history, f"{root}/daily_cancellation_rate"), history, changes)
+    update_driver_summary(open_driver_summary(history, f"{root}/driver_summary"), history, changes)
+
+
 def open_daily_rate(history: DataFrame, path: str) -> KeyedTable:
     """The daily cancellation rate at ``path``, built from the whole history on first use."""
     return _open(tables.daily_cancellation_rate(history), path, DATE_PARTS)
@@ -27,7 +39,7 @@ def open_driver_summary(history: DataFrame, path: str) -> KeyedTable:
     return _open(tables.driver_summary(tables.completed_rides(history)), path, ["driver_id"])
 
 
-def update_daily_rate(table: KeyedTable, history: DataFrame, changes: DataFrame) -> list:
+def update_daily_rate(table: KeyedTable, history: DataFrame, changes: DataFrame) -> list[dt.date]:
     """Recompute the dates that have changes, reading only their folders, and return the dates."""
     dates = dates_in(changes, "event_time")
     if dates:

@@ -46,9 +46,9 @@ def driver_summary(completed: DataFrame) -> DataFrame:
     """The driver dimension: rides, revenue, mean fare and mean rating. Also works on streams."""
     return completed.groupBy("driver_id").agg(
         F.count("*").alias("ride_count"),
-        rounded_sum(F.col("fare")).alias("revenue"),
-        rounded_mean(F.col("fare")).alias("avg_fare"),
-        rounded_mean(F.col("rating")).alias("avg_rating"),
+        rounded_sum("fare").alias("revenue"),
+        rounded_mean("fare").alias("avg_fare"),
+        rounded_mean("rating").alias("avg_rating"),
     )
 
 
@@ -59,7 +59,7 @@ def driver_ratings(completed: DataFrame) -> DataFrame:
         .groupBy("driver_id")
         .agg(
             F.count("*").alias("rating_count"),
-            rounded_mean(F.col("rating")).alias("avg_rating"),
+            rounded_mean("rating").alias("avg_rating"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
         )
@@ -92,7 +92,7 @@ def daily_cancellation_rate(events: DataFrame) -> DataFrame:
         F.count_distinct("ride_id").alias("ride_count"),
         F.count_if(has_status("cancelled")).alias("cancelled_count"),
     )
-    rate = rounded_percent(F.col("cancelled_count"), F.col("ride_count"))
+    rate = rounded_percent("cancelled_count", "ride_count")
     return daily.select(
         *date_parts("date", "bigint"), *daily.columns[1:], rate.alias("cancellation_pct")
     ).orderBy(*DATE_PARTS)

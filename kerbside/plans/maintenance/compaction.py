@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import folder_date
@@ -22,9 +22,10 @@ def compact(table: DatedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     so a busy date takes no longer than a quiet one. Tidy dates are not touched.
     """
     table.recover()
-    keys = F.count_distinct(*table.key).alias("keys")
-    rows = table.read().groupBy(folder_date().alias("stored_date")).agg(keys)
-    before = materialize(_measure(table, "before").join(rows, "stored_date"))
+    # Hashes are cheaper to count than keys; a collision at worst rewrites a tidy date.
+    keys = F.count_distinct(F.xxhash64(*table.key)).alias("keys")
+    distinct_keys = table.read().groupBy(folder_date().alias("stored_date")).agg(keys)
+    before = materialize(_measure(table, "before").join(distinct_keys, "stored_date"))
 
     files_wanted = {}
     for day in before.collect():
@@ -50,7 +51,7 @@ def _spread(table: DatedTable, files_wanted: dict, rows: DataFrame) -> DataFrame
     """Layout that hashes each date's rows into its wanted number of files."""
     # One row per date, so the size of this broadcast is bounded by the calendar.
     plan = declared_frame(table.spark, _date=list(files_wanted), _files=list(files_wanted.values()))
-    file_number: Column = F.pmod(F.xxhash64(*table.key), F.col("_files"))
+    file_number = F.pmod(F.xxhash64(*table.key), F.col("_files"))
     tasks = max(table.spark.sparkContext.defaultParallelism, sum(files_wanted.values()) // 4)
     return (
         rows.join(F.broadcast(plan), folder_date() == F.col("_date"), "left")

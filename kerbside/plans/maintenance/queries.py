@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import folder_date
 from kerbside.plans.maintenance import repairs
 from kerbside.plans.maintenance.changes import UNCHANGED
-from kerbside.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_KEY
+from kerbside.schemas import EVENT_KEY
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.dated import DatedTable, bronze_table, silver_table
+from kerbside.sources.dated import DatedTable, bronze_table, dates_in, silver_table
 from kerbside.sources.scratch import scratch_folder
 
 
@@ -35,8 +36,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     silver = _stored_history(data)
     changes = repairs.upsert_outbox(silver, data.outbox()).select(*EVENT_KEY, "change_kind")
-    kind = F.coalesce("change_kind", F.lit(UNCHANGED)).alias("change_kind")
-    return silver.read().join(changes, EVENT_KEY, "left").select(*EVENT_FIELDS, *DATE_PARTS, kind)
+    return _annotated(silver, changes, "change_kind", UNCHANGED)
 
 
 def destination_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +44,22 @@ def destination_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     silver = _stored_history(data)
     mended = repairs.backfill_destinations(silver, data.payloads())
+    marks = mended.select(*EVENT_KEY, F.lit(True).alias("repaired"))
     return (
-        silver.read()
-        .join(mended.select(*EVENT_KEY, F.lit(True).alias("repaired")), EVENT_KEY, "left")
-        .fillna({"repaired": False})
+        _annotated(silver, marks, "repaired", False)
         .where(F.col("repaired") | repairs.lacks_destination())
         .select(*EVENT_KEY, *repairs.DESTINATION, "repaired")
     )
 
 
+def _annotated(silver: DatedTable, marks: DataFrame, name: str, default: object) -> DataFrame:
+    """All of silver with a column from ``marks``. Only the dates that have marks are joined."""
+    rows, is_marked = silver.read(), folder_date().isin(dates_in(marks, "event_time"))
+    joined = rows.where(is_marked).join(marks, EVENT_KEY, "left")
+    whole = rows.where(~is_marked).unionByName(joined, allowMissingColumns=True)
+    return whole.withColumn(name, F.coalesce(name, F.lit(default)))
+
+
 def _stored_history(data: Dataset) -> DatedTable:
     silver = silver_table(data.spark, scratch_folder(data.spark, "silver"))
     repairs.load_history(silver, data.events())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.dedup import all_present, first_per_key
 from kerbside.plans.layers.bronze import unwrap
-from kerbside.plans.layers.silver import first_deliveries, valid_events
+from kerbside.plans.layers.silver import first_deliveries, keep_valid, valid_events
 from kerbside.plans.maintenance.changes import INSERTED, UPDATED, changed_events
 from kerbside.schemas import ARRIVAL_ORDER, ESSENTIAL_FIELDS, EVENT_FIELDS, EVENT_KEY, MESSAGE_KEY
 from kerbside.sources.dated import DatedTable, dates_in, gather_by_date
@@ -15,8 +15,8 @@ DESTINATION = ["dest_lat", "dest_lon"]
 
 
 def load_history(silver: DatedTable, events: DataFrame) -> None:
-    """Import typed events from elsewhere into silver, each event once."""
-    silver.insert_missing(events.distinct())
+    """Import a history in which rows with one key are copies, keeping each valid event once."""
+    silver.insert_missing(keep_valid(events).select(*EVENT_FIELDS).distinct())
 
 
 def catch_up(bronze: DatedTable, messages: DataFrame) -> None:

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, slot, utc_date, utc_hour
+from kerbside.functions.clock import HOUR, SECOND, slot, utc_date, utc_hour
 from kerbside.functions.geo import CITY
 from kerbside.plans.rides import city_requests, requests
-from kerbside.sources.scratch import materialize_with
+from kerbside.sources.scratch import checkpoint_with, materialize_with
 
 _WEEK_HOURS = 7 * 24
 
@@ -18,37 +18,39 @@ _WEEK_HOURS = 7 * 24
 _CELLS_PER_DEVIATION = 32
 
 
-def forecast_week(events: DataFrame, first_day: dt.date, history_weeks: int = 4) -> DataFrame:
-    """For each hour of the week from ``first_day``: its requests, and a forecast of them.
+def forecast_week(events: DataFrame, week_from: dt.datetime, history_weeks: int = 4) -> DataFrame:
+    """For each hour of the week starting at ``week_from``: its requests, and a forecast of them.
 
-    The forecast is the weekday's mean volume over the weeks just before, times the share of a
-    day's requests that fall in that hour. Workdays pool their shares and so do weekend days,
-    which is steadier than averaging each hour of the week on its own.
+    The forecast is the weekday's median volume in the weeks just before, times the mean share of a
+    day's requests that fall in that hour, so one freak day sways neither. Workdays pool their
+    shares and so do weekend days, which is steadier than taking each hour of the week on its own.
     """
-    first_hour = (first_day - dt.date(1970, 1, 1)).days * 24
-    offset = slot("requested_at", HOUR) - first_hour
-    counts = (
-        requests(events)
-        .where(offset.between(-history_weeks * _WEEK_HOURS, _WEEK_HOURS - 1))
-        .groupBy(F.pmod(offset, F.lit(_WEEK_HOURS)).alias("id"))
-        .agg(F.count_if(offset >= 0).alias("request_count"), F.count_if(offset < 0).alias("past"))
-    )
+    first_hour = int(week_from.timestamp()) * SECOND // HOUR
+    start, end = first_hour - history_weeks * _WEEK_HOURS, first_hour + _WEEK_HOURS
+    counts = requests(events).groupBy(slot("requested_at", HOUR).alias("id")).count()
+
+    # From here on there is one row per hour of these few weeks, however many events there are.
     hours = (
-        events.sparkSession.range(_WEEK_HOURS, numPartitions=1)
-        .join(counts, "id", "left")
+        events.sparkSession.range(start, end, numPartitions=1)
+        .join(counts.where(F.col("id").between(start, end)), "id", "left")
         .fillna(0)
-        .withColumn("hour_start", F.timestamp_micros((F.col("id") + first_hour) * HOUR))
+        .withColumn("hour_start", F.timestamp_micros(F.col("id") * HOUR))
+        .withColumns({"date": utc_date("hour_start"), "hour": utc_hour("hour_start")})
+        .withColumns({"weekday": F.weekday("date"), "is_weekend": F.weekday("date") >= 5})
+    )
+    same_date, same_weekday, same_hour = (
+        Window.partitionBy("is_weekend", name) for name in ("date", "weekday", "hour")
+    )
+    is_past = F.col("id") < first_hour
+    volume = F.median("past_day_total").over(same_weekday)
+    share = F.avg(F.try_divide("count", "past_day_total")).over(same_hour)
+    return (
+        hours.repartition("is_weekend")
+        .withColumn("past_day_total", F.when(is_past, F.sum("count").over(same_date)))
+        .withColumn("forecast_count", F.coalesce(volume * share, F.lit(0.0)))
+        .where(~is_past)
+        .select("hour_start", F.col("count").alias("request_count"), "forecast_count")
     )
-
-    weekday = F.weekday(utc_date("hour_start"))
-    is_weekend = weekday >= 5
-
-    def past_requests(*alike):
-        return F.sum("past").over(Window.partitionBy(is_weekend, *alike))
-
-    share = F.try_divide(past_requests(utc_hour("hour_start")), past_requests())
-    forecast = F.coalesce(share * past_requests(weekday) / history_weeks, F.lit(0.0))
-    return hours.select("hour_start", "request_count", forecast.alias("forecast_count"))
 
 
 def assign_waiting_points(events: DataFrame, count: int = 20, seed: int = 1) -> DataFrame:
@@ -81,7 +83,7 @@ def _centres(origins: DataFrame, spread_km: float | None, count: int, seed: int)
     pooled = origins.groupBy(F.rint(north / width).alias("y"), F.rint(east / width).alias("x")).agg(
         F.array(F.avg(north), F.avg(east)).alias("point"), F.count("*").alias("weight")
     )
-    cells, size = materialize_with(pooled, cells=F.count("*"))
+    cells, size = checkpoint_with(pooled, cells=F.count("*"))
     if size["cells"] <= count:
         return [cell.point for cell in cells.collect()] or [[0.0, 0.0]]
     learner = KMeans(k=count, weightCol="weight", seed=seed, maxIter=50, tol=width)

@@ -9,7 +9,7 @@ from kerbside.sources.dataset import Dataset
 
 # Models learn from the events before this instant and score those from it onwards.
 SCORE_FROM = dt.datetime(2026, 1, 12, tzinfo=dt.timezone.utc)
-FORECAST_WEEK = dt.date(2026, 1, 19)
+FORECAST_WEEK = dt.datetime(2026, 1, 19, tzinfo=dt.timezone.utc)
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,8 @@ def null_rate_alerts(
 ) -> DataFrame:
     """Each column's null share per day, with an alert when it jumps above that of the days before."""
     nulls = [{"column_name": name, "nulls": F.count_if(F.col(name).isNull())} for name in columns]
-    daily = (
-        events.groupBy(utc_date("event_time").alias("event_date"))
-        .agg(F.count("*").alias("rows"), stacked(nulls).alias("columns"))
-        .select("event_date", "rows", F.inline("columns"))
-    )
+    by_day = events.groupBy(utc_date("event_time").alias("event_date"))
+    daily = by_day.agg(F.count("*").alias("rows"), stacked(nulls))
     compared = (
         lookback(daily, "event_date", baseline_days)
         .groupBy("event_date", "column_name")

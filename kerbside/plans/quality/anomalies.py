@@ -6,15 +6,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import SECOND, shifted, slot
+from kerbside.functions.clock import SECOND, elapsed, shifted, slot
 from kerbside.functions.events import ever, first_time, has_status, last_time
 from kerbside.functions.exact import cents, is_finite
 from kerbside.functions.geo import CITY, distance_km
+from kerbside.operators.dedup import weigh_once
 from kerbside.operators.joins import join_nearby
 from kerbside.operators.ordered import so_far
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.plans.rides import city_requests, distinct_events
-from kerbside.schemas import ENDINGS, STAGES, STATUSES
+from kerbside.schemas import ENDINGS, EVENT_KEY, STAGES, STATUSES
+from kerbside.sources.scratch import materialize
 
 _SPOT = ["passenger_id", "spot_lat", "spot_lon", "spot_slot"]
 
@@ -33,15 +35,15 @@ def lifecycle_violations(events: DataFrame) -> DataFrame:
         "no_request": ~ever("requested"),
         "unknown_status": F.bool_or(~has_status(*STATUSES)),
         "out_of_order": reduce(or_, steps_back),
-        "several_endings": F.count_if(has_status(*ENDINGS)) > 1,
+        "several_endings": first_time(*ENDINGS) != last_time(*ENDINGS),
         "several_drivers": F.min("driver_id") != F.max("driver_id"),
         "stray_rating": F.bool_or(F.col("rating").isNotNull() & ~has_status("completed")),
     }
     found = F.array(*[F.when(applies, name) for name, applies in violations.items()])
     return (
-        distinct_events(events, "status", "driver_id", "rating")
+        weigh_once(events, EVENT_KEY)
         .groupBy("ride_id")
-        .agg(found.alias("found"), F.count("*").alias("event_count"))
+        .agg(found.alias("found"), F.sum("weight").alias("event_count"))
         .select("ride_id", F.explode("found").alias("violation"), "event_count")
         .where(F.col("violation").isNotNull())
     )
@@ -55,9 +57,9 @@ def double_requests(events: DataFrame, seconds: int = 60, metres: float = 200.0)
     meets each nearby spot once, and its matches there are counted from their rank.
     """
     window = seconds * SECOND
+    known = city_requests(events, "passenger_id").where(F.col("passenger_id").isNotNull())
     requests = (
-        city_requests(events, "passenger_id")
-        .where(F.col("passenger_id").isNotNull())
+        materialize(_not_alone(known, window))
         .withColumn("slot", slot("requested_at", window))
         .withColumn("place", _position(F.col("requested_at"), F.col("ride_id")))
         .withColumn("since", _position(shifted("requested_at", -window), F.lit("")))
@@ -82,6 +84,21 @@ def double_requests(events: DataFrame, seconds: int = 60, metres: float = 200.0)
     )
 
 
+def _not_alone(requests: DataFrame, window: int) -> DataFrame:
+    """Drop most requests cheaply: those with no other by their passenger within ``window``.
+
+    Each passenger is sorted in slices of time. A request near a slice's edge is always kept.
+    """
+    time, width = "requested_at", 120 * window
+    in_slice = Window.partitionBy("passenger_id", "slice").orderBy(time)
+    nearest = F.least(
+        elapsed(F.lag(time).over(in_slice), time), elapsed(time, F.lead(time).over(in_slice))
+    )
+    at_edge = slot(shifted(time, -window), width) != slot(shifted(time, window), width)
+    marked = requests.withColumn("slice", slot(time, width)).withColumn("nearest", nearest)
+    return marked.where(at_edge | (F.col("nearest") <= window)).select(*requests.columns)
+
+
 def _position(time: Column, ride: Column) -> Column:
     """A point in the order of requests: by time, then by ride."""
     return F.struct(time.alias("requested_at"), ride.alias("ride_id"))
@@ -118,7 +135,7 @@ def fare_outliers(events: DataFrame, spreads: int = 3, fewest_rides: int = 10) -
     priced = has_status("completed") & is_finite("fare") & CITY.holds_route()
     band = F.floor(distance_km()).cast("int").alias("distance_band")
     rides = distinct_events(events.where(priced), "fare", band)
-    rides = rides.withColumn("cents", cents(F.col("fare")))
+    rides = rides.withColumn("cents", cents("fare"))
     quartiles = exact_percentiles(
         rides, ["distance_band"], "cents", {"q1_cents": 25, "q3_cents": 75}, band_bits=10
     ).where(F.col("row_count") >= fewest_rides)

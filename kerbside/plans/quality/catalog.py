@@ -44,7 +44,8 @@ def refresh_catalog(
     described = profile_tables({SILVER_NAME: silver}).withColumn("layer", F.lit("silver"))
     gold = open_gold(silver.sparkSession, gold_root, file_format)
     if gold:
-        described = described.unionByName(list_tables(gold).withColumn("layer", F.lit("gold")))
+        listed = list_tables(gold).withColumn("layer", F.lit("gold"))
+        described = described.unionByName(listed, allowMissingColumns=True)
     mostly_null = F.when(F.col("null_pct") > HIGH_NULL_PCT, F.col("column_name"))
     entries = described.groupBy("table_name", "layer", "row_count").agg(
         F.current_timestamp().alias("generated_at"),

@@ -33,7 +33,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     offsets = messages.groupBy(*MESSAGE_KEY).agg(F.min("msg_time").alias("msg_time"))
     slice_of = F.shiftright("msg_offset", _OFFSET_SLICE_BITS)
     partition = ["topic", "msg_partition"]
-    pairs = neighbour_pairs(offsets, partition, "msg_offset", slice_of, ["msg_time"])
+    pairs = neighbour_pairs(offsets, partition, "msg_offset", slice_of)
     lower, upper = F.col("previous.msg_offset"), F.col("msg_offset")
     return pairs.where(upper - 1 > lower).select(
         *partition,

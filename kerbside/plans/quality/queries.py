@@ -70,16 +70,14 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides, drivers and passengers that each hold a thousandth of all events or more."""
     events = Dataset(spark, data_dir).events()
-    heavy = profiling.heavy_values(events, ["ride_id", "driver_id", "passenger_id"], one_in=1000)
-    return heavy.withColumnRenamed("row_count", "row_estimate")
+    return profiling.heavy_values(events, ["ride_id", "driver_id", "passenger_id"], one_in=1000)
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold, then list the tables found there with their columns, types and row counts."""
     root = scratch_folder(spark, "gold")
     refresh_gold(Dataset(spark, data_dir).events(), root)
-    listing = catalog.list_tables(open_gold(spark, root))
-    return listing.select("table_name", "column_name", "column_number", "data_type", "row_count")
+    return catalog.list_tables(open_gold(spark, root))
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

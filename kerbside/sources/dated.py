@@ -92,8 +92,13 @@ class DatedTable:
         return self._load([folders[date] for date in dates if date in folders])
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        """All rows, past and future, as a stream. Rewritten files are handed over again."""
+        """All rows, past and future, as a stream.
+
+        When a date is rewritten, its rows are handed over again in their new files. So it is
+        safe to skip a file that has vanished in the meantime.
+        """
         self.location.make_folder()
+        options = {"ignoreMissingFiles": "true", **(options or {})}
         return stream_files(self.spark, self.path, self._full_schema(), self.file_format, options)
 
     def file_names(self) -> set[str]:

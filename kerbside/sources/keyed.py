@@ -43,6 +43,15 @@ class KeyedTable:
     key: Sequence[str]
     snapshot_every: int = 64
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
+        """An existing table, with the schema of its newest snapshot."""
+        snapshots = Location(spark, path).find(f"*-{_SNAPSHOT}/_SUCCESS")
+        if not snapshots:
+            raise FileNotFoundError(f"There is no keyed table at {path}")
+        newest = snapshots[-1].partition("/")[0]
+        return cls(spark, path, spark.read.parquet(f"{path}/{newest}").schema, key)
+
     def next_version(self) -> int:
         """One more than the newest complete version; zero for a table never written."""
         return max((folder.version + 1 for folder in self._folders()), default=0)
@@ -88,8 +97,9 @@ class KeyedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version + 1 < self.next_version():
             raise ValueError(f"{self.path} is past version {version}; was its checkpoint reset?")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         with preferring(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
+            writer.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
 
     def _scan(self, folders: list[_Folder], within: Column | None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")

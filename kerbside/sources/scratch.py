@@ -11,23 +11,22 @@ from kerbside.sources.files import Location
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
+    """This application's part of the folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-machine session may go without one; it is given a temporary folder.
+    Only a single-machine session may go without that setting; it is given a temporary folder.
     """
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+    if context.getCheckpointDir() is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="kerbside-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,9 +43,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize rows, and evaluate some aggregates over them in the same pass."""
+    observed, observation = _observe(rows, aggregates)
+    return materialize(observed), observation.get
+
+
+def checkpoint_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize_with``, but a reliable checkpoint: quicker, though of unknown size."""
+    shared_root(rows.sparkSession)
+    observed, observation = _observe(rows, aggregates)
+    return observed.checkpoint(), observation.get
+
+
+def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, slot, utc_date
+from kerbside.functions.clock import HOUR, slot, utc_date, week_start
 from kerbside.functions.events import has_status
 from kerbside.operators.dedup import all_present
 from kerbside.operators.ordered import label_sessions
@@ -22,6 +22,9 @@ from kerbside.streaming.runner import Live, Run
 
 _KEY = ["passenger_id", "session_start"]
 
+# A batch that is scattered over more weeks than this reads the stored sessions unfiltered.
+_MOST_RANGES = 64
+
 # How each column is combined when pieces of a session are put together.
 _COMBINE = {
     "session_start": F.min,
@@ -64,25 +67,21 @@ def _combined() -> list[Column]:
     return [combine(name).alias(name) for name, combine in _COMBINE.items()]
 
 
-def _near_in_time(fresh: DataFrame, gap: int) -> Column:
+def _near_in_time(fresh: DataFrame, gap: int) -> Column | None:
     """A filter, pushed into the scan, for the stored sessions within ``gap`` of the new pieces.
 
-    It has a range per run of consecutive dates, so one reset clock doesn't make it span years.
+    It has one range per week, so that a single reset clock doesn't make it span all history.
     """
-    extents = fresh.groupBy(utc_date("session_start")).agg(
+    by_week = fresh.groupBy(week_start(utc_date("session_start")))
+    ranges = by_week.agg(
         F.min(F.unix_micros("session_start")) - gap, F.max(F.unix_micros("session_end")) + gap
-    )
-    ranges, last_date = [], None
-    for date, start, end in sorted(extents.collect()):
-        if ranges and (date - last_date).days == 1:
-            ranges[-1][1] = max(ranges[-1][1], end)
-        else:
-            ranges.append([start, end])
-        last_date = date
+    ).collect()
+    if len(ranges) > _MOST_RANGES:
+        return None
     overlaps = [
         (F.col("session_end") >= F.timestamp_micros(F.lit(start)))
         & (F.col("session_start") <= F.timestamp_micros(F.lit(end)))
-        for start, end in ranges
+        for _, start, end in ranges
     ]
     return reduce(or_, overlaps, F.lit(False))
 
