@@ -34,9 +34,8 @@ class Area:
         """Whether both the origin and the destination lie inside."""
         return self.holds("origin") & self.holds("dest")
 
-    def to_map(self, point: str) -> tuple[Column, Column]:
+    def to_map(self, lat: Column | float, lon: Column | float) -> tuple:
         """Kilometres north and east of the centre."""
-        lat, lon = coordinates(point)
         return (lat - self.centre[0]) * self.km_per_lat, (lon - self.centre[1]) * self.km_per_lon
 
     def from_map(self, north_km: float, east_km: float) -> tuple[float, float]:

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, SECOND, slot, utc_date, utc_hour
-from kerbside.functions.geo import CITY
+from kerbside.functions.geo import CITY, coordinates
 from kerbside.plans.rides import city_requests, requests
 from kerbside.sources.scratch import checkpoint_with, materialize_with
 
 _WEEK_HOURS = 7 * 24
 
-# Origins are pooled on a grid with this many cells per standard deviation of their spread.
-_CELLS_PER_DEVIATION = 32
+# The first grid has this many cells per standard deviation of the origins, and each further one
+# is as many times finer.
+_REFINEMENT = 32
+_CELLS_PER_CLUSTER = 16
 
 
 def forecast_week(events: DataFrame, week_from: dt.datetime, history_weeks: int = 4) -> DataFrame:
@@ -54,38 +56,55 @@ def forecast_week(events: DataFrame, week_from: dt.datetime, history_weeks: int
 
 
 def assign_waiting_points(events: DataFrame, count: int = 20, seed: int = 1) -> DataFrame:
-    """Place waiting points by k-means over all request origins, and give each request its nearest."""
-    north, east = CITY.to_map("origin")
+    """Place waiting points by k-means over all request origins; give each request its nearest."""
+    north, east = CITY.to_map(*coordinates("origin"))
     origins, spread = materialize_with(
         city_requests(events).drop("requested_at"), km=F.sqrt(F.var_pop(north) + F.var_pop(east))
     )
-    centres = _centres(origins, spread["km"], count, seed)
-
-    squared = F.array(*[(north - y) * (north - y) + (east - x) * (east - x) for y, x in centres])
-    nearest = (F.array_position(squared, F.array_min(squared)) - 1).cast("int")
-    lats, lons = zip(*[CITY.from_map(*centre) for centre in centres])
-    return origins.withColumn("cluster_id", nearest).withColumns(
-        {
-            "centre_lat": F.get(F.lit(list(lats)), "cluster_id"),
-            "centre_lon": F.get(F.lit(list(lons)), "cluster_id"),
-        }
+    centres = _centres(origins, spread["km"] or 1.0, count, seed) or [CITY.centre]
+
+    mapped = [CITY.to_map(*centre) for centre in centres]
+    squared = F.array(*[(north - y) * (north - y) + (east - x) * (east - x) for y, x in mapped])
+    nearest = (F.array_position("squared", F.array_min("squared")) - 1).cast("int")
+    lats, lons = (F.lit(list(degrees)) for degrees in zip(*centres))
+    return (
+        origins.withColumn("squared", squared)
+        .select(*origins.columns, nearest.alias("cluster_id"))
+        .withColumn("centre_lat", F.get(lats, "cluster_id"))
+        .withColumn("centre_lon", F.get(lons, "cluster_id"))
     )
 
 
-def _centres(origins: DataFrame, spread_km: float | None, count: int, seed: int) -> list[list[float]]:
-    """K-means centres on the flat map.
+def _centres(origins: DataFrame, spread_km: float, count: int, seed: int) -> list[tuple]:
+    """Latitude and longitude of the k-means centres.
 
-    MLlib iterates over the weighted centres of grid cells that are much finer than any cluster,
-    so the origins themselves are read once, not once per iteration.
+    MLlib iterates over the weighted cells of a grid, so the origins themselves aren't read once
+    per iteration. The grid is refined until it is much finer than the clusters.
     """
-    north, east = CITY.to_map("origin")
-    width = (spread_km or 1.0) / _CELLS_PER_DEVIATION
-    pooled = origins.groupBy(F.rint(north / width).alias("y"), F.rint(east / width).alias("x")).agg(
-        F.array(F.avg(north), F.avg(east)).alias("point"), F.count("*").alias("weight")
-    )
-    cells, size = checkpoint_with(pooled, cells=F.count("*"))
-    if size["cells"] <= count:
-        return [cell.point for cell in cells.collect()] or [[0.0, 0.0]]
+    width = spread_km
+    while True:
+        width /= _REFINEMENT
+        cells, grid = checkpoint_with(
+            _pool(origins, width), cells=F.count("*"), is_coarse=F.bool_or("is_mixed")
+        )
+        if grid["cells"] >= count * _CELLS_PER_CLUSTER or not grid["is_coarse"]:
+            break
+    if grid["cells"] <= count:
+        return [tuple(cell) for cell in cells.select("lat", "lon").collect()]
     learner = KMeans(k=count, weightCol="weight", seed=seed, maxIter=50, tol=width)
     model = learner.fit(cells.select(array_to_vector("point").alias("features"), "weight"))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return [CITY.from_map(*centre.tolist()) for centre in model.clusterCenters()]
+
+
+def _pool(origins: DataFrame, width_km: float) -> DataFrame:
+    """Per grid cell: the mean ``point`` on the map, its ``weight``, and whether points differ."""
+    lat, lon = coordinates("origin")
+    north, east = CITY.to_map(lat, lon)
+    cell = [F.rint(north / width_km).alias("row"), F.rint(east / width_km).alias("column")]
+    return origins.groupBy(*cell).agg(
+        F.array(F.avg(north), F.avg(east)).alias("point"),
+        F.count("*").alias("weight"),
+        F.min(lat).alias("lat"),
+        F.min(lon).alias("lon"),
+        ((F.min(north) < F.max(north)) | (F.min(east) < F.max(east))).alias("is_mixed"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import DAY, MINUTE, elapsed, slot_of_day
 from kerbside.functions.events import FARE_RANGE, at_first, has_status
 from kerbside.functions.exact import clamp
-from kerbside.functions.geo import CITY, distance_km
+from kerbside.functions.geo import CITY, coordinates, distance_km
 from kerbside.operators.regression import cycle, fit_linear, fit_logistic
 from kerbside.plans.rides import LONGEST_TRIP, city_requests, distinct_events, trips
 from kerbside.schemas import EVENT_KEY, ROUTE_FIELDS
@@ -59,7 +59,7 @@ def estimate_trip_times(events: DataFrame, score_from: dt.datetime) -> DataFrame
 
 def estimate_cancellations(events: DataFrame, score_from: dt.datetime) -> DataFrame:
     """Estimate from the place and time of a request how likely the ride is to be cancelled."""
-    north_km, east_km = CITY.to_map("origin")
+    north_km, east_km = CITY.to_map(*coordinates("origin"))
     requests = city_requests(events, outcomes=("cancelled",)).select(
         "ride_id",
         "requested_at",

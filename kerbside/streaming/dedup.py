@@ -6,6 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kerbside.functions.clock import DAY, shifted
+
+# A watermark starts at 1970 and would drop older times even before any newer one is seen. It is
+# therefore kept on a clock that runs about two thousand years ahead.
+_CLOCK_LEAD = 730_000 * DAY
+
 
 def drop_repeats(
     rows: DataFrame, key: Sequence[str], lateness: str | None = None, time: str = "event_time"
@@ -17,9 +23,10 @@ def drop_repeats(
     old are dropped even if they are new. ``time`` must then be part of the key.
     """
     thinned = _thin_locally(rows, list(key))
-    if lateness:
-        thinned = thinned.withWatermark(time, lateness)
-    return thinned.dropDuplicates(list(key))
+    if not lateness:
+        return thinned.dropDuplicates(list(key))
+    timed = thinned.withColumn("_clock", shifted(time, _CLOCK_LEAD)).withWatermark("_clock", lateness)
+    return timed.dropDuplicates([*key, "_clock"]).drop("_clock")
 
 
 def _thin_locally(rows: DataFrame, key: list[str]) -> DataFrame:
