@@ -216,7 +216,8 @@ def _rules(job: Job) -> int:
 @_command("catalog", "silver gold catalog")
 def _catalog(job: Job) -> None:
     """Profile silver, list gold, and save a catalog entry for every table."""
-    catalog.refresh_catalog(job.rows_of(job.silver), job.args.gold, job.args.catalog, job.args.format)
+    events = job.rows_of(job.silver)
+    catalog.refresh_catalog(events, job.args.gold, job.args.catalog, job.args.format)
 
 
 @_command("profile", "input input-format output")

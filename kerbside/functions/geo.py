@@ -51,7 +51,9 @@ class Area:
 
 
 # Bounds of the city that is served, in degrees.
-CITY = Area(south=-23.68, north=-23.46, west=-46.82, east=-46.36, km_per_lat=111.2, km_per_lon=101.9)
+CITY = Area(
+    south=-23.68, north=-23.46, west=-46.82, east=-46.36, km_per_lat=111.2, km_per_lon=101.9
+)
 
 
 def coordinates(point: str) -> tuple[Column, Column]:

@@ -79,7 +79,8 @@ def read_time(payload: str, key: str, text: str) -> str:
     minute, second, offset = (
         f"nullif(regexp_extract({text}, r'{_ISO_TIME}', {group}), '')" for group in (1, 2, 3)
     )
-    spelled_out = f"{minute} || replace(coalesce({second}, ':00'), ',', '.') || coalesce({offset}, 'Z')"
+    second = f"replace(coalesce({second}, ':00'), ',', '.')"
+    spelled_out = f"{minute} || {second} || coalesce({offset}, 'Z')"
     return f"""case
         when {text} rlike r'{_USUAL_TIME}' then try_cast({text} || 'Z' as timestamp)
         when {text} rlike r'{_ISO_TIME}' then try_cast({spelled_out} as timestamp)

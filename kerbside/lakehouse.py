@@ -37,7 +37,9 @@ class Lakehouse:
         """Start the stream from the topic into bronze."""
         return start_bronze(messages, self.bronze, Run(f"{self.root}/checkpoints/bronze", every))
 
-    def start_silver(self, every: str | None = None, options: Mapping[str, str] | None = None) -> Live:
+    def start_silver(
+        self, every: str | None = None, options: Mapping[str, str] | None = None
+    ) -> Live:
         """Start the stream from the stored bronze into silver. It doesn't need the other to run."""
         run = Run(f"{self.root}/checkpoints/silver", every)
         return start_silver(self.bronze.read_stream(options), self.silver, run)

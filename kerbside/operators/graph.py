@@ -59,8 +59,8 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("src", "dst")
     ]
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("by"))
-    return ends.groupBy("node").agg(F.min("by")["node"].alias("into"))
+    ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
+    return ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("into"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -96,7 +96,9 @@ def trailing_mean(
     )
 
 
-def label_sessions(spans: DataFrame, key: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+def label_sessions(
+    spans: DataFrame, key: Sequence[str], start: str, end: str, gap: int
+) -> DataFrame:
     """Add ``session``: the start of the run of time spans, at most ``gap`` apart, that holds each.
 
     Feed this one span per key and ``gap``-long slot, not one per event. Events within such a slot

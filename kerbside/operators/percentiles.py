@@ -17,6 +17,7 @@ def exact_percentiles(
     levels: Mapping[str, int],
     sums: Mapping[str, Column] | None = None,
     band_bits: int = 22,
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group with its ``row_count``, its percentiles and any ``sums``.
 
@@ -27,6 +28,9 @@ def exact_percentiles(
     Spark's ``percentile`` holds a whole group in one task. Here values are counted in bands of
     ``2 ** band_bits``; the counts show which band holds each wanted rank, and only those bands are
     sorted. A task sees a group's bands or one band's distinct values, never a group's rows.
+
+    Set ``few_groups`` only if the number of groups has a small bound that no data can exceed, such
+    as the hours of a week. The wanted bands are then broadcast, which saves a shuffle.
     """
     weighted = {"row_count": F.col("_weight")}
     weighted |= {name: amount * F.col("_weight") for name, amount in (sums or {}).items()}
@@ -39,7 +43,7 @@ def exact_percentiles(
 
     in_band = so_far(Window.partitionBy(*by, "_level").orderBy(value))
     reached = (
-        lookup(tally, targets, [*by, "_band"])
+        lookup(tally, F.broadcast(targets) if few_groups else targets, [*by, "_band"])
         .withColumn("_seen", F.sum("_weight").over(in_band))
         .where(F.col("_seen") >= F.col("_rank_in_band"))
     )

@@ -13,7 +13,7 @@ _LOG_REGISTERS = 15
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
-    """Per day, the number of events and a HyperLogLog sketch of its rides, drivers and passengers."""
+    """Per day, the event count and HyperLogLog sketches of its rides, drivers and passengers."""
     sketches = []
     for kind in _COUNTED:
         # The sketch skips empty text, but the empty id counts, so ids go in as their hashes.

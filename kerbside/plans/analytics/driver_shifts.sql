@@ -12,6 +12,7 @@ numbered AS (
 SELECT driver_id, min(event_time) AS shift_start, max(event_time) AS shift_end,
        count(*) AS event_count, count(DISTINCT ride_id) AS ride_count,
        coalesce(sum(fare) FILTER (status = 'completed' AND isfinite(fare)), 0) AS revenue,
-       revenue / nullif((epoch_us(shift_end) - epoch_us(shift_start)) / 3.6e9, 0) AS revenue_per_hour
+       revenue / nullif((epoch_us(shift_end) - epoch_us(shift_start)) / 3.6e9, 0)
+           AS revenue_per_hour
 FROM numbered
 GROUP BY driver_id, shift

@@ -1,4 +1,4 @@
-"""Reports on drivers. A fleet account can hold much of the history, so none sorts a driver whole."""
+"""Reports on drivers. One fleet account can hold much of the history, so work is split by time."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,8 +49,12 @@ def rolling_ratings(events: DataFrame, length: int = 50) -> DataFrame:
         slot("event_time", HOUR),
         {"rating_number": F.lit(1), "stars": F.col("rating")},
     )
-    rolled = trailing_mean(numbered, ["driver_id"], "rating_number", "rating", length, "rolling_rating")
-    return rolled.withColumn("lifetime_rating", F.col("stars") / F.col("rating_number")).drop("stars")
+    lifetime = F.col("stars") / F.col("rating_number")
+    return (
+        trailing_mean(numbered, ["driver_id"], "rating_number", "rating", length, "rolling_rating")
+        .withColumn("lifetime_rating", lifetime)
+        .drop("stars")
+    )
 
 
 def shifts(events: DataFrame, longest_break: int = 2 * HOUR) -> DataFrame:

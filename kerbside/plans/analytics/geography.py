@@ -24,7 +24,8 @@ def demand_heatmap(events: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Requests per grid cell and hour of day, with how many were completed and cancelled."""
     return (
         city_requests(events, outcomes=("completed", "cancelled"))
-        .groupBy(*grid_cell("origin", cells_per_degree), utc_hour("requested_at").alias("hour_of_day"))
+        .withColumn("hour_of_day", utc_hour("requested_at"))
+        .groupBy(*grid_cell("origin", cells_per_degree), "hour_of_day")
         .agg(
             F.count("*").alias("request_count"),
             F.count_if("completed").alias("completed_count"),
@@ -88,7 +89,9 @@ def nearby_supply(events: DataFrame, seconds: int = 300, metres: float = 500.0)
     )
 
 
-def pickup_hotspots(events: DataFrame, cells_per_degree: int = 500, times_mean: int = 2) -> DataFrame:
+def pickup_hotspots(
+    events: DataFrame, cells_per_degree: int = 500, times_mean: int = 2
+) -> DataFrame:
     """The cells with far more requests than the mean, joined into hotspots where they touch.
 
     A hotspot is named after its first cell, counting from the south-west.
@@ -118,8 +121,10 @@ def pickup_hotspots(events: DataFrame, cells_per_degree: int = 500, times_mean:
     return lookup(members, hotspots, ["component"]).drop("node", "component")
 
 
-def cell_flow_rank(events: DataFrame, cells_per_degree: int = 100, follow: float = 0.85) -> DataFrame:
-    """Per cell, its trips and the long-run share of time that cars following the trips spend there."""
+def cell_flow_rank(
+    events: DataFrame, cells_per_degree: int = 100, follow: float = 0.85
+) -> DataFrame:
+    """Per cell, its trips and the long-run share of cars that following the trips brings there."""
     trips = distinct_events(
         _city_trips(events),
         *grid_cell("origin", cells_per_degree, "from"),

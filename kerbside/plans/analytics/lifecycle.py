@@ -125,8 +125,8 @@ def status_transitions(events: DataFrame) -> DataFrame:
         "code",
         elapsed("previous.event_time", "event_time").alias("micros"),
     )
-    seconds = {"seconds": F.col("micros") / SECOND}
-    summary = exact_percentiles(steps, ["from_code", "code"], "micros", {"median": 50}, seconds)
+    pair, seconds = ["from_code", "code"], {"seconds": F.col("micros") / SECOND}
+    summary = exact_percentiles(steps, pair, "micros", {"median": 50}, seconds, few_groups=True)
     count = F.col("row_count")
     return summary.select(
         F.get(names, "from_code").alias("from_status"),
@@ -153,7 +153,7 @@ def pickup_wait_percentiles(events: DataFrame) -> DataFrame:
     )
     group = ["iso_weekday", "hour_of_day"]
     levels = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
-    return exact_percentiles(waits, group, "wait", levels).select(
+    return exact_percentiles(waits, group, "wait", levels, few_groups=True).select(
         *group,
         F.col("row_count").alias("ride_count"),
         *[(F.col(name) / SECOND).alias(name) for name in levels],
@@ -183,10 +183,10 @@ def rebookings(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
     )
 
     # A cancellation without a match looks up its own ride, so the nulls don't meet in one task.
-    completed = events.where(has_status("completed")).select(F.col("ride_id").alias("sought"))
     seeking = matched.withColumn("sought", F.coalesce("match.ride_id", "ride_id"))
-    found = lookup(seeking, completed.distinct().withColumn("found", F.lit(True)), ["sought"], "left")
-    return found.select(
+    completions = events.where(has_status("completed"))
+    completed = completions.selectExpr("ride_id as sought", "true as found").distinct()
+    return lookup(seeking, completed, ["sought"], "left").select(
         "ride_id",
         "passenger_id",
         F.col("event_time").alias("cancelled_at"),

@@ -51,10 +51,10 @@ def retention(events: DataFrame) -> DataFrame:
         .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
     )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
-    first_week = F.first("active_count").over(Window.partitionBy("cohort_week").orderBy("weeks_since"))
+    cohort = Window.partitionBy("cohort_week").orderBy("weeks_since")
     return (
         weeks.groupBy("cohort_week", weeks_since)
         .agg(F.count("*").alias("active_count"))
-        .withColumn("cohort_size", first_week)
+        .withColumn("cohort_size", F.first("active_count").over(cohort))
         .withColumn("retention_pct", percent("active_count", "cohort_size"))
     )

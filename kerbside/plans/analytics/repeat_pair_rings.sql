@@ -17,9 +17,11 @@ ring_links AS (
     JOIN (SELECT driver_id, min(other) AS ring_id FROM reach GROUP BY ALL) USING (driver_id)
 ),
 members(member_kind, member_id, ring_id, link_count) AS (
-    SELECT 'driver', driver_id, ring_id, count(*) FROM ring_links GROUP BY driver_id, ring_id
+    SELECT 'driver', driver_id, ring_id, count(*)
+    FROM ring_links GROUP BY driver_id, ring_id
     UNION ALL
-    SELECT 'passenger', passenger_id, ring_id, count(*) FROM ring_links GROUP BY passenger_id, ring_id
+    SELECT 'passenger', passenger_id, ring_id, count(*)
+    FROM ring_links GROUP BY passenger_id, ring_id
 )
 SELECT member_kind, member_id, ring_id,
        count(*) FILTER (member_kind = 'driver') OVER (PARTITION BY ring_id) AS driver_count,

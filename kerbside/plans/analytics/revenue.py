@@ -29,10 +29,11 @@ def rollup(events: DataFrame) -> DataFrame:
         .groupBy("role", "person", "event_date")
         .agg(F.count("*").alias("rides"), F.sum("fare").alias("fares"))
     )
+    sums = [F.sum(name).alias(name) for name in ("rides", "fares")]
     returns = (
         active_days.withColumn("day_before", _previous_day("role", "person"))
         .groupBy("role", "event_date", "day_before")
-        .agg(F.count("*").alias("people"), *[F.sum(name).alias(name) for name in ("rides", "fares")])
+        .agg(F.count("*").alias("people"), *sums)
     )
     periods = [
         {

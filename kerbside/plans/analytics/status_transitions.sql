@@ -1,7 +1,7 @@
 -- Neighbouring events of a ride, by pair of statuses.
 WITH steps AS (
-    SELECT if(status IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled'),
-              status, 'other') AS to_status,
+    SELECT if(status IN ('requested', 'accepted', 'arrived', 'in_progress',
+                         'completed', 'cancelled'), status, 'other') AS to_status,
            lag(to_status) OVER ride AS from_status,
            (epoch_us(event_time) - epoch_us(lag(event_time) OVER ride)) / 1e6 AS seconds
     FROM ($distinct_events)

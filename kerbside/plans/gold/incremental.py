@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import folder_date
 from kerbside.operators.joins import lookup
 from kerbside.plans.gold import tables
-from kerbside.schemas import DATE_PARTS, EVENT_FIELDS, EVENT_KEY
+from kerbside.plans.maintenance.changes import split_by_updates
+from kerbside.schemas import DATE_PARTS, EVENT_FIELDS
 from kerbside.sources.dated import dates_in
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import materialize
@@ -43,21 +44,19 @@ def update_daily_rate(table: KeyedTable, history: DataFrame, changes: DataFrame)
     """Recompute the dates that have changes, reading only their folders, and return the dates."""
     dates = dates_in(changes, "event_time")
     if dates:
-        events = _applied(history.where(folder_date().isin(dates)), changes)
+        standing, _ = split_by_updates(history.where(folder_date().isin(dates)), changes)
+        events = standing.unionByName(changes.select(*EVENT_FIELDS))
         table.merge(table.next_version(), tables.daily_cancellation_rate(events))
     return dates
 
 
 def update_driver_summary(table: KeyedTable, history: DataFrame, changes: DataFrame) -> None:
     """Recompute the drivers who gain or lose a completion, and delete those left without any."""
-    dates = dates_in(changes, "event_time")
-    if not dates:
-        return
-    replaced = history.where(folder_date().isin(dates)).join(changes, EVENT_KEY, "left_semi")
-    both_versions = replaced.select(*EVENT_FIELDS).union(changes.select(*EVENT_FIELDS))
-    drivers = materialize(tables.completed_rides(both_versions).select("driver_id").distinct())
+    standing, replaced = map(tables.completed_rides, split_by_updates(history, changes))
+    incoming = tables.completed_rides(changes)
+    drivers = materialize(replaced.union(incoming).select("driver_id").distinct())
 
-    completed = tables.completed_rides(_applied(history, changes))
+    completed = standing.union(incoming)
     totals = tables.driver_summary(lookup(completed, drivers, ["driver_id"], "left_semi"))
     rows = drivers.join(totals, "driver_id", "left")
     table.merge(table.next_version(), rows, deleted=F.col("ride_count").isNull())
@@ -68,8 +67,3 @@ def _open(full_build: DataFrame, path: str, key: list[str]) -> KeyedTable:
     if table.next_version() == 0:
         table.replace(0, full_build)
     return table
-
-
-def _applied(history: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = history.join(changes, EVENT_KEY, "left_anti")
-    return untouched.select(*EVENT_FIELDS).union(changes.select(*EVENT_FIELDS))

@@ -37,7 +37,9 @@ def define_gold(events: DataFrame) -> dict[str, DataFrame]:
     return gold | {name: build(gold["completed_rides"]) for name, build in _FROM_COMPLETED.items()}
 
 
-def refresh_gold(events: DataFrame, root: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+def refresh_gold(
+    events: DataFrame, root: str, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
     """Replace the six tables under ``root``, register them as views, and return them by name.
 
     The driver tables are built from the stored revenue fact, a fraction of the size of silver.

@@ -31,22 +31,32 @@ def changed_events(history: DataFrame, outbox: DataFrame) -> DataFrame:
     Two nulls, or two NaNs, are no difference.
     """
     event = F.struct(*EVENT_FIELDS)
-    queued_keys = outbox.select(*EVENT_KEY).distinct()
-    stored = (
-        _on_queued_dates(history, outbox)
-        .select(*EVENT_FIELDS)
-        .join(queued_keys, EVENT_KEY, "left_semi")
-        .distinct()
-        .select(*EVENT_KEY, event.alias("stored"))
-    )
+    stored = _on_queued_dates(history, outbox).dropDuplicates(EVENT_KEY)
     kind = F.when(F.col("stored").isNull(), INSERTED).otherwise(UPDATED)
     return materialize(
         last_queued(outbox)
-        .join(stored, EVENT_KEY, "left")
+        .join(stored.select(*EVENT_KEY, event.alias("stored")), EVENT_KEY, "left")
         .where(~event.eqNullSafe(F.col("stored")))
         .select(*EVENT_FIELDS, kind.alias("change_kind"))
     )
 
 
+def of_kind(changes: DataFrame, kind: str) -> DataFrame:
+    """The events among some changes that are inserted, or those that are updated."""
+    return changes.where(F.col("change_kind") == kind).select(*EVENT_FIELDS)
+
+
+def split_by_updates(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the history that some changes leave standing, and those that they replace.
+
+    Only the dates that have an update go through a join.
+    """
+    updates = of_kind(changes, UPDATED)
+    is_touched = folder_date().isin(dates_in(updates, "event_time"))
+    touched, untouched = (history.where(p).select(*EVENT_FIELDS) for p in (is_touched, ~is_touched))
+    standing = untouched.unionByName(touched.join(updates, EVENT_KEY, "left_anti"))
+    return standing, touched.join(updates, EVENT_KEY, "left_semi")
+
+
 def _on_queued_dates(history: DataFrame, outbox: DataFrame) -> DataFrame:
     return history.where(folder_date().isin(dates_in(keep_valid(outbox), "event_time")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.dedup import all_present, first_per_key
 from kerbside.plans.layers.bronze import unwrap
 from kerbside.plans.layers.silver import first_deliveries, keep_valid, valid_events
-from kerbside.plans.maintenance.changes import INSERTED, UPDATED, changed_events
+from kerbside.plans.maintenance.changes import INSERTED, UPDATED, changed_events, of_kind
 from kerbside.schemas import ARRIVAL_ORDER, ESSENTIAL_FIELDS, EVENT_FIELDS, EVENT_KEY, MESSAGE_KEY
 from kerbside.sources.dated import DatedTable, dates_in, gather_by_date
 from kerbside.sources.scratch import materialize
@@ -27,8 +27,8 @@ def catch_up(bronze: DatedTable, messages: DataFrame) -> None:
     """
     lowest, highest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     in_reach = bronze.read().where(F.col("msg_offset").between(lowest, highest))
-    missing = unwrap(messages).join(in_reach.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_anti")
-    bronze.append(missing, gather_by_date)
+    stored = in_reach.select(*MESSAGE_KEY).distinct()
+    bronze.append(unwrap(messages).join(stored, MESSAGE_KEY, "left_anti"), gather_by_date)
 
 
 def merge_bronze(silver: DatedTable, bronze_rows: DataFrame) -> None:
@@ -46,12 +46,8 @@ def upsert_outbox(silver: DatedTable, outbox: DataFrame) -> DataFrame:
 
 def apply_changes(silver: DatedTable, changes: DataFrame) -> None:
     """Store changed events. Only a date with an update is rewritten; inserts are appended."""
-    updates, inserts = (
-        changes.where(F.col("change_kind") == kind).select(*EVENT_FIELDS)
-        for kind in (UPDATED, INSERTED)
-    )
-    _overwrite_events(silver, updates)
-    silver.append(inserts)
+    _overwrite_events(silver, of_kind(changes, UPDATED))
+    silver.append(of_kind(changes, INSERTED))
 
 
 def lacks_destination() -> Column:

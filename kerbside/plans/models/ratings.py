@@ -29,7 +29,9 @@ def adjusted_ratings(events: DataFrame, penalty: float = PENALTY) -> DataFrame:
     )
 
 
-def predict_ratings(events: DataFrame, score_from: dt.datetime, penalty: float = PENALTY) -> DataFrame:
+def predict_ratings(
+    events: DataFrame, score_from: dt.datetime, penalty: float = PENALTY
+) -> DataFrame:
     """Predict the ratings from ``score_from`` onwards. Someone not seen before has no effect."""
     ratings = _ratings(events)
     earlier = ratings.where(F.col("event_time") < score_from)
@@ -39,9 +41,11 @@ def predict_ratings(events: DataFrame, score_from: dt.datetime, penalty: float =
     prediction = F.lit(sum(RATING_RANGE) / 2 if effects.mean is None else effects.mean)
     for person, table in zip(_PEOPLE, (effects.first, effects.second)):
         effect = f"{person}_effect"
-        scored = lookup(scored, table.select(person, F.col("effect").alias(effect)), [person], "left")
+        learned = table.select(person, F.col("effect").alias(effect))
+        scored = lookup(scored, learned, [person], "left")
         prediction += F.coalesce(effect, F.lit(0.0))
-    return scored.select(*ratings.columns, clamp(prediction, *RATING_RANGE).alias("predicted_rating"))
+    on_scale = clamp(prediction, *RATING_RANGE)
+    return scored.select(*ratings.columns, on_scale.alias("predicted_rating"))
 
 
 def _ratings(events: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def null_rate_alerts(
     baseline_days: int = 7,
     jump_points: int = 10,
 ) -> DataFrame:
-    """Each column's null share per day, with an alert when it jumps above that of the days before."""
+    """Each column's null share per day, with an alert when it jumps above the days before."""
     nulls = [{"column_name": name, "nulls": F.count_if(F.col(name).isNull())} for name in columns]
     by_day = events.groupBy(utc_date("event_time").alias("event_date"))
     daily = by_day.agg(F.count("*").alias("rows"), stacked(nulls))

@@ -73,7 +73,8 @@ def double_requests(events: DataFrame, seconds: int = 60, metres: float = 200.0)
         .withColumn("slot", F.explode(F.sequence("spot_slot", F.col("spot_slot") + 1)))
     )
     in_time = (F.col("first") < F.col("place")) & (F.col("last") >= F.col("since"))
-    visits = join_nearby(requests, "origin", spots, "spot", ["passenger_id", "slot"], metres, in_time)
+    key = ["passenger_id", "slot"]
+    visits = join_nearby(requests, "origin", spots, "spot", key, metres, in_time)
     return (
         _members_between(visits, members)
         .groupBy("place.ride_id", "passenger_id", "place.requested_at")
@@ -128,26 +129,28 @@ def _members_between(visits: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def fare_outliers(events: DataFrame, spreads: int = 3, fewest_rides: int = 10) -> DataFrame:
-    """Completions whose fare lies over ``spreads`` quartile ranges outside its distance's quartiles.
+    """Completions whose fare lies far outside the quartiles of rides of the same length.
 
-    Quartiles are used because the outliers themselves would distort a mean and a deviation.
+    Far means more than ``spreads`` times the distance between the quartiles. A mean and a
+    deviation would not do, because the outliers themselves distort them.
     """
     priced = has_status("completed") & is_finite("fare") & CITY.holds_route()
     band = F.floor(distance_km()).cast("int").alias("distance_band")
     rides = distinct_events(events.where(priced), "fare", band)
     rides = rides.withColumn("cents", cents("fare"))
+    levels = {"q1_cents": 25, "q3_cents": 75}
+
+    # There is at most one band per kilometre of the city's diagonal, so bands can be broadcast.
     quartiles = exact_percentiles(
-        rides, ["distance_band"], "cents", {"q1_cents": 25, "q3_cents": 75}, band_bits=10
+        rides, ["distance_band"], "cents", levels, band_bits=10, few_groups=True
     ).where(F.col("row_count") >= fewest_rides)
-
     margin = spreads * (F.col("q3_cents") - F.col("q1_cents"))
     direction = F.when(F.col("cents") < F.col("q1_cents") - margin, "low").when(
         F.col("cents") > F.col("q3_cents") + margin, "high"
     )
-    # One row per whole kilometre of the city's diagonal is broadcast.
     return (
         rides.join(F.broadcast(quartiles), "distance_band", "left")
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
-        .select("ride_id", "event_time", "fare", "distance_band", "q1_cents", "q3_cents", "direction")
+        .select(*EVENT_KEY, "fare", "distance_band", *levels, "direction")
     )

@@ -1,7 +1,8 @@
 -- Each day's cancellation rate against those of the fourteen days before.
 WITH daily AS (
     SELECT event_date,
-           100 * count(*) FILTER (status = 'cancelled') / count(DISTINCT ride_id) AS cancellation_pct
+           100 * count(*) FILTER (status = 'cancelled') / count(DISTINCT ride_id)
+               AS cancellation_pct
     FROM ($distinct_events)
     GROUP BY event_date
 ),

@@ -72,6 +72,6 @@ def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     )
 
 
-def _by_table(descriptions: Mapping[str, DataFrame]) -> DataFrame:
-    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in descriptions.items()]
+def _by_table(parts: Mapping[str, DataFrame]) -> DataFrame:
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()]
     return reduce(DataFrame.unionByName, named)

@@ -28,7 +28,8 @@ measured AS (
     GROUP BY ALL
 )
 SELECT column_name, column_number, data_type, row_count, null_count,
-       if(row_count = 0, 0, ((20000 * null_count + row_count) // (2 * row_count)) / 100) AS null_pct,
+       if(row_count = 0, 0, ((20000 * null_count + row_count) // (2 * row_count)) / 100)
+           AS null_pct,
        min_value, max_value,
        if(isfinite(rough_mean),
           sign(total) * ((abs(total) + 5000 * numbers) // (10000 * numbers)) / 100,

@@ -1,7 +1,7 @@
 -- Percentiles of the delay of valid messages.
 WITH lags AS (
-    SELECT DISTINCT timezone('UTC', msg_time)::DATE AS landed_date, topic, msg_partition, msg_offset,
-           epoch_us(msg_time) - epoch_us(event_time) AS delay
+    SELECT DISTINCT timezone('UTC', msg_time)::DATE AS landed_date, topic, msg_partition,
+           msg_offset, epoch_us(msg_time) - epoch_us(event_time) AS delay
     FROM ($parsed_payloads)
     WHERE is_valid
 ),

@@ -1,6 +1,7 @@
 -- Each day's null shares against those of the seven days before.
 WITH daily AS (
-    SELECT event_date, column_name, count(*) AS row_count, count(*) FILTER (is_missing) AS null_count
+    SELECT event_date, column_name, count(*) AS row_count,
+           count(*) FILTER (is_missing) AS null_count
     FROM (
         SELECT timezone('UTC', event_time)::DATE AS event_date,
                COLUMNS(* EXCLUDE (ride_id, status, event_time)) IS NULL

@@ -77,7 +77,7 @@ class KeyedTable:
         self._write(version, _SNAPSHOT, rows.select(*self.schema.fieldNames()))
 
     def merge(self, version: int, changes: DataFrame, deleted: Column | None = None) -> None:
-        """Upsert ``changes``, one row per key, except that rows matching ``deleted`` are removed."""
+        """Upsert ``changes``, one row per key, and remove the keys where ``deleted`` holds."""
         is_deleted = F.lit(False) if deleted is None else deleted
         changes = changes.select(*self.schema.fieldNames(), is_deleted.alias("_deleted"))
         if 0 < len(self._since_snapshot(version)) < self.snapshot_every:

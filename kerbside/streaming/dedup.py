@@ -25,8 +25,8 @@ def drop_repeats(
     thinned = _thin_locally(rows, list(key))
     if not lateness:
         return thinned.dropDuplicates(list(key))
-    timed = thinned.withColumn("_clock", shifted(time, _CLOCK_LEAD)).withWatermark("_clock", lateness)
-    return timed.dropDuplicates([*key, "_clock"]).drop("_clock")
+    timed = thinned.withColumn("_clock", shifted(time, _CLOCK_LEAD))
+    return timed.withWatermark("_clock", lateness).dropDuplicates([*key, "_clock"]).drop("_clock")
 
 
 def _thin_locally(rows: DataFrame, key: list[str]) -> DataFrame:

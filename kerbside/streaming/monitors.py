@@ -39,12 +39,12 @@ def start_topic_health(messages: DataFrame, path: str, run: Run) -> Live:
     return upsert_into(health, path, key, run)
 
 
-def start_window_demand(messages: DataFrame, path: str, run: Run, width: str = "15 minutes") -> Live:
+def start_window_demand(
+    messages: DataFrame, path: str, run: Run, width: str = "15 minutes"
+) -> Live:
     """Events, requests, completions and cancellations per window, straight from the topic."""
     events = valid_events(unwrap(messages), fields=ESSENTIAL_FIELDS)
-    counts = [
-        F.count_if(has_status(status)).alias(f"{status}_count") for status in ("requested", *ENDINGS)
-    ]
+    counts = [F.count_if(has_status(s)).alias(f"{s}_count") for s in ("requested", *ENDINGS)]
     demand = (
         drop_repeats(events, ESSENTIAL_FIELDS)
         .groupBy(F.window("event_time", width).start.alias("window_start"))
@@ -53,7 +53,9 @@ def start_window_demand(messages: DataFrame, path: str, run: Run, width: str = "
     return upsert_into(demand, path, ["window_start"], run)
 
 
-def start_cancellation_alerts(events: DataFrame, path: str, run: Run, fewest_endings: int = 10) -> Live:
+def start_cancellation_alerts(
+    events: DataFrame, path: str, run: Run, fewest_endings: int = 10
+) -> Live:
     """The cancelled share of ride endings over a sliding hour, with an alert above a third."""
     endings = events.where(has_status(*ENDINGS)).select(*ESSENTIAL_FIELDS)
     ended, cancelled = F.col("ending_count"), F.col("cancelled_count")

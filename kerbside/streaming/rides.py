@@ -32,7 +32,9 @@ def start_driver_totals(events: DataFrame, path: str, run: Run) -> Live:
     return upsert_into(driver_summary(completed_rides(events)), path, ["driver_id"], run)
 
 
-def start_request_matches(events: DataFrame, path: str, run: Run, within: int = 10 * MINUTE) -> Live:
+def start_request_matches(
+    events: DataFrame, path: str, run: Run, within: int = 10 * MINUTE
+) -> Live:
     """Append each request with each acceptance of its ride that follows ``within`` this long.
 
     The join key includes a time slot, so a stuck ride's events don't all meet each other.
@@ -47,7 +49,8 @@ def start_request_matches(events: DataFrame, path: str, run: Run, within: int =
     requests = side("requested", "passenger_id").withColumn("slot", F.explode(answer_slots))
     acceptances = side("accepted", "driver_id").withColumn("slot", slot("accepted_at", width))
 
-    key, response = ["ride_id", "requested_at", "accepted_at"], elapsed("requested_at", "accepted_at")
+    key = ["ride_id", "requested_at", "accepted_at"]
+    response = elapsed("requested_at", "accepted_at")
     matches = (
         requests.join(acceptances, ["ride_id", "slot"])
         .where(response.between(0, within))

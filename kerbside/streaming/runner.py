@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.schemas import DATE_PARTS
-from kerbside.session import WRITE_SETTINGS, preferring
+from kerbside.session import WRITE_SETTINGS, is_single_machine, preferring
 from kerbside.sources.dated import DatedTable
 from kerbside.sources.keyed import KeyedTable
 
@@ -33,10 +33,9 @@ class Run:
     every: str | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream. It keeps the settings it starts with, so the session is left as it was."""
+        """Start a stream with its own copy of the settings; the session is left as it was."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with preferring(spark, WRITE_SETTINGS | STATE_SETTINGS | state_partitions):
+        with preferring(spark, WRITE_SETTINGS | STATE_SETTINGS | _state_partitions(spark)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(
@@ -79,7 +78,14 @@ def insert_into(
 
 
 def upsert_into(aggregate: DataFrame, path: str, key: Sequence[str], run: Run) -> Live:
-    """Keep a streaming aggregate in a keyed table, writing only the rows that each batch changes."""
+    """Keep a streaming aggregate in a keyed table, writing only what each batch changes."""
     table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, key)
     query = run.each_batch(aggregate, lambda rows, number: table.merge(number, rows), "update")
     return Live(query, table)
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One per core. The first run fixes the number for good, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(cores, 200)
+    return {"spark.sql.shuffle.partitions": str(partitions)}

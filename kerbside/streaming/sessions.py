@@ -87,7 +87,7 @@ def _near_in_time(fresh: DataFrame, gap: int) -> Column | None:
 
 
 def _regroup(fresh: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
-    """The sessions that new and stored pieces form, and the stored keys now ``absorbed`` in them."""
+    """The sessions that new and stored pieces form, and the stored keys ``absorbed`` in them."""
     pieces = fresh.unionByName(
         stored.withColumn("stored_start", F.col("session_start")), allowMissingColumns=True
     )

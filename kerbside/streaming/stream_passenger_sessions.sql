@@ -6,7 +6,8 @@ WITH marked AS (
     WINDOW visits AS (PARTITION BY passenger_id ORDER BY event_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY passenger_id ORDER BY event_time) AS visit
+    SELECT *,
+           count(*) FILTER (is_break) OVER (PARTITION BY passenger_id ORDER BY event_time) AS visit
     FROM marked
 )
 SELECT passenger_id, min(event_time) AS session_start, max(event_time) AS session_end,

@@ -1,5 +1,6 @@
 -- Distinct events per quarter hour.
-SELECT timezone('UTC', time_bucket(INTERVAL 15 MINUTES, timezone('UTC', event_time))) AS window_start,
+SELECT timezone('UTC', time_bucket(INTERVAL 15 MINUTES, timezone('UTC', event_time)))
+           AS window_start,
        count(*) AS event_count,
        count(*) FILTER (status = 'requested') AS requested_count,
        count(*) FILTER (status = 'completed') AS completed_count,

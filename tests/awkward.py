@@ -8,7 +8,7 @@ import datetime as dt
 import json
 import random
 
-from kerbside.schemas import STAGES, STATUSES
+from kerbside.schemas import ROUTE_FIELDS, STAGES, STATUSES
 from tests.rows import at, event, message, to_payload
 
 NAN, INF = float("nan"), float("inf")
@@ -82,8 +82,8 @@ def _events(rng: random.Random, prefix: str, rides: int) -> list[dict]:
 def _ride_fields(rng: random.Random) -> dict:
     driver = rng.choice(_DRIVERS)
     non_finite = [NAN, INF] * 2 if driver == "é" else []
-    route = zip(("origin_lat", "origin_lon", "dest_lat", "dest_lon"), sum(rng.sample(_POINTS, 2), ()))
-    return dict(route) | {
+    origin, destination = rng.sample(_POINTS, 2)
+    return dict(zip(ROUTE_FIELDS, origin + destination)) | {
         "driver_id": driver,
         "passenger_id": rng.choice(_PASSENGERS),
         "fare": rng.choice(_FARES + non_finite),
@@ -115,7 +115,8 @@ def _messages(rng: random.Random, events: list[dict]) -> list[dict]:
     messages, offsets = [], {}
     for content in contents:
         source = rng.choice([0, 0, 0, 1, 2]), rng.choice(["ride-events"] * 5 + ["Ride-Events"])
-        offsets[source] = offsets.get(source, 131_000) + rng.choice([1] * 40 + [2, 7, 10**6, 10**11])
+        step = rng.choice([1] * 40 + [2, 7, 10**6, 10**11])
+        offsets[source] = offsets.get(source, 131_000) + step
         time = at("2025-12-31T22:00") + dt.timedelta(minutes=30 * rng.randrange(60))
         messages.append(message(offsets[source], time, content, *source))
     return messages

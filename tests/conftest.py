@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.shuffle.compress": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("kerbside-tests", "local[*]", settings)

@@ -88,5 +88,6 @@ def data_files(folder: Path | str) -> set[str]:
 
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan")[0]

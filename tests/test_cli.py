@@ -79,7 +79,8 @@ def test_import_apply_and_rules(spark, tmp_path, kerbside):
 
 
 @pytest.mark.parametrize(
-    "line", ["gold --silver @/typo --gold @/gold", "check --gold @/typo", "report nonsense --silver @"]
+    "line",
+    ["gold --silver @/typo --gold @/gold", "check --gold @/typo", "report nonsense --silver @"],
 )
 def test_mistakes_end_with_a_usage_error_and_write_nothing(tmp_path, kerbside, line):
     with pytest.raises(SystemExit) as stopped:

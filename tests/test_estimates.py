@@ -76,7 +76,9 @@ def test_sample_holds_a_tenth_of_the_rides_whole(spark, data_dir):
     assert abs(chosen.count() - rides.count() / 10) <= 2 + 1.5 * math.sqrt(rides.count())
     assert_same_rows(sample, events.join(chosen, "ride_id", "left_semi"))
     completions = "status = 'completed'"
-    assert_same_rows(sample_rides(events.where(completions).repartition(3)), sample.where(completions))
+    assert_same_rows(
+        sample_rides(events.where(completions).repartition(3)), sample.where(completions)
+    )
 
 
 def test_cell_scores_are_the_stationary_shares(spark, data_dir):

@@ -33,7 +33,9 @@ def test_sums_and_means_agree_with_decimal_arithmetic(spark):
     groups = [[10.0, 10.01], [4.2, 4.25], [-10.0, -10.01], [10.004999], [0.004999, 0.005]]
     for _ in range(2000):
         places, size = rng.choice([1, 2, 3, 6]), rng.choice([5, 120, 1e8])
-        groups.append([round(rng.uniform(-size, size), places) for _ in range(rng.choice([1, 2, 4]))])
+        groups.append(
+            [round(rng.uniform(-size, size), places) for _ in range(rng.choice([1, 2, 4]))]
+        )
     totals = [sum(Decimal(repr(x)) for x in group) for group in groups]
     expected = [(_to_cents(t), _to_cents(t / len(group))) for t, group in zip(totals, groups)]
     assert _sums_and_means(spark, groups) == expected
@@ -84,6 +86,11 @@ def test_city_includes_its_border_and_nothing_unreadable(spark):
 
 def test_a_degree_of_latitude_is_111_km(spark):
     route = spark.range(1).withColumns(
-        {"origin_lat": F.lit(-23), "dest_lat": F.lit(-24), "origin_lon": F.lit(5), "dest_lon": F.lit(5)}
+        {
+            "origin_lat": F.lit(-23),
+            "dest_lat": F.lit(-24),
+            "origin_lon": F.lit(5),
+            "dest_lon": F.lit(5),
+        }
     )
     assert route.select(distance_km()).first()[0] == pytest.approx(6371 * math.pi / 180)

@@ -37,7 +37,8 @@ EVENTS = [
 def worked_case(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("worked")
     contents = [*EVENTS, "made-up text that is not JSON"]
-    add_file(root / "topic", [message(n, "2024-03-03", c) for n, c in enumerate(contents)], MESSAGE_SCHEMA)
+    messages = [message(offset, "2024-03-03", content) for offset, content in enumerate(contents)]
+    add_file(root / "topic", messages, MESSAGE_SCHEMA)
     lakehouse = Lakehouse(spark, str(root))
     lakehouse.ingest(FolderTopic(spark, str(root / "topic")).read_stream())
     return lakehouse, *lakehouse.refresh()
@@ -59,7 +60,9 @@ def test_worked_case(worked_case):
         (2024, 3, 2, 2, 1, 2, 200.0),
     ]
     assert outcomes.count() == 15
-    assert tuples(outcomes.where("not passed")) == [("cancelled_rides", "ride_id", "unique", 1, False)]
+    assert tuples(outcomes.where("not passed")) == [
+        ("cancelled_rides", "ride_id", "unique", 1, False)
+    ]
 
 
 def test_catalog_discovers_tables_and_stamps_each_entry(spark, worked_case, tmp_path):

@@ -33,7 +33,9 @@ def _outbox(spark, events):
 
 
 def _bronze_rows(spark, events):
-    return frame(spark, [message(n, "2026-01-05", row) for n, row in enumerate(events)], BRONZE_SCHEMA)
+    return frame(
+        spark, [message(n, "2026-01-05", row) for n, row in enumerate(events)], BRONZE_SCHEMA
+    )
 
 
 def _rewritten_days(table, files_before) -> set[str]:
@@ -84,15 +86,20 @@ def test_backfill_changes_nothing_but_the_destination(spark, silver):
     expected = frame(spark, [FIRST, SECOND | destination, THIRD])
     assert_same_rows(silver.read().drop(*DATE_PARTS), expected)
     assert _rewritten_days(silver, files) == {"day=2"}
-    _assert_settled(silver, lambda: repairs.backfill_destinations(silver, _bronze_rows(spark, donors)))
+    _assert_settled(
+        silver, lambda: repairs.backfill_destinations(silver, _bronze_rows(spark, donors))
+    )
 
 
 def test_catch_up_fills_holes_below_and_above(spark, tmp_path):
     topic = [message(offset, "2026-01-01", "same text") for offset in range(6)]
     bronze = bronze_table(spark, str(tmp_path))
-    bronze.append(frame(spark, [topic[1], topic[1], message(3, "2025-06-01", "other")], BRONZE_SCHEMA))
+    bronze.append(
+        frame(spark, [topic[1], topic[1], message(3, "2025-06-01", "other")], BRONZE_SCHEMA)
+    )
     repairs.catch_up(bronze, frame(spark, topic, MESSAGE_SCHEMA))
-    assert sorted(offset for (offset,) in tuples(bronze.read(), "msg_offset")) == [0, 1, 1, 2, 3, 4, 5]
+    offsets = [offset for (offset,) in tuples(bronze.read(), "msg_offset")]
+    assert sorted(offsets) == [0, 1, 1, 2, 3, 4, 5]
     _assert_settled(bronze, lambda: repairs.catch_up(bronze, frame(spark, topic, MESSAGE_SCHEMA)))
 
 

@@ -48,11 +48,12 @@ def _held_out(spark, data_dir: str, name: str) -> tuple[pd.Series, pd.Series, pd
     assert_same_rows(result.select(examples.column_names), examples.filter(is_later))
     scored = result.to_pandas()
     assert scored.iloc[:, -1].between(*RANGES[name]).all()
-    return examples.filter(~is_later).to_pandas().iloc[:, -1], scored.iloc[:, -2], scored.iloc[:, -1]
+    training = examples.filter(~is_later).to_pandas()
+    return training.iloc[:, -1], scored.iloc[:, -2], scored.iloc[:, -1]
 
 
 @pytest.mark.parametrize("name, ratio", [("fare_model", 0.25), ("trip_time_model", 0.4)])
-def test_route_models_beat_the_median(spark, sample_dir, name, ratio):
+def test_by_route_beat_the_median(spark, sample_dir, name, ratio):
     training, actual, predicted = _held_out(spark, sample_dir, name)
     assert (actual - predicted).abs().mean() <= ratio * (actual - training.median()).abs().mean()
 
@@ -84,15 +85,16 @@ def _ride(ride: str, day: str, **fields) -> list[dict]:
 @pytest.mark.parametrize("earlier_rides", [0, 1])
 def test_models_predict_even_with_next_to_no_history(spark, earlier_rides):
     events = frame(spark, _ride("old", "2026-01-01") * earlier_rides + _ride("new", "2026-01-20"))
-    route_models = (routes.estimate_fares, routes.estimate_trip_times, routes.estimate_cancellations)
-    for model in (*route_models, ratings.predict_ratings):
+    by_route = (routes.estimate_fares, routes.estimate_trip_times, routes.estimate_cancellations)
+    for model in (*by_route, ratings.predict_ratings):
         (scored,) = model(events, SCORE_FROM).collect()
         assert np.isfinite(scored[-1])
 
 
 def test_fares_of_scored_rides_do_not_leak_into_their_estimates(spark, sample_dir):
     events = Dataset(spark, sample_dir).events()
-    mirrored = F.when(F.col("event_time") >= SCORE_FROM, 128 - F.col("fare")).otherwise(F.col("fare"))
+    fare = F.col("fare")
+    mirrored = F.when(F.col("event_time") >= SCORE_FROM, 128 - fare).otherwise(fare)
     honest, tampered = (
         routes.estimate_fares(rows, SCORE_FROM).drop("fare")
         for rows in (events, events.withColumn("fare", mirrored))

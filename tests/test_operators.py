@@ -30,7 +30,11 @@ def _frame(spark, rows, *names):
 @pytest.mark.parametrize("band_bits", [0, 3, 40])
 def test_percentiles_are_exact_for_any_band_width(spark, band_bits):
     rng = random.Random(band_bits)
-    groups = {None: [5], "same": [7] * 40, "wide": [rng.randint(-(2**50), 2**50) for _ in range(99)]}
+    groups = {
+        None: [5],
+        "same": [7] * 40,
+        "wide": [rng.randint(-(2**50), 2**50) for _ in range(99)],
+    }
     groups["ties"] = [rng.randint(-20, 20) for _ in range(300)]
     rows = _frame(spark, [(g, x) for g, values in groups.items() for x in values], "g", "x")
     levels = {f"p{level}": level for level in (0, 1, 7, 50, 99, 100)}
@@ -106,7 +110,10 @@ def test_interval_counts_match_all_pairs(spark):
 def test_as_of_join_skips_the_probes_own_candidates(spark):
     rng = random.Random(4)
     probes, candidates = (
-        [(rng.choice([*"aab", None]), rng.randrange(-60, 60), rng.choice("xxxxyz")) for _ in range(n)]
+        [
+            (rng.choice([*"aab", None]), rng.randrange(-60, 60), rng.choice("xxxxyz"))
+            for _ in range(n)
+        ]
         for n in (300, 150)
     )
     left, right = (
@@ -118,14 +125,18 @@ def test_as_of_join_skips_the_probes_own_candidates(spark):
     assert len(found) == len(probes)
     for key, second, owner, match in found:
         eligible = [
-            (s, o) for k, s, o in candidates if key and k == key and o != owner and 0 < s - second <= 5
+            (s, o)
+            for k, s, o in candidates
+            if key and k == key and o != owner and 0 < s - second <= 5
         ]
         assert (match and (match["t"].timestamp(), match["owner"])) == min(eligible, default=None)
 
 
 def test_nearby_join_finds_every_close_pair_once(spark):
     rng = random.Random(6)
-    points = [(n, n % 2, -23.68 + rng.random() / 50, -46.82 + rng.random() / 50) for n in range(300)]
+    points = [
+        (n, n % 2, -23.68 + rng.random() / 50, -46.82 + rng.random() / 50) for n in range(300)
+    ]
     probes, sites = (_frame(spark, points, p, "key", f"{p}_lat", f"{p}_lon") for p in "ab")
     pairs = join_nearby(probes, "a", sites, "b", ["key"], 200, F.col("a") != F.col("b"))
     assert sorted(tuples(pairs, "a", "b")) == [
@@ -174,11 +185,12 @@ def test_visit_shares_solve_the_balance_equations(spark, task_edges, damping):
 @pytest.mark.parametrize("broadcast_levels", [0, 10_000])
 def test_effects_match_the_closed_form(spark, broadcast_levels):
     rng = random.Random(10)
-    rows = [(rng.choice("aaaabcdef"), rng.choice("aaabcdefghij"), rng.uniform(1, 5)) for _ in range(200)]
+    rows = [
+        (rng.choice("aaaabcdef"), rng.choice("aaabcdefghij"), rng.uniform(1, 5)) for _ in range(200)
+    ]
     rows.append(("island", "island", 5.0))
-    fitted = fit_effects(
-        _frame(spark, rows, "x", "y", "value"), "x", "y", "value", 5, broadcast_levels=broadcast_levels
-    )
+    table = _frame(spark, rows, "x", "y", "value")
+    fitted = fit_effects(table, "x", "y", "value", 5, broadcast_levels=broadcast_levels)
     mean, firsts, seconds = ridge_effects(rows, 5)
     assert math.isclose(fitted.mean, mean)
     assert dict(tuples(fitted.first, "x", "effect")) == pytest.approx(firsts, abs=1e-8)

@@ -1,8 +1,11 @@
 """Every query that SQL can state returns what that SQL does, on usual, awkward and no data."""
 
+from functools import partial
+
 import pytest
 
 from kerbside.registry import folder_queries
+from kerbside.session import run_together
 from kerbside.statements import statement, statement_names
 from tests.comparing import assert_same_rows, run_sql
 
@@ -16,11 +19,14 @@ STATEMENTS = {name: name for name in statement_names() if name in QUERIES} | {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(statement(STATEMENTS[name]), data_dir))
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        expected = run_sql(statement(STATEMENTS[name]), data_dir)
+        assert expected.num_rows or data_dir == empty_dir
+        assert_same_rows(QUERIES[name](spark.newSession(), data_dir), expected)
+
+    run_together(spark, [partial(compare, path) for path in (sample_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

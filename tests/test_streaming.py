@@ -27,6 +27,14 @@ MESSAGE_SCHEMA = TABLE_SCHEMAS["ride_messages"]
 VIEWS = registry.TOPIC_VIEWS | registry.EVENT_VIEWS
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few state partitions, as each is opened and committed for every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 class Feeder:
     """Delivers batches to a stream, which is started anew on its checkpoint for each delivery."""
 
@@ -122,7 +130,10 @@ def test_lateness_trades_old_events_for_bounded_state(spark, tmp_path, lateness,
 
 @pytest.mark.parametrize(
     "query, parsed",
-    [(queries.stream_dedup, "$parsed_payloads"), (queries.stream_bounded_dedup, "$parsed_messages")],
+    [
+        (queries.stream_dedup, "$parsed_payloads"),
+        (queries.stream_bounded_dedup, "$parsed_messages"),
+    ],
 )
 def test_feeds_keep_one_whole_delivery_of_every_event(spark, awkward_dir, query, parsed):
     sql = expand(f"SELECT {', '.join(EVENT_FIELDS)} FROM ({parsed}) WHERE is_valid")

@@ -116,7 +116,9 @@ def test_each_rejection_has_its_first_reason(spark):
 
 def test_drift_names_the_json_type_of_any_value(spark):
     payload = '{"a": NaN, "b": "1", "c": 1e999, "d": {"x": []}, "e": [], "": null, "b": "2"}'
-    found = tuples(schema_drift(_bronze(spark, [payload])), "json_key", "json_type", "message_count")
+    found = tuples(
+        schema_drift(_bronze(spark, [payload])), "json_key", "json_type", "message_count"
+    )
     assert sorted(found) == [
         ("", "null", 1),
         ("a", "number", 1),
@@ -134,7 +136,7 @@ def test_bytes_that_are_not_utf8_still_land(spark):
 
 def test_published_events_parse_back_unchanged(spark, sample_dir, tmp_path):
     odd = [
-        event('"\\\n\x00\U0001f695', " x ", "1969-12-31T23:59:59.000001", fare=5e-324, rating=1e308),
+        event('"\\\n\x00\U0001f695', " ", "1969-12-31T23:59:59.000001", fare=5e-324, rating=1e308),
         event(None, None, None),
     ]
     events = Dataset(spark, sample_dir).outbox().drop("outbox_id").union(frame(spark, odd))
@@ -181,5 +183,5 @@ def test_kafka_records_fit_the_envelope(spark):
         "key binary, value binary, topic string, partition int, offset long, "
         "timestamp timestamp, timestampType int"
     )
-    records = spark.range(1).select(F.from_json(F.lit("{}"), kafka_columns).alias("r")).select("r.*")
+    records = spark.range(1).select(F.inline(F.array(F.from_json(F.lit("{}"), kafka_columns))))
     assert from_kafka(records).schema == MESSAGE_SCHEMA
