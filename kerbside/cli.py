@@ -16,6 +16,7 @@ from kerbside.plans.quality import catalog, checks
 from kerbside.schemas import TOPIC_NAME
 from kerbside.session import build_session
 from kerbside.sources.dated import DatedTable, bronze_table, quarantine_table, silver_table
+from kerbside.sources.frames import FILE_FORMATS
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import cached
 from kerbside.sources.topic import Topic, open_topic
@@ -25,6 +26,7 @@ from kerbside.streaming.runner import Run
 EXIT_CHECK_FAILED = 1
 
 _SHOWN_ROWS = 100
+_FILE_BATCH_LIMITS = {"maxBytesPerTrigger", "maxFilesPerTrigger"}
 
 _LOCATIONS = {
     "topic": "kafka://host:port, or a folder standing in for the topic",
@@ -73,6 +75,11 @@ class Job:
         """The connector options."""
         return dict(option.split("=", 1) for option in self.args.option or ())
 
+    @property
+    def batch_limits(self) -> dict[str, str]:
+        """The options that bound a batch of files, for a stream that doesn't read the topic."""
+        return {key: value for key, value in self.options.items() if key in _FILE_BATCH_LIMITS}
+
     @property
     def topic(self) -> Topic:
         """The topic."""
@@ -138,7 +145,7 @@ def _command(name: str, arguments: str, choices: Collection[str] = ()) -> Callab
         for argument in arguments.split():
             settings = _OPTIONS.get(argument) or {"required": True, "help": _LOCATIONS[argument]}
             parser.add_argument(f"--{argument}", **settings)
-        parser.add_argument("--format", default="parquet", choices=["parquet", "orc"])
+        parser.add_argument("--format", default="parquet", choices=FILE_FORMATS)
         return action
 
     return register
@@ -175,16 +182,16 @@ def _ingest(job: Job) -> None:
     """Run the bronze and the silver stream under one root."""
     if job.args.every:
         job.lakehouse.start_bronze(job.topic.read_stream(), job.args.every)
-        job.lakehouse.start_silver(job.args.every)
+        job.lakehouse.start_silver(job.args.every, job.batch_limits)
         job.spark.streams.awaitAnyTermination()
     else:
-        job.lakehouse.ingest(job.topic.read_stream())
+        job.lakehouse.ingest(job.topic.read_stream(), job.batch_limits)
 
 
 @_command("run", "topic topic-name root option")
 def _run(job: Job) -> None:
     """Ingest what the topic holds, rebuild gold, and report its checks."""
-    job.lakehouse.ingest(job.topic.read_stream())
+    job.lakehouse.ingest(job.topic.read_stream(), job.batch_limits)
     _, outcomes = job.lakehouse.refresh()
     job.deliver(outcomes)
 

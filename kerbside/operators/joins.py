@@ -6,12 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import elapsed, shifted, slot, slots_between
-from kerbside.functions.geo import CITY, Area, coordinates, distance_km
 from kerbside.operators.ordered import before_now
 
-# More than the tiles around the globe at any useful size, so that tile numbers are unique.
-_TILES_PER_ROW = 2**28
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose key may be hot, to a table with one row per key. Null matches null.
@@ -25,46 +21,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def join_nearby(
-    probes: DataFrame,
-    probe_point: str,
-    sites: DataFrame,
-    site_point: str,
-    key: Sequence[str],
-    metres: float,
-    condition: Column,
-    how: str = "inner",
-    area: Area = CITY,
-) -> DataFrame:
-    """Join rows that agree on ``key``, meet a condition and lie within ``metres``, now a column.
-
-    Both points must lie in ``area``. It is cut into tiles as wide as the circle of reach, each
-    site is entered in the four tiles that its circle can touch, and the matches come from an
-    equi-join on the tile. Include a time slot in ``key`` to spread busy places over many tasks.
-
-    The result is partitioned by ``tile`` and ``key``. Grouping by those too needs no shuffle, so
-    the matches are aggregated where they are found.
-    """
-    probe_tile = site_tile = F.lit(0)
-    axes = zip(area.reach_in_degrees(metres), coordinates(probe_point), coordinates(site_point))
-    for axis, (radius, probe_degrees, site_degrees) in zip(("_row", "_column"), axes):
-        low, high = (F.floor((site_degrees + side) / (2 * radius)) for side in (-radius, radius))
-        sites = sites.withColumn(axis, F.explode(F.sequence(low, high)))
-        site_tile = site_tile * _TILES_PER_ROW + F.col(axis)
-        probe_tile = probe_tile * _TILES_PER_ROW + F.floor(probe_degrees / (2 * radius))
-
-    renamed = {name: f"_site_{name}" for name in ("tile", *key)}
-    sites = sites.withColumn("tile", site_tile).withColumnsRenamed(renamed).drop("_row", "_column")
-    same_tile = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
-    apart = distance_km(probe_point, site_point) * 1000
-    return (
-        probes.withColumn("tile", probe_tile)
-        .join(sites, [*same_tile, condition, apart <= metres], how)
-        .withColumn("metres", apart)
-        .drop(*renamed.values())
-    )
-
-
 def next_from_another(
     probes: DataFrame, candidates: DataFrame, key: str, time: str, owner: str, within: int
 ) -> DataFrame:

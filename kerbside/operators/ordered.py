@@ -54,7 +54,9 @@ def running_totals(
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null amount over the key's rows through this one."""
-    sliced = rows.withColumn("_slice", slice_of)
+    # With a nullable slice the join would add a filter to one branch, and the two branches could
+    # no longer share the shuffles that lead up to them.
+    sliced = rows.withColumn("_slice", F.coalesce(slice_of, F.lit(0)))
     slices = [*key, "_slice"]
     earlier_slices = before_now(Window.partitionBy(*key).orderBy("_slice"))
     carried = sliced.groupBy(*slices).agg(

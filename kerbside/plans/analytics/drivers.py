@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, elapsed, slot, utc_date, week_start
+from kerbside.functions.clock import HOUR, MINUTE, elapsed, slot, utc_date, week_start
 from kerbside.functions.events import at_first, has_status, is_paid, is_rated
 from kerbside.functions.exact import cents
 from kerbside.operators.dedup import all_present, weigh_once
@@ -22,7 +22,7 @@ def leaderboard(events: DataFrame, places: int = 10) -> DataFrame:
     Spark applies the rank limit in every task before the shuffle, so a week's task gets only the
     contenders.
     """
-    weekly = (
+    weekly = materialize(
         events.where(is_paid())
         .groupBy(week_start(utc_date("event_time")).alias("week_start"), "driver_id")
         .agg(F.count("*").alias("ride_count"), F.try_sum(cents("fare")).alias("revenue_cents"))
@@ -46,7 +46,7 @@ def rolling_ratings(events: DataFrame, length: int = 50) -> DataFrame:
         distinct_events(events.where(is_rated()), "driver_id", "rating"),
         ["driver_id"],
         ["event_time", "ride_id"],
-        slot("event_time", HOUR),
+        slot("event_time", 10 * MINUTE),
         {"rating_number": F.lit(1), "stars": F.col("rating")},
     )
     lifetime = F.col("stars") / F.col("rating_number")

@@ -10,7 +10,8 @@ from kerbside.functions.geo import CITY, distance_km, grid_cell
 from kerbside.functions.names import stacked
 from kerbside.operators.dedup import all_present
 from kerbside.operators.graph import connected_components, visit_shares
-from kerbside.operators.joins import join_nearby, lookup
+from kerbside.operators.joins import lookup
+from kerbside.operators.proximity import join_nearby
 from kerbside.plans.rides import city_requests, distinct_events
 from kerbside.sources.scratch import materialize, materialize_with
 
@@ -60,7 +61,7 @@ def nearby_supply(events: DataFrame, seconds: int = 300, metres: float = 500.0)
     as the window, the first and last of them tell whether any falls in a request's window.
     """
     window = seconds * SECOND
-    requests = city_requests(events).withColumn("slot", slot("requested_at", window))
+    requests = materialize(city_requests(events)).withColumn("slot", slot("requested_at", window))
     drop_offs = (
         events.where(has_status("completed") & all_present(["driver_id"]) & CITY.holds("dest"))
         .groupBy(
@@ -80,12 +81,12 @@ def nearby_supply(events: DataFrame, seconds: int = 300, metres: float = 500.0)
     )
     return (
         join_nearby(requests, "origin", drop_offs, "dest", ["slot"], metres, just_ended, "left")
-        .groupBy("tile", "slot", "ride_id", "requested_at")
+        .groupBy("tile", "lane", "slot", "ride_id", "requested_at")
         .agg(
             F.count_distinct("driver_id").alias("driver_count"),
             F.min("metres").alias("nearest_metres"),
         )
-        .drop("tile", "slot")
+        .drop("tile", "lane", "slot")
     )
 
 

@@ -1,6 +1,6 @@
 """Building, storing and opening the gold layer as a whole."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +47,17 @@ def refresh_gold(
     spark = events.sparkSession
     stored = {}
 
-    def store(name: str, rows: DataFrame) -> None:
-        stored[name] = replace_table(rows, f"{root}/{name}", file_format)
+    def store(name: str, build: Callable[[DataFrame], DataFrame], source: DataFrame) -> None:
+        stored[name] = replace_table(build(source), f"{root}/{name}", file_format)
         stored[name].createOrReplaceTempView(name)
+        if name == "completed_rides":
+            store_all(_FROM_COMPLETED, stored[name])
 
-    def store_all(builders: Mapping, source: DataFrame) -> None:
-        run_together(spark, [partial(store, name, make(source)) for name, make in builders.items()])
+    def store_all(builders: Mapping[str, Callable], source: DataFrame) -> None:
+        run_together(spark, [partial(store, *builder, source) for builder in builders.items()])
 
     with preferring(spark, WRITE_SETTINGS):
         store_all(_FROM_SILVER, events)
-        store_all(_FROM_COMPLETED, stored["completed_rides"])
     return dict(sorted(stored.items()))
 
 

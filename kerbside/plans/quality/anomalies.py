@@ -11,9 +11,10 @@ from kerbside.functions.events import ever, first_time, has_status, last_time
 from kerbside.functions.exact import cents, is_finite
 from kerbside.functions.geo import CITY, distance_km
 from kerbside.operators.dedup import weigh_once
-from kerbside.operators.joins import join_nearby
+from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import so_far
 from kerbside.operators.percentiles import exact_percentiles
+from kerbside.operators.proximity import join_nearby
 from kerbside.plans.rides import city_requests, distinct_events
 from kerbside.schemas import ENDINGS, EVENT_KEY, STAGES, STATUSES
 from kerbside.sources.scratch import materialize
@@ -149,7 +150,7 @@ def fare_outliers(events: DataFrame, spreads: int = 3, fewest_rides: int = 10) -
         F.col("cents") > F.col("q3_cents") + margin, "high"
     )
     return (
-        rides.join(F.broadcast(quartiles), "distance_band", "left")
+        lookup(rides, F.broadcast(quartiles), ["distance_band"])
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
         .select(*EVENT_KEY, "fare", "distance_band", *levels, "direction")

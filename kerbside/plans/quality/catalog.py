@@ -40,19 +40,23 @@ def list_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def refresh_catalog(
     silver: DataFrame, gold_root: str, catalog_path: str, file_format: str = "parquet"
 ) -> None:
-    """Profile silver, list whatever tables lie under ``gold_root``, and save an entry for each."""
+    """Profile silver, list whatever tables lie under ``gold_root``, and save an entry for each.
+
+    Only those entries are replaced. That of a table that is gone stays, with its older stamp.
+    """
     described = profile_tables({SILVER_NAME: silver}).withColumn("layer", F.lit("silver"))
     gold = open_gold(silver.sparkSession, gold_root, file_format)
     if gold:
         listed = list_tables(gold).withColumn("layer", F.lit("gold"))
         described = described.unionByName(listed, allowMissingColumns=True)
-    mostly_null = F.when(F.col("null_pct") > HIGH_NULL_PCT, F.col("column_name"))
+    often_null = F.when(F.col("null_pct") > HIGH_NULL_PCT, F.col("column_name"))
     entries = described.groupBy("table_name", "layer", "row_count").agg(
         F.current_timestamp().alias("generated_at"),
-        F.sort_array(F.collect_list(mostly_null)).alias("high_null_columns"),
+        F.sort_array(F.collect_list(often_null)).alias("high_null_columns"),
         F.sort_array(F.collect_list(F.struct(*_COLUMN_FACTS))).alias("columns"),
     )
-    entries.write.mode("overwrite").partitionBy("table_name").json(catalog_path)
+    writer = entries.write.partitionBy("table_name").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").json(catalog_path)
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from kerbside.functions.clock import date_parts, folder_date, utc_date
 from kerbside.schemas import DATE_PARTS
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
-from kerbside.sources.frames import empty_frame, stream_files
+from kerbside.sources.frames import DELTA, empty_frame, stream_files
 from kerbside.sources.scratch import OwnFolder, cached
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -204,19 +204,50 @@ class DatedTable:
             raise ValueError(f"{self.path} has a stream's commit log, which would hide this write")
 
 
+class DeltaDatedTable(DatedTable):
+    """The same table kept by Delta Lake, for sessions that have its connector.
+
+    Its log knows the files and makes every write atomic, so nothing has to be staged.
+    """
+
+    def read(self) -> DataFrame:
+        if not self._is_created():
+            return self._load([])
+        return self.spark.read.load(self.path, format=DELTA)
+
+    def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
+        return self.read().where(folder_date().isin(list(dates)))
+
+    def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
+        if not self._is_created():
+            self.append(self._load([]))
+        options = {"ignoreChanges": "true", **(options or {})}
+        return self.spark.readStream.load(self.path, format=DELTA, **options)
+
+    def replace_dates(self, rows: DataFrame, layout: Layout = gather_by_date) -> None:
+        self._write(layout(self.dated(rows)), "overwrite")
+
+    def _is_created(self) -> bool:
+        return (self.location / "_delta_log").exists()
+
+
 def bronze_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DatedTable:
     """Raw messages, filed by the date on which they reached the topic."""
     schema, key = schemas.BRONZE_SCHEMA, schemas.MESSAGE_KEY
-    return DatedTable(spark, path, schema, "msg_time", key, as_they_come, file_format)
+    return _kind(file_format)(spark, path, schema, "msg_time", key, as_they_come, file_format)
 
 
 def silver_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DatedTable:
     """Typed events, filed by the date on which they happened."""
     schema, key = schemas.EVENT_SCHEMA, schemas.EVENT_KEY
-    return DatedTable(spark, path, schema, "event_time", key, gather_by_date, file_format)
+    return _kind(file_format)(spark, path, schema, "event_time", key, gather_by_date, file_format)
 
 
 def quarantine_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DatedTable:
     """Rejected messages, filed like bronze."""
     schema, key = schemas.QUARANTINE_SCHEMA, schemas.MESSAGE_KEY
-    return DatedTable(spark, path, schema, "msg_time", key, gather_by_date, file_format)
+    return _kind(file_format)(spark, path, schema, "msg_time", key, gather_by_date, file_format)
+
+
+def _kind(file_format: str) -> type[DatedTable]:
+    return DeltaDatedTable if file_format == DELTA else DatedTable

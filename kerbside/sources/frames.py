@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
 
+DELTA = "delta"
+FILE_FORMATS = ["parquet", "orc", DELTA]
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
@@ -42,4 +45,4 @@ def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> D
     spark = rows.sparkSession
     with preferring(spark, WRITE_SETTINGS):
         rows.write.format(file_format).mode("overwrite").save(path)
-    return spark.read.format(file_format).schema(rows.schema).load(path)
+    return spark.read.load(path, file_format, None if file_format == DELTA else rows.schema)

@@ -6,7 +6,7 @@ rows it changed, and readers take the newest row of each key.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +17,11 @@ from kerbside.operators.dedup import last_per_key
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
 from kerbside.sources.frames import empty_frame
+from kerbside.sources.scratch import OwnFolder
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_COMPLETE = "_COMPLETE"
 
 
 class _Folder(NamedTuple):
@@ -28,13 +30,12 @@ class _Folder(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """A table with one row per non-null ``key``.
 
-    Writing a version again replaces it, so a batch that is retried counts once. One version in
-    ``snapshot_every`` is written in full, which bounds the work of readers; folders older than
-    the newest snapshot are not read again and may be expired.
+    A version counts once however often it is written, so a batch can be retried. One version in
+    ``snapshot_every`` is written in full, which bounds the work of readers.
     """
 
     spark: SparkSession
@@ -42,19 +43,24 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     snapshot_every: int = 64
+    _written: dict[OwnFolder, int] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> "KeyedTable":
         """An existing table, with the schema of its newest snapshot."""
-        snapshots = Location(spark, path).find(f"*-{_SNAPSHOT}/_SUCCESS")
-        if not snapshots:
+        folders = _since_snapshot(Location(spark, path))
+        if not folders:
             raise FileNotFoundError(f"There is no keyed table at {path}")
-        newest = snapshots[-1].partition("/")[0]
-        return cls(spark, path, spark.read.parquet(f"{path}/{newest}").schema, key)
+        return cls(spark, path, spark.read.parquet(folders[0].path).schema, key)
+
+    @property
+    def location(self) -> Location:
+        """The root folder."""
+        return Location(self.spark, self.path)
 
     def next_version(self) -> int:
         """One more than the newest complete version; zero for a table never written."""
-        return max((folder.version + 1 for folder in self._folders()), default=0)
+        return max((folder.version + 1 for folder in _since_snapshot(self.location)), default=0)
 
     def read(self, before: int | None = None, within: Column | None = None) -> DataFrame:
         """The rows now, or as they stood before a version.
@@ -62,59 +68,73 @@ class KeyedTable:
         ``within`` filters the files as they are scanned. It must hold for every later version
         of a row once it holds for one.
         """
-        folders = self._since_snapshot(before)
+        folders = _since_snapshot(self.location, before)
         if not folders:
             return empty_frame(self.spark, self.schema)
-        key, columns = list(self.key), self.schema.fieldNames()
-        rows = self._scan(folders[:1], within)
+        key, rows = list(self.key), self._scan(folders[:1], within)
         if folders[1:]:
             changed = last_per_key(self._scan(folders[1:], within), key, ["_version"])
             rows = rows.join(changed, key, "left_anti").unionByName(changed.where("not _deleted"))
-        return rows.select(*columns)
+        return rows.select(*self.schema.fieldNames())
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table from this version on."""
         self._write(version, _SNAPSHOT, rows.select(*self.schema.fieldNames()))
+        self._discard_superseded(version)
 
     def merge(self, version: int, changes: DataFrame, deleted: Column | None = None) -> None:
         """Upsert ``changes``, one row per key, and remove the keys where ``deleted`` holds."""
-        is_deleted = F.lit(False) if deleted is None else deleted
-        changes = changes.select(*self.schema.fieldNames(), is_deleted.alias("_deleted"))
-        if 0 < len(self._since_snapshot(version)) < self.snapshot_every:
-            numbered = changes.withColumn("_version", F.lit(version).cast("long"))
-            self._write(version, _CHANGES, numbered)
-        else:
-            self.replace(version, self._merged(version, changes))
-
-    def _merged(self, version: int, changes: DataFrame) -> DataFrame:
-        """The whole table with the changes applied, which are evaluated only once."""
-        if self._since_snapshot(version):
-            old = self.read(version).withColumns({"_deleted": F.lit(False), "_new": F.lit(False)})
-            both = changes.withColumn("_new", F.lit(True)).unionByName(old)
-            changes = last_per_key(both, self.key, ["_new"])
-        return changes.where("not _deleted")
+        changes = self._tagged(changes, version, deleted)
+        depth = len(_since_snapshot(self.location, version))
+        if 0 < depth < self.snapshot_every:
+            self._write(version, _CHANGES, changes)
+            return
+        if depth:
+            both = changes.unionByName(self._tagged(self.read(version), version - 1))
+            changes = last_per_key(both, self.key, ["_version"])
+        self.replace(version, changes.where("not _deleted"))
+
+    def _tagged(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
+        return rows.select(
+            *self.schema.fieldNames(),
+            (F.lit(False) if deleted is None else deleted).alias("_deleted"),
+            F.lit(version).cast("long").alias("_version"),
+        )
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version + 1 < self.next_version():
             raise ValueError(f"{self.path} is past version {version}; was its checkpoint reset?")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        folder = OwnFolder(self.location, prefix=f"{version:012d}-{kind}-")
+        self._written[folder] = version
         with preferring(rows.sparkSession, WRITE_SETTINGS):
-            writer.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
+            rows.write.mode("append").parquet(folder.location.path)
+        (folder.location / _COMPLETE).touch()
+
+    def _discard_superseded(self, newest_snapshot: int) -> None:
+        """Remove the folders of this run that precede the last snapshot but one.
+
+        That snapshot and its changes stay for a retry of this batch, and for running readers.
+        """
+        still_needed = _since_snapshot(self.location, before=newest_snapshot)
+        for folder, version in list(self._written.items()):
+            if still_needed and version < still_needed[0].version:
+                folder.discard(marker=_COMPLETE)
+                del self._written[folder]
 
     def _scan(self, folders: list[_Folder], within: Column | None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "long")
         rows = self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
         return rows if within is None else rows.where(within)
 
-    def _since_snapshot(self, before: int | None) -> list[_Folder]:
-        folders = [f for f in self._folders() if before is None or f.version < before]
-        snapshots = [position for position, f in enumerate(folders) if f.kind == _SNAPSHOT]
-        return folders[snapshots[-1] :] if snapshots else []
-
-    def _folders(self) -> list[_Folder]:
-        folders = []
-        for marker in Location(self.spark, self.path).find("[0-9]*-*/_SUCCESS"):
-            name = marker.partition("/")[0]
-            version, _, kind = name.partition("-")
-            folders.append(_Folder(int(version), kind, f"{self.path}/{name}"))
-        return folders
+
+def _since_snapshot(root: Location, before: int | None = None) -> list[_Folder]:
+    """The newest complete snapshot and the changes after it, one folder per version."""
+    by_version = {}
+    for marker in root.find(f"*-*-*/{_COMPLETE}"):
+        name = marker.partition("/")[0]
+        number, kind, _ = name.split("-")
+        if before is None or int(number) < before:
+            if kind == _SNAPSHOT:
+                by_version.clear()
+            by_version[number] = _Folder(int(number), kind, (root / name).path)
+    return list(by_version.values())

@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from kerbside.session import is_single_machine
+from kerbside.session import is_single_machine, preferring
 from kerbside.sources.files import Location
 
+# Lets adaptive execution merge the small partitions of a cached result, as it does for any other.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's part of the folder that ``spark.checkpoint.dir`` names.
@@ -64,7 +67,8 @@ def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame,
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    with preferring(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -74,8 +78,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class OwnFolder:
     """A new folder with a random name. It is the only kind of folder that is ever removed."""
 
-    def __init__(self, parent: Location):
-        self.location = parent / uuid.uuid4().hex
+    def __init__(self, parent: Location, prefix: str = ""):
+        self.location = parent / f"{prefix}{uuid.uuid4().hex}"
         self.location.make_folder()
 
     def discard(self, marker: str) -> None:

@@ -44,7 +44,7 @@ def start_request_matches(
         chosen = events.where(has_status(status)).select(*EVENT_KEY, person)
         return drop_repeats(chosen, EVENT_KEY).withColumnRenamed("event_time", f"{status}_at")
 
-    width = 4 * within
+    width = 2 * within
     answer_slots = slots_between("requested_at", shifted("requested_at", within), width)
     requests = side("requested", "passenger_id").withColumn("slot", F.explode(answer_slots))
     acceptances = side("accepted", "driver_id").withColumn("slot", slot("accepted_at", width))

@@ -143,7 +143,7 @@ def test_summaries_follow_corrections_by_writing_only_affected_rows(spark, silve
     assert_same_rows(rates.read(), tables.daily_cancellation_rate(events))
 
     def written(table, *columns):
-        return sorted(tuples(spark.read.parquet(f"{table.path}/*1-changes"), *columns))
+        return sorted(tuples(spark.read.parquet(f"{table.path}/*1-changes-*"), *columns))
 
     assert written(drivers, "driver_id", "_deleted") == [("d1", True), ("d2", True), ("d9", False)]
     assert [dt.date(*parts).day for parts in written(rates, *DATE_PARTS)] == [1, 2]

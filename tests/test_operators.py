@@ -14,8 +14,9 @@ from kerbside.operators import ordered
 from kerbside.operators.effects import fit_effects
 from kerbside.operators.graph import connected_components, visit_shares
 from kerbside.operators.intervals import hourly_concurrency, overlap_counts
-from kerbside.operators.joins import join_nearby, lookup, next_from_another
+from kerbside.operators.joins import lookup, next_from_another
 from kerbside.operators.percentiles import exact_percentiles
+from kerbside.operators.proximity import join_nearby
 from kerbside.session import preferring
 from kerbside.sources.frames import declared_frame
 from tests.brute_force import metres_apart, ridge_effects, stationary_shares
@@ -132,13 +133,15 @@ def test_as_of_join_skips_the_probes_own_candidates(spark):
         assert (match and (match["t"].timestamp(), match["owner"])) == min(eligible, default=None)
 
 
-def test_nearby_join_finds_every_close_pair_once(spark):
+@pytest.mark.parametrize("lane", [2, 1000])
+def test_nearby_join_finds_every_close_pair_once(spark, lane):
     rng = random.Random(6)
     points = [
         (n, n % 2, -23.68 + rng.random() / 50, -46.82 + rng.random() / 50) for n in range(300)
     ]
     probes, sites = (_frame(spark, points, p, "key", f"{p}_lat", f"{p}_lon") for p in "ab")
-    pairs = join_nearby(probes, "a", sites, "b", ["key"], 200, F.col("a") != F.col("b"))
+    others = F.col("a") != F.col("b")
+    pairs = join_nearby(probes, "a", sites, "b", ["key"], 200, others, probes_per_lane=lane)
     assert sorted(tuples(pairs, "a", "b")) == [
         (a[0], b[0])
         for a, b in itertools.permutations(points, 2)

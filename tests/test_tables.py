@@ -5,6 +5,7 @@ import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from kerbside.plans.layers.silver import extent_by_date
 from kerbside.schemas import EVENT_SCHEMA
 from kerbside.session import preferring
 from kerbside.sources.dated import DatedTable, silver_table
+from kerbside.sources.files import Location
 from kerbside.sources.frames import declared_frame, stream_files
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import materialize, shared_root
@@ -119,8 +121,8 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         assert sorted(tuples(table.read())) == sorted(expected.items())
         assert dict(tuples(table.read(before=version))) == before
 
-    kinds = [folder.name.partition("-")[2] for folder in sorted(tmp_path.iterdir())]
-    assert kinds == ["snapshot", "changes", "changes"] * 2 + ["snapshot"]
+    kept = {tuple(folder.name.lstrip("0").split("-")[:2]) for folder in tmp_path.iterdir()}
+    assert kept == {("3", "snapshot"), ("4", "changes"), ("5", "changes"), ("6", "snapshot")}
     assert dict(tuples(KeyedTable.open(spark, str(tmp_path), ["key"]).read())) == expected
     with pytest.raises(ValueError, match="checkpoint reset"):
         table.merge(0, table.read())
@@ -130,10 +132,31 @@ def test_keyed_table_ignores_an_unfinished_version(spark, tmp_path):
     rows = frame(spark, [OLD_YEAR])
     table = KeyedTable(spark, str(tmp_path), rows.schema, ["ride_id"])
     table.replace(0, rows)
-    add_file(tmp_path / "000000000001-snapshot", [LATER], EVENT_SCHEMA)
+    add_file(tmp_path / "000000000001-snapshot-cut", [LATER], EVENT_SCHEMA)
     assert (_fares(table), table.next_version()) == ([("a", 1.0)], 1)
 
 
+def test_keyed_table_removes_only_what_this_run_wrote(spark, tmp_path):
+    rows = frame(spark, [OLD_YEAR])
+    KeyedTable(spark, str(tmp_path), rows.schema, ["ride_id"]).replace(0, rows)
+    restarted = KeyedTable.open(spark, str(tmp_path), ["ride_id"])
+    for version in (1, 2, 3):
+        restarted.replace(version, rows)
+    assert sorted(int(folder.name.partition("-")[0]) for folder in tmp_path.iterdir()) == [0, 2, 3]
+
+
+def test_delta_is_read_through_its_log_and_tolerates_rewrites(monkeypatch):
+    monkeypatch.setattr(Location, "exists", lambda _: True)
+    session = Mock()
+    table = silver_table(session, "/lake/silver", "delta")
+    table.read()
+    table.read_stream({"maxBytesPerTrigger": "1g"})
+    session.read.load.assert_called_once_with("/lake/silver", format="delta")
+    session.readStream.load.assert_called_once_with(
+        "/lake/silver", format="delta", ignoreChanges="true", maxBytesPerTrigger="1g"
+    )
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
