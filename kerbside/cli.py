@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside import registry
 from kerbside.lakehouse import Lakehouse
 from kerbside.operators.profiling import profile
+from kerbside.plans.analytics import activity
 from kerbside.plans.gold import incremental, refresh
 from kerbside.plans.layers import publish, silver
 from kerbside.plans.maintenance import changes, compaction, repairs
-from kerbside.plans.quality import catalog, checks
+from kerbside.plans.quality import catalog, checks, ingestion
 from kerbside.schemas import TOPIC_NAME
 from kerbside.session import build_session
 from kerbside.sources.dated import DatedTable, bronze_table, quarantine_table, silver_table
@@ -196,10 +197,12 @@ def _run(job: Job) -> None:
     job.deliver(outcomes)
 
 
-@_command("gold", "silver gold")
+@_command("gold", "silver gold summaries")
 def _gold(job: Job) -> None:
     """Rebuild the six gold tables from silver."""
     gold = refresh.refresh_gold(job.rows_of(job.silver), job.args.gold, job.args.format)
+    if job.args.summaries:
+        incremental.restart_from(job.args.summaries, gold)
     job.deliver(refresh.coverage(gold))
 
 
@@ -233,6 +236,19 @@ def _profile(job: Job) -> None:
     job.deliver(profile(job.input()))
 
 
+@_command("audit", "bronze dates output", registry.AUDITS)
+def _audit(job: Job) -> None:
+    """Look for lost, late, repeated or unexpected messages in bronze."""
+    job.deliver(registry.AUDITS[job.args.name](job.rows_of(job.bronze)))
+
+
+@_command("reconcile", "bronze silver output")
+def _reconcile(job: Job) -> int:
+    """Account for every bronze row; exit with 1 if silver lacks an event."""
+    fates = ingestion.reconcile_layers(job.rows_of(job.bronze), job.rows_of(job.silver))
+    return job.judge(fates.orderBy("landed_date"), "missing_count > 0")
+
+
 @_command("replay", "bronze silver")
 def _replay(job: Job) -> None:
     """Rebuild silver from all of bronze in an empty location."""
@@ -315,6 +331,13 @@ def _report(job: Job) -> None:
     job.deliver(registry.REPORTS[job.args.name](job.rows_of(job.silver)))
 
 
+@_command("active-counts", "silver table dates output")
+def _active_counts(job: Job) -> None:
+    """Store daily sketches of silver, and estimate active counts from all stored days."""
+    sketches = activity.store_sketches(job.rows_of(job.silver), job.args.table)
+    job.deliver(activity.active_counts(sketches).orderBy("grain", "period_start"))
+
+
 @_command("predict", "silver score-from dates output", registry.PREDICTIONS)
 def _predict(job: Job) -> None:
     """Learn from silver before a date, and predict from that date on."""

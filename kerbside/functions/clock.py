@@ -4,6 +4,9 @@ Everything is computed from microseconds since the epoch, so results don't depen
 zone of the session, and no job has to change that setting.
 """
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = dt.date(1970, 1, 1)
+
 
 def slot(time: Column | str, width: int) -> Column:
     """Number of the ``width``-long stretch of time, counted from the epoch, that holds a time."""
@@ -70,3 +75,12 @@ def date_parts(date: Column | str, data_type: str = "int") -> list[Column]:
 def folder_date() -> Column:
     """The date spelled by ``year``, ``month`` and ``day``. Filters on it prune folders."""
     return F.make_date("year", "month", "day")
+
+
+def filed_on(dates: Iterable[dt.date]) -> Column:
+    """Whether the ``folder_date`` is one of these.
+
+    They are passed as day numbers, because Python dates from a wildly wrong clock, such as the
+    year 1, don't survive the conversion to a literal.
+    """
+    return F.unix_date(folder_date()).isin([(date - _EPOCH).days for date in dates])

@@ -43,7 +43,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def cents(name: str) -> Column:
     """A finite amount in whole cents, halves away from zero. Amounts beyond 10^15 saturate."""
     amount = quoted(name)
-    coarse = f"bigint(rint(signum({amount}) * least(abs({amount}), {_WHOLE_LIMIT}) * 100))"
+    coarse = f"bigint(signum({amount}) * (least(abs({amount}), {_WHOLE_LIMIT}) * 100 + 0.5))"
     return F.expr(f"coalesce({_nearest_quotient(_millionths(amount), '10000')}, {coarse})")
 
 

@@ -6,7 +6,7 @@ most ``task_edges`` edges is finished with arrays inside a single task.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,27 +72,27 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _components_in_task(edges: DataFrame) -> DataFrame:
-    def label(pairs: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([pairs["src"], pairs["dst"]]), sort=True)
-        left, right = np.split(codes, 2)
+    def label(pairs: pa.Table) -> pa.Table:
+        coded = pa.concat_arrays(pairs["src"].chunks + pairs["dst"].chunks).dictionary_encode()
+        nodes, (left, right) = coded.dictionary, np.split(coded.indices.to_numpy(), 2)
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
             ends = np.stack([root[left], root[right]])
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return pa.table({"node": nodes, "component": nodes.take(root)})
 
     node_type = edges.schema["src"].dataType
     schema = StructType().add("node", node_type).add("component", node_type)
-    return edges.groupBy().applyInPandas(label, schema)
+    return edges.groupBy().applyInArrow(label, schema)
 
 
 def _walk_in_task(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    def walk(links: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([links["src"], links["dst"]]), sort=True)
-        source, target = np.split(codes, 2)
-        weight = links["weight"].to_numpy(float)
+    def walk(links: pa.Table) -> pa.Table:
+        coded = pa.concat_arrays(links["src"].chunks + links["dst"].chunks).dictionary_encode()
+        nodes, (source, target) = coded.dictionary, np.split(coded.indices.to_numpy(), 2)
+        weight = links["weight"].to_numpy()
         chance = damping * weight / np.bincount(source, weight)[source]
         share = np.full(len(nodes), 1 / len(nodes))
         for _ in range(steps):
@@ -100,10 +100,10 @@ def _walk_in_task(edges: DataFrame, damping: float, tolerance: float, steps: int
             previous, share = share, inflow + (1 - inflow.sum()) / len(nodes)
             if np.abs(share - previous).sum() < tolerance:
                 break
-        return pd.DataFrame({"node": nodes, "share": share})
+        return pa.table({"node": nodes, "share": share})
 
     schema = StructType().add("node", edges.schema["src"].dataType).add("share", "double")
-    return edges.groupBy().applyInPandas(walk, schema)
+    return edges.groupBy().applyInArrow(walk, schema)
 
 
 def _walk_with_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A window partitioned by key alone sorts all of a key's rows in one task. Here a key's rows are cut
 into *slices*, consecutive ranges of the order such as clock hours. One window runs within each
-slice, and a second one over a row or two per slice carries the result across them.
+slice, and a second one over a row per slice carries the result across them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -118,8 +118,8 @@ def lookback(daily: DataFrame, date: str, days: int) -> DataFrame:
 
     Grouping the result by date aggregates a trailing calendar window without a global sort.
     """
-    aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    return aged.withColumn(date, F.date_add(date, "age"))
+    repeated = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    return repeated.withColumn(date, F.date_add(date, "age"))
 
 
 def aged(name: str, youngest: int, oldest: int | Column | None = None) -> Column:

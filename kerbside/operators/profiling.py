@@ -10,6 +10,7 @@ from kerbside.functions.exact import finite, rounded_mean, rounded_percent
 from kerbside.functions.names import quoted, stacked
 
 HIGH_NULL_PCT = 10.0
+QUANTILE_LEVELS = (1, 5, 25, 50, 75, 95, 99)
 
 # Sketches of all tasks are merged in one place, so their number must not grow with the table.
 _MOST_SKETCHES = 4096
@@ -57,7 +58,7 @@ def high_null_columns(table: DataFrame, threshold_pct: float = HIGH_NULL_PCT) ->
 
 
 def approximate_quantiles(
-    table: DataFrame, levels_pct: Sequence[int], rank_error: float = 0.0005
+    table: DataFrame, levels_pct: Sequence[int] = QUANTILE_LEVELS, rank_error: float = 0.0005
 ) -> DataFrame:
     """Per numeric column and level, one of its finite values near that rank, and their number."""
     shares = [level / 100 for level in levels_pct]

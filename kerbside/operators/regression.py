@@ -1,6 +1,6 @@
 """Linear and logistic models whose training cost doesn't grow with the number of rows.
 
-Features are functions of a few coarse *bins*, such as the quarter hour and the distance to the
+Features are functions of a few coarse *bins*, such as the half hour and the distance to the
 nearest hundred metres. One aggregate reduces the rows to a weighted row per combination of bins,
 and MLlib iterates over those. The fitted model is a plain column expression.
 """
@@ -8,9 +8,9 @@ and MLlib iterates over those. The fitted model is a plain column expression.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +65,8 @@ def _examples(
     return examples, labels["low"] if labels["low"] == labels["high"] else None
 
 
-def _weighted_sum(model, features: Sequence[Column]) -> Column:
+def _weighted_sum(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))

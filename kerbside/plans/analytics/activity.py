@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_date, week_start
 from kerbside.functions.names import stacked
+from kerbside.sources.keyed import KeyedTable
 
 _COUNTED = ["ride", "driver", "passenger"]
 
@@ -23,6 +24,14 @@ def daily_sketches(events: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("event_count"), *sketches)
 
 
+def store_sketches(events: DataFrame, path: str) -> DataFrame:
+    """Sketch the whole days given, upsert them into a stored table, and return all its days."""
+    sketches = daily_sketches(events)
+    table = KeyedTable(events.sparkSession, path, sketches.schema, ["event_date"])
+    table.merge(table.next_version(), sketches)
+    return table.read()
+
+
 def active_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct rides, drivers and passengers per day, week and overall, from sketches."""
     periods = [

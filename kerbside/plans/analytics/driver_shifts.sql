@@ -6,7 +6,7 @@ WITH marked AS (
     WINDOW career AS (PARTITION BY driver_id ORDER BY event_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY driver_id ORDER BY event_time) AS shift
+    SELECT *, sum(if(is_break, 1, 0)) OVER (PARTITION BY driver_id ORDER BY event_time) AS shift
     FROM marked
 )
 SELECT driver_id, min(event_time) AS shift_start, max(event_time) AS shift_end,

@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, MINUTE, SECOND, elapsed, slot, utc_date, utc_hour
@@ -66,16 +66,9 @@ def status_funnel(events: DataFrame) -> DataFrame:
         )
         .where(F.col("requested").isNotNull())
     )
-    depth = F.lit(len(FUNNEL))
-    for reached, (before, stage) in reversed(list(enumerate(pairwise(FUNNEL), start=1))):
-        depth = (
-            F.when(F.col(stage) > F.col(before), depth)
-            .when(F.col(f"last_{stage}") > F.col(before), None)
-            .otherwise(reached)
-        )
     unsettled = F.when(F.col("depth").isNull(), F.struct("ride_id", "requested"))
     tally = materialize(
-        spans.withColumn("depth", depth)
+        spans.withColumn("depth", _evident_depth())
         .groupBy(utc_date("requested").alias("request_date"), "depth", unsettled.alias("unsettled"))
         .agg(F.count("*").alias("rides"))
     )
@@ -93,6 +86,18 @@ def status_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def _evident_depth() -> Column:
+    """How many stages a ride reached, or null if the first and last times leave that open."""
+    depth = F.lit(len(FUNNEL))
+    for reached, (before, stage) in reversed(list(enumerate(pairwise(FUNNEL), start=1))):
+        depth = (
+            F.when(F.col(stage) > F.col(before), depth)
+            .when(F.col(f"last_{stage}") > F.col(before), None)
+            .otherwise(reached)
+        )
+    return depth
+
+
 def _follow(rides: DataFrame, events: DataFrame) -> DataFrame:
     """The funnel ``depth`` of some rides, found by looking up one stage after another."""
     steps = events.where(has_status(*FUNNEL[1:])).select("ride_id", "status", "event_time")
@@ -116,6 +121,7 @@ def _follow(rides: DataFrame, events: DataFrame) -> DataFrame:
 
 def status_transitions(events: DataFrame) -> DataFrame:
     """How often each status follows each other one within a ride, and after how long."""
+    # Statuses travel as small numbers: their position in the life cycle, or 0 for any other text.
     names = F.lit(["other", *STATUSES])
     code = F.array_position(F.lit(STATUSES), F.col("status")).cast("int").alias("code")
     coded = distinct_events(events, code)

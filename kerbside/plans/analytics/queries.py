@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.analytics import activity, drivers, geography, lifecycle, passengers, revenue
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.frames import replace_table
 from kerbside.sources.scratch import scratch_folder
 
 
@@ -115,5 +114,5 @@ def ride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate active rides, drivers and passengers from them."""
-    sketches = activity.daily_sketches(Dataset(spark, data_dir).events())
-    return activity.active_counts(replace_table(sketches, scratch_folder(spark, "daily-sketches")))
+    events, path = Dataset(spark, data_dir).events(), scratch_folder(spark, "daily-sketches")
+    return activity.active_counts(activity.store_sketches(events, path))

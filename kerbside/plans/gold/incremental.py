@@ -6,11 +6,12 @@ batch is harmless, distinct counts stay exact, and a corrected NaN leaves no tra
 """
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import folder_date
+from kerbside.functions.clock import filed_on
 from kerbside.operators.joins import lookup
 from kerbside.plans.gold import tables
 from kerbside.plans.maintenance.changes import split_by_updates
@@ -19,6 +20,8 @@ from kerbside.sources.dated import dates_in
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import materialize
 
+_KEYS = {"daily_cancellation_rate": DATE_PARTS, "driver_summary": ["driver_id"]}
+
 
 def follow_changes(root: str, history: DataFrame, changes: DataFrame) -> None:
     """Update both tables under ``root``.
@@ -30,21 +33,28 @@ def follow_changes(root: str, history: DataFrame, changes: DataFrame) -> None:
     update_driver_summary(open_driver_summary(history, f"{root}/driver_summary"), history, changes)
 
 
+def restart_from(root: str, gold: Mapping[str, DataFrame]) -> None:
+    """Set both tables under ``root`` to a full refresh, which knows the streamed events too."""
+    for name, key in _KEYS.items():
+        table = KeyedTable(gold[name].sparkSession, f"{root}/{name}", gold[name].schema, key)
+        table.replace(table.next_version(), gold[name])
+
+
 def open_daily_rate(history: DataFrame, path: str) -> KeyedTable:
     """The daily cancellation rate at ``path``, built from the whole history on first use."""
-    return _open(tables.daily_cancellation_rate(history), path, DATE_PARTS)
+    return _open(tables.daily_cancellation_rate(history), path, "daily_cancellation_rate")
 
 
 def open_driver_summary(history: DataFrame, path: str) -> KeyedTable:
     """The driver dimension at ``path``, built from the whole history on first use."""
-    return _open(tables.driver_summary(tables.completed_rides(history)), path, ["driver_id"])
+    return _open(tables.driver_summary(tables.completed_rides(history)), path, "driver_summary")
 
 
 def update_daily_rate(table: KeyedTable, history: DataFrame, changes: DataFrame) -> list[dt.date]:
     """Recompute the dates that have changes, reading only their folders, and return the dates."""
     dates = dates_in(changes, "event_time")
     if dates:
-        standing, _ = split_by_updates(history.where(folder_date().isin(dates)), changes)
+        standing, _ = split_by_updates(history.where(filed_on(dates)), changes)
         events = standing.unionByName(changes.select(*EVENT_FIELDS))
         table.merge(table.next_version(), tables.daily_cancellation_rate(events))
     return dates
@@ -62,8 +72,8 @@ def update_driver_summary(table: KeyedTable, history: DataFrame, changes: DataFr
     table.merge(table.next_version(), rows, deleted=F.col("ride_count").isNull())
 
 
-def _open(full_build: DataFrame, path: str, key: list[str]) -> KeyedTable:
-    table = KeyedTable(full_build.sparkSession, path, full_build.schema, key)
+def _open(full_build: DataFrame, path: str, name: str) -> KeyedTable:
+    table = KeyedTable(full_build.sparkSession, path, full_build.schema, _KEYS[name])
     if table.next_version() == 0:
         table.replace(0, full_build)
     return table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions.clock import folder_date
+from kerbside.functions.clock import filed_on
 from kerbside.plans.gold import incremental, refresh, tables
 from kerbside.plans.maintenance import changes
 from kerbside.sources.dataset import Dataset
@@ -60,7 +60,7 @@ def daily_rate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.open_daily_rate(history, scratch_folder(spark, "daily-rate"))
     additions = changes.new_events(history, data.outbox())
     dates = incremental.update_daily_rate(table, history, additions)
-    return table.read().withColumn("refreshed", folder_date().isin(dates))
+    return table.read().withColumn("refreshed", filed_on(dates))
 
 
 def driver_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

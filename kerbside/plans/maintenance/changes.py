@@ -7,7 +7,7 @@ it. The results are written down, so they stay the same while silver is being ch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import folder_date
+from kerbside.functions.clock import filed_on
 from kerbside.plans.layers.silver import first_queued, keep_valid, last_queued
 from kerbside.schemas import EVENT_FIELDS, EVENT_KEY
 from kerbside.sources.dated import dates_in
@@ -52,11 +52,11 @@ def split_by_updates(history: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     Only the dates that have an update go through a join.
     """
     updates = of_kind(changes, UPDATED)
-    is_touched = folder_date().isin(dates_in(updates, "event_time"))
+    is_touched = filed_on(dates_in(updates, "event_time"))
     touched, untouched = (history.where(p).select(*EVENT_FIELDS) for p in (is_touched, ~is_touched))
     standing = untouched.unionByName(touched.join(updates, EVENT_KEY, "left_anti"))
     return standing, touched.join(updates, EVENT_KEY, "left_semi")
 
 
 def _on_queued_dates(history: DataFrame, outbox: DataFrame) -> DataFrame:
-    return history.where(folder_date().isin(dates_in(keep_valid(outbox), "event_time")))
+    return history.where(filed_on(dates_in(keep_valid(outbox), "event_time")))

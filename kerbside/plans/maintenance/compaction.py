@@ -14,12 +14,14 @@ from kerbside.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 
+_FILES_PER_TASK = 4
+
 
 def compact(table: DatedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the dates that hold copies or too many files, and report every date.
 
-    A date gets one file per ``rows_per_file`` distinct rows, each written by a task of its own,
-    so a busy date takes no longer than a quiet one. Tidy dates are not touched.
+    A date gets one file per ``rows_per_file`` distinct rows. Work is shared out by file, not by
+    date, so a busy date doesn't hold up the job. Tidy dates are not touched.
     """
     table.recover()
     # Hashes are cheaper to count than keys; a collision at worst rewrites a tidy date.
@@ -52,7 +54,8 @@ def _spread(table: DatedTable, files_wanted: dict, rows: DataFrame) -> DataFrame
     # One row per date, so the size of this broadcast is bounded by the calendar.
     plan = declared_frame(table.spark, _date=list(files_wanted), _files=list(files_wanted.values()))
     file_number = F.pmod(F.xxhash64(*table.key), F.col("_files"))
-    tasks = max(table.spark.sparkContext.defaultParallelism, sum(files_wanted.values()) // 4)
+    cores = table.spark.sparkContext.defaultParallelism
+    tasks = max(cores, sum(files_wanted.values()) // _FILES_PER_TASK)
     return (
         rows.join(F.broadcast(plan), folder_date() == F.col("_date"), "left")
         .repartition(tasks, *DATE_PARTS, file_number)

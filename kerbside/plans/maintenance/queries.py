@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import folder_date
+from kerbside.functions.clock import filed_on
 from kerbside.plans.maintenance import repairs
 from kerbside.plans.maintenance.changes import UNCHANGED
 from kerbside.schemas import EVENT_KEY
@@ -54,7 +54,7 @@ def destination_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _annotated(silver: DatedTable, marks: DataFrame, name: str, default: object) -> DataFrame:
     """All of silver with a column from ``marks``. Only the dates that have marks are joined."""
-    rows, is_marked = silver.read(), folder_date().isin(dates_in(marks, "event_time"))
+    rows, is_marked = silver.read(), filed_on(dates_in(marks, "event_time"))
     joined = rows.where(is_marked).join(marks, EVENT_KEY, "left")
     whole = rows.where(~is_marked).unionByName(joined, allowMissingColumns=True)
     return whole.withColumn(name, F.coalesce(name, F.lit(default)))

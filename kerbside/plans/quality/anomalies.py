@@ -14,6 +14,7 @@ from kerbside.operators.dedup import weigh_once
 from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import so_far
 from kerbside.operators.percentiles import exact_percentiles
+from kerbside.operators.profiling import heavy_values
 from kerbside.operators.proximity import join_nearby
 from kerbside.plans.rides import city_requests, distinct_events
 from kerbside.schemas import ENDINGS, EVENT_KEY, STAGES, STATUSES
@@ -22,6 +23,11 @@ from kerbside.sources.scratch import materialize
 _SPOT = ["passenger_id", "spot_lat", "spot_lon", "spot_slot"]
 
 
+def heavy_keys(events: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The ids with an outsized share of all events, such as shared accounts and stuck apps."""
+    return heavy_values(events, ["ride_id", "driver_id", "passenger_id"], one_in)
+
+
 def lifecycle_violations(events: DataFrame) -> DataFrame:
     """One row per ride and way in which its events break the life cycle.
 

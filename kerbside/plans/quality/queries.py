@@ -13,7 +13,6 @@ from kerbside.sources.dated import with_date_parts
 from kerbside.sources.scratch import scratch_folder
 
 RAW_TABLES = ["ride_messages", "ride_payloads", "ride_outbox"]
-QUANTILE_LEVELS = [1, 5, 25, 50, 75, 95, 99]
 
 
 def gold_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +63,12 @@ def high_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of every numeric event column, which outliers distort less than a mean."""
-    return profiling.approximate_quantiles(Dataset(spark, data_dir).events(), QUANTILE_LEVELS)
+    return profiling.approximate_quantiles(Dataset(spark, data_dir).events())
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides, drivers and passengers that each hold a thousandth of all events or more."""
-    events = Dataset(spark, data_dir).events()
-    return profiling.heavy_values(events, ["ride_id", "driver_id", "passenger_id"], one_in=1000)
+    return anomalies.heavy_keys(Dataset(spark, data_dir).events())
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 -- Each declared rule against the distinct values of its column.
 WITH tally AS (
-    SELECT column_name, value, count(*) AS copies
+    SELECT column_name, if(column_type = 'DOUBLE' AND text = '-0.0', '0.0', text) AS value,
+           count(*) AS copies
     FROM (SELECT COLUMNS(*)::VARCHAR FROM ride_events)
-         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+         UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
+    JOIN (DESCRIBE ride_events) USING (column_name)
     GROUP BY ALL
 ),
 usable AS (

@@ -1,4 +1,7 @@
-"""Requests, trips and distinct events: the views of the history that many jobs start from."""
+"""Requests, trips and distinct events: the views of the history that many jobs start from.
+
+Like all jobs over the history, they rely on rows with the same ride and time being copies.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -6,10 +6,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.operators import profiling
 from kerbside.plans.analytics import activity, drivers, geography, lifecycle, passengers, revenue
 from kerbside.plans.gold import tables
 from kerbside.plans.models import demand, ratings, routes
-from kerbside.plans.quality import alerts, anomalies
+from kerbside.plans.quality import alerts, anomalies, ingestion
 from kerbside.streaming import monitors, rides, sessions
 
 # Functions of the silver events.
@@ -38,6 +39,9 @@ REPORTS = {
     "passenger_summary": passengers.passenger_summary,
     "passenger_retention": passengers.retention,
     "ride_sample": activity.sample_rides,
+    "high_null_columns": profiling.high_null_columns,
+    "approx_column_quantiles": profiling.approximate_quantiles,
+    "approx_heavy_keys": anomalies.heavy_keys,
     "null_rate_alerts": alerts.null_rate_alerts,
     "cancellation_alerts": alerts.cancellation_alerts,
     "lifecycle_violations": anomalies.lifecycle_violations,
@@ -45,6 +49,14 @@ REPORTS = {
     "fare_outliers": anomalies.fare_outliers,
 }
 
+# Functions of the bronze rows.
+AUDITS = {
+    "offset_gap_audit": ingestion.offset_gaps,
+    "ingest_lag": ingestion.ingest_lag,
+    "redelivery_audit": ingestion.redeliveries,
+    "payload_schema_drift": ingestion.schema_drift,
+}
+
 # Functions of the silver events and the instant from which they predict.
 PREDICTIONS = {
     "fare_model": routes.estimate_fares,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import schemas
-from kerbside.functions.clock import date_parts, folder_date, utc_date
+from kerbside.functions.clock import date_parts, filed_on, folder_date, utc_date
 from kerbside.schemas import DATE_PARTS
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
@@ -87,7 +87,7 @@ class DatedTable:
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
         """The rows filed under some dates. The files of other dates aren't even listed."""
         if self._has_commit_log():
-            return self.read().where(folder_date().isin(list(dates)))
+            return self.read().where(filed_on(dates))
         folders = self._folders()
         return self._load([folders[date] for date in dates if date in folders])
 
@@ -216,7 +216,7 @@ class DeltaDatedTable(DatedTable):
         return self.spark.read.load(self.path, format=DELTA)
 
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
-        return self.read().where(folder_date().isin(list(dates)))
+        return self.read().where(filed_on(dates))
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         if not self._is_created():

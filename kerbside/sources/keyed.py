@@ -63,7 +63,7 @@ class KeyedTable:
         return max((folder.version + 1 for folder in _since_snapshot(self.location)), default=0)
 
     def read(self, before: int | None = None, within: Column | None = None) -> DataFrame:
-        """The rows now, or as they stood before a version.
+        """The rows now, or as they stood before the version that is being written.
 
         ``within`` filters the files as they are scanned. It must hold for every later version
         of a row once it holds for one.

@@ -7,7 +7,7 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *,
-           count(*) FILTER (is_break) OVER (PARTITION BY passenger_id ORDER BY event_time) AS visit
+           sum(if(is_break, 1, 0)) OVER (PARTITION BY passenger_id ORDER BY event_time) AS visit
     FROM marked
 )
 SELECT passenger_id, min(event_time) AS session_start, max(event_time) AS session_end,

@@ -13,7 +13,7 @@ from tests.rows import at, event, message, to_payload
 
 NAN, INF = float("nan"), float("inf")
 
-_DRIVERS = ["fleet"] * 5 + ["a", "A", "a ", "", "same", "é", "\U0001f695", "ｚ", None]
+_DRIVERS = ["fleet"] * 5 + ["a", "A", "a ", "", "\x00", "same", "é", "\U0001f695", "ｚ", None]
 _PASSENGERS = ["company"] * 5 + ["p", "q", "P", "", "same", "r", "s", None]
 _ODD_STATUSES = ["COMPLETED", "canceled", " requested", ""]
 _FARES = [8.0, 10.0, 10.01, 12.5, 11.125, 13.335, 14.0, 12.0, 11.0, 0.0, -10.0, 1200.0, None]
@@ -32,7 +32,8 @@ _POINTS = [(-23.55, -46.63)] * 6 + [
     (NAN, -46.6),
     (-23.5, -INF),
 ]
-_DAYS = ["2025-12-31"] * 14 + ["1969-12-31", "2000-01-01", "2025-12-24", "2025-12-28", "2026-02-01"]
+_DAYS = ["2025-12-31"] * 16 + ["2025-12-24", "2025-12-28", "2026-02-01"]
+_DAYS += ["0001-01-02", "1582-10-09", "1969-12-31", "2000-01-01"]
 _DAYS += [f"2026-01-{day:02}" for day in (1, 2, 3, 4, 5, 6, 7, 9, 12, 13, 14, 20, 31)]
 _STEP_SECONDS = [1e-6, 30, 60, 60, 300, 300, 600, 600, 1800, 3600, 7200, 21600, -60, -900]
 

@@ -32,9 +32,14 @@ def test_from_sender_to_catalog_step_by_step(spark, tmp_path, kerbside):
         "replay --bronze @/bronze --silver @/replayed",
         "feed --bronze @/bronze --silver @/fed --checkpoint @/c3",
         "quarantine --bronze @/bronze --table @/quarantine",
-        "gold --silver @/silver --gold @/gold",
+        "gold --silver @/silver --gold @/gold --summaries @/current",
+        "show --table @/current/driver_summary --key driver_id --output @/dimension",
         "check --gold @/gold",
         "catalog --silver @/silver --gold @/gold --catalog @/catalog",
+        "audit offset_gap_audit --bronze @/bronze",
+        "reconcile --bronze @/bronze --silver @/silver",
+        "active-counts --silver @/silver --table @/days --dates 2026-01-01 2026-01-01",
+        "active-counts --silver @/silver --table @/days --dates 2026-01-02 2026-01-02 --output @/n",
         "profile --input @/bronze",
         "report ride_lifecycle --silver @/silver --dates 2026-01-02 2026-01-09 --output @/report",
         "predict demand_forecast --silver @/silver --score-from 2026-01-05",
@@ -49,9 +54,11 @@ def test_from_sender_to_catalog_step_by_step(spark, tmp_path, kerbside):
 
     sizes = {name: table(name).count() for name in ("bronze", "silver", "quarantine", "report")}
     assert sizes == {"bronze": 8, "silver": 2, "quarantine": 2, "report": 1}
+    assert tuples(table("n").where("grain = 'all'"), "ride_estimate") == [(2,)]
     assert_same_rows(table("replayed"), table("silver"))
     assert_same_rows(table("fed"), table("silver"))
     assert_same_rows(table("totals"), table("gold/driver_summary"))
+    assert_same_rows(table("dimension"), table("gold/driver_summary"))
 
 
 def test_run_reports_failed_checks_and_check_signals_them(spark, tmp_path, kerbside):
@@ -90,6 +97,7 @@ def test_mistakes_end_with_a_usage_error_and_write_nothing(tmp_path, kerbside, l
 
 
 def test_every_report_can_also_be_run_on_a_data_folder(kerbside, empty_dir, capsys):
-    assert {*registry.REPORTS, *registry.PREDICTIONS} <= registry.folder_queries().keys()
+    named = {*registry.REPORTS, *registry.AUDITS, *registry.PREDICTIONS}
+    assert named <= registry.folder_queries().keys()
     assert kerbside(f"query hourly_demand --data {empty_dir}") == 0
     assert "hour_of_day" in capsys.readouterr().out
