@@ -73,6 +73,16 @@ def running_totals(
     return sliced.join(carried, slices).select(*rows.columns, *totals)
 
 
+def running_max(rows: DataFrame, order: str, slice_of: Column, value: str, name: str) -> DataFrame:
+    """One row per distinct ``order``, with the greatest ``value`` of all rows up to there."""
+    points = rows.groupBy(order).agg(F.max(value).alias("_value")).withColumn("_slice", slice_of)
+    earlier_slices = before_now(Window.orderBy("_slice"))
+    carried = rows.groupBy(slice_of.alias("_slice")).agg(F.max(value).alias("_before"))
+    carried = carried.withColumn("_before", F.max("_before").over(earlier_slices))
+    in_slice = F.max("_value").over(Window.partitionBy("_slice").orderBy(order))
+    return points.join(carried, "_slice").select(order, F.greatest(in_slice, "_before").alias(name))
+
+
 def trailing_mean(
     rows: DataFrame,
     key: Sequence[str],

@@ -1,4 +1,4 @@
-"""The checks declared on gold, and checks whose rules come from a table."""
+"""The checks declared on gold or in a table of rules, and what lies behind their failures."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,8 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import utc_date
+from kerbside.functions.events import is_paid
+from kerbside.functions.exact import cents
 from kerbside.operators.checks import NOT_NULL, UNIQUE, Rule, count_failures, repeated_values
+from kerbside.schemas import EVENT_KEY
 from kerbside.sources.frames import declared_frame
+from kerbside.sources.scratch import materialize
 
 # The checks that gold must pass, by table.
 GOLD_CHECKS = {
@@ -99,6 +104,37 @@ def repeated_rides(gold: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, offenders)
 
 
+def overstated_revenue(events: DataFrame) -> DataFrame:
+    """Per day, the revenue that gold reports and how much of it the repeated rides add, in cents.
+
+    ``copied_cents`` comes from copies of a row, and ``rebilled_cents`` from a ride's completions
+    after its first. What is left is ``net_cents``, in which every ride is paid once.
+    """
+    completions = (
+        events.where(is_paid())
+        .groupBy(*EVENT_KEY)
+        .agg(F.max(cents("fare")).alias("cents"), F.count("*").alias("rows"))
+    )
+    completions = materialize(completions).withColumn("event_date", utc_date("event_time"))
+    reported = completions.groupBy("event_date").agg(
+        F.expr("sum(cents * rows) as reported_cents"), F.expr("sum(cents) as distinct_cents")
+    )
+    net = (
+        completions.groupBy("ride_id")
+        .agg(*[F.min_by(name, "event_time").alias(name) for name in ("event_date", "cents")])
+        .groupBy("event_date")
+        .agg(F.sum("cents").alias("net_cents"))
+    )
+    daily = reported.join(net, "event_date", "left").fillna(0)
+    return daily.selectExpr(
+        "event_date",
+        "reported_cents",
+        "reported_cents - distinct_cents as copied_cents",
+        "distinct_cents - net_cents as rebilled_cents",
+        "net_cents",
+    )
+
+
 def _to_rule(row: Row) -> Rule:
     allowed = tuple(value for value in row.allowed_values or () if value is not None)
     return Rule(row.column_name, row.rule_kind, row.min_value, row.max_value, allowed)

@@ -1,16 +1,24 @@
 """Audits of the way from the topic to silver: what was lost, late, repeated or unexpected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import wire
-from kerbside.functions.clock import HOUR, elapsed, utc_date
+from kerbside.functions.clock import HOUR, MINUTE, elapsed, slot, utc_date
+from kerbside.functions.exact import percent
+from kerbside.functions.names import stacked
 from kerbside.operators.dedup import all_present
-from kerbside.operators.ordered import neighbour_pairs
+from kerbside.operators.joins import lookup
+from kerbside.operators.ordered import neighbour_pairs, running_max
 from kerbside.operators.parsing import parse_payloads
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.plans.layers.silver import valid_events
 from kerbside.schemas import ARRIVAL_ORDER, ESSENTIAL_FIELDS, EVENT_FIELDS, EVENT_KEY, MESSAGE_KEY
+from kerbside.sources.scratch import materialize
+
+LATENESS_HOURS = (1, 3, 6, 12, 24, 72, 168)
 
 # A topic partition is walked in slices of 2 ** 17 offsets, never in one task.
 _OFFSET_SLICE_BITS = 17
@@ -63,6 +71,29 @@ def ingest_lag(bronze: DataFrame) -> DataFrame:
     return summary.select(*group, F.col("row_count").alias("message_count"), *levels, *counts)
 
 
+def lateness_losses(bronze: DataFrame, bounds_hours: Sequence[int] = LATENESS_HOURS) -> DataFrame:
+    """For each lateness bound, how many events a stream with that bound might drop.
+
+    An event is at risk if, when it first arrives, the newest event time seen so far is at least
+    the bound ahead of it. One fast clock moves that mark for everyone, which a lag doesn't show.
+    """
+    deliveries = materialize(valid_events(bronze, ["msg_time"], ESSENTIAL_FIELDS).drop("status"))
+    slice_of = slot("msg_time", 10 * MINUTE)
+    marks = running_max(deliveries, "msg_time", slice_of, "event_time", "newest")
+    arrivals = deliveries.groupBy(*EVENT_KEY).agg(F.min("msg_time").alias("msg_time"))
+    behind = elapsed("event_time", "newest")
+    records = [
+        {
+            "lateness_hours": hours,
+            "event_count": F.count("*"),
+            "at_risk_count": F.count_if(behind >= hours * HOUR),
+        }
+        for hours in bounds_hours
+    ]
+    counted = lookup(arrivals, marks, ["msg_time"]).agg(stacked(records))
+    return counted.withColumn("at_risk_pct", percent("at_risk_count", "event_count"))
+
+
 def redeliveries(bronze: DataFrame) -> DataFrame:
     """The events that came in several messages. Where these disagree, silver keeps only one."""
     versions = (

@@ -31,6 +31,11 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.repeated_rides(define_gold(Dataset(spark, data_dir).events()))
 
 
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's revenue comes from copied rows and rides that completed twice."""
+    return checks.overstated_revenue(Dataset(spark, data_dir).events())
+
+
 def rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every rule in the rule table, applied to the event history."""
     data = Dataset(spark, data_dir)
@@ -98,6 +103,11 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_lag(Dataset(spark, data_dir).payloads())
 
 
+def lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the topic's events each choice of lateness bound would put at risk."""
+    return ingestion.lateness_losses(unwrap(Dataset(spark, data_dir).messages()))
+
+
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that bronze received more than once, and whether their copies disagree."""
     return ingestion.redeliveries(Dataset(spark, data_dir).payloads())

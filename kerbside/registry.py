@@ -10,7 +10,7 @@ from kerbside.operators import profiling
 from kerbside.plans.analytics import activity, drivers, geography, lifecycle, passengers, revenue
 from kerbside.plans.gold import tables
 from kerbside.plans.models import demand, ratings, routes
-from kerbside.plans.quality import alerts, anomalies, ingestion
+from kerbside.plans.quality import alerts, anomalies, checks, ingestion
 from kerbside.streaming import monitors, rides, sessions
 
 # Functions of the silver events.
@@ -39,6 +39,7 @@ REPORTS = {
     "passenger_summary": passengers.passenger_summary,
     "passenger_retention": passengers.retention,
     "ride_sample": activity.sample_rides,
+    "revenue_overstatement": checks.overstated_revenue,
     "high_null_columns": profiling.high_null_columns,
     "approx_column_quantiles": profiling.approximate_quantiles,
     "approx_heavy_keys": anomalies.heavy_keys,
@@ -53,6 +54,7 @@ REPORTS = {
 AUDITS = {
     "offset_gap_audit": ingestion.offset_gaps,
     "ingest_lag": ingestion.ingest_lag,
+    "lateness_losses": ingestion.lateness_losses,
     "redelivery_audit": ingestion.redeliveries,
     "payload_schema_drift": ingestion.schema_drift,
 }

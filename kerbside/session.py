@@ -7,8 +7,12 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Unlike Spark's default INT96, this encoding carries statistics, so time filters skip row groups.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {
+    # Unlike Spark's default INT96, this carries statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most of an event is hexadecimal ids, which Snappy hardly shrinks.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",

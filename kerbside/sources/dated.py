@@ -160,8 +160,10 @@ class DatedTable:
 
     def _write(self, dated_rows: DataFrame, mode: str) -> None:
         self._require_plain_files()
+        # Spark sorts by folder anyway. Adding the time keeps a ride's events close together.
+        in_time_order = dated_rows.sortWithinPartitions(*DATE_PARTS, self.time_column)
         writer = (
-            dated_rows.write.format(self.file_format)
+            in_time_order.write.format(self.file_format)
             .mode(mode)
             .partitionBy(*DATE_PARTS)
             .option("partitionOverwriteMode", "dynamic")

@@ -98,7 +98,7 @@ def _is_balanced(rows: DataFrame) -> bool:
 def test_no_task_gets_a_hot_group(skewed_events, name):
     report = REPORTS[name](skewed_events)
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", final_plan(report))
-    assert _is_balanced(report), _shuffle_sizes(report)
+    assert _is_balanced(report), str([(max(s), mean(s)) for s in _shuffle_sizes(report)])
 
 
 @pytest.mark.parametrize("key", ["ride_id", "driver_id"])
