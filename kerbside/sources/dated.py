@@ -85,11 +85,12 @@ class DatedTable:
         return self.read().where(folder_date().between(first, last))
 
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
-        """The rows filed under some dates. The files of other dates aren't even listed."""
-        if self._has_commit_log():
-            return self.read().where(filed_on(dates))
+        """The rows filed under some dates. Unless these are most dates, only they are listed."""
         folders = self._folders()
-        return self._load([folders[date] for date in dates if date in folders])
+        wanted = [folders[date] for date in dates if date in folders]
+        if 2 * len(wanted) > len(folders) or self._has_commit_log():
+            return self.read().where(filed_on(dates))
+        return self._load(wanted)
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """All rows, past and future, as a stream.
