@@ -202,7 +202,7 @@ def _gold(job: Job) -> None:
     """Rebuild the six gold tables from silver."""
     gold = refresh.refresh_gold(job.rows_of(job.silver), job.args.gold, job.args.format)
     if job.args.summaries:
-        incremental.restart_from(job.args.summaries, gold)
+        incremental.rebuild_summaries(job.args.summaries, job.silver.read())
     job.deliver(refresh.coverage(gold))
 
 
@@ -287,7 +287,7 @@ def _apply(job: Job) -> None:
     compare = changes.new_events if job.args.new_only else changes.changed_events
     found = compare(job.silver.read(), job.input())
     if job.args.summaries:
-        incremental.follow_changes(job.args.summaries, job.silver.read(), found)
+        incremental.update_summaries(job.args.summaries, job.silver.read(), found)
     repairs.apply_changes(job.silver, found)
     job.deliver(found.groupBy("change_kind").count())
 

@@ -14,6 +14,8 @@ from kerbside.functions.names import column, quoted
 _FINE_LIMIT = "1e9"
 _WHOLE_LIMIT = "1e15"
 
+_PARTS = ("units", "millionths", "count")
+
 
 def int_div(dividend: Column, divisor: int) -> Column:
     """Integer quotient, truncated towards zero."""
@@ -47,14 +49,20 @@ def cents(name: str) -> Column:
     return F.expr(f"coalesce({_nearest_quotient(_millionths(amount), '10000')}, {coarse})")
 
 
-def rounded_sum(name: str) -> Column:
+def rounded_sum(name: str, from_subtotals: bool = False) -> Column:
     """Aggregate: exact sum of the values taken to six decimals, rounded to two."""
-    return _rounded_share(name, "1")
+    units, remainder, _ = _totals(name, from_subtotals)
+    return _rounded_share(units, remainder, "1")
 
 
-def rounded_mean(name: str) -> Column:
+def rounded_mean(name: str, from_subtotals: bool = False) -> Column:
     """Aggregate: exact mean of the non-null values taken to six decimals, rounded to two."""
-    return _rounded_share(name, f"count({quoted(name)})")
+    return _rounded_share(*_totals(name, from_subtotals))
+
+
+def subtotals(name: str) -> list[Column]:
+    """Aggregates that can be stored now, and be summed or averaged ``from_subtotals`` later."""
+    return [F.expr(sql).alias(f"{name}_{part}") for part, sql in zip(_PARTS, _totals(name, False))]
 
 
 def rounded_percent(part: str, whole: str) -> Column:
@@ -78,11 +86,18 @@ def _nearest_quotient(dividend: str, divisor: str) -> str:
     return f"((2 * ({dividend}) + if({dividend} < 0, -1, 1) * ({divisor})) div (2 * ({divisor})))"
 
 
-def _rounded_share(name: str, shares: str) -> Column:
+def _totals(name: str, from_subtotals: bool) -> list[str]:
+    """SQL aggregates for a column's whole units, its remaining millionths and its count."""
+    if from_subtotals:
+        return ["sum(" + quoted(f"{name}_{part}") + ")" for part in _PARTS]
     value = f"double({quoted(name)})"
     fine = _millionths(value)
     # Huge and non-finite values go into the total of units, which carries them into the result.
     units = f"sum(coalesce(double({fine} div 1000000), {value}))"
-    total = f"try_cast({units} as decimal(22, 6)) * 1000000 + coalesce(sum({fine} % 1000000), 0)"
+    return [units, f"coalesce(sum({fine} % 1000000), 0)", f"count({quoted(name)})"]
+
+
+def _rounded_share(units: str, remainder: str, shares: str) -> Column:
+    total = f"try_cast({units} as decimal(22, 6)) * 1000000 + {remainder}"
     hundredths = _nearest_quotient(total, f"{shares} * 10000")
     return F.expr(f"if(abs({units}) < {_WHOLE_LIMIT}, {hundredths} / 100, {units} / {shares})")

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import materialize, materialize_with
 
-TASK_EDGES = 250_000
+# About 100 MB if nodes are UUIDs, and 30 MB if they are numbers.
+TASK_EDGES = 1_250_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

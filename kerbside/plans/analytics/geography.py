@@ -125,7 +125,11 @@ def pickup_hotspots(
 def cell_flow_rank(
     events: DataFrame, cells_per_degree: int = 100, follow: float = 0.85
 ) -> DataFrame:
-    """Per cell, its trips and the long-run share of cars that following the trips brings there."""
+    """Per cell, its trips and the long-run share of cars that following the trips brings there.
+
+    Trips are first counted per pair of cells. The usual grid has 23 by 47 cells in the city, so
+    the graph has at most 1.2 million edges however many trips there are.
+    """
     trips = distinct_events(
         _city_trips(events),
         *grid_cell("origin", cells_per_degree, "from"),

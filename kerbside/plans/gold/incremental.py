@@ -1,79 +1,113 @@
 """Keeping two gold tables current between full refreshes.
 
-``changes`` are events that add to the ``history`` or replace its event of the same key. The rows
-they affect are recomputed from the changed history, not adjusted by a difference. So repeating a
-batch is harmless, distinct counts stay exact, and a corrected NaN leaves no trace.
+``changes`` are events that add to the ``history`` or replace its event of the same key. Only the
+dates that they fall on are read from the history, and those are recomputed rather than adjusted by
+a difference. So repeating a batch is harmless, distinct counts stay exact, and a corrected NaN
+leaves no trace.
 """
 
 import datetime as dt
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import filed_on
-from kerbside.operators.joins import lookup
 from kerbside.plans.gold import tables
-from kerbside.plans.maintenance.changes import split_by_updates
-from kerbside.schemas import DATE_PARTS, EVENT_FIELDS
+from kerbside.plans.maintenance.changes import with_changes
+from kerbside.schemas import DATE_PARTS, EVENT_SCHEMA
 from kerbside.sources.dated import dates_in
+from kerbside.sources.frames import empty_frame
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import materialize
 
-_KEYS = {"daily_cancellation_rate": DATE_PARTS, "driver_summary": ["driver_id"]}
+_DRIVER_DAY = ["driver_id", *DATE_PARTS]
 
 
-def follow_changes(root: str, history: DataFrame, changes: DataFrame) -> None:
-    """Update both tables under ``root``.
+class DailyRate:
+    """The daily cancellation rate, stored under ``root``."""
 
-    Do this before the changes are stored in the history, which would forget whose rides they
-    replace. If the run stops in between, the next one finds the same changes and repeats it.
-    """
-    update_daily_rate(open_daily_rate(history, f"{root}/daily_cancellation_rate"), history, changes)
-    update_driver_summary(open_driver_summary(history, f"{root}/driver_summary"), history, changes)
+    def __init__(self, spark: SparkSession, root: str):
+        schema = tables.daily_cancellation_rate(empty_frame(spark, EVENT_SCHEMA)).schema
+        self.table = KeyedTable(spark, f"{root}/daily_cancellation_rate", schema, DATE_PARTS)
 
+    def rebuild(self, history: DataFrame) -> None:
+        """Compute every date."""
+        self.table.replace(self.table.next_version(), tables.daily_cancellation_rate(history))
 
-def restart_from(root: str, gold: Mapping[str, DataFrame]) -> None:
-    """Set both tables under ``root`` to a full refresh, which knows the streamed events too."""
-    for name, key in _KEYS.items():
-        table = KeyedTable(gold[name].sparkSession, f"{root}/{name}", gold[name].schema, key)
-        table.replace(table.next_version(), gold[name])
+    def update(self, history: DataFrame, changes: DataFrame) -> list[dt.date]:
+        """Upsert the dates that have changes, and return them."""
+        dates, events = _changed_dates(history, changes)
+        if dates:
+            self.table.merge(self.table.next_version(), tables.daily_cancellation_rate(events))
+        return dates
 
 
-def open_daily_rate(history: DataFrame, path: str) -> KeyedTable:
-    """The daily cancellation rate at ``path``, built from the whole history on first use."""
-    return _open(tables.daily_cancellation_rate(history), path, "daily_cancellation_rate")
+class DriverSummary:
+    """The driver dimension, stored under ``root`` beside the daily subtotals that it adds up.
 
+    Both tables move to a new version together. The dimension is written last and names the
+    version, so subtotals left by an interrupted run are replaced by the next.
+    """
 
-def open_driver_summary(history: DataFrame, path: str) -> KeyedTable:
-    """The driver dimension at ``path``, built from the whole history on first use."""
-    return _open(tables.driver_summary(tables.completed_rides(history)), path, "driver_summary")
+    def __init__(self, spark: SparkSession, root: str):
+        days = _driver_days(empty_frame(spark, EVENT_SCHEMA))
+        schema = tables.driver_summary_from_days(days).schema
+        self.table = KeyedTable(spark, f"{root}/driver_summary", schema, ["driver_id"])
+        self.days = KeyedTable(spark, f"{root}/driver_days", days.schema, _DRIVER_DAY)
+
+    def rebuild(self, history: DataFrame) -> None:
+        """Compute every driver."""
+        version = self.table.next_version()
+        self.days.replace(version, _driver_days(history))
+        self.table.replace(version, tables.driver_summary_from_days(self.days.read()))
+
+    def update(self, history: DataFrame, changes: DataFrame) -> None:
+        """Upsert the drivers whose subtotals change, and delete those left without a ride."""
+        dates, events = _changed_dates(history, changes)
+        if not dates:
+            return
+        version = self.table.next_version()
+        stored = self.days.read(before=version, within=filed_on(dates))
+        differing = materialize(_differences(_driver_days(events), stored))
+        self.days.merge(version, differing, deleted=F.col("fare_count").isNull())
+
+        drivers = differing.select("driver_id").distinct()
+        their_days = self.days.read().join(drivers, "driver_id", "left_semi")
+        rows = drivers.join(tables.driver_summary_from_days(their_days), "driver_id", "left")
+        self.table.merge(version, rows, deleted=F.col("ride_count").isNull())
+
+
+def rebuild_summaries(root: str, history: DataFrame) -> None:
+    """Compute both tables in full, which also takes in the events that streams have added."""
+    for kind in (DailyRate, DriverSummary):
+        kind(history.sparkSession, root).rebuild(history)
+
+
+def update_summaries(root: str, history: DataFrame, changes: DataFrame) -> None:
+    """Apply changes to both tables, which are built on first use.
+
+    Do this before storing the changes in the history. If the run stops in between, the next one
+    then still finds them.
+    """
+    for kind in (DailyRate, DriverSummary):
+        summary = kind(history.sparkSession, root)
+        if summary.table.next_version() == 0:
+            summary.rebuild(history)
+        summary.update(history, changes)
 
 
-def update_daily_rate(table: KeyedTable, history: DataFrame, changes: DataFrame) -> list[dt.date]:
-    """Recompute the dates that have changes, reading only their folders, and return the dates."""
+def _changed_dates(history: DataFrame, changes: DataFrame) -> tuple[list[dt.date], DataFrame]:
+    """The dates that have changes, and all their events as they will be."""
     dates = dates_in(changes, "event_time")
-    if dates:
-        standing, _ = split_by_updates(history.where(filed_on(dates)), changes)
-        events = standing.unionByName(changes.select(*EVENT_FIELDS))
-        table.merge(table.next_version(), tables.daily_cancellation_rate(events))
-    return dates
-
-
-def update_driver_summary(table: KeyedTable, history: DataFrame, changes: DataFrame) -> None:
-    """Recompute the drivers who gain or lose a completion, and delete those left without any."""
-    standing, replaced = map(tables.completed_rides, split_by_updates(history, changes))
-    incoming = tables.completed_rides(changes)
-    drivers = materialize(replaced.union(incoming).select("driver_id").distinct())
-
-    completed = standing.union(incoming)
-    totals = tables.driver_summary(lookup(completed, drivers, ["driver_id"], "left_semi"))
-    rows = drivers.join(totals, "driver_id", "left")
-    table.merge(table.next_version(), rows, deleted=F.col("ride_count").isNull())
-
-
-def _open(full_build: DataFrame, path: str, name: str) -> KeyedTable:
-    table = KeyedTable(full_build.sparkSession, path, full_build.schema, _KEYS[name])
-    if table.next_version() == 0:
-        table.replace(0, full_build)
-    return table
+    return dates, with_changes(history.where(filed_on(dates)), changes)
+
+
+def _driver_days(events: DataFrame) -> DataFrame:
+    return tables.driver_days(tables.completed_rides(events))
+
+
+def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh subtotals that differ from the stored ones; all null for a day that is gone."""
+    figures = F.struct(*fresh.drop(*_DRIVER_DAY).columns)
+    both = fresh.join(stored.select(*_DRIVER_DAY, figures.alias("stored")), _DRIVER_DAY, "full")
+    return both.where(~figures.eqNullSafe(F.col("stored"))).drop("stored")

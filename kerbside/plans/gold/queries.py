@@ -57,17 +57,17 @@ def daily_rate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily rate, then recompute just the dates on which the outbox adds events."""
     data = Dataset(spark, data_dir)
     history = with_date_parts(data.events(), "event_time")
-    table = incremental.open_daily_rate(history, scratch_folder(spark, "daily-rate"))
-    additions = changes.new_events(history, data.outbox())
-    dates = incremental.update_daily_rate(table, history, additions)
-    return table.read().withColumn("refreshed", filed_on(dates))
+    rate = incremental.DailyRate(spark, scratch_folder(spark, "summaries"))
+    rate.rebuild(history)
+    dates = rate.update(history, changes.new_events(history, data.outbox()))
+    return rate.table.read().withColumn("refreshed", filed_on(dates))
 
 
 def driver_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the driver dimension, then merge in the drivers whose events the outbox changes."""
     data = Dataset(spark, data_dir)
     history = with_date_parts(data.events().distinct(), "event_time")
-    table = incremental.open_driver_summary(history, scratch_folder(spark, "driver-summary"))
-    corrections = changes.changed_events(history, data.outbox())
-    incremental.update_driver_summary(table, history, corrections)
-    return table.read()
+    dimension = incremental.DriverSummary(spark, scratch_folder(spark, "summaries"))
+    dimension.rebuild(history)
+    dimension.update(history, changes.changed_events(history, data.outbox()))
+    return dimension.table.read()

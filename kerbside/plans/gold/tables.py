@@ -4,12 +4,12 @@ They count rows as silver holds them. A repeated event or a ride that ends twice
 here; the uniqueness checks report it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import date_parts, utc_date, utc_hour
 from kerbside.functions.events import has_status, is_paid
-from kerbside.functions.exact import finite, rounded_mean, rounded_percent, rounded_sum
+from kerbside.functions.exact import finite, rounded_mean, rounded_percent, rounded_sum, subtotals
 from kerbside.operators.dedup import all_present
 from kerbside.schemas import DATE_PARTS, ROUTE_FIELDS
 
@@ -44,12 +44,28 @@ def cancelled_rides(events: DataFrame) -> DataFrame:
 
 def driver_summary(completed: DataFrame) -> DataFrame:
     """The driver dimension: rides, revenue, mean fare and mean rating. Also works on streams."""
-    return completed.groupBy("driver_id").agg(
-        F.count("*").alias("ride_count"),
-        rounded_sum("fare").alias("revenue"),
-        rounded_mean("fare").alias("avg_fare"),
-        rounded_mean("rating").alias("avg_rating"),
-    )
+    rides = F.count("*").alias("ride_count")
+    return completed.groupBy("driver_id").agg(rides, *_driver_figures(from_subtotals=False))
+
+
+def driver_days(completed: DataFrame) -> DataFrame:
+    """Exact subtotals per driver and day, from which the dimension can be put together."""
+    by_day = completed.groupBy("driver_id", *DATE_PARTS)
+    return by_day.agg(*subtotals("fare"), *subtotals("rating"))
+
+
+def driver_summary_from_days(days: DataFrame) -> DataFrame:
+    """The same as ``driver_summary``, computed from ``driver_days``."""
+    rides = F.sum("fare_count").alias("ride_count")
+    return days.groupBy("driver_id").agg(rides, *_driver_figures(from_subtotals=True))
+
+
+def _driver_figures(from_subtotals: bool) -> list[Column]:
+    return [
+        rounded_sum("fare", from_subtotals).alias("revenue"),
+        rounded_mean("fare", from_subtotals).alias("avg_fare"),
+        rounded_mean("rating", from_subtotals).alias("avg_rating"),
+    ]
 
 
 def driver_ratings(completed: DataFrame) -> DataFrame:

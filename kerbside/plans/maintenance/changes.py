@@ -4,6 +4,8 @@
 it. The results are written down, so they stay the same while silver is being changed.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +48,13 @@ def of_kind(changes: DataFrame, kind: str) -> DataFrame:
     return changes.where(F.col("change_kind") == kind).select(*EVENT_FIELDS)
 
 
-def split_by_updates(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the history that some changes leave standing, and those that they replace.
-
-    Only the dates that have an update go through a join.
-    """
+def with_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history as it is once the changes are stored. Only dates with an update are joined."""
     updates = of_kind(changes, UPDATED)
-    is_touched = filed_on(dates_in(updates, "event_time"))
-    touched, untouched = (history.where(p).select(*EVENT_FIELDS) for p in (is_touched, ~is_touched))
-    standing = untouched.unionByName(touched.join(updates, EVENT_KEY, "left_anti"))
-    return standing, touched.join(updates, EVENT_KEY, "left_semi")
+    has_update = filed_on(dates_in(updates, "event_time"))
+    standing = history.where(has_update).join(updates, EVENT_KEY, "left_anti")
+    parts = (rows.select(*EVENT_FIELDS) for rows in (history.where(~has_update), standing, changes))
+    return reduce(DataFrame.union, parts)
 
 
 def _on_queued_dates(history: DataFrame, outbox: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class _Folder(NamedTuple):
 class KeyedTable:
     """A table with one row per non-null ``key``.
 
-    A version counts once however often it is written, so a batch can be retried. One version in
+    Writing the newest version again replaces it, so a batch can be retried. One version in
     ``snapshot_every`` is written in full, which bounds the work of readers.
     """
 
@@ -104,7 +104,8 @@ class KeyedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version + 1 < self.next_version():
             raise ValueError(f"{self.path} is past version {version}; was its checkpoint reset?")
-        folder = OwnFolder(self.location, prefix=f"{version:012d}-{kind}-")
+        attempt = len(self.location.find(f"{version:012d}-*"))
+        folder = OwnFolder(self.location, prefix=f"{version:012d}-{attempt:04d}-{kind}-")
         self._written[folder] = version
         with preferring(rows.sparkSession, WRITE_SETTINGS):
             rows.write.mode("append").parquet(folder.location.path)
@@ -128,11 +129,11 @@ class KeyedTable:
 
 
 def _since_snapshot(root: Location, before: int | None = None) -> list[_Folder]:
-    """The newest complete snapshot and the changes after it, one folder per version."""
+    """The newest complete snapshot and the changes after it, each version in its last attempt."""
     by_version = {}
-    for marker in root.find(f"*-*-*/{_COMPLETE}"):
+    for marker in root.find(f"*-*-*-*/{_COMPLETE}"):
         name = marker.partition("/")[0]
-        number, kind, _ = name.split("-")
+        number, _attempt, kind, _ = name.split("-")
         if before is None or int(number) < before:
             if kind == _SNAPSHOT:
                 by_version.clear()

@@ -1,6 +1,7 @@
 """Maintenance jobs touch only what they must, and can run again."""
 
 import datetime as dt
+from unittest.mock import Mock
 
 import pytest
 
@@ -130,20 +131,46 @@ def test_compaction_sizes_files_drops_copies_and_skips_tidy_dates(spark, silver)
 
 
 def test_summaries_follow_corrections_by_writing_only_affected_rows(spark, silver, tmp_path):
+    root = str(tmp_path)
+    silver.append(frame(spark, [event("e", "requested", "2026-01-04T10:00")]))
     cancelled, moved = SECOND | {"status": "cancelled"}, FIRST | {"driver_id": "d9", "fare": 5.0}
-    found = changes.changed_events(silver.read(), _outbox(spark, [cancelled, moved]))
+    found = changes.changed_events(silver.read(), _outbox(spark, [cancelled, moved, NEW]))
     for _attempt in range(2):
-        incremental.follow_changes(str(tmp_path), silver.read(), found)
+        incremental.update_summaries(root, silver.read(), found)
     repairs.apply_changes(silver, found)
 
     events = silver.read()
-    drivers = incremental.open_driver_summary(events, f"{tmp_path}/driver_summary")
-    rates = incremental.open_daily_rate(events, f"{tmp_path}/daily_cancellation_rate")
-    assert_same_rows(drivers.read(), tables.driver_summary(tables.completed_rides(events)))
-    assert_same_rows(rates.read(), tables.daily_cancellation_rate(events))
+    drivers, rates = incremental.DriverSummary(spark, root), incremental.DailyRate(spark, root)
+    assert_same_rows(drivers.table.read(), tables.driver_summary(tables.completed_rides(events)))
+    assert_same_rows(rates.table.read(), tables.daily_cancellation_rate(events))
 
-    def written(table, *columns):
-        return sorted(tuples(spark.read.parquet(f"{table.path}/*1-changes-*"), *columns))
+    def written(summary, version, *columns):
+        return tuples(spark.read.parquet(f"{summary.table.path}/{version:012d}-*"), *columns)
 
-    assert written(drivers, "driver_id", "_deleted") == [("d1", True), ("d2", True), ("d9", False)]
-    assert [dt.date(*parts).day for parts in written(rates, *DATE_PARTS)] == [1, 2]
+    deleted = dict(written(drivers, 1, "driver_id", "_deleted"))
+    assert deleted == {"d1": True, "d2": True, "d4": False, "d9": False}
+    assert written(drivers, 2) == []
+    assert sorted(written(rates, 1, "day")) == [(1,), (2,), (3,)]
+
+
+def test_driver_summary_needs_only_the_changed_dates(spark, silver, tmp_path):
+    dimension = incremental.DriverSummary(spark, str(tmp_path))
+    dimension.rebuild(silver.read())
+    found = changes.changed_events(silver.read(), _outbox(spark, [NEW | {"driver_id": "d2"}]))
+    dimension.update(silver.read_dates([dt.date(2026, 1, 3)]), found)
+    assert ("d2", 2, 60.0, 30.0, None) in tuples(dimension.table.read())
+
+
+def test_subtotals_of_an_interrupted_update_do_not_count(spark, silver, tmp_path, monkeypatch):
+    dimension = incremental.DriverSummary(spark, str(tmp_path))
+    dimension.rebuild(silver.read())
+
+    def update(row):
+        history = silver.read()
+        dimension.update(history, changes.changed_events(history, _outbox(spark, [row])))
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(dimension.table, "merge", Mock(side_effect=KeyboardInterrupt))
+        update(NEW | {"driver_id": "d2"})
+    update(SECOND | {"fare": 25.0})
+    assert ("d2", 1, 25.0, 25.0, None) in tuples(dimension.table.read())

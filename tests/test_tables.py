@@ -115,13 +115,14 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     for version in range(7):
         before, keys = dict(expected), rng.sample(range(12), 6)
         values = [rng.choice([-1, version, version]) for _ in keys]
-        for _attempt in range(1 + version % 2):
-            table.merge(version, declared_frame(spark, key=keys, value=values), F.col("value") < 0)
+        if version % 2:
+            table.merge(version, declared_frame(spark, key=[99], value=[99]))
+        table.merge(version, declared_frame(spark, key=keys, value=values), F.col("value") < 0)
         expected = {k: v for k, v in (expected | dict(zip(keys, values))).items() if v >= 0}
         assert sorted(tuples(table.read())) == sorted(expected.items())
         assert dict(tuples(table.read(before=version))) == before
 
-    kept = {tuple(folder.name.lstrip("0").split("-")[:2]) for folder in tmp_path.iterdir()}
+    kept = {tuple(folder.name.lstrip("0").split("-")[::2]) for folder in tmp_path.iterdir()}
     assert kept == {("3", "snapshot"), ("4", "changes"), ("5", "changes"), ("6", "snapshot")}
     assert dict(tuples(KeyedTable.open(spark, str(tmp_path), ["key"]).read())) == expected
     with pytest.raises(ValueError, match="checkpoint reset"):
@@ -132,7 +133,7 @@ def test_keyed_table_ignores_an_unfinished_version(spark, tmp_path):
     rows = frame(spark, [OLD_YEAR])
     table = KeyedTable(spark, str(tmp_path), rows.schema, ["ride_id"])
     table.replace(0, rows)
-    add_file(tmp_path / "000000000001-snapshot-cut", [LATER], EVENT_SCHEMA)
+    add_file(tmp_path / "000000000001-0000-snapshot-cut", [LATER], EVENT_SCHEMA)
     assert (_fares(table), table.next_version()) == ([("a", 1.0)], 1)
 
 
