@@ -11,6 +11,7 @@ from kerbside.operators.graph import connected_components
 from kerbside.operators.intervals import overlap_counts
 from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import label_sessions, running_totals, trailing_mean
+from kerbside.operators.slices import time_slices
 from kerbside.plans.rides import distinct_events, trips
 from kerbside.schemas import EVENT_KEY
 from kerbside.sources.scratch import materialize
@@ -46,7 +47,7 @@ def rolling_ratings(events: DataFrame, length: int = 50) -> DataFrame:
         distinct_events(events.where(is_rated()), "driver_id", "rating"),
         ["driver_id"],
         ["event_time", "ride_id"],
-        slot("event_time", HOUR),
+        time_slices(events, "event_time"),
         {"rating_number": F.lit(1), "stars": F.col("rating")},
     )
     lifetime = F.col("stars") / F.col("rating_number")
@@ -76,7 +77,7 @@ def shifts(events: DataFrame, longest_break: int = 2 * HOUR) -> DataFrame:
 
     hours = elapsed("shift_start", "shift_end") / HOUR
     return (
-        visits.join(sessions, driver_slot)
+        lookup(visits, sessions, driver_slot)
         .groupBy("driver_id", F.col("session").alias("shift_start"))
         .agg(
             F.max("last").alias("shift_end"),

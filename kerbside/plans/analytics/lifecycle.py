@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, MINUTE, SECOND, elapsed, slot, utc_date, utc_hour
+from kerbside.functions.clock import MINUTE, SECOND, elapsed, utc_date, utc_hour
 from kerbside.functions.events import at_first, first_time, has_status, last_known, last_time
 from kerbside.functions.exact import percent
 from kerbside.operators.dedup import weigh_once
@@ -13,6 +13,7 @@ from kerbside.operators.intervals import hourly_concurrency
 from kerbside.operators.joins import lookup, next_from_another
 from kerbside.operators.ordered import neighbour_pairs
 from kerbside.operators.percentiles import exact_percentiles
+from kerbside.operators.slices import time_slices
 from kerbside.plans.rides import distinct_events, trips
 from kerbside.schemas import EVENT_KEY, STAGES, STATUSES
 from kerbside.sources.scratch import materialize
@@ -125,7 +126,7 @@ def status_transitions(events: DataFrame) -> DataFrame:
     names = F.lit(["other", *STATUSES])
     code = F.array_position(F.lit(STATUSES), F.col("status")).cast("int").alias("code")
     coded = distinct_events(events, code)
-    pairs = neighbour_pairs(coded, ["ride_id"], "event_time", slot("event_time", HOUR))
+    pairs = neighbour_pairs(coded, ["ride_id"], "event_time", time_slices(events, "event_time"))
     steps = pairs.select(
         F.col("previous.code").alias("from_code"),
         "code",

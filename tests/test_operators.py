@@ -3,7 +3,7 @@
 import itertools
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,6 +17,7 @@ from kerbside.operators.intervals import hourly_concurrency, overlap_counts
 from kerbside.operators.joins import lookup, next_from_another
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.proximity import join_nearby
+from kerbside.operators.slices import time_slices
 from kerbside.session import preferring
 from kerbside.sources.frames import declared_frame
 from tests.brute_force import metres_apart, ridge_effects, stationary_shares
@@ -84,6 +85,15 @@ def test_running_and_trailing_figures_cross_slices_and_blocks(series):
         assert_same_rows(actual, expected)
 
 
+def test_a_burst_is_cut_into_small_slices_in_time_order(spark):
+    seconds = "if(id % 3 = 0, 7200 + id / 1e6, id * 100 - 50000)"
+    times = spark.range(30_000).selectExpr(f"timestamp_seconds({seconds}) as t")
+    sliced = times.withColumn("slice", time_slices(times, "t", crowded_rows=1000))
+    numbers = [number for (number,) in tuples(sliced.orderBy("t"), "slice")]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < 150
+
+
 def test_interval_counts_match_all_pairs(spark):
     rng = random.Random(2)
     starts = [rng.randrange(-40, 40) * 900 + rng.choice([0, 0, 1]) for _ in range(150)]
