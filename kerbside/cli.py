@@ -2,7 +2,7 @@
 
 import argparse
 import datetime as dt
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,14 +135,19 @@ _parser = argparse.ArgumentParser("kerbside", description="A lakehouse for ride-
 _commands = _parser.add_subparsers(required=True, metavar="COMMAND")
 
 
-def _command(name: str, arguments: str, choices: Collection[str] = ()) -> Callable:
+def _command(name: str, arguments: str, choices: Mapping[str, Callable] | None = None) -> Callable:
     """Register a function as a command that takes some of the locations and options above."""
 
     def register(action: Callable[[Job], int | None]) -> Callable:
         parser = _commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         parser.set_defaults(action=action)
         if choices:
-            parser.add_argument("name", choices=sorted(choices), metavar="NAME", help="%(choices)s")
+            parser.add_argument("name", choices=sorted(choices), metavar="NAME", help="see below")
+            parser.formatter_class = argparse.RawDescriptionHelpFormatter
+            parser.epilog = "\n".join(
+                f"{choice}\n    {function.__doc__.splitlines()[0]}"
+                for choice, function in sorted(choices.items())
+            )
         for argument in arguments.split():
             settings = _OPTIONS.get(argument) or {"required": True, "help": _LOCATIONS[argument]}
             parser.add_argument(f"--{argument}", **settings)

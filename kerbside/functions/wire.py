@@ -40,7 +40,7 @@ _MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _USUAL_TIME = rf"^{_MINUTE}:\d\d(?:\.\d+)?\z"
 _ISO_TIME = rf"^({_MINUTE})(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
-# The years 1 to 9999 in epoch seconds. A larger number is a time in some other unit.
+# The years 1 to 9999 in epoch seconds. A time outside them has no date to be filed under.
 _FIRST_SECOND = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
@@ -80,12 +80,13 @@ def read_time(payload: str, key: str, text: str) -> str:
         f"nullif(regexp_extract({text}, r'{_ISO_TIME}', {group}), '')" for group in (1, 2, 3)
     )
     second = f"replace(coalesce({second}, ':00'), ',', '.')"
-    spelled_out = f"{minute} || {second} || coalesce({offset}, 'Z')"
+    spelled_out = f"try_cast({minute} || {second} || coalesce({offset}, 'Z') as timestamp)"
+    epoch = f"try_cast({text} as bigint)"
+    in_calendar = f"between {_FIRST_SECOND} and {_LAST_SECOND}"
     return f"""case
         when {text} rlike r'{_USUAL_TIME}' then try_cast({text} || 'Z' as timestamp)
-        when {text} rlike r'{_ISO_TIME}' then try_cast({spelled_out} as timestamp)
-        when try_cast({text} as bigint) between {_FIRST_SECOND} and {_LAST_SECOND}
-            and {_is_bare(payload, key)} then timestamp_seconds(try_cast({text} as bigint))
+        when unix_seconds({spelled_out}) {in_calendar} then {spelled_out}
+        when {epoch} {in_calendar} and {_is_bare(payload, key)} then timestamp_seconds({epoch})
     end"""
 
 

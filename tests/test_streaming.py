@@ -82,6 +82,15 @@ def test_live_table_survives_disorder_restarts_and_a_crash(
     assert_same_rows(result, run_sql(sql, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stalled_rides", "passenger_sessions"])
+def test_a_stateful_batch_can_be_recomputed(spark, awkward_dir, tmp_path, monkeypatch, name):
+    """Nothing stays cached, as if every executor were lost between the steps of a batch."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    events = awkward_tables()["ride_events"]
+    result = Feeder(spark, tmp_path, VIEWS[name]).deliver(events[0::2], events[1::2])
+    assert_same_rows(result, run_sql(statement(f"stream_{name}"), awkward_dir))
+
+
 def test_stall_alerts_follow_the_clock_and_late_events(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, VIEWS["stalled_rides"])
 

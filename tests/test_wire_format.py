@@ -49,6 +49,8 @@ def test_times(spark):
         '"2026-02-30T00:00:00"': None,
         '"2026-01-05T25:00:00"': None,
         '"0000-01-01T00:00:00"': None,
+        '"0001-01-01T00:00:00+05:00"': None,
+        '"9999-12-31T23:00:00-05:00"': None,
         '"05/01/2026 08h03"': None,
         '"12:30:00"': None,
         '"2026"': None,
