@@ -28,19 +28,32 @@ def parse_payloads(
     keys = {field.name: read_keys.get(field.name, (field.name,)) for field in wanted}
 
     json_schema = StructType()
+    values = []
     for field in wanted:
         is_time = isinstance(field.dataType, TimestampType)
         for key in keys[field.name]:
             json_schema.add(key, StringType() if is_time else field.dataType)
-    values = []
-    for field in wanted:
         choices = ", ".join(_read(key, field.dataType) for key in keys[field.name])
         values.append(f"coalesce({choices}) as {quoted(field.name)}")
+    record = F.expr(f"if(_is_whole, struct({', '.join(values)}), null)")
+    parsed = _with_json(rows, json_schema).withColumn("_record", record)
 
     # Catalyst copies a projected expression into every filter on it, which would parse each
     # payload several times. It doesn't push filters through a generator, even of one element.
-    parsed = rows.withColumn("_json", F.from_json("payload", json_schema, wire.READ_OPTIONS))
-    return parsed.selectExpr(*map(quoted, keep), f"inline(array(struct({', '.join(values)})))")
+    return parsed.selectExpr(*map(quoted, keep), "inline(array(_record))")
+
+
+def _with_json(rows: DataFrame, json_schema: StructType) -> DataFrame:
+    """Add the parsed ``_json``, and whether it came from one whole object.
+
+    Spark carries on past a mistyped value, as it should, but also past some broken syntax. So the
+    few payloads in which it met any trouble are checked a second time.
+    """
+    options = wire.READ_OPTIONS | {"columnNameOfCorruptRecord": "_trouble"}
+    schema = StructType(list(json_schema)).add("_trouble", StringType())
+    is_whole = F.isnull("_json._trouble") | wire.is_object(F.col("payload"))
+    parsed = rows.withColumn("_json", F.from_json("payload", schema, options))
+    return parsed.withColumn("_is_whole", is_whole)
 
 
 def _read(key: str, data_type: DataType) -> str:

@@ -79,6 +79,12 @@ def test_no_part_of_a_payload_yields_a_value(spark):
     assert parsed == [(None,) * len(EVENT_FIELDS)] * len(payloads)
 
 
+def test_broken_syntax_inside_a_value_spoils_the_whole_payload(spark):
+    payloads = ['{"ride_id": "a", "status": {"ok", "fare": 1}', '{"ride_id": "a", "status": "\\q}']
+    assert _parse(spark, payloads, "ride_id") == [None, None]
+    assert _parse(spark, ['{"ride_id": "a", "fare": NaN, "rating": "5"}'], "ride_id") == ["a"]
+
+
 def test_keys_are_exact_and_top_level(spark):
     payloads = ['{"Status": "x"}', '{"car": {"status": "x"}}', ' {\n"status" : " x "}\n']
     assert _parse(spark, payloads, "status") == [None, None, " x "]
@@ -100,7 +106,8 @@ def test_any_schema_can_be_declared(spark):
 
 
 def test_filters_do_not_repeat_the_parse(spark, awkward_dir):
-    assert final_plan(queries.required_filter(spark, awkward_dir)).count("from_json") == 1
+    plan = final_plan(queries.required_filter(spark, awkward_dir))
+    assert plan.count("from_json(StructField") == plan.count("from_json(MapType") == 1
 
 
 def test_each_rejection_has_its_first_reason(spark):
