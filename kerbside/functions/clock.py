@@ -46,6 +46,18 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def may_overlap(start: str, end: str, first_micros: int, last_micros: int) -> Column:
+    """A filter for skipping stored data: true at least for the spans that touch a range of time.
+
+    No bound before 1970 is used, because Spark passes bounds to Parquet through the Julian
+    calendar, which moves some ancient dates and would skip their rows.
+    """
+    starts_in_time = F.col(start) <= F.timestamp_micros(F.lit(max(last_micros, 0)))
+    if first_micros < 0:
+        return starts_in_time
+    return starts_in_time & (F.col(end) >= F.timestamp_micros(F.lit(first_micros)))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC date of a time."""
     return F.date_from_unix_date(slot(time, DAY).cast("int"))

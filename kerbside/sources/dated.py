@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import schemas
-from kerbside.functions.clock import date_parts, filed_on, folder_date, utc_date
+from kerbside.functions.clock import date_parts, filed_on, folder_date, may_overlap, utc_date
 from kerbside.schemas import DATE_PARTS
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
@@ -181,8 +181,8 @@ class DatedTable:
         if not spans:
             return self._load([])
         dates, firsts, lasts = zip(*spans)
-        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (min(firsts), max(lasts)))
-        return self.read_dates(dates).where(F.col(self.time_column).between(*bounds))
+        in_span = may_overlap(self.time_column, self.time_column, min(firsts), max(lasts))
+        return self.read_dates(dates).where(in_span)
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:

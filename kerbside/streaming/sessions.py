@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, slot, utc_date, week_start
+from kerbside.functions.clock import HOUR, may_overlap, slot, utc_date, week_start
 from kerbside.functions.events import has_status
 from kerbside.operators.dedup import all_present
 from kerbside.operators.ordered import label_sessions
@@ -78,11 +78,7 @@ def _near_in_time(fresh: DataFrame, gap: int) -> Column | None:
     ).collect()
     if len(ranges) > _MOST_RANGES:
         return None
-    overlaps = [
-        (F.col("session_end") >= F.timestamp_micros(F.lit(start)))
-        & (F.col("session_start") <= F.timestamp_micros(F.lit(end)))
-        for _, start, end in ranges
-    ]
+    overlaps = [may_overlap("session_start", "session_end", *bounds) for _, *bounds in ranges]
     return reduce(or_, overlaps, F.lit(False))
 
 

@@ -50,6 +50,14 @@ def test_inserting_twice_is_the_same_as_once(spark, tmp_path, file_format):
     ]
 
 
+@pytest.mark.parametrize("time", ["0001-01-01", "1582-10-09", "9999-12-31T23:59:59.999999"])
+def test_an_event_from_a_wild_clock_is_stored_once(spark, tmp_path, time):
+    table = silver_table(spark, str(tmp_path))
+    for _attempt in range(2):
+        table.insert_missing(frame(spark, [event("a", "requested", time)]))
+    assert table.read().count() == 1
+
+
 def test_a_date_range_does_not_open_other_folders(silver):
     outside = Path(silver.path, "year=2026/month=1/day=2")
     outside.mkdir()
