@@ -1,131 +1,94 @@
 """Connected components and long-run visit shares of a graph held as ``src``, ``dst`` rows.
 
-Both work in passes of joins and aggregates, each written to the shared folder. A pass costs
-several stages however small the graph is, so a graph that has been counted and found to have at
-most ``task_edges`` edges is finished with arrays inside a single task.
+Both work in passes of joins and aggregates, and each pass is written to the shared folder. A node's
+neighbours are never gathered in one place, so a hub is split over tasks like any other hot key.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.operators.joins import lookup
 from kerbside.sources.scratch import materialize, materialize_with
 
-# About 100 MB if nodes are UUIDs, and 30 MB if they are numbers.
-TASK_EDGES = 1_250_000
+_STEPS_PER_PASS = 8
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """One row per ``node`` on an edge, with a ``component`` label that connected nodes share.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per ``node`` on an edge, with the least node of its ``component``.
 
-    Each pass merges every node into the neighbour that ranks first under a fresh hash, which
-    removes a fixed share of the nodes on average whatever the shape of the graph (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    An edge leads from a node to a lesser parent. In each pass a node keeps only its least parent
+    and hangs the others from it; then it moves up to its grandparent. These are the small and large
+    stars of Kiveris et al., "Connected components in MapReduce and beyond", 2014, which need about
+    as many passes as the logarithm of the longest chain.
     """
-    merges = []
-    edges, size = materialize_with(edges.select("src", "dst"), edges=F.count("*"))
-    while size["edges"] > task_edges:
-        merges.append(materialize(_first_neighbours(edges, seed=len(merges))))
-        edges, size = materialize_with(_contract(edges, merges[-1]), edges=F.count("*"))
-
-    labels = materialize(_components_in_task(edges))
-    for merge in reversed(merges):
-        inherited = lookup(merge, labels.withColumnRenamed("node", "into"), ["into"], "left")
-        component = F.coalesce("component", "into").alias("component")
-        labels = materialize(inherited.select("node", component))
-    return labels
+    node, parent, least = F.col("node"), F.col("parent"), F.col("least")
+    ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent")
+    links, moved = materialize(edges.select(*ends).distinct()), True
+    while moved:
+        small = _with_least_parent(links, "node").select(
+            F.when(parent == least, node).otherwise(parent).alias("node"),
+            least.alias("parent"),
+            (parent != least).alias("moved"),
+        )
+        large = (
+            _with_least_parent(small, "parent")
+            .groupBy(node, F.least(parent, least).alias("parent"))
+            .agg(F.max(F.col("moved") | (least < parent)).alias("moved"))
+        )
+        links, seen = materialize_with(large, moved=F.max("moved"))
+        links, moved = links.drop("moved"), seen["moved"]
+    members = F.explode(F.array(node, parent)).alias("node")
+    return links.select(members, parent.alias("component")).distinct()
 
 
-def visit_shares(
-    edges: DataFrame, damping: float, tolerance: float = 1e-13, task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """PageRank: per ``node``, the long-run ``share`` of steps that a walker spends there.
+def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-13) -> DataFrame:
+    """PageRank: per non-null ``node``, the long-run ``share`` of steps that a walker spends there.
 
     With probability ``damping`` the walker follows an outgoing edge, chosen by ``weight``.
-    Otherwise, and always at a dead end, it jumps to any node. Steps are repeated until the shares
-    move by less than ``tolerance`` in total.
-    """
-    most_steps = int(np.log(tolerance / 2) / np.log(damping)) + 1
-    edges, size = materialize_with(edges.select("src", "dst", "weight"), edges=F.count("*"))
-    walk = _walk_in_task if size["edges"] <= task_edges else _walk_with_joins
-    return walk(edges, damping, tolerance, most_steps)
-
-
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the node it merges ``into``: itself or a neighbour, whichever ranks first."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    ]
-    ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
-    return ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("into"))
-
-
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        moved = lookup(edges, merges.withColumnRenamed("node", end), [end])
-        edges = moved.withColumn(end, F.col("into")).drop("into")
-    ordered = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-    return edges.where(F.col("src") != F.col("dst")).select(*ordered).distinct()
-
-
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def label(pairs: pa.Table) -> pa.Table:
-        coded = pa.concat_arrays(pairs["src"].chunks + pairs["dst"].chunks).dictionary_encode()
-        nodes, (left, right) = coded.dictionary, np.split(coded.indices.to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            ends = np.stack([root[left], root[right]])
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes.take(root)})
-
-    node_type = edges.schema["src"].dataType
-    schema = StructType().add("node", node_type).add("component", node_type)
-    return edges.groupBy().applyInArrow(label, schema)
-
-
-def _walk_in_task(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    def walk(links: pa.Table) -> pa.Table:
-        coded = pa.concat_arrays(links["src"].chunks + links["dst"].chunks).dictionary_encode()
-        nodes, (source, target) = coded.dictionary, np.split(coded.indices.to_numpy(), 2)
-        weight = links["weight"].to_numpy()
-        chance = damping * weight / np.bincount(source, weight)[source]
-        share = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(steps):
-            inflow = np.bincount(target, chance * share[source], len(nodes))
-            previous, share = share, inflow + (1 - inflow.sum()) / len(nodes)
-            if np.abs(share - previous).sum() < tolerance:
-                break
-        return pa.table({"node": nodes, "share": share})
-
-    schema = StructType().add("node", edges.schema["src"].dataType).add("share", "double")
-    return edges.groupBy().applyInArrow(walk, schema)
-
-
-def _walk_with_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    """Start a walker at every node and add up its visits until it jumps.
-
-    A jump lands anywhere with equal chance, so these visits are proportional to the shares.
+    Otherwise, and always at a dead end, it jumps to any node. Several steps make a pass, and passes
+    are repeated until a step moves the shares by less than ``tolerance`` in total.
     """
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    moves = materialize(lookup(edges, outgoing, ["src"]).select("src", "dst", chance))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = nodes.withColumns({"visits": F.lit(1.0), "walking": F.lit(1.0)})
-    for _ in range(steps):
-        walkers = state.select(F.col("node").alias("src"), "walking")
-        arriving = F.col("walking") * F.col("chance")
-        moved = lookup(moves, walkers, ["src"]).select(
-            F.col("dst").alias("node"), arriving.alias("visits"), arriving.alias("walking")
-        )
-        sums = {name: F.sum(name).alias(name) for name in ("visits", "walking")}
-        both = state.withColumn("walking", F.lit(0.0)).unionByName(moved)
-        state, total = materialize_with(both.groupBy("node").agg(*sums.values()), **sums)
-        if total["walking"] < tolerance * total["visits"]:
+    moves = materialize(_moves(materialize(edges.select("src", "dst", "weight")), damping))
+    at_hub, chance = F.col("src").isNull(), F.col("chance")
+    state = moves.where(at_hub).select(
+        F.col("dst").alias("src"),
+        chance.alias("share"),
+        (chance - F.col("dst").isNull().cast("int")).alias("change"),
+    )
+    arrivals = [F.sum(chance * F.col(name)).alias(name) for name in ("share", "change")]
+    totals = {"change": F.sum(F.abs("change")), "share": F.sum(F.when(~at_hub, F.col("share")))}
+    for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), _STEPS_PER_PASS):
+        for _ in range(_STEPS_PER_PASS):
+            state = lookup(moves, state, ["src"]).groupBy(F.col("dst").alias("src")).agg(*arrivals)
+        state, total = materialize_with(state, **totals)
+        if (total["change"] or 0) < tolerance:
             break
-    return state.select("node", (F.col("visits") / total["visits"]).alias("share"))
+    share = F.col("share") / F.lit(total["share"])
+    return state.where(~at_hub).select(F.col("src").alias("node"), share.alias("share"))
+
+
+def _with_least_parent(links: DataFrame, end: str) -> DataFrame:
+    """Add to each link the ``least`` parent of one of its ends, or null if that has none."""
+    parents = links.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least"))
+    return lookup(links, parents, [end], "left")
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move, with every jump led through a hub: the null node.
+
+    No walker is then lost, so a step needs no total over all nodes, and steps can be chained.
+    The hub keeps ``1 - damping`` of its walkers, so that the shares can't swing to and fro.
+    """
+    arriving = edges.select(F.col("dst").alias("src"), F.lit(0).alias("weight"))
+    nodes = edges.drop("dst").unionByName(arriving).groupBy("src").agg(F.sum("weight").alias("out"))
+    count, hub = nodes.count() or 1, F.lit(None)
+    chance = F.try_divide(damping * F.col("weight"), "out").alias("chance")
+    return (
+        lookup(edges, nodes, ["src"])
+        .select("src", "dst", chance)
+        .union(nodes.select("src", hub, F.when(F.col("out") > 0, 1 - damping).otherwise(1.0)))
+        .union(nodes.select(hub, "src", F.lit(damping / count)))
+        .union(nodes.limit(1).select(hub, hub, F.lit(1 - damping)))
+    )

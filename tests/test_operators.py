@@ -174,24 +174,24 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark):
         assert "skew=true" in final_plan(totals)
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_loops(spark, task_edges):
+def test_components_of_chains_stars_and_loops(spark):
     nodes = [f"n{number}" for number in random.Random(8).sample(range(1000), 300)]
     chain, star, pair, lone = nodes[:150], nodes[150:297], nodes[297:299], nodes[299:]
     edges = [*itertools.pairwise(chain), *[(leaf, star[0]) for leaf in star[1:]], pair, lone * 2]
-    labels = tuples(connected_components(_frame(spark, edges, "src", "dst"), task_edges))
+    labels = tuples(connected_components(_frame(spark, edges, "src", "dst")))
     members = defaultdict(list)
     for node, component in labels:
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, (chain, star, pair, lone)))
+    assert all(component == min(nodes) for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("task_edges, damping", [(0, 0.3), (10_000, 0.85)])
-def test_visit_shares_solve_the_balance_equations(spark, task_edges, damping):
+@pytest.mark.parametrize("damping", [0.3, 0.85])
+def test_visit_shares_solve_the_balance_equations(spark, damping):
     rng = random.Random(9)
     weights = {(rng.randrange(8), rng.randrange(14)): rng.randint(1, 9) for _ in range(40)}
     edges = _frame(spark, [(*ends, w) for ends, w in weights.items()], "src", "dst", "weight")
-    shares = visit_shares(edges, damping, tolerance=1e-10, task_edges=task_edges)
+    shares = visit_shares(edges, damping, tolerance=1e-10)
     assert dict(tuples(shares)) == pytest.approx(stationary_shares(weights, damping), abs=1e-9)
 
 
