@@ -1,5 +1,8 @@
 """Cutting time into slices of which none holds a large share of the rows."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +32,18 @@ def time_slices(rows: DataFrame, time: str, crowded_rows: int = CROWDED_ROWS) ->
     bursts = rows.where(hour.isin(crowded)).selectExpr(f"{micros} as micros")
     shares = [piece / _PIECES for piece in range(1, _PIECES)]
     cuts = {int(cut) for cut in bursts.approxQuantile("micros", shares, 0.25 / _PIECES)}
-    return hour + F.expr(_cuts_passed(micros, sorted(cuts)))
+    return hour + cuts_reached(F.expr(micros), cuts)
+
+
+def cuts_reached(value: Column, cuts: Iterable[float]) -> Column:
+    """How many of the distinct cuts a value has reached, found by bisection."""
+    ordered = sorted(set(cuts))
+    # One literal keeps the plan small however many cuts there are.
+    listed = F.from_json(F.lit(json.dumps(ordered)), "array<double>")
+    strides = F.lit([2**power for power in range(len(ordered).bit_length(), -1, -1)])
 
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(F.get(listed, further - 1) <= value, further).otherwise(reached)
 
-def _cuts_passed(value: str, cuts: list[int], passed: int = 0) -> str:
-    """SQL that finds by bisection how many of the sorted cuts a value has reached."""
-    if not cuts:
-        return str(passed)
-    middle = len(cuts) // 2
-    below = _cuts_passed(value, cuts[:middle], passed)
-    above = _cuts_passed(value, cuts[middle + 1 :], passed + middle + 1)
-    return f"if({value} < {cuts[middle]}, {below}, {above})"
+    return F.aggregate(strides, F.lit(0), advance)
