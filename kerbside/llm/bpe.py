@@ -6,8 +6,10 @@ through the join with the word table, so the most common word is shuffled no mor
 are blocks. The ids come back in order of position, and the occurrences pick theirs.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
@@ -28,14 +30,22 @@ from kerbside.sources.frames import declared_frame
 # Case, accents and finer cuts are left to the tokenizer, whose Unicode tables aren't the JVM's.
 WORD_BREAK = r"[ \t-\r]+|(?=[.,;:!?])(?<=[a-zß-öø-ÿ])"
 
+# The blocks meet the word table in turns, so that only a part of that shuffle is on disk at once.
+_WAVES = 3
+# Handling a row costs far more than looking up an id, so each row of the decoding join has several.
+_IDS_PER_ROW = 8
 _WORDS_PER_OUTPUT_BATCH = 250_000
 
 
 @dataclass(frozen=True)
 class WordBpe:
-    """A tokenizer that drops white space, as the JSON ``definition`` of the tokenizers library."""
+    """A tokenizer that drops white space, as the JSON ``definition`` of the tokenizers library.
+
+    ``id_type`` is the narrowest NumPy type that holds its ids.
+    """
 
     definition: str
+    id_type: np.dtype
 
     @classmethod
     def from_file(cls, path: str | Path) -> "WordBpe":
@@ -48,7 +58,7 @@ class WordBpe:
         apart = [token for word in ("An", "end", ".") for token in _ids(tokenizer, word)]
         if tokenizer.decoder is not None or _ids(tokenizer, "An \nend.") != apart:
             raise ValueError(f"{path} is not a tokenizer that works word by word")
-        return cls(definition)
+        return cls(definition, np.min_scalar_type(max(tokenizer.get_vocab().values())))
 
     def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per input row: its ``key``, its token ``ids``, and these as ``packed_ids``.
@@ -70,28 +80,36 @@ class WordBpe:
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
         wanted = blocks.select("block", F.posexplode("words").alias("position", "word"))
+        table = store(self.word_table(wanted))
         by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-        answers = store(
-            wanted.join(store(self.word_table(wanted)), "word")
-            .groupBy("block")
-            .agg(by_position.alias("word_ids"))
-        )
-
+        waves = [
+            store(
+                wanted.where(F.pmod(F.xxhash64("block"), _WAVES) == wave)
+                .join(table, "word")
+                .groupBy("block")
+                .agg(by_position.alias("word_ids"))
+            )
+            for wave in range(_WAVES)
+        ]
+
+        answered = blocks.drop("words").join(reduce(DataFrame.union, waves), "block")
         schema = StructType().add("key", key_type).add("ids", ArrayType(IntegerType()))
-        answered = blocks.drop("words").join(answers, "block")
-        encoded = answered.mapInArrow(_from_blocks, schema.add("packed_ids", "binary"))
+        schema.add("packed_ids", "binary")
+        encoded = answered.mapInArrow(partial(_from_blocks, self.id_type), schema)
         return encoded.withColumnRenamed("key", key)
 
     def word_table(self, words: DataFrame) -> DataFrame:
-        """Each distinct ``word`` once, with its token ``ids``."""
-        definition = self.definition
+        """Each distinct ``word`` once, with its token ``ids`` as the bytes of ``id_type``."""
+        definition, id_type = self.definition, self.id_type
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("binary")
         def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # Spark already runs a task on every core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = _load(definition)
             for batch in batches:
-                ids = [_ids(tokenizer, word) for word in batch.to_pylist()]
-                yield pa.array(ids, pa.list_(pa.int32()))
+                found = tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+                yield pa.array([np.array(one.ids, id_type).tobytes() for one in found], pa.binary())
 
         return words.select("word").distinct().withColumn("ids", encode_words("word"))
 
@@ -106,19 +124,27 @@ class WordBpe:
         pieces = declared_frame(
             encoded.sparkSession, id=list(vocabulary.values()), piece=list(vocabulary)
         )
+        slots = [(f"id{slot}", f"piece{slot}") for slot in range(_IDS_PER_ROW)]
         others = encoded.drop(ids, into).columns
-        tokens = encoded.select(
-            # The constant keeps the struct from being empty, which Arrow can't pass.
-            F.struct(*map(column, others), F.lit(True).alias(into)).alias("row"),
-            F.posexplode_outer(column(ids)).alias("position", "id"),
-        )
-        is_first = F.coalesce("position", F.lit(0)) == 0
-        spelled = tokens.join(F.broadcast(pieces), "id", "left").select(
-            F.when(is_first, F.col("row")).alias("row"), "piece"
+
+        def stretch(start: Column) -> Column:
+            held = [F.get("ids", start + slot).alias(name) for slot, (name, _) in enumerate(slots)]
+            return F.struct(start.alias("start"), *held)
+
+        # The constant keeps the struct from being empty, which Arrow can't pass.
+        row = F.struct(*map(column, others), F.lit(True).alias(into)).alias("row")
+        starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(len(slots)))
+        tokens = encoded.select(row, column(ids).alias("ids"))
+        tokens = tokens.select("row", F.inline(F.transform(starts, stretch)))
+        for names in slots:
+            tokens = tokens.join(F.broadcast(pieces).toDF(*names), names[0], "left")
+        spelled = tokens.select(
+            F.when(F.col("start") == 0, F.col("row")).alias("row"),
+            F.concat_ws(" ", *[name for _, name in slots]).alias("text"),
         )
         restored = [F.col("row")[name].alias(name) for name in others]
-        texts = spelled.mapInArrow(_join_pieces, spelled.schema)
-        return texts.select(*restored, F.col("piece").alias(into))
+        texts = spelled.mapInArrow(_join_stretches, spelled.schema)
+        return texts.select(*restored, F.col("text").alias(into))
 
 
 def _load(definition: str) -> Tokenizer:
@@ -150,7 +176,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _from_blocks(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of each block with their ids, a few at a time."""
     for block in (block for batch in batches for block in batch.to_struct_array()):
         keys, word_ids = block["keys"].values, block["word_ids"].values
@@ -159,15 +185,15 @@ def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, firsts = np.unique(starts[:-1] // _WORDS_PER_OUTPUT_BATCH, return_index=True)
         for first, end in pairwise([*firsts, len(keys)]):
             words = word_ids.take(positions[starts[first] : starts[end]])
-            bounds = words.offsets.to_numpy()[starts[first : end + 1] - starts[first]]
-            tokens = words.values.to_numpy().astype("<u4")
-            packed = [tokens[low:high].tobytes() for low, high in pairwise(bounds)]
-            columns = [keys[first:end], pa.ListArray.from_arrays(bounds, words.values), packed]
-            yield pa.record_batch(columns, ["key", "ids", "packed_ids"])
+            texts = pa.ListArray.from_arrays(starts[first : end + 1] - starts[first], words)
+            joined = pc.binary_join(texts, pa.scalar(b"", words.type)).to_pylist()
+            ids = [np.frombuffer(text, id_type).astype("<i4") for text in joined]
+            lists, packed = pa.array(ids, pa.list_(pa.int32())), [row.tobytes() for row in ids]
+            yield pa.record_batch({"key": keys[first:end], "ids": lists, "packed_ids": packed})
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces, which begins where ``row`` is set and may span batches."""
+def _join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each run of texts, which begins where ``row`` is set and may span batches."""
     held = []
     for batch in batches:
         starts = pc.indices_nonzero(batch["row"].is_valid())
@@ -181,12 +207,12 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _join_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows, pieces = batch.columns
+    rows, texts = batch.columns
     starts = pc.indices_nonzero(rows.is_valid()).to_numpy().astype(np.int64)
-    unknown = pc.indices_nonzero(pieces.is_null()).to_numpy()
-    bounds = np.append(starts, len(pieces))
-    runs = pa.ListArray.from_arrays(bounds - unknown.searchsorted(bounds), pieces.drop_null())
-    joined = pc.binary_join(runs, pa.scalar(" ", pieces.type))
+    filled = pc.binary_length(texts).to_numpy() > 0
+    bounds = np.append(0, filled.cumsum())[np.append(starts, len(texts))]
+    runs = pa.ListArray.from_arrays(bounds, texts.filter(filled))
+    joined = pc.binary_join(runs, pa.scalar(" ", texts.type))
     return pa.record_batch([rows.take(starts), joined], batch.schema)
 
 
