@@ -32,6 +32,8 @@ WORD_BREAK = r"[ \t-\r]+|(?=[.,;:!?])(?<=[a-zß-öø-ÿ])"
 
 # The blocks meet the word table in turns, so that only a part of that shuffle is on disk at once.
 _WAVES = 3
+# Where ``monotonically_increasing_id`` keeps the number of the task.
+_TASK_SHIFT = 33
 # Handling a row costs far more than looking up an id, so each row of the decoding join has several.
 _IDS_PER_ROW = 8
 _WORDS_PER_OUTPUT_BATCH = 250_000
@@ -82,12 +84,14 @@ class WordBpe:
         wanted = blocks.select("block", F.posexplode("words").alias("position", "word"))
         table = store(self.word_table(wanted))
         by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+        pack = F.arrow_udf(_pack_word_ids, "lengths binary, ids binary")
+        task_and_batch = F.shiftright("block", _TASK_SHIFT) + F.col("block") % 2**_TASK_SHIFT
         waves = [
             store(
-                wanted.where(F.pmod(F.xxhash64("block"), _WAVES) == wave)
+                wanted.where(task_and_batch % _WAVES == wave)
                 .join(table, "word")
                 .groupBy("block")
-                .agg(by_position.alias("word_ids"))
+                .agg(pack(by_position).alias("answer"))
             )
             for wave in range(_WAVES)
         ]
@@ -179,7 +183,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _from_blocks(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of each block with their ids, a few at a time."""
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        keys, word_ids = block["keys"].values, block["word_ids"].values
+        keys, word_ids = block["keys"].values, _unpack_word_ids(block["answer"])
         positions = _decompress(block["positions"].as_buffer())
         starts = np.append(0, np.cumsum(block["word_counts"].values.to_numpy()))
         _, firsts = np.unique(starts[:-1] // _WORDS_PER_OUTPUT_BATCH, return_index=True)
@@ -216,13 +220,26 @@ def _join_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([rows.take(starts), joined], batch.schema)
 
 
+def _pack_word_ids(answers: pa.Array) -> pa.Array:
+    """Each block's list of ids per word, compressed much better than a shuffle would do it."""
+    lengths = [_compress(pc.binary_length(answer.values).to_numpy()) for answer in answers]
+    ids = [zstandard.compress(b"".join(answer.values.to_pylist())) for answer in answers]
+    return pa.StructArray.from_arrays([lengths, ids], ["lengths", "ids"])
+
+
+def _unpack_word_ids(answer: pa.StructScalar) -> pa.Array:
+    offsets = np.append(0, _decompress(answer["lengths"].as_buffer())).cumsum()
+    buffers = [pa.py_buffer(offsets), pa.py_buffer(zstandard.decompress(answer["ids"].as_buffer()))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+
+
 def _as_one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _compress(numbers: np.ndarray) -> bytes:
     """32-bit numbers, split into their four bytes first, because the high ones are mostly zero."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _decompress(data: pa.Buffer) -> np.ndarray:
