@@ -1,8 +1,8 @@
 """Sums, means and percentages that round the same way however the rows are partitioned.
 
 Adding doubles depends on the order of the terms, and a mean such as 10.005 then rounds up on one
-run and down on the next. These helpers add whole units and millionths separately. Both totals
-are integers, so they are exact, and both fit the primitive buffers of a hash aggregate.
+run and down on the next. These helpers add whole millionths in decimal, which is exact for any
+number of rows, and round once at the end.
 """
 
 from pyspark.sql import Column
@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.names import column, quoted
 
-# Above these sizes a double no longer holds every millionth, or every whole unit.
-_FINE_LIMIT = "1e9"
-_WHOLE_LIMIT = "1e15"
-
-_PARTS = ("units", "millionths", "count")
+_PARTS = ("millionths", "excess", "count")
 
 
 def int_div(dividend: Column, divisor: int) -> Column:
@@ -43,16 +39,19 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def cents(name: str) -> Column:
-    """A finite amount in whole cents, halves away from zero. Amounts beyond 10^15 saturate."""
-    amount = quoted(name)
-    coarse = f"bigint(signum({amount}) * (least(abs({amount}), {_WHOLE_LIMIT}) * 100 + 0.5))"
-    return F.expr(f"coalesce({_nearest_quotient(_millionths(amount), '10000')}, {coarse})")
+    """An amount in whole cents, halves away from zero; null if no 64-bit integer holds them."""
+    return F.expr(f"try_cast(try_cast({quoted(name)} as decimal(19, 2)) * 100 as bigint)")
+
+
+def whole_sum(amount: Column) -> Column:
+    """Aggregate: the sum of integers; null, rather than too small, if one is null or on overflow."""
+    return F.when(F.bool_and(amount.isNotNull()), F.try_sum(amount))
 
 
 def rounded_sum(name: str, from_subtotals: bool = False) -> Column:
     """Aggregate: exact sum of the values taken to six decimals, rounded to two."""
-    units, remainder, _ = _totals(name, from_subtotals)
-    return _rounded_share(units, remainder, "1")
+    millionths, excess, _ = _totals(name, from_subtotals)
+    return _rounded_share(millionths, excess, "1")
 
 
 def rounded_mean(name: str, from_subtotals: bool = False) -> Column:
@@ -77,8 +76,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def _millionths(value: str) -> str:
-    """SQL for a double in millionths, halves away from zero; null if too large or not finite."""
-    return f"if(abs({value}) < {_FINE_LIMIT}, bigint({value} * 1e6 + signum({value}) / 2), null)"
+    """SQL for a number in millionths, halves away from zero; null from 10^19 on or if not finite.
+
+    A double holds every millionth of a value below 10^9, which spares it the slow conversion.
+    """
+    small = f"double({value})"
+    quick = f"bigint({small} * 1e6 + signum({small}) / 2)"
+    slow = f"cast(try_cast({value} as decimal(25, 6)) * 1000000 as decimal(28))"
+    return f"if(abs({small}) < 1e9, {quick}, {slow})"
 
 
 def _nearest_quotient(dividend: str, divisor: str) -> str:
@@ -87,17 +92,16 @@ def _nearest_quotient(dividend: str, divisor: str) -> str:
 
 
 def _totals(name: str, from_subtotals: bool) -> list[str]:
-    """SQL aggregates for a column's whole units, its remaining millionths and its count."""
+    """SQL aggregates for a column's millionths, the sum of values that have none, and its count."""
     if from_subtotals:
         return ["sum(" + quoted(f"{name}_{part}") + ")" for part in _PARTS]
-    value = f"double({quoted(name)})"
-    fine = _millionths(value)
-    # Huge and non-finite values go into the total of units, which carries them into the result.
-    units = f"sum(coalesce(double({fine} div 1000000), {value}))"
-    return [units, f"coalesce(sum({fine} % 1000000), 0)", f"count({quoted(name)})"]
+    value = quoted(name)
+    excess = f"if(abs(double({value})) < 1e19, null, double({value}))"
+    return [f"sum({_millionths(value)})", f"sum({excess})", f"count({value})"]
 
 
-def _rounded_share(units: str, remainder: str, shares: str) -> Column:
-    total = f"try_cast({units} as decimal(22, 6)) * 1000000 + {remainder}"
-    hundredths = _nearest_quotient(total, f"{shares} * 10000")
-    return F.expr(f"if(abs({units}) < {_WHOLE_LIMIT}, {hundredths} / 100, {units} / {shares})")
+def _rounded_share(millionths: str, excess: str, shares: str) -> Column:
+    # Dropping the remainder first makes the division exact, and can't move the result past a half.
+    exact = f"({millionths} - {millionths} % {shares}) / {shares} / 1000000"
+    beyond = f"round({excess} / {shares} + coalesce(double({exact}), 0), 2)"
+    return F.expr(f"coalesce({beyond}, double(round({exact}, 2)))")

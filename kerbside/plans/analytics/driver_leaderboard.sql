@@ -1,7 +1,7 @@
 -- The ten highest ranks of each week.
 WITH weekly AS (
     SELECT date_trunc('week', event_date)::DATE AS week_start, driver_id, count(*) AS ride_count,
-           sum(round(try_cast(fare AS DECIMAL(18, 6)) * 100))::BIGINT AS revenue_cents
+           sum(try_cast(fare::VARCHAR AS DECIMAL(19, 2)) * 100)::BIGINT AS revenue_cents
     FROM ($paid_events)
     GROUP BY ALL
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_date
 from kerbside.functions.events import is_paid
-from kerbside.functions.exact import cents
+from kerbside.functions.exact import cents, whole_sum
 from kerbside.operators.checks import NOT_NULL, UNIQUE, Rule, count_failures, repeated_values
 from kerbside.schemas import EVENT_KEY
+from kerbside.sources.files import Location
 from kerbside.sources.frames import declared_frame
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import materialize, scratch_folder
 
 # The checks that gold must pass, by table.
 GOLD_CHECKS = {
@@ -38,8 +40,8 @@ GOLD_CHECKS = {
     ],
 }
 
-# Rules become expressions of a query plan, so there is a limit to how many one run can hold.
-MOST_RULES = 10_000
+# Rules become expressions of a query plan, so a long table of them is worked off in several.
+RULES_PER_PLAN = 250
 
 
 def run_checks(
@@ -68,27 +70,12 @@ def run_rule_table(table: DataFrame, rule_table: DataFrame) -> DataFrame:
     A rule is invalid if it names an unknown column or kind, or a column of the wrong type. It
     doesn't stop the others.
     """
-    declared = rule_table.limit(MOST_RULES + 1).collect()
-    if len(declared) > MOST_RULES:
-        raise ValueError(f"More than {MOST_RULES} rules; split them over several runs")
-    rules = [_to_rule(row) for row in declared]
-    usable = list(dict.fromkeys(rule for rule in rules if rule.fits(table.schema)))
-    numbers = {rule: number for number, rule in enumerate(usable)}
-
-    listed = declared_frame(
-        table.sparkSession,
-        rule_id=pa.array([row.rule_id for row in declared], pa.int64()),
-        column_name=pa.array([rule.column_name for rule in rules], pa.string()),
-        rule_kind=pa.array([rule.kind for rule in rules], pa.string()),
-        rule_number=pa.array([numbers.get(rule) for rule in rules], pa.int32()),
-    )
-    if usable:
-        listed = listed.join(count_failures(table, usable), "rule_number", "left")
-    else:
-        listed = listed.withColumn("failures", F.lit(None).cast("bigint"))
-    failures = F.col("failures")
-    outcome = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("invalid")
-    return listed.select("rule_id", "column_name", "rule_kind", failures, outcome.alias("outcome"))
+    spark, declared = table.sparkSession, rule_table.toLocalIterator()
+    outcomes = _outcomes(table, list(islice(declared, RULES_PER_PLAN)))
+    further = Location(spark, scratch_folder(spark, "outcomes"))
+    while some := list(islice(declared, RULES_PER_PLAN)):
+        _outcomes(table, some).write.mode("append").parquet(further.path)
+    return outcomes.union(spark.read.parquet(further.path)) if further.exists() else outcomes
 
 
 def repeated_rides(gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,7 +95,8 @@ def overstated_revenue(events: DataFrame) -> DataFrame:
     """Per day, the revenue that gold reports and how much of it the repeated rides add, in cents.
 
     ``copied_cents`` comes from copies of a row, and ``rebilled_cents`` from a ride's completions
-    after its first. What is left is ``net_cents``, in which every ride is paid once.
+    after its first. What is left is ``net_cents``, in which every ride is paid once. A figure that
+    doesn't fit in 64 bits is null.
     """
     completions = (
         events.where(is_paid())
@@ -117,15 +105,17 @@ def overstated_revenue(events: DataFrame) -> DataFrame:
     )
     completions = materialize(completions).withColumn("event_date", utc_date("event_time"))
     reported = completions.groupBy("event_date").agg(
-        F.expr("sum(cents * rows) as reported_cents"), F.expr("sum(cents) as distinct_cents")
+        whole_sum(F.try_multiply("cents", "rows")).alias("reported_cents"),
+        whole_sum(F.col("cents")).alias("distinct_cents"),
     )
     net = (
         completions.groupBy("ride_id")
         .agg(*[F.min_by(name, "event_time").alias(name) for name in ("event_date", "cents")])
         .groupBy("event_date")
-        .agg(F.sum("cents").alias("net_cents"))
+        .agg(whole_sum(F.col("cents")).alias("net_cents"), F.count("*").alias("rides"))
     )
-    daily = reported.join(net, "event_date", "left").fillna(0)
+    net_cents = F.when(F.col("rides").isNull(), 0).otherwise(F.col("net_cents"))
+    daily = reported.join(net, "event_date", "left").withColumn("net_cents", net_cents)
     return daily.selectExpr(
         "event_date",
         "reported_cents",
@@ -135,6 +125,27 @@ def overstated_revenue(events: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(table: DataFrame, declared: Sequence[Row]) -> DataFrame:
+    rules = [_to_rule(row) for row in declared]
+    usable = list(dict.fromkeys(rule for rule in rules if rule.fits(table.schema)))
+    numbers = {rule: number for number, rule in enumerate(usable)}
+
+    listed = declared_frame(
+        table.sparkSession,
+        rule_id=pa.array([row.rule_id for row in declared], pa.int64()),
+        column_name=pa.array([rule.column_name for rule in rules], pa.string()),
+        rule_kind=pa.array([rule.kind for rule in rules], pa.string()),
+        rule_number=pa.array([numbers.get(rule) for rule in rules], pa.int32()),
+    )
+    if usable:
+        listed = listed.join(count_failures(table, usable), "rule_number", "left")
+    else:
+        listed = listed.withColumn("failures", F.lit(None).cast("bigint"))
+    failures = F.col("failures")
+    outcome = F.when(failures == 0, "pass").when(failures > 0, "fail").otherwise("invalid")
+    return listed.select("rule_id", "column_name", "rule_kind", failures, outcome.alias("outcome"))
+
+
 def _to_rule(row: Row) -> Rule:
     allowed = tuple(value for value in row.allowed_values or () if value is not None)
     return Rule(row.column_name, row.rule_kind, row.min_value, row.max_value, allowed)

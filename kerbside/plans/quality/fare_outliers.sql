@@ -1,7 +1,7 @@
 -- Fares far outside the quartiles of their distance band.
 WITH rides AS (
     SELECT ride_id, event_time, fare, floor(km)::INT AS distance_band,
-           round(try_cast(fare AS DECIMAL(18, 6)) * 100)::BIGINT AS cents
+           (try_cast(fare::VARCHAR AS DECIMAL(19, 2)) * 100)::BIGINT AS cents
     FROM ($distinct_events)
     WHERE status = 'completed' AND isfinite(fare) AND from_city AND to_city
 ),

@@ -1,6 +1,6 @@
 -- Every paid row as a copy, a further completion or its ride's first completion.
 WITH classified AS (
-    SELECT event_date, round(try_cast(fare AS DECIMAL(18, 6)) * 100) AS cents,
+    SELECT event_date, (try_cast(fare::VARCHAR AS DECIMAL(19, 2)) * 100) AS cents,
            CASE WHEN row_number() OVER (PARTITION BY ride_id, event_time) > 1 THEN 'copied'
                 WHEN event_time > min(event_time) OVER (PARTITION BY ride_id) THEN 'rebilled'
                 ELSE 'net'

@@ -10,6 +10,12 @@ from tests.awkward import awkward_tables
 from tests.rows import write_dataset
 
 
+def _shared_sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, on which no result may depend."""
@@ -18,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.shuffle.compress": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -30,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The shared sample of about twenty thousand events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _shared_sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The shared sample of about two hundred thousand events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _shared_sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

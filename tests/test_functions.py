@@ -48,10 +48,19 @@ def test_extreme_values_pass_through_without_overflow(spark):
     assert all(map(math.isnan, with_nan))
 
 
-def test_cents_round_halves_away_from_zero(spark):
-    amounts = declared_frame(spark, x=[1.005, -1.005, 0.125, 19.99, 0.004, 2e9, -1e300, None])
-    expected = [101, -101, 13, 1999, 0, 2 * 10**11, -(10**17), None]
-    assert [cents for (cents,) in tuples(amounts.select(exact.cents("x")))] == expected
+def test_means_are_rounded_however_large_the_total(spark):
+    offsets = spark.range(150_001).selectExpr("10000000000 + id + int(id % 7 = 3) as x")
+    assert offsets.agg(exact.rounded_mean("x")).first()[0] == 10_000_075_000.14
+    assert _sums_and_means(spark, [[2**62 + 1, -(2**62), 0]]) == [(1.0, 0.33)]
+    assert _sums_and_means(spark, [[1e300, 1.0, -1e300]]) == [(1.0, 0.33)]
+
+
+def test_cents_round_once_with_halves_away_from_zero(spark):
+    expected = {1.005: 101, -1.005: -101, 0.125: 13, 19.99: 1999, 0.004: 0, 10.0049996: 1000}
+    expected |= {2e9: 2 * 10**11, 2e15: 2 * 10**17, -1e300: None, None: None}
+    amounts = declared_frame(spark, x=list(expected))
+    assert dict(tuples(amounts.select("x", exact.cents("x")))) == expected
+    assert amounts.dropna().agg(exact.whole_sum(exact.cents("x"))).first()[0] is None
 
 
 def test_percentages_round_exact_halves_up(spark):
