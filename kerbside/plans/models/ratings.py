@@ -35,7 +35,7 @@ def predict_ratings(
     """Predict the ratings from ``score_from`` onwards. Someone not seen before has no effect."""
     ratings = _ratings(events)
     earlier = ratings.where(F.col("event_time") < score_from)
-    effects = fit_effects(earlier, *_PEOPLE, "rating", penalty, tolerance=0.05)
+    effects = fit_effects(earlier, *_PEOPLE, "rating", penalty)
 
     scored = ratings.where(F.col("event_time") >= score_from)
     prediction = F.lit(sum(RATING_RANGE) / 2 if effects.mean is None else effects.mean)
