@@ -1,6 +1,5 @@
 """The JSON form in which events cross the topic."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -56,21 +55,32 @@ def decode_text(value: str) -> Column:
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
+def members(payload: Column | str) -> Column:
+    """The top-level keys of one complete JSON object, with their values as variants; else null."""
+    return F.from_json(payload, "map<string,variant>", READ_OPTIONS)
+
+
 def is_object(payload: Column) -> Column:
     """Whether the text is one complete JSON object."""
-    return F.from_json(payload, "map<string,string>", READ_OPTIONS).isNotNull()
+    return members(payload).isNotNull()
 
 
-def read_number(payload: str, key: str, parsed: str) -> str:
-    """SQL for the double ``parsed`` from a key of the ``payload``, or null if it was quoted.
+def is_doubtful_number(parsed: str) -> str:
+    """SQL for whether a double may have been quoted: Spark accepts ``"NaN"`` and ``"Infinity"``."""
+    return f"not abs({parsed}) < double('inf')"
 
-    Spark rejects quoted numbers except for ``"NaN"`` and ``"Infinity"``, so only a non-finite
-    result sends us back to the text.
-    """
-    return f"if(abs({parsed}) < double('inf') or {_is_bare(payload, key)}, {parsed}, null)"
+
+def is_doubtful_time(text: str) -> str:
+    """SQL for whether a time is all digits, which are epoch seconds unless they were quoted."""
+    return rf"{text} rlike r'^-?\d+\z'"
+
+
+def read_number(member: str, parsed: str) -> str:
+    """SQL for the double ``parsed`` from one of the ``members``, or null if it was quoted."""
+    return f"if({is_doubtful_number(parsed)} and {_is_quoted(member)}, null, {parsed})"
 
 
-def read_time(payload: str, key: str, text: str) -> str:
+def read_time(member: str, text: str) -> str:
     """SQL for the instant in ISO 8601 text (UTC without an offset) or in integer epoch seconds.
 
     Spark's own conversion is too forgiving: it reads ``"2026"`` as a year and ``"12:30"`` as a
@@ -86,11 +96,9 @@ def read_time(payload: str, key: str, text: str) -> str:
     return f"""case
         when {text} rlike r'{_USUAL_TIME}' then try_cast({text} || 'Z' as timestamp)
         when unix_seconds({spelled_out}) {in_calendar} then {spelled_out}
-        when {epoch} {in_calendar} and {_is_bare(payload, key)} then timestamp_seconds({epoch})
+        when {epoch} {in_calendar} and not {_is_quoted(member)} then timestamp_seconds({epoch})
     end"""
 
 
-def _is_bare(payload: str, key: str) -> str:
-    """SQL for whether a number, NaN or Infinity follows the key without quotes."""
-    pattern = re.escape(f'"{key}"').replace("'", r"\x27") + r"\s*:\s*[-+\dNI]"
-    return f"{payload} rlike r'{pattern}'"
+def _is_quoted(member: str) -> str:
+    return f"schema_of_variant({member}) = 'STRING'"

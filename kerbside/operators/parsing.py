@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType, TimestampType
 
 from kerbside.functions import wire
-from kerbside.functions.names import quoted
+from kerbside.functions.names import literal, quoted
 from kerbside.schemas import EVENT_SCHEMA
 
 
@@ -28,38 +28,50 @@ def parse_payloads(
     keys = {field.name: read_keys.get(field.name, (field.name,)) for field in wanted}
 
     json_schema = StructType()
-    values = []
+    values, doubts = [], []
     for field in wanted:
         is_time = isinstance(field.dataType, TimestampType)
         for key in keys[field.name]:
             json_schema.add(key, StringType() if is_time else field.dataType)
+            doubts.append(_doubt(key, field.dataType))
         choices = ", ".join(_read(key, field.dataType) for key in keys[field.name])
         values.append(f"coalesce({choices}) as {quoted(field.name)}")
     record = F.expr(f"if(_is_whole, struct({', '.join(values)}), null)")
-    parsed = _with_json(rows, json_schema).withColumn("_record", record)
+    parsed = _with_json(rows, json_schema, doubts).withColumn("_record", record)
 
     # Catalyst copies a projected expression into every filter on it, which would parse each
     # payload several times. It doesn't push filters through a generator, even of one element.
     return parsed.selectExpr(*map(quoted, keep), "inline(array(_record))")
 
 
-def _with_json(rows: DataFrame, json_schema: StructType) -> DataFrame:
+def _with_json(rows: DataFrame, json_schema: StructType, doubts: Sequence[str]) -> DataFrame:
     """Add the parsed ``_json``, and whether it came from one whole object.
 
-    Spark carries on past a mistyped value, as it should, but also past some broken syntax. So the
-    few payloads in which it met any trouble are checked a second time.
+    Spark carries on past a mistyped value, as it should, but also past some broken syntax, and it
+    doesn't tell whether a value was quoted. So the few payloads with any trouble or doubt are parsed
+    a second time, into ``_members`` that keep their JSON types.
     """
     options = wire.READ_OPTIONS | {"columnNameOfCorruptRecord": "_trouble"}
     schema = StructType(list(json_schema)).add("_trouble", StringType())
-    is_whole = F.isnull("_json._trouble") | wire.is_object(F.col("payload"))
-    parsed = rows.withColumn("_json", F.from_json("payload", schema, options))
-    return parsed.withColumn("_is_whole", is_whole)
+    is_unclear = F.expr(" or ".join(["_json._trouble is not null", *doubts]))
+    return (
+        rows.withColumn("_json", F.from_json("payload", schema, options))
+        .withColumn("_members", F.when(is_unclear, wire.members("payload")))
+        .withColumn("_is_whole", F.isnull("_json._trouble") | F.isnotnull("_members"))
+    )
 
 
-def _read(key: str, data_type: DataType) -> str:
+def _doubt(key: str, data_type: DataType) -> str:
     value = f"_json.{quoted(key)}"
     if isinstance(data_type, TimestampType):
-        return wire.read_time("payload", key, value)
+        return wire.is_doubtful_time(value)
+    return wire.is_doubtful_number(value) if isinstance(data_type, DoubleType) else "false"
+
+
+def _read(key: str, data_type: DataType) -> str:
+    value, member = f"_json.{quoted(key)}", f"_members[{literal(key)}]"
+    if isinstance(data_type, TimestampType):
+        return wire.read_time(member, value)
     if isinstance(data_type, DoubleType):
-        return wire.read_number("payload", key, value)
+        return wire.read_number(member, value)
     return value

@@ -158,9 +158,8 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the payloads, and whether the parser knows the key."""
     known_keys = [key for name in EVENT_FIELDS for key in wire.READ_KEYS.get(name, [name])]
-    entries = F.from_json("payload", "map<string,variant>", wire.READ_OPTIONS)
     shape = F.transform(
-        F.map_entries(entries),
+        F.map_entries(wire.members("payload")),
         lambda entry: F.struct(entry["key"].alias("json_key"), _json_type(entry["value"])),
     )
     return (
