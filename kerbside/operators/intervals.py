@@ -1,7 +1,6 @@
 """Counting overlaps among time intervals without pairing them up.
 
-An interval includes its start and excludes its end. It is cut into one piece per clock hour that
-it touches, so that hours are independent; intervals should therefore last hours, not months.
+An interval includes its start and excludes its end.
 """
 
 from collections.abc import Sequence
@@ -12,14 +11,16 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import HOUR, MINUTE, shifted, slots_between
 from kerbside.functions.exact import floor_div
 from kerbside.functions.names import stacked
-from kerbside.operators.ordered import before_now, so_far
+from kerbside.operators.ordered import before_now, running_totals, so_far
+from kerbside.operators.slices import time_slices
 
 
 def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Per ``hour_start``: the ``interval_count``, the ``peak`` open at once, and ``busy_micros``.
 
-    Starts count +1 and ends -1. The running sum is taken within each minute, and the minutes'
-    net changes are then chained, so even a very busy hour is spread over sixty tasks.
+    An interval is cut into a piece per clock hour, so it should last hours, not months. Starts
+    count +1 and ends -1. The running sum is taken within each minute, and the minutes' net changes
+    are then chained, so even a very busy hour is spread over sixty tasks.
     """
     hour_end = (F.col("_hour") + 1) * HOUR
     steps = _hourly_pieces(intervals, start, end).select(
@@ -62,24 +63,18 @@ def hourly_concurrency(intervals: DataFrame, start: str, end: str) -> DataFrame:
 def overlap_counts(intervals: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
     """The intervals that overlap others of their key, with the ``overlap_count``.
 
-    Rows must be distinct. An overlap is counted in the hour in which it begins. There, a new
-    interval meets all that are open when it starts, and any interval meets those that start
-    after it and before its end. Both numbers are differences of running counts.
+    Rows must be distinct. An interval meets all that start before it ends, except for itself and
+    those that have ended when it starts. Both numbers are running counts over the key's starts and
+    ends, which are sliced where a key is crowded. The intervals are read more than once.
     """
-    points = _hourly_pieces(intervals, start, end).select(
-        "*", _both_ends(F.unix_micros(start), F.unix_micros(end))
-    )
+    points = intervals.select("*", _both_ends(F.col(start), F.col(end)))
     is_start = F.col("_step") > 0
-    is_new_start = is_start & (F.col("_at") >= F.col("_hour") * HOUR)
-    sweep = so_far(Window.partitionBy(*key, "_hour").orderBy("_at", "_step"))
-    swept = points.withColumns(
-        {"_open": F.sum("_step").over(sweep), "_begun": F.count_if(is_new_start).over(sweep)}
-    )
-    open_at_start = F.when(is_new_start, F.col("_open") - 1).otherwise(0)
-    begun_meanwhile = -F.col("_step") * F.col("_begun")
+    counts = {"_begun": is_start.cast("int"), "_ended": (~is_start).cast("int")}
+    swept = running_totals(points, key, ["_at", "_step"], time_slices(points, key, "_at"), counts)
+    term = F.when(is_start, -F.col("_ended") - 1).otherwise(F.col("_begun"))
     return (
         swept.groupBy(*intervals.columns)
-        .agg(F.sum(open_at_start + begun_meanwhile).alias("overlap_count"))
+        .agg(F.sum(term).alias("overlap_count"))
         .where(F.col("overlap_count") > 0)
     )
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import elapsed, shifted, slot, slots_between
-from kerbside.operators.ordered import before_now
+from kerbside.functions.clock import elapsed
+from kerbside.operators.ordered import before_now, running_totals
+from kerbside.operators.slices import time_slices
+from kerbside.sources.scratch import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,33 +30,21 @@ def next_from_another(
 
     The match has the probe's non-null ``key`` and another ``owner``, and comes strictly later but
     at most ``within`` later; ties go to the least owner. No pairs are formed. Both sides are sorted
-    together per key and time slot, latest first, and each probe reads off what was last seen.
+    together, latest first and in slices where a key is crowded, and each probe reads off the
+    earliest candidate so far.
     """
-    width = 4 * within
-    mixed = probes.withColumn("_slot", slot(time, width)).unionByName(
-        candidates.where(F.col(key).isNotNull()).select(
-            key,
-            time,
-            owner,
-            F.struct(time, owner).alias("_candidate"),
-            F.explode(slots_between(shifted(time, -within), time, width)).alias("_slot"),
-        ),
-        allowMissingColumns=True,
-    )
-    latest_first = [F.desc(time), F.col("_candidate").isNotNull(), F.desc(owner)]
-    later = before_now(Window.partitionBy(key, "_slot").orderBy(*latest_first))
-
-    def nearest(candidate: Column) -> Column:
-        return F.last(candidate, ignorenulls=True).over(later)
+    offers = candidates.where(F.col(key).isNotNull())
+    offers = offers.select(key, time, owner, F.struct(time, owner).alias("_candidate"))
+    mixed = materialize(probes.unionByName(offers, allowMissingColumns=True))
+    is_candidate = F.col("_candidate").isNotNull()
+    latest_first = [F.desc(time), is_candidate, F.desc(owner)]
+    slices = -time_slices(mixed, [key], time)
 
     # When the next candidate is the probe's own, skip to the end of that owner's run: the nearest
     # candidate whose successor has another owner holds the answer.
     foreign_next = F.when(F.col("_next")[owner] != F.col(owner), F.col("_next"))
-    after_run = nearest(F.when(F.col("_candidate").isNotNull(), foreign_next))
-    in_time = elapsed(time, F.col("match")[time]) <= within
-    return (
-        mixed.withColumn("_next", nearest(F.col("_candidate")))
-        .withColumn("match", F.coalesce(foreign_next, after_run))
-        .where(F.col("_candidate").isNull())
-        .select(*probes.columns, F.when(in_time, F.col("match")).alias("match"))
-    )
+    for nearest in {"_next": F.col("_candidate")}, {"_beyond": F.when(is_candidate, foreign_next)}:
+        mixed = running_totals(mixed, [key], latest_first, slices, {}, nearest, before_now)
+    match = F.coalesce(foreign_next, F.col("_beyond"))
+    in_time = elapsed(time, match[time]) <= within
+    return mixed.where(~is_candidate).select(*probes.columns, F.when(in_time, match).alias("match"))

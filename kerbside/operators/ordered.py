@@ -1,8 +1,8 @@
 """Calculations along the ordered rows of each key, for keys too large for one task.
 
 A window partitioned by key alone sorts all of a key's rows in one task. Here a key's rows are cut
-into *slices*, consecutive ranges of the order such as clock hours. One window runs within each
-slice, and a second one over a row per slice carries the result across them.
+into *slices*, consecutive ranges of the order. One window runs within each slice, and a second one
+over a row per slice carries the result across them. A key that needs no cutting has a null slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -49,28 +49,32 @@ def neighbour_pairs(rows: DataFrame, key: Sequence[str], order: str, slice_of: C
 def running_totals(
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     slice_of: Column,
     amounts: Mapping[str, Column],
+    least: Mapping[str, Column] | None = None,
+    frame: Callable[[WindowSpec], WindowSpec] = so_far,
 ) -> DataFrame:
-    """Add, under each name, the sum of a non-null amount over the key's rows through this one."""
-    # With a nullable slice the join would add a filter to one branch, and the two branches could
-    # no longer share the shuffles that lead up to them.
-    sliced = rows.withColumn("_slice", F.coalesce(slice_of, F.lit(0)))
-    slices = [*key, "_slice"]
+    """Add, under each name, the sum of a non-null amount over the key's rows through this one.
+
+    Those in ``least`` get their least non-null value instead. With the ``frame`` ``before_now``, a
+    row's own value is left out.
+    """
+    figures = {name: F.sum(amount) for name, amount in amounts.items()}
+    figures |= {name: F.min(value) for name, value in (least or {}).items()}
+    sliced, slices = rows.withColumn("_slice", slice_of), [*key, "_slice"]
     earlier_slices = before_now(Window.partitionBy(*key).orderBy("_slice"))
-    carried = sliced.groupBy(*slices).agg(
-        *[
-            F.sum(F.sum(amount)).over(earlier_slices).alias(f"_before_{name}")
-            for name, amount in amounts.items()
-        ]
-    )
-    in_slice = so_far(Window.partitionBy(*slices).orderBy(*order))
-    totals = [
-        (F.sum(amount).over(in_slice) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
-        for name, amount in amounts.items()
-    ]
-    return sliced.join(carried, slices).select(*rows.columns, *totals)
+    in_slice = frame(Window.partitionBy(*slices).orderBy(*order))
+
+    carries, results = [], []
+    for name, figure in figures.items():
+        across = F.sum(figure) if name in amounts else F.min(figure)
+        carries.append(across.over(earlier_slices).alias(f"_before_{name}"))
+        parts = figure.over(in_slice), F.col(f"_before_{name}")
+        result = sum(map(F.zeroifnull, parts)) if name in amounts else F.least(*parts)
+        results.append(result.alias(name))
+    carried = sliced.where(F.col("_slice").isNotNull()).groupBy(*slices).agg(*carries)
+    return sliced.join(carried, slices, "left").select(*rows.columns, *results)
 
 
 def running_max(rows: DataFrame, order: str, slice_of: Column, value: str, name: str) -> DataFrame:

@@ -1,38 +1,44 @@
-"""Cutting time into slices of which none holds a large share of the rows."""
+"""Cutting the rows of a crowded key into slices of time that each fit one task."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, slot
 from kerbside.functions.names import quoted
 
-# An hour is crowded if it has more than this many rows and more than this share of all rows.
-CROWDED_ROWS = 100_000
-_CROWDED_SHARE = 0.01
+# The session setting for how many rows of one key a task should sort, and its default.
+SLICE_ROWS_SETTING = "spark.kerbside.sliceRows"
+_SLICE_ROWS = 500_000
 
-_PIECES = 256
+_SAMPLES_PER_SLICE = 32
 
 
-def time_slices(rows: DataFrame, time: str, crowded_rows: int = CROWDED_ROWS) -> Column:
-    """A slice number that never falls as time goes on.
+def time_slices(rows: DataFrame, key: Sequence[str], time: str) -> Column:
+    """A slice number that never falls as time goes on; null for a key that fits one task.
 
-    Slices are clock hours. A burst, such as from a stuck app, can pack much of a table into one
-    hour; so the rows are counted per hour first, and crowded hours are cut again at quantiles.
+    A sample, drawn by a hash of the row, finds the crowded keys and cuts each wherever it has had a
+    slice's worth of rows, whether that took a month or a second. Only the cuts are collected: one
+    for each task that the sort needs. Rows of the very same microsecond stay together.
     """
-    hour = slot(time, HOUR)
-    counts = dict(rows.groupBy(hour).count().collect())
-    limit = max(crowded_rows, _CROWDED_SHARE * sum(counts.values()))
-    crowded = [number for number, count in counts.items() if count > limit]
-    if not crowded:
-        return hour
-    micros = f"unix_micros({quoted(time)})"
-    bursts = rows.where(hour.isin(crowded)).selectExpr(f"{micros} as micros")
-    shares = [piece / _PIECES for piece in range(1, _PIECES)]
-    cuts = {int(cut) for cut in bursts.approxQuantile("micros", shares, 0.25 / _PIECES)}
-    return hour + cuts_reached(F.expr(micros), cuts)
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
+    one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
+    owner, micros = f"xxhash64({', '.join(map(quoted, key))})", F.unix_micros(time)
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy("micros"))
+    cuts = (
+        rows.where(F.xxhash64("*") % one_in == 0)
+        .distinct()
+        .select(F.expr(owner).alias("owner"), micros.alias("micros"))
+        .withColumn("rank", rank)
+        .where((F.col("rank") % (slice_rows // one_in) == 0) & F.col("micros").isNotNull())
+        .collect()
+    )
+    if not cuts:
+        return F.lit(None).cast("int")
+    crowded = ", ".join(sorted({f"{cut.owner}L" for cut in cuts}))
+    reached = cuts_reached(micros, [cut.micros for cut in cuts])
+    return F.when(F.expr(f"{owner} in ({crowded})"), reached)
 
 
 def cuts_reached(value: Column, cuts: Iterable[float]) -> Column:

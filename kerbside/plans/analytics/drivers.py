@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, elapsed, slot, utc_date, week_start
 from kerbside.functions.events import at_first, has_status, is_paid, is_rated
-from kerbside.functions.exact import cents
+from kerbside.functions.exact import cents, whole_sum
 from kerbside.operators.dedup import all_present, weigh_once
 from kerbside.operators.graph import connected_components
 from kerbside.operators.intervals import overlap_counts
@@ -21,16 +21,16 @@ def leaderboard(events: DataFrame, places: int = 10) -> DataFrame:
     """Each week's drivers with the most revenue, and their share of it. Ties share a rank.
 
     Spark applies the rank limit in every task before the shuffle, so a week's task gets only the
-    contenders.
+    contenders. Revenue that doesn't fit in 64 bits of cents is null, and ranks last.
     """
     weekly = materialize(
         events.where(is_paid())
         .groupBy(week_start(utc_date("event_time")).alias("week_start"), "driver_id")
-        .agg(F.count("*").alias("ride_count"), F.try_sum(cents("fare")).alias("revenue_cents"))
+        .agg(F.count("*").alias("ride_count"), whole_sum(cents("fare")).alias("revenue_cents"))
     )
     rank = F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("revenue_cents")))
     leaders = weekly.withColumn("week_rank", rank).where(F.col("week_rank") <= places)
-    totals = weekly.groupBy("week_start").agg(F.try_sum("revenue_cents").alias("week_cents"))
+    totals = weekly.groupBy("week_start").agg(whole_sum(F.col("revenue_cents")).alias("week_cents"))
     return lookup(leaders, totals, ["week_start"]).select(
         "week_start",
         "driver_id",
@@ -43,11 +43,12 @@ def leaderboard(events: DataFrame, places: int = 10) -> DataFrame:
 
 def rolling_ratings(events: DataFrame, length: int = 50) -> DataFrame:
     """Every rating, with its driver's mean over the last ``length`` ratings and over all so far."""
+    ratings = distinct_events(events.where(is_rated()), "driver_id", "rating")
     numbered = running_totals(
-        distinct_events(events.where(is_rated()), "driver_id", "rating"),
+        ratings,
         ["driver_id"],
         ["event_time", "ride_id"],
-        time_slices(events, "event_time"),
+        time_slices(ratings, ["driver_id"], "event_time"),
         {"rating_number": F.lit(1), "stars": F.col("rating")},
     )
     lifetime = F.col("stars") / F.col("rating_number")
@@ -92,7 +93,7 @@ def shifts(events: DataFrame, longest_break: int = 2 * HOUR) -> DataFrame:
 def overlapping_trips(events: DataFrame) -> DataFrame:
     """The trips during which their driver was on other trips too, with the number of those."""
     driven = trips(events, at_first("completed", "driver_id")).where(all_present(["driver_id"]))
-    ordered = driven.select("ride_id", "driver_id", "started_at", "completed_at")
+    ordered = materialize(driven.select("ride_id", "driver_id", "started_at", "completed_at"))
     return overlap_counts(ordered, ["driver_id"], "started_at", "completed_at")
 
 

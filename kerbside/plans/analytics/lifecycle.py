@@ -126,7 +126,8 @@ def status_transitions(events: DataFrame) -> DataFrame:
     names = F.lit(["other", *STATUSES])
     code = F.array_position(F.lit(STATUSES), F.col("status")).cast("int").alias("code")
     coded = distinct_events(events, code)
-    pairs = neighbour_pairs(coded, ["ride_id"], "event_time", time_slices(events, "event_time"))
+    slices = time_slices(events.select(*EVENT_KEY), ["ride_id"], "event_time")
+    pairs = neighbour_pairs(coded, ["ride_id"], "event_time", slices)
     steps = pairs.select(
         F.col("previous.code").alias("from_code"),
         "code",

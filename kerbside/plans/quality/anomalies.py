@@ -12,10 +12,11 @@ from kerbside.functions.exact import cents, is_finite
 from kerbside.functions.geo import CITY, distance_km
 from kerbside.operators.dedup import weigh_once
 from kerbside.operators.joins import lookup
-from kerbside.operators.ordered import so_far
+from kerbside.operators.ordered import running_totals
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.profiling import heavy_values
 from kerbside.operators.proximity import join_nearby
+from kerbside.operators.slices import time_slices
 from kerbside.plans.rides import city_requests, distinct_events
 from kerbside.schemas import ENDINGS, EVENT_KEY, STAGES, STATUSES
 from kerbside.sources.scratch import materialize
@@ -66,7 +67,7 @@ def double_requests(events: DataFrame, seconds: int = 60, metres: float = 200.0)
     window = seconds * SECOND
     known = city_requests(events, "passenger_id").where(F.col("passenger_id").isNotNull())
     requests = (
-        materialize(_not_alone(known, window))
+        materialize(_not_alone(materialize(known), window))
         .withColumn("slot", slot("requested_at", window))
         .withColumn("place", _position(F.col("requested_at"), F.col("ride_id")))
         .withColumn("since", _position(shifted("requested_at", -window), F.lit("")))
@@ -95,16 +96,21 @@ def double_requests(events: DataFrame, seconds: int = 60, metres: float = 200.0)
 def _not_alone(requests: DataFrame, window: int) -> DataFrame:
     """Drop most requests cheaply: those with no other by their passenger within ``window``.
 
-    Each passenger is sorted in slices of time. A request near a slice's edge is always kept.
+    A crowded passenger is sorted in slices of time, whose first and last requests are always kept.
     """
-    time, width = "requested_at", 120 * window
+    time = "requested_at"
     in_slice = Window.partitionBy("passenger_id", "slice").orderBy(time)
-    nearest = F.least(
-        elapsed(F.lag(time).over(in_slice), time), elapsed(time, F.lead(time).over(in_slice))
+    gaps = {
+        "before": elapsed(F.lag(time).over(in_slice), time),
+        "after": elapsed(time, F.lead(time).over(in_slice)),
+    }
+    at_edge = F.isnotnull("slice") & (F.isnull("before") | F.isnull("after"))
+    return (
+        requests.withColumn("slice", time_slices(requests, ["passenger_id"], time))
+        .withColumns(gaps)
+        .where(at_edge | (F.least(*gaps) <= window))
+        .select(*requests.columns)
     )
-    at_edge = slot(shifted(time, -window), width) != slot(shifted(time, window), width)
-    marked = requests.withColumn("slice", slot(time, width)).withColumn("nearest", nearest)
-    return marked.where(at_edge | (F.col("nearest") <= window)).select(*requests.columns)
 
 
 def _position(time: Column, ride: Column) -> Column:
@@ -121,18 +127,23 @@ def _members_between(visits: DataFrame, members: DataFrame) -> DataFrame:
     bounds = visits.select(
         *_SPOT, "place", F.posexplode(F.array("since", "place")).alias("is_upper", "position")
     )
-    mixed = bounds.unionByName(
-        members.withColumn("position", F.col("member")), allowMissingColumns=True
+    placed = members.withColumn("position", F.col("member"))
+    mixed = materialize(bounds.unionByName(placed, allowMissingColumns=True))
+    counted = running_totals(
+        mixed,
+        _SPOT,
+        [F.desc("position"), F.desc("member")],
+        -time_slices(mixed, _SPOT, "position.requested_at"),
+        {"members": F.col("member").isNotNull().cast("int")},
+        least={"earliest": F.col("member")},
     )
-    onwards = so_far(Window.partitionBy(*_SPOT).orderBy(F.desc("position"), F.desc("member")))
-    remaining, is_lower = F.count("member").over(onwards), F.col("is_upper") == 0
-    counted = mixed.withColumns(
+    is_lower = F.col("is_upper") == 0
+    return counted.where(F.col("member").isNull()).withColumns(
         {
-            "members": F.when(is_lower, remaining).otherwise(-remaining),
-            "earliest": F.when(is_lower, F.min("member").over(onwards)),
+            "members": F.when(is_lower, F.col("members")).otherwise(-F.col("members")),
+            "earliest": F.when(is_lower, F.col("earliest")),
         }
     )
-    return counted.where(F.col("member").isNull())
 
 
 def fare_outliers(events: DataFrame, spreads: int = 3, fewest_rides: int = 10) -> DataFrame:
@@ -144,14 +155,16 @@ def fare_outliers(events: DataFrame, spreads: int = 3, fewest_rides: int = 10) -
     priced = has_status("completed") & is_finite("fare") & CITY.holds_route()
     band = F.floor(distance_km()).cast("int").alias("distance_band")
     rides = distinct_events(events.where(priced), "fare", band)
-    rides = rides.withColumn("cents", cents("fare"))
+    # A fare with more cents than 64 bits hold still has to rank beyond all others.
+    beyond = F.when(F.col("fare") > 0, 2**63 - 1).otherwise(-(2**63))
+    rides = rides.withColumn("cents", F.coalesce(cents("fare"), beyond))
     levels = {"q1_cents": 25, "q3_cents": 75}
 
     # There is at most one band per kilometre of the city's diagonal, so bands can be broadcast.
     quartiles = exact_percentiles(
         rides, ["distance_band"], "cents", levels, band_bits=10, few_groups=True
     ).where(F.col("row_count") >= fewest_rides)
-    margin = spreads * (F.col("q3_cents") - F.col("q1_cents"))
+    margin = spreads * (F.col("q3_cents").cast("decimal(20)") - F.col("q1_cents"))
     direction = F.when(F.col("cents") < F.col("q1_cents") - margin, "low").when(
         F.col("cents") > F.col("q3_cents") + margin, "high"
     )

@@ -17,7 +17,7 @@ from kerbside.operators.intervals import hourly_concurrency, overlap_counts
 from kerbside.operators.joins import lookup, next_from_another
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.proximity import join_nearby
-from kerbside.operators.slices import time_slices
+from kerbside.operators.slices import SLICE_ROWS_SETTING, time_slices
 from kerbside.session import preferring
 from kerbside.sources.frames import declared_frame
 from tests.brute_force import metres_apart, ridge_effects, stationary_shares
@@ -85,21 +85,33 @@ def test_running_and_trailing_figures_cross_slices_and_blocks(series):
         assert_same_rows(actual, expected)
 
 
-def test_a_burst_is_cut_into_small_slices_in_time_order(spark):
+@pytest.fixture(params=[7, 1_000_000])
+def slicing(spark, request):
+    """A session that cuts keys into tiny slices, and then one that cuts none."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, request.param)
+    return session
+
+
+def test_a_crowded_key_is_cut_into_small_slices_in_time_order(spark):
     seconds = "if(id % 3 = 0, 7200 + id / 1e6, id * 100 - 50000)"
-    times = spark.range(30_000).selectExpr(f"timestamp_seconds({seconds}) as t")
-    sliced = times.withColumn("slice", time_slices(times, "t", crowded_rows=1000))
-    numbers = [number for (number,) in tuples(sliced.orderBy("t"), "slice")]
+    times = spark.range(33_000).selectExpr(
+        f"timestamp_seconds({seconds}) as t", "if(id < 30000, 0, id) as key"
+    )
+    with preferring(spark, {SLICE_ROWS_SETTING: "80"}):
+        sliced = times.withColumn("slice", time_slices(times, ["key"], "t"))
+    numbers = [number for (number,) in tuples(sliced.where("key = 0").orderBy("t"), "slice")]
     assert numbers == sorted(numbers)
     assert max(Counter(numbers).values()) < 150
+    assert sliced.where("key > 0 and slice is not null").isEmpty()
 
 
-def test_interval_counts_match_all_pairs(spark):
+def test_interval_counts_match_all_pairs(slicing):
     rng = random.Random(2)
     starts = [rng.randrange(-40, 40) * 900 + rng.choice([0, 0, 1]) for _ in range(150)]
     spans = [(n, n % 2, s, s + rng.choice([1, 900, 3600, 9900])) for n, s in enumerate(starts)]
     times = {name: F.timestamp_seconds(name) for name in ("start", "end")}
-    intervals = _frame(spark, spans, "n", "key", "start", "end").withColumns(times)
+    intervals = _frame(slicing, spans, "n", "key", "start", "end").withColumns(times)
 
     overlaps = defaultdict(int)
     for a, b in itertools.permutations(spans, 2):
@@ -118,7 +130,7 @@ def test_interval_counts_match_all_pairs(spark):
     assert {hour.timestamp(): rest for hour, *rest in busy} == hours
 
 
-def test_as_of_join_skips_the_probes_own_candidates(spark):
+def test_as_of_join_skips_the_probes_own_candidates(slicing):
     rng = random.Random(4)
     probes, candidates = (
         [
@@ -128,7 +140,7 @@ def test_as_of_join_skips_the_probes_own_candidates(spark):
         for n in (300, 150)
     )
     left, right = (
-        _frame(spark, rows, "key", "s", "owner").withColumn("t", F.timestamp_seconds("s"))
+        _frame(slicing, rows, "key", "s", "owner").withColumn("t", F.timestamp_seconds("s"))
         for rows in (probes, candidates)
     )
     joined = next_from_another(left, right, "key", "t", "owner", within=5_000_000)

@@ -4,27 +4,24 @@ import re
 from statistics import mean
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from kerbside import registry
+from kerbside.operators.slices import SLICE_ROWS_SETTING
 from kerbside.plans.gold import queries as gold
 from kerbside.plans.gold.tables import daily_cancellation_rate
 from kerbside.sources.scratch import materialize
 from tests.rows import final_plan
+from tests.test_statements import ORDERED
 
 ROWS = 900_000
 PARTITIONS = 16
 
-# These reports do their heavy work in earlier passes, which their final plan no longer shows.
-_MULTI_PASS = {
-    "adjusted_driver_ratings",
-    "cell_flow_rank",
-    "pickup_clusters",
-    "pickup_hotspots",
-    "repeat_pair_rings",
-}
-REPORTS = {name: report for name, report in registry.REPORTS.items() if name not in _MULTI_PASS}
+# These models do their heavy work in collects and checkpoints, whose plans aren't seen here.
+_MODELS = {"adjusted_driver_ratings", "pickup_clusters"}
+REPORTS = {name: report for name, report in registry.REPORTS.items() if name not in _MODELS}
 REPORTS["daily_cancellation_rate"] = daily_cancellation_rate
+GRAPHS = {"cell_flow_rank", "pickup_hotspots", "repeat_pair_rings"}
 
 
 def test_filters_and_projections_reach_the_scan(spark, sample_dir):
@@ -38,15 +35,54 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def skewed_events(spark):
-    """A third are copies of one event, a third belong to one ride, and a third to ordinary rides.
-
-    Half of the ordinary rides share one driver, one passenger and one place. Broadcasts are off,
-    as they would be for tables of real size.
-    """
+def session(spark):
+    """Broadcasts are off, as they would be for tables of real size, and tasks are small."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", PARTITIONS)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_ROWS_SETTING, 2000)
+    return session
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The intermediate results that are written while the test runs."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return written
+
+
+@pytest.fixture(scope="module")
+def burst_events(session):
+    """Within eight minutes, a third are one ride's, and a third one driver's and passenger's."""
+    events = session.sql(f"""
+        with rides as (
+            select id % 3 as kind, id div 3 as n, n div 4 as ride, if(kind < 2, 0, ride) as owner
+            from range({ROWS})
+        )
+        select if(kind = 0, 'hot', kind || 'ride' || ride) as ride_id,
+               elt(int(n % 4) + 1, 'requested', 'in_progress', 'completed', 'cancelled') as status,
+               timestamp_micros(1767225600000000 + owner * 150000000 + n % 4 * 120000000
+                                + ride * 1500) as event_time,
+               'driver' || owner % 901 as driver_id, 'passenger' || owner % 3001 as passenger_id,
+               -23.6d + owner % 97 / 1000 as origin_lat, -46.7d + owner % 89 / 500 as origin_lon,
+               1 + n % 41 / 10 as rating
+        from rides
+    """)
+    return materialize(events)
+
+
+@pytest.fixture(scope="module")
+def skewed_events(session):
+    """A third are copies of one event, a third belong to one ride, and a third to ordinary rides.
+
+    Half of the ordinary rides share one driver, one passenger and one place.
+    """
     events = session.sql(f"""
         with numbered as (
             select id % 3 as kind, if(id % 3 = 0, 4, id div 3) as n from range({ROWS})
@@ -94,11 +130,31 @@ def _is_balanced(rows: DataFrame) -> bool:
     return all(max(sizes) <= max(ROWS, 3 * mean(sizes)) for sizes in _shuffle_sizes(rows))
 
 
+def _assert_spread_out(*steps: DataFrame) -> None:
+    for step in steps:
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", final_plan(step))
+        assert _is_balanced(step), str([(max(s), mean(s)) for s in _shuffle_sizes(step)])
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_no_task_gets_a_hot_group(skewed_events, name):
+def test_no_task_gets_a_hot_group(skewed_events, passes, name):
     report = REPORTS[name](skewed_events)
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", final_plan(report))
-    assert _is_balanced(report), str([(max(s), mean(s)) for s in _shuffle_sizes(report)])
+    _assert_spread_out(report, *(passes if name in GRAPHS else []))
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_no_task_gets_a_burst(burst_events, passes, name):
+    _assert_spread_out(REPORTS[name](burst_events), *passes)
+
+
+@pytest.mark.parametrize("query", [gold.daily_rate_incremental, gold.driver_summary_upsert])
+def test_incremental_updates_open_only_some_dates(spark, awkward_dir, passes, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    query(session, awkward_dir)
+    scans = [re.findall(r"silver-.*?PartitionFilters: (..)", final_plan(step)) for step in passes]
+    rebuild, *updates = filter(None, scans)
+    assert rebuild == ["[]"] and updates and not any("[]" in filters for filters in updates)
 
 
 @pytest.mark.parametrize("key", ["ride_id", "driver_id"])

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from kerbside.operators.slices import SLICE_ROWS_SETTING
 from kerbside.registry import folder_queries
 from kerbside.session import run_together
 from kerbside.statements import statement, statement_names
@@ -18,6 +19,15 @@ STATEMENTS = {name: name for name in statement_names() if name in QUERIES} | {
     "stream_driver_totals": "driver_summary",
 }
 
+# The queries that sort the rows of each key.
+ORDERED = [
+    "double_requests",
+    "driver_overlaps",
+    "driver_rolling_rating",
+    "rebooking_after_cancel",
+    "status_transitions",
+]
+
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
@@ -29,6 +39,13 @@ def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir,
     run_together(spark, [partial(compare, path) for path in (sample_dir, awkward_dir, empty_dir)])
 
 
+@pytest.mark.parametrize("name", ORDERED)
+def test_slicing_every_key_changes_no_result(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, 2)
+    assert_same_rows(QUERIES[name](session, awkward_dir), run_sql(statement(name), awkward_dir))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_other_queries_take_empty_tables(spark, empty_dir, name):
     fixed_sizes = {"approx_column_quantiles": 42, "demand_forecast": 168}
