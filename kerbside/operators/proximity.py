@@ -1,6 +1,8 @@
 """Joining rows that lie close to each other on the map."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,44 @@ PROBES_PER_LANE = 2_000
 _TILES_PER_ROW = 2**28
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """Tiles over an area, of which ``fineness`` span a circle with a radius of ``metres``.
+
+    Finer tiles follow such a circle more closely, but it touches more of them.
+    """
+
+    metres: float
+    fineness: int = 1
+    area: Area = CITY
+
+    @property
+    def half_diagonal(self) -> float:
+        """More metres than any point lies from the centre of its tile."""
+        height, width = self._degrees()
+        return math.hypot(height, width) / height * self.metres / self.fineness * 1.01
+
+    def tile_of(self, point: str) -> Column:
+        """The number of a point's tile."""
+        row, column = (F.floor(at / side) for at, side in zip(coordinates(point), self._degrees()))
+        return row * _TILES_PER_ROW + column
+
+    def spread(self, sites: DataFrame, point: str) -> DataFrame:
+        """Each row once per ``tile`` that the circle around its point touches, with its centre."""
+        radius, gaps, centres = self.fineness / 2, [], []
+        for axis, at, side in zip(("_row", "_column"), coordinates(point), self._degrees()):
+            reached = F.sequence(F.floor(at / side - radius), F.floor(at / side + radius))
+            sites = sites.withColumn(axis, F.explode(reached))
+            gaps.append(F.greatest(F.abs(F.col(axis) + 0.5 - at / side) - 0.5, F.lit(0)))
+            centres.append((F.col(axis) + 0.5) * side)
+        tile = F.col("_row") * _TILES_PER_ROW + F.col("_column")
+        placed = {"tile": tile, "centre_lat": centres[0], "centre_lon": centres[1]}
+        return sites.where(F.hypot(*gaps) <= radius).withColumns(placed).drop("_row", "_column")
+
+    def _degrees(self) -> list[float]:
+        return [2 * reach / self.fineness for reach in self.area.reach_in_degrees(self.metres)]
+
+
 def join_nearby(
     probes: DataFrame,
     probe_point: str,
@@ -30,23 +70,16 @@ def join_nearby(
 ) -> DataFrame:
     """Join rows that agree on ``key``, meet a condition and lie within ``metres``, now a column.
 
-    Both points must lie in ``area``. It is cut into tiles as wide as the circle of reach, each
-    site is entered in the four tiles that its circle can touch, and the matches come from an
-    equi-join on the tile. The probes are read twice, first to find the crowded tiles.
+    Both points must lie in ``area``. The matches come from an equi-join on the tile; see ``Tiling``.
+    The probes are read twice, first to find the crowded tiles.
 
     The result is partitioned by ``tile``, ``lane`` and ``key``. Grouping by those too needs no
     shuffle, so matches can be aggregated where they are found.
     """
-    probe_tile = site_tile = F.lit(0)
-    axes = zip(area.reach_in_degrees(metres), coordinates(probe_point), coordinates(site_point))
-    for axis, (radius, probe_degrees, site_degrees) in zip(("_row", "_column"), axes):
-        low, high = (F.floor((site_degrees + side) / (2 * radius)) for side in (-radius, radius))
-        sites = sites.withColumn(axis, F.explode(F.sequence(low, high)))
-        site_tile = site_tile * _TILES_PER_ROW + F.col(axis)
-        probe_tile = probe_tile * _TILES_PER_ROW + F.floor(probe_degrees / (2 * radius))
-    probes = probes.withColumn("tile", probe_tile)
-    sites = sites.withColumn("tile", site_tile).drop("_row", "_column")
-    probes, sites = _into_lanes(probes, sites, ["tile", *key], probes_per_lane)
+    tiling = Tiling(metres, area=area)
+    probes = probes.withColumn("tile", tiling.tile_of(probe_point))
+    sites = tiling.spread(sites, site_point).drop("centre_lat", "centre_lon")
+    probes, sites = into_lanes(probes, sites, ["tile", *key], probes_per_lane)
 
     renamed = {name: f"_site_{name}" for name in ("tile", "lane", *key)}
     same_lane = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
@@ -56,8 +89,8 @@ def join_nearby(
     return joined.withColumn("metres", apart).drop(*renamed.values())
 
 
-def _into_lanes(
-    probes: DataFrame, sites: DataFrame, bucket: list[str], probes_per_lane: int
+def into_lanes(
+    probes: DataFrame, sites: DataFrame, bucket: list[str], probes_per_lane: int = PROBES_PER_LANE
 ) -> tuple[DataFrame, DataFrame]:
     """Salt the crowded buckets: each probe gets one ``lane``, and each site gets all of them."""
     lanes = F.ceil(F.count("*") / probes_per_lane).alias("_lanes")

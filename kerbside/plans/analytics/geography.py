@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import SECOND, shifted, slot, utc_hour
+from kerbside.functions.clock import utc_hour
 from kerbside.functions.events import has_status
 from kerbside.functions.exact import is_finite, percent
 from kerbside.functions.geo import CITY, distance_km, grid_cell
 from kerbside.functions.names import stacked
-from kerbside.operators.dedup import all_present
 from kerbside.operators.graph import connected_components, visit_shares
 from kerbside.operators.joins import lookup
-from kerbside.operators.proximity import join_nearby
 from kerbside.plans.rides import city_requests, distinct_events
 from kerbside.sources.scratch import materialize, materialize_with
 
@@ -54,42 +52,6 @@ def trip_flows(events: DataFrame, zones_per_degree: int = 20) -> DataFrame:
     )
 
 
-def nearby_supply(events: DataFrame, seconds: int = 300, metres: float = 500.0) -> DataFrame:
-    """Per request, the drivers who had just ended another ride close by, and the nearest of them.
-
-    Drop-offs of one ride at one point within a time slot are merged first. As a slot is as long
-    as the window, the first and last of them tell whether any falls in a request's window.
-    """
-    window = seconds * SECOND
-    requests = materialize(city_requests(events)).withColumn("slot", slot("requested_at", window))
-    drop_offs = (
-        events.where(has_status("completed") & all_present(["driver_id"]) & CITY.holds("dest"))
-        .groupBy(
-            F.col("ride_id").alias("ended_ride"),
-            "driver_id",
-            "dest_lat",
-            "dest_lon",
-            slot("event_time", window).alias("slot"),
-        )
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("slot", F.explode(F.sequence("slot", F.col("slot") + 1)))
-    )
-    just_ended = (
-        (F.col("first") <= F.col("requested_at"))
-        & (F.col("last") >= shifted("requested_at", -window))
-        & (F.col("ended_ride") != F.col("ride_id"))
-    )
-    return (
-        join_nearby(requests, "origin", drop_offs, "dest", ["slot"], metres, just_ended, "left")
-        .groupBy("tile", "lane", "slot", "ride_id", "requested_at")
-        .agg(
-            F.count_distinct("driver_id").alias("driver_count"),
-            F.min("metres").alias("nearest_metres"),
-        )
-        .drop("tile", "lane", "slot")
-    )
-
-
 def pickup_hotspots(
     events: DataFrame, cells_per_degree: int = 500, times_mean: int = 2
 ) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.analytics import activity, drivers, geography, lifecycle, passengers, revenue
+from kerbside.plans.analytics import (
+    activity,
+    drivers,
+    geography,
+    lifecycle,
+    passengers,
+    revenue,
+    supply,
+)
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.scratch import scratch_folder
 
@@ -49,7 +57,7 @@ def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, how many drivers had just become free close by."""
-    return geography.nearby_supply(Dataset(spark, data_dir).events())
+    return supply.nearby_supply(Dataset(spark, data_dir).events())
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

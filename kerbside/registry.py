@@ -7,7 +7,15 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import profiling
-from kerbside.plans.analytics import activity, drivers, geography, lifecycle, passengers, revenue
+from kerbside.plans.analytics import (
+    activity,
+    drivers,
+    geography,
+    lifecycle,
+    passengers,
+    revenue,
+    supply,
+)
 from kerbside.plans.gold import tables
 from kerbside.plans.models import demand, ratings, routes
 from kerbside.plans.quality import alerts, anomalies, checks, ingestion
@@ -23,7 +31,7 @@ REPORTS = {
     "rebooking_after_cancel": lifecycle.rebookings,
     "demand_heatmap": geography.demand_heatmap,
     "trip_flows": geography.trip_flows,
-    "nearby_supply": geography.nearby_supply,
+    "nearby_supply": supply.nearby_supply,
     "pickup_hotspots": geography.pickup_hotspots,
     "cell_flow_rank": geography.cell_flow_rank,
     "pickup_clusters": demand.assign_waiting_points,
@@ -76,7 +84,6 @@ TOPIC_VIEWS = {
 EVENT_VIEWS = {
     "cancellation_alerts": monitors.start_cancellation_alerts,
     "ride_state": rides.start_ride_state,
-    "driver_totals": rides.start_driver_totals,
     "request_match": rides.start_request_matches,
     "stalled_rides": rides.start_stalled_rides,
     "passenger_sessions": sessions.start_passenger_sessions,
