@@ -50,8 +50,10 @@ def may_overlap(start: str, end: str, first_micros: int, last_micros: int) -> Co
     """A filter for skipping stored data: true at least for the spans that touch a range of time.
 
     No bound before 1970 is used, because Spark passes bounds to Parquet through the Julian
-    calendar, which moves some ancient dates and would skip their rows.
+    calendar, which moves some ancient dates and would skip their rows. The range is widened by a
+    millisecond, because ORC's statistics are no finer.
     """
+    first_micros, last_micros = first_micros - 1000, last_micros + 1000
     starts_in_time = F.col(start) <= F.timestamp_micros(F.lit(max(last_micros, 0)))
     if first_micros < 0:
         return starts_in_time

@@ -6,7 +6,6 @@ from kerbside.functions.clock import filed_on
 from kerbside.plans.gold import incremental, refresh, tables
 from kerbside.plans.maintenance import changes
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.dated import with_date_parts
 from kerbside.sources.frames import replace_table
 from kerbside.sources.scratch import scratch_folder
 
@@ -56,7 +55,7 @@ def driver_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily rate, then recompute just the dates on which the outbox adds events."""
     data = Dataset(spark, data_dir)
-    history = with_date_parts(data.events(), "event_time")
+    history = data.as_silver().read()
     rate = incremental.DailyRate(spark, scratch_folder(spark, "summaries"))
     rate.rebuild(history)
     dates = rate.update(history, changes.new_events(history, data.outbox()))
@@ -66,7 +65,7 @@ def daily_rate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the driver dimension, then merge in the drivers whose events the outbox changes."""
     data = Dataset(spark, data_dir)
-    history = with_date_parts(data.events().distinct(), "event_time")
+    history = data.as_silver(distinct=True).read()
     dimension = incremental.DriverSummary(spark, scratch_folder(spark, "summaries"))
     dimension.rebuild(history)
     dimension.update(history, changes.changed_events(history, data.outbox()))

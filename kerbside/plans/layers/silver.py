@@ -1,6 +1,7 @@
 """Silver: typed, valid events, one per ride and time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,22 @@ def valid_events(
 
 def first_deliveries(bronze: DataFrame) -> DataFrame:
     """Each event once, as its earliest valid message told it, so that every rebuild agrees."""
-    deliveries = valid_events(bronze, keep=ARRIVAL_ORDER)
-    return first_per_key(deliveries, EVENT_KEY, ARRIVAL_ORDER).select(*EVENT_FIELDS)
+    return _first_messages(bronze).select(*EVENT_FIELDS)
+
+
+def file_first_deliveries(bronze: DataFrame, silver: DatedTable) -> None:
+    """Store each event as its earliest message told it, in whatever order the batches come.
+
+    The files note each event's message in an extra column, ``arrival``, and an earlier message
+    replaces the event. Maintenance jobs don't write that column, so what they store is final.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
+    events = _first_messages(bronze).select(*EVENT_FIELDS, arrival)
+    replace(silver, schema=events.schema.toNullable()).insert_missing(events, "arrival")
+
+
+def _first_messages(bronze: DataFrame) -> DataFrame:
+    return first_per_key(valid_events(bronze, keep=ARRIVAL_ORDER), EVENT_KEY, ARRIVAL_ORDER)
 
 
 def first_queued(outbox: DataFrame) -> DataFrame:
@@ -54,8 +69,7 @@ def last_queued(outbox: DataFrame) -> DataFrame:
 
 def replay(bronze: DataFrame, target: DatedTable) -> None:
     """Rebuild silver from all of bronze. The target must be empty, or events would be doubled."""
-    if target.location.find() or target.location.is_file():
-        raise FileExistsError(f"Refusing to replay into {target.path}, which is not empty")
+    target.require_empty()
     target.append(first_deliveries(bronze))
 
 

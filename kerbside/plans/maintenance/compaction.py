@@ -1,6 +1,7 @@
 """Merging the small files that streaming leaves behind, and dropping copied rows."""
 
 import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,20 @@ ROWS_PER_FILE = 1_000_000
 _FILES_PER_TASK = 4
 
 
-def compact(table: DatedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(
+    table: DatedTable, rows_per_file: int = ROWS_PER_FILE, into: str | None = None
+) -> DataFrame:
     """Rewrite the dates that hold copies or too many files, and report every date.
 
     A date gets one file per ``rows_per_file`` distinct rows. Work is shared out by file, not by
     date, so a busy date doesn't hold up the job. Tidy dates are not touched.
+
+    With ``into``, an empty location, every date is written there and the table stays as it is. That
+    is the way for a table whose commit log lets nothing but its own stream write to it.
     """
+    target = replace(table, path=into) if into else table
+    if into:
+        target.require_empty()
     table.recover()
     # Hashes are cheaper to count than keys; a collision at worst rewrites a tidy date.
     keys = F.count_distinct(F.xxhash64(*table.key)).alias("keys")
@@ -32,18 +41,18 @@ def compact(table: DatedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     files_wanted = {}
     for day in before.collect():
         wanted = math.ceil(day["keys"] / rows_per_file)
-        if day["rows_before"] > day["keys"] or day["files_before"] > wanted:
+        if into or day["rows_before"] > day["keys"] or day["files_before"] > wanted:
             files_wanted[day["stored_date"]] = wanted
     if files_wanted:
         distinct = table.read_dates(files_wanted).drop(*DATE_PARTS).distinct()
-        table.replace_dates(distinct, partial(_spread, table, files_wanted))
+        target.replace_dates(distinct, partial(_spread, table, files_wanted))
 
-    report = before.join(materialize(_measure(table, "after")), "stored_date")
+    report = before.join(materialize(_measure(target, "after")), "stored_date")
     return report.select("stored_date", "rows_before", "rows_after", "files_before", "files_after")
 
 
 def _measure(table: DatedTable, moment: str) -> DataFrame:
-    files = table.read().select(folder_date().alias("stored_date"), "_metadata.file_name")
+    files = table.read().select(folder_date(), F.input_file_name()).toDF("stored_date", "file_name")
     return files.groupBy("stored_date").agg(
         F.count("*").alias(f"rows_{moment}"), F.count_distinct("file_name").alias(f"files_{moment}")
     )

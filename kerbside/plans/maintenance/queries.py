@@ -8,7 +8,7 @@ from kerbside.plans.maintenance import repairs
 from kerbside.plans.maintenance.changes import UNCHANGED
 from kerbside.schemas import EVENT_KEY
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.dated import DatedTable, bronze_table, dates_in, silver_table
+from kerbside.sources.dated import DatedTable, bronze_table, dates_in
 from kerbside.sources.scratch import scratch_folder
 
 
@@ -17,50 +17,41 @@ def bronze_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     bronze = bronze_table(spark, scratch_folder(spark, "bronze"))
     bronze.append(data.payloads())
-    old_files = bronze.file_names()
-    repairs.catch_up(bronze, data.messages())
-    return bronze.read_marking_new(old_files, "added")
+    added = repairs.catch_up(bronze, data.messages())
+    return _annotated(bronze, added.withColumn("added", F.lit(True)), "added", False)
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after taking in the events from bronze that it lacked, marked ``inserted``."""
     data = Dataset(spark, data_dir)
-    silver = _stored_history(data)
-    old_files = silver.file_names()
-    repairs.merge_bronze(silver, data.payloads())
-    return silver.read_marking_new(old_files, "inserted")
+    silver = data.as_silver(distinct=True)
+    inserted = repairs.merge_bronze(silver, data.payloads())
+    return _annotated(silver, inserted.withColumn("inserted", F.lit(True)), "inserted", False)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after applying the outbox's new and corrected events, with what happened to each."""
     data = Dataset(spark, data_dir)
-    silver = _stored_history(data)
-    changes = repairs.upsert_outbox(silver, data.outbox()).select(*EVENT_KEY, "change_kind")
+    silver = data.as_silver(distinct=True)
+    changes = repairs.upsert_outbox(silver, data.outbox())
     return _annotated(silver, changes, "change_kind", UNCHANGED)
 
 
 def destination_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that had lost their destination, after restoring it from bronze where possible."""
     data = Dataset(spark, data_dir)
-    silver = _stored_history(data)
+    silver = data.as_silver(distinct=True)
     mended = repairs.backfill_destinations(silver, data.payloads())
-    marks = mended.select(*EVENT_KEY, F.lit(True).alias("repaired"))
     return (
-        _annotated(silver, marks, "repaired", False)
+        _annotated(silver, mended.withColumn("repaired", F.lit(True)), "repaired", False)
         .where(F.col("repaired") | repairs.lacks_destination())
         .select(*EVENT_KEY, *repairs.DESTINATION, "repaired")
     )
 
 
-def _annotated(silver: DatedTable, marks: DataFrame, name: str, default: object) -> DataFrame:
-    """All of silver with a column from ``marks``. Only the dates that have marks are joined."""
-    rows, is_marked = silver.read(), filed_on(dates_in(marks, "event_time"))
-    joined = rows.where(is_marked).join(marks, EVENT_KEY, "left")
+def _annotated(table: DatedTable, marks: DataFrame, name: str, default: object) -> DataFrame:
+    """All of a table with a column from ``marks``. Only the dates that have marks are joined."""
+    rows, is_marked = table.read(), filed_on(dates_in(marks, table.time_column))
+    joined = rows.where(is_marked).join(marks.select(*table.key, name), list(table.key), "left")
     whole = rows.where(~is_marked).unionByName(joined, allowMissingColumns=True)
     return whole.withColumn(name, F.coalesce(name, F.lit(default)))
-
-
-def _stored_history(data: Dataset) -> DatedTable:
-    silver = silver_table(data.spark, scratch_folder(data.spark, "silver"))
-    repairs.load_history(silver, data.events())
-    return silver

@@ -8,7 +8,7 @@ from kerbside.plans.layers.bronze import unwrap
 from kerbside.plans.layers.silver import first_deliveries, keep_valid, valid_events
 from kerbside.plans.maintenance.changes import INSERTED, UPDATED, changed_events, of_kind
 from kerbside.schemas import ARRIVAL_ORDER, ESSENTIAL_FIELDS, EVENT_FIELDS, EVENT_KEY, MESSAGE_KEY
-from kerbside.sources.dated import DatedTable, dates_in, gather_by_date
+from kerbside.sources.dated import DatedTable, gather_by_date
 from kerbside.sources.scratch import materialize
 
 DESTINATION = ["dest_lat", "dest_lon"]
@@ -19,8 +19,8 @@ def load_history(silver: DatedTable, events: DataFrame) -> None:
     silver.insert_missing(keep_valid(events).select(*EVENT_FIELDS).distinct())
 
 
-def catch_up(bronze: DatedTable, messages: DataFrame) -> None:
-    """Append the messages whose position in the topic isn't in bronze.
+def catch_up(bronze: DatedTable, messages: DataFrame) -> DataFrame:
+    """Append the messages whose position in the topic isn't in bronze, and return them.
 
     Positions are compared one by one, not against a high-water mark, so holes below the newest
     stored offset are filled too. Files that lie outside the topic's offsets are skipped.
@@ -28,12 +28,16 @@ def catch_up(bronze: DatedTable, messages: DataFrame) -> None:
     lowest, highest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     in_reach = bronze.read().where(F.col("msg_offset").between(lowest, highest))
     stored = in_reach.select(*MESSAGE_KEY).distinct()
-    bronze.append(unwrap(messages).join(stored, MESSAGE_KEY, "left_anti"), gather_by_date)
+    added = materialize(unwrap(messages).join(stored, MESSAGE_KEY, "left_anti"))
+    bronze.append(added, gather_by_date)
+    return added
 
 
-def merge_bronze(silver: DatedTable, bronze_rows: DataFrame) -> None:
-    """Insert the events that silver lacks, each from its earliest valid message."""
-    silver.insert_missing(first_deliveries(bronze_rows))
+def merge_bronze(silver: DatedTable, bronze_rows: DataFrame) -> DataFrame:
+    """Insert and return the events that silver lacks, each from its earliest valid message."""
+    inserted = silver.missing(first_deliveries(bronze_rows))
+    silver.append(inserted)
+    return inserted
 
 
 def upsert_outbox(silver: DatedTable, outbox: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def upsert_outbox(silver: DatedTable, outbox: DataFrame) -> DataFrame:
 
 def apply_changes(silver: DatedTable, changes: DataFrame) -> None:
     """Store changed events. Only a date with an update is rewritten; inserts are appended."""
-    _overwrite_events(silver, of_kind(changes, UPDATED))
+    silver.update(of_kind(changes, UPDATED))
     silver.append(of_kind(changes, INSERTED))
 
 
@@ -67,12 +71,5 @@ def backfill_destinations(silver: DatedTable, bronze_rows: DataFrame) -> DataFra
     broken = silver.read().where(lacks_destination()).drop(*DESTINATION)
     mended = broken.join(donors.select(*EVENT_KEY, *DESTINATION), EVENT_KEY)
     repaired = materialize(mended.select(*EVENT_FIELDS))
-    _overwrite_events(silver, repaired)
+    silver.update(repaired)
     return repaired
-
-
-def _overwrite_events(silver: DatedTable, versions: DataFrame) -> None:
-    dates = dates_in(versions, "event_time")
-    if dates:
-        others = silver.read_dates(dates).join(versions, EVENT_KEY, "left_anti")
-        silver.replace_dates(others.select(*EVENT_FIELDS).unionByName(versions))

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
+from kerbside.sources.dated import DatedTable, silver_table
 from kerbside.sources.frames import stream_files
+from kerbside.sources.scratch import scratch_folder
 
 TABLE_SCHEMAS = {
     "ride_outbox": schemas.OUTBOX_SCHEMA,
@@ -39,6 +41,12 @@ class Dataset:
         """Silver history. Rows that share a ride and a time are copies of each other."""
         return self._read("ride_events")
 
+    def as_silver(self, distinct: bool = False) -> DatedTable:
+        """A working copy of the history in date folders, with or without its copied rows."""
+        silver = silver_table(self.spark, scratch_folder(self.spark, "silver"))
+        silver.append(self.events().distinct() if distinct else self.events())
+        return silver
+
     def rules(self) -> DataFrame:
         """Quality rules declared on the events."""
         return self._read("quality_rules")

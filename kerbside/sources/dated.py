@@ -10,18 +10,29 @@ import re
 import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import schemas
-from kerbside.functions.clock import date_parts, filed_on, folder_date, may_overlap, utc_date
+from kerbside.functions.clock import (
+    HOUR,
+    date_parts,
+    filed_on,
+    folder_date,
+    may_overlap,
+    slot,
+    utc_date,
+)
 from kerbside.schemas import DATE_PARTS
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
 from kerbside.sources.frames import DELTA, empty_frame, stream_files
-from kerbside.sources.scratch import OwnFolder, cached
+from kerbside.sources.scratch import OwnFolder, cached, materialize
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +41,10 @@ _STAGING = "_staged"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
+_GAPS_SKIPPED = 100
+# A page is the least that a time filter can skip in a Parquet file.
+_ROWS_PER_PAGE = 1024
+
 
 def with_date_parts(rows: DataFrame, time_column: str) -> DataFrame:
     """Append ``year``, ``month`` and ``day``: the UTC date of a time column."""
@@ -73,10 +88,11 @@ class DatedTable:
         return with_date_parts(rows.select(*self.schema.fieldNames()), self.time_column)
 
     def read(self) -> DataFrame:
-        """All committed rows; none if nothing has been written yet.
+        """All rows; none if nothing has been written yet.
 
-        Reading the root, never a glob, lets Spark honour a stream's commit log and so ignore
-        files that an interrupted write left behind.
+        Reading the root, never a glob, lets Spark honour the commit log of a table that the file
+        sink writes, and so ignore what an interrupted batch left behind. Other tables have no log:
+        their unfinished writes stay out of sight, but any file put into a date folder counts.
         """
         return self._load([self.path] if self.location.exists() else [])
 
@@ -102,24 +118,24 @@ class DatedTable:
         options = {"ignoreMissingFiles": "true", **(options or {})}
         return stream_files(self.spark, self.path, self._full_schema(), self.file_format, options)
 
-    def file_names(self) -> set[str]:
-        """Names of the data files. No two writes use the same name."""
-        return {path.rpartition("/")[2] for path in self.read().inputFiles()}
-
-    def read_marking_new(self, old_files: set[str], flag: str) -> DataFrame:
-        """All rows, flagged if they were appended after ``file_names`` gave ``old_files``."""
-        new_files = sorted(self.file_names() - old_files)
-        is_new = F.col("_metadata.file_name").isin(new_files) if new_files else F.lit(False)
-        return self.read().withColumn(flag, is_new)
-
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows as they are."""
         self.recover()
         self._write((layout or self.layout)(self.dated(rows)), "append")
 
-    def insert_missing(self, rows: DataFrame) -> None:
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key isn't stored, written down so that they outlast their insertion."""
+        self.recover()
+        with cached(rows):
+            stored = self._read_around(rows).select(*self.key).distinct()
+            return materialize(rows.join(stored, list(self.key), "left_anti"))
+
+    def insert_missing(self, rows: DataFrame, precedence: str | None = None) -> None:
         """Add the rows whose key isn't stored, so that doing it twice is the same as once.
 
+        A row also replaces a stored one if it is less in the column ``precedence``. That rewrites
+        its date, so rows should mostly come in this order.
+
         Only the key columns of the dates and times at hand are read. Both join inputs are cached
         and measured first, so Spark broadcasts them when they are small and shuffles otherwise.
         """
@@ -127,11 +143,26 @@ class DatedTable:
         if not self._folders():
             self.append(rows)
             return
-        key = list(self.key)
+        key, rank = list(self.key), F.col(precedence) if precedence else F.lit(0)
         with cached(rows):
-            stored = self._read_around(rows).select(*key).distinct()
+            stored = self._read_around(rows).select(*key, rank.alias("_rank")).distinct()
             with cached(stored.join(rows.select(*key), key, "left_semi")) as known:
-                self.append(rows.join(known, key, "left_anti") if known.count() else rows)
+                if not known.count():
+                    self.append(rows)
+                elif not precedence:
+                    self.append(rows.join(known, key, "left_anti"))
+                else:
+                    # Writing to the table drops what was cached from it, so this is settled first.
+                    earlier = materialize(rows.join(known, key).where(rank < F.col("_rank")))
+                    self.append(rows.join(known, key, "left_anti"))
+                    self.update(earlier)
+
+    def update(self, rows: DataFrame) -> None:
+        """Put rows in the place of the stored ones with their keys, by rewriting their dates."""
+        dates = dates_in(rows, self.time_column)
+        if dates:
+            others = self.read_dates(dates).join(rows, list(self.key), "left_anti")
+            self.replace_dates(self.dated(others).union(self.dated(rows)))
 
     def replace_dates(self, rows: DataFrame, layout: Layout = gather_by_date) -> None:
         """Make ``rows`` the whole content of the dates they fall on. Other dates stay as they are.
@@ -146,6 +177,11 @@ class DatedTable:
         self._apply_staged(staging.location, layout)
         staging.discard(marker=_READY)
 
+    def require_empty(self) -> None:
+        """Raise an error if anything is stored here, which a rebuild would double or destroy."""
+        if self.location.find() or self.location.is_file():
+            raise FileExistsError(f"Refusing to write into {self.path}, which is not empty")
+
     def recover(self) -> None:
         """Finish a rewrite that was interrupted. Call this before reading rows to change them."""
         staging = self.location / _STAGING
@@ -168,6 +204,8 @@ class DatedTable:
             .mode(mode)
             .partitionBy(*DATE_PARTS)
             .option("partitionOverwriteMode", "dynamic")
+            .option("mergeSchema", "true")
+            .option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
             # Under the default attempt number, this commit would adopt a crashed write's files.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         )
@@ -175,14 +213,18 @@ class DatedTable:
             writer.save(self.path)
 
     def _read_around(self, rows: DataFrame) -> DataFrame:
-        """Stored rows on the dates of ``rows``, between their first and their last time."""
-        micros = F.unix_micros(self.time_column)
-        spans = rows.groupBy(utc_date(self.time_column)).agg(F.min(micros), F.max(micros)).collect()
+        """Stored rows near the times of ``rows``: in each hour, from their first to their last."""
+        time, micros = self.time_column, F.unix_micros(self.time_column)
+        hours = rows.groupBy(slot(time, HOUR), utc_date(time))
+        spans = sorted(hours.agg(F.min(micros), F.max(micros)).collect())
         if not spans:
             return self._load([])
-        dates, firsts, lasts = zip(*spans)
-        in_span = may_overlap(self.time_column, self.time_column, min(firsts), max(lasts))
-        return self.read_dates(dates).where(in_span)
+        _, dates, firsts, lasts = zip(*spans)
+        # The filter is kept short enough to push down by leaving open only the widest gaps.
+        gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[:_GAPS_SKIPPED]
+        bounds = sorted([firsts[0], *chain(*gaps), lasts[-1]])
+        touched = [may_overlap(time, time, *span) for span in zip(bounds[::2], bounds[1::2])]
+        return self.read_dates(set(dates)).where(reduce(or_, touched))
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -216,7 +258,7 @@ class DeltaDatedTable(DatedTable):
     def read(self) -> DataFrame:
         if not self._is_created():
             return self._load([])
-        return self.spark.read.load(self.path, format=DELTA)
+        return self.spark.read.load(self.path, format=DELTA).to(self._full_schema())
 
     def read_dates(self, dates: Collection[dt.date]) -> DataFrame:
         return self.read().where(filed_on(dates))

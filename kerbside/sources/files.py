@@ -42,6 +42,13 @@ class Location:
         system, path = self.resolve()
         system.create(path, True).close()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. The target must not exist."""
+        (system, path), (_, destination) = self.resolve(), target.resolve()
+        system.mkdirs(destination.getParent())
+        if target.exists() or not system.rename(path, destination):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def resolve(self) -> tuple:
         """The Hadoop ``FileSystem`` and ``Path`` objects of this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -13,6 +13,9 @@ from kerbside.sources.files import Location
 DELTA = "delta"
 FILE_FORMATS = ["parquet", "orc", DELTA]
 
+BATCH_LIMITS = {"maxBytesPerTrigger", "maxFilesPerTrigger"}
+_BYTES_PER_CORE = 256 * 2**20
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
@@ -32,12 +35,18 @@ def stream_files(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a folder, or a single file, as a stream that starts with the data already there."""
+    """Read a folder, or a single file, as a stream that starts with the data already there.
+
+    Unless the options set a limit, a batch takes as many files as give each core a task or two.
+    """
+    options = dict(options or {})
+    if not BATCH_LIMITS & options.keys():
+        options["maxBytesPerTrigger"] = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     if Location(spark, path).is_file():
         # The file source takes a folder or a glob, so a lone file is named by a one-choice glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.format(file_format).schema(schema).options(**options or {}).load(path)
+    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
 def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

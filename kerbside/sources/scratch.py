@@ -82,8 +82,8 @@ class OwnFolder:
         self.location = parent / f"{prefix}{uuid.uuid4().hex}"
         self.location.make_folder()
 
-    def discard(self, marker: str) -> None:
-        """Remove the folder, its marker file first, so that a remnant never looks complete."""
-        for location in (self.location / marker, self.location):
+    def discard(self, marker: str | None = None) -> None:
+        """Remove the folder, any marker file first, so that a remnant never looks complete."""
+        for location in [self.location / marker, self.location] if marker else [self.location]:
             system, path = location.resolve()
             system.delete(path, True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from kerbside.plans.layers.bronze import unwrap
-from kerbside.plans.layers.silver import first_deliveries, valid_events
+from kerbside.plans.layers.silver import file_first_deliveries, valid_events
 from kerbside.schemas import EVENT_KEY
 from kerbside.sources.dated import DatedTable
 from kerbside.streaming.dedup import drop_repeats
@@ -22,7 +22,8 @@ def start_silver(bronze_rows: DataFrame, silver: DatedTable, run: Run) -> Live:
     a batch is compared only with the dates that it touches. No event is ever too late, no state
     grows with the history, and events that a maintenance job inserted are known too.
     """
-    return insert_into(bronze_rows, silver, run, prepare=first_deliveries)
+    query = run.each_batch(bronze_rows, lambda batch, _: file_first_deliveries(batch, silver))
+    return Live(query, silver)
 
 
 def start_event_feed(

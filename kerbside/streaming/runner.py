@@ -69,14 +69,9 @@ def append_to(rows: DataFrame, table: DatedTable, run: Run) -> Live:
     return Live(run.start(rows.sparkSession, writer.option("path", table.path)), table)
 
 
-def insert_into(
-    rows: DataFrame,
-    table: DatedTable,
-    run: Run,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> Live:
-    """Insert each prepared batch by key. A retried batch, or a lost checkpoint, doubles nothing."""
-    return Live(run.each_batch(rows, lambda batch, _: table.insert_missing(prepare(batch))), table)
+def insert_into(rows: DataFrame, table: DatedTable, run: Run) -> Live:
+    """Insert each batch by key. A retried batch, or a lost checkpoint, doubles nothing."""
+    return Live(run.each_batch(rows, lambda batch, _: table.insert_missing(batch)), table)
 
 
 def upsert_into(aggregate: DataFrame, path: str, key: Sequence[str], run: Run) -> Live:

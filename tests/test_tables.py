@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.plans.layers.silver import extent_by_date
+from kerbside.plans.maintenance.compaction import compact
 from kerbside.schemas import EVENT_SCHEMA
 from kerbside.session import preferring
 from kerbside.sources.dated import DatedTable, silver_table
@@ -58,6 +59,18 @@ def test_an_event_from_a_wild_clock_is_stored_once(spark, tmp_path, time):
     assert table.read().count() == 1
 
 
+def test_a_reset_clock_does_not_widen_what_a_batch_reads(spark, tmp_path):
+    table = silver_table(spark, str(tmp_path))
+    time = F.timestamp_seconds(F.col("id") + NEW_YEAR["event_time"].timestamp())
+    table.append(spark.range(2 * 86_400).select(time.alias("event_time")).to(EVENT_SCHEMA))
+    times = ["2000-01-01", "2026-01-01T03:00", "2026-01-01T21:00", "2026-01-02T23:59"]
+    nearby = table._read_around(frame(spark, [event("a", "requested", time) for time in times]))
+
+    assert len(nearby.collect()) == 3
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 4000
+
+
 def test_a_date_range_does_not_open_other_folders(silver):
     outside = Path(silver.path, "year=2026/month=1/day=2")
     outside.mkdir()
@@ -115,6 +128,11 @@ def test_a_stream_written_table_shows_only_commits(spark, tmp_path):
     with pytest.raises(ValueError, match="commit log"):
         table.append(frame(spark, [LATER]))
 
+    report = compact(table, into=str(tmp_path / "packed"))
+    assert sorted(tuples(report, "rows_before", "rows_after", "files_after")) == [(1, 1, 1), (2, 1, 1)]
+    with pytest.raises(FileExistsError):
+        compact(table, into=str(tmp_path / "packed"))
+
 
 def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     rng, expected = random.Random(3), {}
