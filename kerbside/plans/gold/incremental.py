@@ -43,17 +43,17 @@ class DailyRate:
 
 
 class DriverSummary:
-    """The driver dimension, stored under ``root`` beside the daily subtotals that it adds up.
+    """The driver dimension, stored in ``root/name`` with the daily subtotals that it adds up.
 
     Both tables move to a new version together. The dimension is written last and names the
     version, so subtotals left by an interrupted run are replaced by the next.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str = "driver_summary"):
         days = _driver_days(empty_frame(spark, EVENT_SCHEMA))
         schema = tables.driver_summary_from_days(days).schema
-        self.table = KeyedTable(spark, f"{root}/driver_summary", schema, ["driver_id"])
-        self.days = KeyedTable(spark, f"{root}/driver_days", days.schema, _DRIVER_DAY)
+        self.table = KeyedTable(spark, f"{root}/{name}", schema, ["driver_id"])
+        self.days = KeyedTable(spark, f"{root}/{name}/days", days.schema, _DRIVER_DAY)
 
     def rebuild(self, history: DataFrame) -> None:
         """Compute every driver."""
@@ -63,7 +63,10 @@ class DriverSummary:
 
     def update(self, history: DataFrame, changes: DataFrame) -> None:
         """Upsert the drivers whose subtotals change, and delete those left without a ride."""
-        dates, events = _changed_dates(history, changes)
+        self.recompute(*_changed_dates(history, changes))
+
+    def recompute(self, dates: list[dt.date], events: DataFrame) -> None:
+        """Take ``events`` as all that there is on some dates."""
         if not dates:
             return
         version = self.table.next_version()

@@ -5,12 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.clock import DAY
 from kerbside.lakehouse import Lakehouse
 from kerbside.plans.layers.bronze import unwrap
 from kerbside.plans.layers.silver import late_event_routes
 from kerbside.schemas import DATE_PARTS
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.dated import silver_table
+from kerbside.sources.replay import deliveries
 from kerbside.sources.scratch import scratch_folder
 from kerbside.streaming import ingest, monitors, rides, sessions
 from kerbside.streaming.runner import Live, Run
@@ -61,9 +63,10 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events without redeliveries, using state that expires after a day."""
     path, run = _workspace(spark)
-    payloads = unwrap(_messages(spark, data_dir))
-    feed = ingest.start_event_feed(payloads, silver_table(spark, path), run, lateness="24 hours")
-    return feed.wait().drop(*DATE_PARTS)
+    table = silver_table(spark, path)
+    for messages in deliveries(Dataset(spark, data_dir).messages(), "msg_time", DAY):
+        ingest.start_event_feed(unwrap(messages), table, run, "24 hours").query.awaitTermination()
+    return table.read().drop(*DATE_PARTS)
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,8 @@ def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver dimension, maintained from the stream instead of rebuilt."""
-    return _drain(rides.start_driver_totals, _events(spark, data_dir))
+    silver = Dataset(spark, data_dir).as_silver()
+    return rides.start_driver_totals(silver, *_workspace(spark)).wait()
 
 
 def stream_request_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Live tables about rides and drivers, right in whatever order the events arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, MINUTE, SECOND, elapsed, shifted, slot, slots_between
 from kerbside.functions.events import ever, has_status
-from kerbside.plans.gold.tables import completed_rides, driver_summary
+from kerbside.plans.gold.incremental import DriverSummary
 from kerbside.plans.layers.silver import keep_valid
 from kerbside.schemas import ENDINGS, EVENT_KEY
-from kerbside.sources.dated import DatedTable
+from kerbside.sources.dated import DatedTable, dates_in
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import cached
 from kerbside.streaming.dedup import drop_repeats
@@ -27,9 +29,21 @@ def start_ride_state(events: DataFrame, path: str, run: Run) -> Live:
     return upsert_into(states, path, ["ride_id"], run)
 
 
-def start_driver_totals(events: DataFrame, path: str, run: Run) -> Live:
-    """The driver dimension, from the same definition as the gold table."""
-    return upsert_into(driver_summary(completed_rides(events)), path, ["driver_id"], run)
+def start_driver_totals(
+    silver: DatedTable, path: str, run: Run, options: Mapping[str, str] | None = None
+) -> Live:
+    """The driver dimension, from the same definition as the gold table.
+
+    Compaction and corrections hand a date's rows over again, and adding them up would count them
+    twice. So the stream only tells which dates have changed, and those are read from the table.
+    """
+    dimension = DriverSummary(silver.spark, path, name="")
+
+    def recompute(batch: DataFrame, _number: int) -> None:
+        dates = dates_in(batch, "event_time")
+        dimension.recompute(dates, silver.read_dates(dates))
+
+    return Live(run.each_batch(silver.read_stream(options), recompute), dimension.table)
 
 
 def start_request_matches(

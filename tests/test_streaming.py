@@ -8,20 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside import registry
+from kerbside.functions.clock import DAY
 from kerbside.lakehouse import Lakehouse
+from kerbside.plans.gold.tables import completed_rides, driver_summary
+from kerbside.plans.maintenance.compaction import compact
+from kerbside.plans.maintenance.repairs import upsert_outbox
 from kerbside.schemas import BRONZE_SCHEMA, DATE_PARTS, EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA
-from kerbside.sources.dataset import TABLE_SCHEMAS
+from kerbside.sources.dataset import TABLE_SCHEMAS, Dataset
 from kerbside.sources.dated import DatedTable, silver_table
 from kerbside.sources.frames import stream_files
 from kerbside.sources.keyed import KeyedTable
+from kerbside.sources.replay import deliveries
 from kerbside.sources.topic import FolderTopic
 from kerbside.statements import expand, statement
 from kerbside.streaming import queries
 from kerbside.streaming.ingest import start_event_feed
+from kerbside.streaming.rides import start_driver_totals
 from kerbside.streaming.runner import Run
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import add_file, at, data_files, event, message, tuples
+from tests.rows import add_file, at, data_files, event, frame, message, tuples
 
 MESSAGE_SCHEMA = TABLE_SCHEMAS["ride_messages"]
 VIEWS = registry.TOPIC_VIEWS | registry.EVENT_VIEWS
@@ -78,8 +84,28 @@ def test_live_table_survives_disorder_restarts_and_a_crash(
             feeder.deliver(rows[1::4])
     result = feeder.deliver(rows[2::4], rows[3::4]).drop(*DATE_PARTS)
 
-    sql = statement("driver_summary" if name == "driver_totals" else f"stream_{name}")
-    assert_same_rows(result, run_sql(sql, awkward_dir))
+    assert_same_rows(result, run_sql(statement(f"stream_{name}"), awkward_dir))
+
+
+def test_driver_totals_survive_a_crash_compaction_and_corrections(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    silver, events = silver_table(spark, str(tmp_path / "silver")), awkward_tables()["ride_events"]
+
+    def totals():
+        return start_driver_totals(silver, str(tmp_path / "out"), Run(str(tmp_path / "c"))).wait()
+
+    silver.append(frame(spark, events[0::2]))
+    totals()
+    silver.append(frame(spark, events[1::2]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        _crash_after(patch, KeyedTable, "merge")
+        totals()
+    assert_same_rows(totals(), run_sql(statement("driver_summary"), awkward_dir))
+
+    compact(silver)
+    upsert_outbox(silver, Dataset(spark, awkward_dir).outbox())
+    assert_same_rows(totals(), driver_summary(completed_rides(silver.read())))
 
 
 @pytest.mark.parametrize("name", ["stalled_rides", "passenger_sessions"])
@@ -138,18 +164,49 @@ def test_lateness_trades_old_events_for_bounded_state(spark, tmp_path, lateness,
 
 
 @pytest.mark.parametrize(
-    "query, parsed",
+    "query, parsed, lateness",
     [
-        (queries.stream_dedup, "$parsed_payloads"),
-        (queries.stream_bounded_dedup, "$parsed_messages"),
+        (queries.stream_dedup, "$parsed_payloads", "20000 years"),
+        (queries.stream_bounded_dedup, "$parsed_messages", "24 hours"),
     ],
 )
-def test_feeds_keep_one_whole_delivery_of_every_event(spark, awkward_dir, query, parsed):
-    sql = expand(f"SELECT {', '.join(EVENT_FIELDS)} FROM ({parsed}) WHERE is_valid")
-    deliveries = spark.createDataFrame(run_sql(sql, awkward_dir))
+def test_feeds_keep_one_whole_delivery_of_every_timely_event(
+    spark, awkward_dir, query, parsed, lateness
+):
+    sql = f"""SELECT {", ".join(EVENT_FIELDS)}, event_time + INTERVAL '{lateness}'
+                     > max(event_time) OVER (ORDER BY msg_time) AS on_time
+              FROM ({parsed}) WHERE is_valid"""
+    delivered = spark.createDataFrame(run_sql(expand(sql), awkward_dir))
     result = query(spark, awkward_dir).select(*EVENT_FIELDS)
-    assert_same_rows(result.select(*EVENT_KEY), deliveries.select(*EVENT_KEY).distinct())
-    assert result.exceptAll(deliveries).isEmpty()
+    keys = tuples(result, *EVENT_KEY)
+    assert len(keys) == len(set(keys))
+    assert set(keys) >= set(tuples(delivered.where("on_time"), *EVENT_KEY))
+    assert result.exceptAll(delivered.drop("on_time")).isEmpty()
+
+
+def test_state_is_evicted_when_a_table_is_replayed_day_by_day(spark, tmp_path):
+    days = [f"2026-01-0{day}" for day in (9, 1, 7, 3, 5)]
+    rows = [message(n, day, event(f"r{n}", "requested", day)) for day in days for n in range(10)]
+    table, run = silver_table(spark, str(tmp_path / "out")), Run(str(tmp_path / "saved"))
+    evicted = []
+    for stream in deliveries(frame(spark, rows * 2, BRONZE_SCHEMA), "msg_time", DAY):
+        feed = start_event_feed(stream, table, run, "24 hours")
+        feed.wait()
+        evicted.append(sum(p.stateOperators[0].numRowsRemoved for p in feed.query.recentProgress))
+    assert evicted == [0, 10, 10, 10, 10] and table.read().count() == 50
+
+
+@pytest.mark.parametrize("order", [(2, 1, 0), (2, 0, 1)])
+def test_the_earliest_message_wins_whichever_batch_brings_it(spark, tmp_path, order):
+    lakehouse, topic = Lakehouse(spark, str(tmp_path)), FolderTopic(spark, str(tmp_path / "topic"))
+    for number in order:
+        told = event("a", ["cancelled", "completed", "cancelled"][number], "2026-01-01")
+        bystander = event(f"b{number}", "requested", "2026-01-01")
+        sent = [message(n, f"2026-01-0{number + 2}", e, number) for n, e in enumerate((told, bystander))]
+        add_file(tmp_path / "topic", sent, MESSAGE_SCHEMA)
+        lakehouse.ingest(topic.read_stream())
+    statuses = [status for _, status in sorted(tuples(lakehouse.silver.read(), "ride_id", "status"))]
+    assert statuses == ["cancelled", "requested", "requested", "requested"]
 
 
 def test_ingestion_survives_a_crash_restarts_and_lost_checkpoints(
