@@ -17,17 +17,16 @@ from kerbside.plans.quality import catalog, checks, ingestion
 from kerbside.schemas import TOPIC_NAME
 from kerbside.session import build_session
 from kerbside.sources.dated import DatedTable, bronze_table, quarantine_table, silver_table
-from kerbside.sources.frames import FILE_FORMATS
+from kerbside.sources.frames import BATCH_LIMITS, FILE_FORMATS
 from kerbside.sources.keyed import KeyedTable
 from kerbside.sources.scratch import cached
 from kerbside.sources.topic import Topic, open_topic
-from kerbside.streaming import ingest
+from kerbside.streaming import ingest, rides
 from kerbside.streaming.runner import Run
 
 EXIT_CHECK_FAILED = 1
 
 _SHOWN_ROWS = 100
-_FILE_BATCH_LIMITS = {"maxBytesPerTrigger", "maxFilesPerTrigger"}
 
 _LOCATIONS = {
     "topic": "kafka://host:port, or a folder standing in for the topic",
@@ -61,6 +60,8 @@ _OPTIONS = {
     "score-from": {"type": dt.date.fromisoformat, "required": True, "help": "first predicted date"},
     "new-only": {"action": "store_true", "help": "add new events, but correct no stored one"},
     "summaries": {"help": "folder in which the daily rate and driver dimension are kept current"},
+    "database": {"help": "also name the tables in this database of the session's catalog"},
+    "into": {"help": "write to this empty location and leave the table as it is"},
     "key": {"nargs": "+", "required": True, "help": "key columns of the table"},
 }
 
@@ -79,7 +80,7 @@ class Job:
     @property
     def batch_limits(self) -> dict[str, str]:
         """The options that bound a batch of files, for a stream that doesn't read the topic."""
-        return {key: value for key, value in self.options.items() if key in _FILE_BATCH_LIMITS}
+        return {key: value for key, value in self.options.items() if key in BATCH_LIMITS}
 
     @property
     def topic(self) -> Topic:
@@ -202,12 +203,14 @@ def _run(job: Job) -> None:
     job.deliver(outcomes)
 
 
-@_command("gold", "silver gold summaries")
+@_command("gold", "silver gold summaries database")
 def _gold(job: Job) -> None:
     """Rebuild the six gold tables from silver."""
     gold = refresh.refresh_gold(job.rows_of(job.silver), job.args.gold, job.args.format)
     if job.args.summaries:
         incremental.rebuild_summaries(job.args.summaries, job.silver.read())
+    if job.args.database:
+        refresh.register_gold(job.spark, job.args.gold, job.args.database, job.args.format)
     job.deliver(refresh.coverage(gold))
 
 
@@ -304,10 +307,10 @@ def _backfill(job: Job) -> None:
     job.deliver(repaired.selectExpr("count(*) as repaired"))
 
 
-@_command("compact", "silver")
+@_command("compact", "silver into")
 def _compact(job: Job) -> None:
     """Merge silver's small files and drop copied rows."""
-    job.deliver(compaction.compact(job.silver).orderBy("stored_date"))
+    job.deliver(compaction.compact(job.silver, into=job.args.into).orderBy("stored_date"))
 
 
 @_command("watch-topic", "topic topic-name table checkpoint every option", registry.TOPIC_VIEWS)
@@ -324,6 +327,13 @@ def _watch_events(job: Job) -> None:
     start(job.silver.read_stream(job.options), job.args.table, job.run).query.awaitTermination()
 
 
+@_command("watch-drivers", "silver table checkpoint every option")
+def _watch_drivers(job: Job) -> None:
+    """Keep the driver dimension current through appends, corrections and compaction of silver."""
+    live = rides.start_driver_totals(job.silver, job.args.table, job.run, job.options)
+    live.query.awaitTermination()
+
+
 @_command("show", "table key output")
 def _show(job: Job) -> None:
     """Read the current rows of a live or incrementally kept table."""

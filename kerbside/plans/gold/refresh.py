@@ -1,15 +1,19 @@
 """Building, storing and opening the gold layer as a whole."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.plans.gold import tables
+from kerbside.functions.names import literal, quoted
+from kerbside.plans.gold import descriptions, tables
 from kerbside.session import WRITE_SETTINGS, preferring, run_together
 from kerbside.sources.files import Location
-from kerbside.sources.frames import replace_table
+from kerbside.sources.frames import DELTA, replace_table
+from kerbside.sources.scratch import OwnFolder
 
 _FROM_SILVER = {
     "completed_rides": tables.completed_rides,
@@ -42,23 +46,47 @@ def refresh_gold(
 ) -> dict[str, DataFrame]:
     """Replace the six tables under ``root``, register them as views, and return them by name.
 
-    The driver tables are built from the stored revenue fact, a fraction of the size of silver.
+    All six are built aside before any is touched, so a failed refresh leaves the previous ones.
+    Replaced tables are kept under ``_builds``, to go back to or to expire. Delta Lake keeps versions
+    itself, so its tables are written in place.
     """
-    spark = events.sparkSession
-    stored = {}
-
-    def store(name: str, build: Callable[[DataFrame], DataFrame], source: DataFrame) -> None:
-        stored[name] = replace_table(build(source), f"{root}/{name}", file_format)
-        stored[name].createOrReplaceTempView(name)
-        if name == "completed_rides":
-            store_all(_FROM_COMPLETED, stored[name])
-
-    def store_all(builders: Mapping[str, Callable], source: DataFrame) -> None:
-        run_together(spark, [partial(store, *builder, source) for builder in builders.items()])
-
-    with preferring(spark, WRITE_SETTINGS):
-        store_all(_FROM_SILVER, events)
-    return dict(sorted(stored.items()))
+    spark, folder = events.sparkSession, Location(events.sparkSession, root)
+    if file_format == DELTA:
+        gold = _build(events, folder, file_format)
+    else:
+        build = OwnFolder(folder / "_builds", prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
+        try:
+            built = _build(events, build.location / "new", file_format)
+        except Exception:
+            build.discard()
+            raise
+        _swap_in(built, build.location, folder)
+        gold = {
+            name: spark.read.load((folder / name).path, file_format, table.schema)
+            for name, table in built.items()
+        }
+    for name, table in gold.items():
+        table.createOrReplaceTempView(name)
+    return gold
+
+
+def register_gold(
+    spark: SparkSession, root: str, database: str, file_format: str = "parquet"
+) -> None:
+    """Name the tables under ``root`` in the session's catalog, with their descriptions.
+
+    Every session that shares the catalog can then list and query them. They are views on the
+    folders, so they follow each refresh, and dropping one deletes no data.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for name, table in open_gold(spark, root, file_format).items():
+        system, path = (Location(spark, root) / name).resolve()
+        columns = [quoted(c) + _comment(descriptions.of_column(name, c)) for c in table.columns]
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} ({', '.join(columns)})"
+            f"{_comment(descriptions.TABLES.get(name))}"
+            f" AS SELECT * FROM {file_format}.{quoted(system.makeQualified(path).toString())}"
+        )
 
 
 def open_gold(spark: SparkSession, root: str, file_format: str = "parquet") -> dict[str, DataFrame]:
@@ -79,3 +107,37 @@ def coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
         for name, table in gold.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _build(events: DataFrame, folder: Location, file_format: str) -> dict[str, DataFrame]:
+    """The driver tables are built from the stored revenue fact, a fraction of silver's size."""
+    spark, stored = events.sparkSession, {}
+
+    def store(name: str, build: Callable[[DataFrame], DataFrame], source: DataFrame) -> None:
+        stored[name] = replace_table(build(source), (folder / name).path, file_format)
+        if name == "completed_rides":
+            store_all(_FROM_COMPLETED, stored[name])
+
+    def store_all(builders: Mapping[str, Callable], source: DataFrame) -> None:
+        run_together(spark, [partial(store, *builder, source) for builder in builders.items()])
+
+    with preferring(spark, WRITE_SETTINGS):
+        store_all(_FROM_SILVER, events)
+    return dict(sorted(stored.items()))
+
+
+def _swap_in(names: Collection[str], build: Location, root: Location) -> None:
+    """Move each table out of the way and its successor in. If a move fails, all are undone."""
+    with ExitStack() as undo:
+        for name in names:
+            moves = [(build / "new" / name, root / name)]
+            if (root / name).exists():
+                moves.insert(0, (root / name, build / "replaced" / name))
+            for source, target in moves:
+                source.move_to(target)
+                undo.callback(target.move_to, source)
+        undo.pop_all()
+
+
+def _comment(text: str | None) -> str:
+    return f" COMMENT {literal(text)}" if text else ""

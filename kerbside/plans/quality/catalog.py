@@ -1,12 +1,14 @@
 """The data catalog: one JSON document per table, saying what it holds."""
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.profiling import HIGH_NULL_PCT, inventory, profile
+from kerbside.plans.gold import descriptions
 from kerbside.plans.gold.refresh import open_gold
 
 SILVER_NAME = "ride_events"
@@ -15,6 +17,7 @@ _COLUMN_FACTS = {
     "column_number": "int",
     "column_name": "string",
     "data_type": "string",
+    "description": "string",
     "null_pct": "double",
     "min_value": "double",
     "max_value": "double",
@@ -22,7 +25,7 @@ _COLUMN_FACTS = {
 }
 _ENTRY_SCHEMA = (
     "table_name string, layer string, row_count bigint, generated_at timestamp, "
-    "high_null_columns array<string>, "
+    "description string, high_null_columns array<string>, "
     f"columns array<struct<{', '.join(f'{name}: {kind}' for name, kind in _COLUMN_FACTS.items())}>>"
 )
 
@@ -50,7 +53,15 @@ def refresh_catalog(
         listed = list_tables(gold).withColumn("layer", F.lit("gold"))
         described = described.unionByName(listed, allowMissingColumns=True)
     often_null = F.when(F.col("null_pct") > HIGH_NULL_PCT, F.col("column_name"))
+    meanings = {
+        f"{name}.{column}": descriptions.of_column(name, column)
+        for name, table in {SILVER_NAME: silver, **gold}.items()
+        for column in table.columns
+    }
+    full_name = F.concat_ws(".", "table_name", "column_name")
+    described = described.withColumn("description", _as_map(meanings)[full_name])
     entries = described.groupBy("table_name", "layer", "row_count").agg(
+        _as_map(descriptions.TABLES)[F.col("table_name")].alias("description"),
         F.current_timestamp().alias("generated_at"),
         F.sort_array(F.collect_list(often_null)).alias("high_null_columns"),
         F.sort_array(F.collect_list(F.struct(*_COLUMN_FACTS))).alias("columns"),
@@ -79,3 +90,7 @@ def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
 def _by_table(parts: Mapping[str, DataFrame]) -> DataFrame:
     named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()]
     return reduce(DataFrame.unionByName, named)
+
+
+def _as_map(texts: Mapping[str, str | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(texts)), "map<string,string>")

@@ -17,7 +17,8 @@ RAW_TABLES = ["ride_messages", "ride_payloads", "ride_outbox"]
 
 def gold_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the fifteen checks declared on the gold tables."""
-    return checks.run_checks(define_gold(Dataset(spark, data_dir).events()))
+    events = Dataset(spark, data_dir).events()
+    return checks.run_checks(refresh_gold(events, scratch_folder(spark, "gold")))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ def test_from_sender_to_catalog_step_by_step(spark, tmp_path, kerbside):
         "compact --silver @/silver",
         "replay --bronze @/bronze --silver @/replayed",
         "feed --bronze @/bronze --silver @/fed --checkpoint @/c3",
+        "compact --silver @/fed --into @/packed",
+        "watch-events ride_state --silver @/silver --table @/state --checkpoint @/c6",
         "quarantine --bronze @/bronze --table @/quarantine",
         "gold --silver @/silver --gold @/gold --summaries @/current",
         "show --table @/current/driver_summary --key driver_id --output @/dimension",
@@ -44,19 +46,20 @@ def test_from_sender_to_catalog_step_by_step(spark, tmp_path, kerbside):
         "report ride_lifecycle --silver @/silver --dates 2026-01-02 2026-01-09 --output @/report",
         "predict demand_forecast --silver @/silver --score-from 2026-01-05",
         "watch-topic topic_health --topic @/topic --table @/health --checkpoint @/c4",
-        "watch-events driver_totals --silver @/silver --table @/live --checkpoint @/c5",
+        "watch-drivers --silver @/silver --table @/live --checkpoint @/c5",
         "show --table @/live --key driver_id --output @/totals",
     ]:
         assert kerbside(line) == 0, line
 
     def table(name):
-        return spark.read.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name)).drop("arrival")
 
     sizes = {name: table(name).count() for name in ("bronze", "silver", "quarantine", "report")}
     assert sizes == {"bronze": 8, "silver": 2, "quarantine": 2, "report": 1}
     assert tuples(table("n").where("grain = 'all'"), "ride_estimate") == [(2,)]
     assert_same_rows(table("replayed"), table("silver"))
     assert_same_rows(table("fed"), table("silver"))
+    assert_same_rows(table("packed"), table("silver"))
     assert_same_rows(table("totals"), table("gold/driver_summary"))
     assert_same_rows(table("dimension"), table("gold/driver_summary"))
 

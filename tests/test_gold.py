@@ -11,12 +11,15 @@ from kerbside.lakehouse import Lakehouse
 from kerbside.operators import profiling
 from kerbside.operators.checks import NOT_NULL, UNIQUE, Rule
 from kerbside.plans.gold import queries
-from kerbside.plans.gold.refresh import coverage, refresh_gold
+from kerbside.plans.gold.refresh import coverage, open_gold, refresh_gold, register_gold
 from kerbside.plans.quality import catalog, checks
 from kerbside.schemas import MESSAGE_SCHEMA
 from kerbside.sources.dataset import Dataset
+from kerbside.sources.files import Location
 from kerbside.sources.frames import declared_frame
 from kerbside.sources.topic import FolderTopic
+from kerbside.statements import statement
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import add_file, event, final_plan, frame, message, tuples
 
 EVENTS = [
@@ -77,6 +80,8 @@ def test_catalog_discovers_tables_and_stamps_each_entry(spark, worked_case, tmp_
     assert entries.keys() == {*gold, "newcomer", "ride_events"}
     assert len({entry["generated_at"] for entry in entries.values()}) == 1
     assert entries["newcomer"]["row_count"] == 4
+    for name, entry in entries.items():
+        assert {"description" in part for part in (entry, *entry["columns"])} == {name != "newcomer"}
     shares = {c["column_name"]: c["null_pct"] for c in entries["ride_events"]["columns"]}
     assert [shares[name] for name in ("driver_id", "fare", "rating")] == [37.5, 50.0, 62.5]
     assert set(entries["ride_events"]["high_null_columns"]) == {n for n in shares if shares[n]}
@@ -96,6 +101,46 @@ def test_refresh_replaces_the_tables_and_their_views(spark, tmp_path):
     assert spark.sql("select * from cancelled_rides").count() == 3
 
 
+@pytest.mark.parametrize("failing", ["build", "swap"])
+def test_a_failed_refresh_leaves_all_six_previous_tables(spark, tmp_path, monkeypatch, failing):
+    def stored():
+        return {name: set(tuples(table)) for name, table in open_gold(spark, str(tmp_path)).items()}
+
+    def refuse_one_move(source, target, move=Location.move_to):
+        if source.path.endswith("new/driver_summary"):
+            raise OSError("made-up failure")
+        move(source, target)
+
+    refresh_gold(frame(spark, EVENTS[:8]), str(tmp_path))
+    before, events = stored(), frame(spark, EVENTS[3:9]).repartition(2)
+    if failing == "build":
+        events = events.withColumn("rating", F.raise_error(F.lit("made-up failure")).cast("double"))
+    else:
+        monkeypatch.setattr(Location, "move_to", refuse_one_move)
+    with pytest.raises(Exception, match="made-up failure"):
+        refresh_gold(events, str(tmp_path))
+    assert stored() == before and len(before) == 6 and all(before.values())
+
+
+def test_registered_tables_are_described_and_follow_refreshes_in_other_sessions(spark, tmp_path):
+    refresh_gold(frame(spark, EVENTS[:6]), str(tmp_path))
+    register_gold(spark, str(tmp_path), "rides")
+    refresh_gold(frame(spark, EVENTS[6:9]), str(tmp_path))
+
+    other = spark.newSession()
+    assert other.table("rides.cancelled_rides").count() == 3
+    tables = other.catalog.listTables("rides")
+    columns = [c for table in tables for c in other.catalog.listColumns(f"rides.{table.name}")]
+    assert len(tables) == 6 and all(entry.description for entry in tables + columns)
+
+
+def test_a_long_rule_table_is_worked_off_in_several_plans(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(checks, "RULES_PER_PLAN", 4)
+    data = Dataset(spark, awkward_dir)
+    outcomes = checks.run_rule_table(data.events(), data.rules())
+    assert_same_rows(outcomes, run_sql(statement("rule_checks"), awkward_dir))
+
+
 def test_reports_come_sorted(spark, sample_dir):
     for query in (queries.hourly_demand, queries.daily_cancellation_rate):
         rows = tuples(query(spark, sample_dir))
