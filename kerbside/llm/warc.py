@@ -96,8 +96,7 @@ def write_archives(
         lines.select(F.col("line").cast("string")).write.text(folder, "none", lineSep="\0")
     written = Location(pages.sparkSession, folder)
     for name in written.find("part-*.txt"):
-        system, path = (written / name).resolve()
-        system.rename(path, (written / f"{name.removesuffix('.txt')}.warc.gz").resolve()[1])
+        (written / name).move_to(written / f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
