@@ -22,6 +22,8 @@ _PERIOD = 512
 _CLASSES = 128
 _CHARACTERS_AT_ONCE = 6_000_000
 _JUMPS = 64
+_CODE_POINT_BITS = 21
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class EditEmbedding:
@@ -69,10 +71,12 @@ class EditEmbedding:
         return classes.reshape(-1, len(codes), WALKS).swapaxes(0, 1)
 
     def _sample(self, characters: np.ndarray, stays: np.ndarray) -> np.ndarray:
+        """Per walk and sample, one byte of a hash of the step and the character written there."""
         ends = stays.T.cumsum(axis=1, dtype=np.int64)
         steps = (self._jumps * (self._jumps < ends[:, -1, None, None])).max(axis=2)
-        written = characters[[row.searchsorted(wanted, "right") for row, wanted in zip(ends, steps)]]
-        return (((steps << 21) + written).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15 >> 56
+        places = [row.searchsorted(wanted, "right") for row, wanted in zip(ends, steps)]
+        written = (steps << _CODE_POINT_BITS) + characters[places] + 1
+        return written.astype(np.uint64) * _MULTIPLIER >> 56
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:

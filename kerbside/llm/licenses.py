@@ -18,7 +18,6 @@ from kerbside.functions.names import column
 from kerbside.llm.frames import once, text_of
 from kerbside.llm.license_templates import TEMPLATES
 from kerbside.operators.joins import lookup
-from kerbside.sources.frames import declared_frame
 
 THRESHOLD = 0.8
 
@@ -37,7 +36,7 @@ def scan_licenses(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per input row: its ``key``, best ``license``, that's ``score``, and all ``licenses``.
+    """One row per input row: its ``key``, best ``license`` and ``score``, and all ``licenses``.
 
     ``templates`` gives each license's wordings. Each passage counts for the license that it
     resembles most, if the score reaches the threshold; ties go to the first by name. Without a
@@ -89,11 +88,9 @@ def _template_bands(
     spark: SparkSession, templates: Mapping[str, Sequence[str]], threshold: float
 ) -> DataFrame:
     """Each template's bigrams as ``wording``, once per ``band`` of the sizes that can match it."""
-    listed = declared_frame(
-        spark,
-        license=[name for name, wordings in templates.items() for _ in wordings],
-        text=[wording for wordings in templates.values() for wording in wordings],
-    )
+    by_license = F.from_json(F.lit(json.dumps(dict(templates))), "map<string,array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(by_license).alias("license", "text"))
+    listed = listed.withColumn("text", F.explode("text"))
     size, factor = F.size("bigrams"), (2 - threshold) / threshold
     return (
         _with_bigrams(listed.withColumn("text", _normalised(text_of("text"))))

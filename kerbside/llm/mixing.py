@@ -85,7 +85,8 @@ class Mix:
         targets = store(_targets(self._sizes, recipe))
         words = targets.agg(F.sum(F.round("target"))).first()[0] or 1
         self.block_words = math.ceil(words / (recipe.shards * recipe.blocks_per_shard))
-        self._sources = targets.withColumn("blocks", F.ceil(F.col("source_size") / self.block_words))
+        blocks = F.ceil(F.col("source_size") / self.block_words)
+        self._sources = targets.withColumn("blocks", blocks)
         self._quotas = store(self._apportion())
 
     def quotas(self) -> DataFrame:
@@ -102,7 +103,8 @@ class Mix:
 
     def report(self) -> DataFrame:
         """One row per input row: key, ``size``, ``source_size``, ``target`` and ``taken`` words."""
-        rows = lookup(lookup(self._sizes, self._taken(), _DOCUMENT, "left"), self._sources, ["pool"])
+        rows = lookup(self._sizes, self._taken(), _DOCUMENT, "left")
+        rows = lookup(rows, self._sources, ["pool"])
         taken = F.coalesce("taken", F.lit(0)).alias("taken")
         return rows.select(F.col("key").alias(self._key), "size", "source_size", "target", taken)
 

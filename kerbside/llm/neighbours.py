@@ -94,7 +94,7 @@ def build_index(
     key: str = "vec_id",
     vector: str = "embedding",
     k: int = 20,
-    recall: float = 0.96,
+    recall: float = 0.97,
     sample_rows: int = 10_000,
     partitions: int = 64,
 ) -> NeighbourIndex:

@@ -136,7 +136,8 @@ class SecretLedger:
             return pa.array(found, pa.list_(pa.struct([("version", pa.string()), *places])))
 
         current = F.lit(list(rules)).cast("array<string>")
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
+        all_versions = F.flatten(F.collect_set("versions")).alias("seen")
+        seen = self.entries().groupBy("blob").agg(all_versions)
         pending = store(
             history.select(_blob(text))
             .distinct()

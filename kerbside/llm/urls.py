@@ -67,7 +67,7 @@ def _lower(text: Column) -> Column:
 
 
 def _spelled(rules: DataFrame) -> DataFrame:
-    """The rules that can fit a URL, each with its expression as ``rule`` and that's ``digest``."""
+    """The rules that can fit a URL, each with its expression as ``rule``, and its ``digest``."""
     host, path = _lower(text_of("host")).alias("host"), text_of("path").alias("path")
     can_fit = F.col("host").rlike("^[^/]+$") & F.substring("path", 1, 1).isin("", "/")
     return (

@@ -131,11 +131,11 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         records = records.withColumn("payload", F.when(~is_capture, F.col("payload")))
     records = store(records)
     record, partner = F.struct(*records.columns), F.explode("concurrent_to")
-    captures = records.where(is_capture)
+    captures, capture_id = records.where(is_capture), F.col("record_id").alias("capture_id")
     companions = records.where(F.col("record_type").isin("request", "metadata"))
 
     naming = companions.select(partner.alias("capture_id"), record.alias("record"))
-    named = captures.select(F.col("record_id").alias("capture_id"), partner.alias("id")).join(
+    named = captures.select(capture_id, partner.alias("id")).join(
         companions.select(F.col("record_id").alias("id"), record.alias("record")).distinct(), "id"
     )
 
@@ -153,7 +153,7 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.min(record).alias("original"))
     )
-    rows = captures.select(F.col("record_id").alias("capture_id"), "refers_to", record.alias("capture"))
+    rows = captures.select(capture_id, "refers_to", record.alias("capture"))
     rows = lookup(lookup(rows, together, ["capture_id"], "left"), originals, ["refers_to"], "left")
     lists = [F.coalesce(F.sort_array(name), F.array()).alias(name) for name in together.columns[1:]]
     return rows.select("capture", *lists, "original")

@@ -37,8 +37,8 @@ CLASHING = """row key digest blob block words ids size pool lot fingerprint comp
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Invented words that look like a language."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    rng, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def document(doc_id, text, lang="en", source="web") -> tuple:

@@ -30,7 +30,8 @@ def test_digests_match_the_library(spark, corpus, path):
     for doc_id, text, *_ in stored_rows(corpus, "documents"):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
-        digests = [hashlib.sha256(b).hexdigest() for b in (struct.pack(f"<{len(ids)}I", *ids), decoded)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, decoded)]
         expected[doc_id, len(ids), *digests] += 1
     assert counted(queries.bpe_round_trip(spark, corpus)) == expected
 

@@ -42,8 +42,8 @@ def test_a_fingerprint_does_not_depend_on_its_batch():
 
 def test_likeness_falls_with_edits_and_survives_a_shift(spark):
     rng, text = random.Random(8), prose(3, 4000)
-    others = [text, "x" + text, _edited(rng, text, 400), text[:9000] + prose(4, 2700), prose(5, 4000)]
-    docs = texts_frame(spark, [*others, None])
+    others = [text, "x" + text, _edited(rng, text, 400), text[:9000] + prose(4, 2700)]
+    docs = texts_frame(spark, [*others, prose(5, 4000), None])
     pair = fingerprints.compare_texts(F.lit(text), F.col("text")).alias("pair")
     near = fingerprints.likeness("pair.left", "pair.right")
     found = sorted(docs.select("doc_id", pair).select("doc_id", near, "pair.edits").collect())

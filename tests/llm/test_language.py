@@ -53,7 +53,8 @@ def test_kernel_is_the_share_of_common_ngrams(spark):
         padded = f" {text.lower()} "
         return {padded[start : start + n] for n in range(1, 5) for start in range(len(padded))}
 
-    landmark, texts = prose(0, 40), [prose(0, 40).upper(), prose(1, 90), prose(2, 30, "de"), "", "a"]
+    landmark = prose(0, 40)
+    texts = [landmark.upper(), prose(1, 90), prose(2, 30, "de"), "", "a"]
     kernel = language.fit_languages(texts_frame(spark, [landmark])).kernel
     ours = grams(landmark)
     expected = [len(ours & grams(t)) / math.sqrt(len(ours) * len(grams(t))) for t in texts]

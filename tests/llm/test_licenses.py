@@ -59,7 +59,7 @@ def test_licenses_are_recognised_as_people_write_them(spark):
         f"MIT License\n\nCopyright (c) 2020 Someone Made Up\n{TEMPLATES['MIT'][-1]}": ["MIT"],
         f"/*\n{commented(TEMPLATES['GPL-2.0'][1])}\n */\n{prose(1, 500)}": ["GPL-2.0"],
         f"{prose(2, 90_000)}\nRELEASED UNDER THE MIT LICENCE": ["MIT"],
-        "Copyright © 2021 Nobody In Particular Ltd. All rights reserved.": ["LicenseRef-Proprietary"],
+        "Copyright © 2021 Nobody Real Ltd. All rights reserved.": ["LicenseRef-Proprietary"],
         "Licensed under CC BY-NC 4.0.\nLicensed under the MIT License": ["CC-BY-NC-4.0", "MIT"],
         "She studied at MIT and lost her driving license.": [],
     }

@@ -23,7 +23,7 @@ def _targets(sizes):
     while True:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         shares = {s: left * weight / sum(weights.values()) for s, weight in weights.items()}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {s: 2 * sizes[s] for s in shares if shares[s] > 2 * sizes[s]}
         if not over:
             return full | shares
         full, weights = full | over, {s: weight for s, weight in weights.items() if s not in over}
@@ -57,7 +57,8 @@ def test_seats_go_to_the_highest_quotients(spark):
         ballots += [(election, party, count, house) for party, count in enumerate(votes)]
         expected |= {(election, party, won): 1 for party, won in enumerate(seats)}
     rows = spark.createDataFrame(ballots, "election int, party int, votes long, house long")
-    assert counted(sainte_lague(rows, "election", "party"), "election", "party", "seats") == expected
+    apportioned = sainte_lague(rows, "election", "party")
+    assert counted(apportioned, "election", "party", "seats") == expected
 
 
 def test_each_shard_is_a_fair_mix_of_equal_blocks(spark):

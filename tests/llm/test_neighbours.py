@@ -57,7 +57,8 @@ def test_clusters_need_few_probes_and_a_crowd_of_copies_ties_by_id(spark):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(20 * (number + 1), vector) for number, vector in enumerate(unusable)]
-    rows += [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (None, [9.0, 9.0]), (1, [3.0]), (2, [-1.0, 0.5, 7.0])]
+    rows += [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (None, [9.0, 9.0])]
+    rows += [(1, [3.0]), (2, [-1.0, 0.5, 7.0])]
     vectors = frame(spark, "embeddings", rows)
     found = build_index(vectors).search(vectors.where("vec_id % 20 = 0"))
     assert _lists(found) == {0: [(1, 3.0), (2, 0.0)]}

@@ -11,8 +11,9 @@ from tests.llm.corpus import counted, document, stored_rows, texts_frame, write_
 ACCESS_KEY = "AKIA" + "MADEUP0" * 3
 HEX = "0123456789abcdef" * 2
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -55,11 +56,12 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
         pairs = ledger.entries().selectExpr("sum(size(versions))").first()[0]
         return pairs, {(path, n): [f.kind for f in findings] for path, n, findings in found}
 
-    old = [("a", 1, f"{ACCESS_KEY} pin 1234"), ("a", 2, "clean"), ("b", 1, f"{ACCESS_KEY} pin 1234")]
+    leaky = f"{ACCESS_KEY} pin 1234"
+    old = [("a", 1, leaky), ("a", 2, "clean"), ("b", 1, leaky)]
     expected = {("a", 1): ["access"], ("a", 2): [], ("b", 1): ["access"]}
     assert scan(BASE_RULES, *old) == (2 * 3, expected)
 
-    new = [("c", 1, old[0][2]), ("b", 2, HEX)]
+    new = [("c", 1, leaky), ("b", 2, HEX)]
     assert scan(BASE_RULES, *new) == (3 * 3, {("c", 1): ["access"], ("b", 2): ["hex"]})
 
     changed = [BASE_RULES[0], SecretRule("pin", r"pin (\d+)", group=1)]

@@ -62,7 +62,8 @@ def test_query_matches_brute_force(spark, corpus):
 def test_tiles_and_buckets_lose_no_link(spark, radius, tile_rows):
     prints = _crowded_prints()
     links = simhash.close_links(declared_frame(spark, fingerprint=prints), radius, tile_rows)
-    expected = {value: min(group) for value, group in _groups(prints, radius).items() if len(group) > 1}
+    groups = _groups(prints, radius)
+    expected = {value: min(group) for value, group in groups.items() if len(group) > 1}
     assert dict(connected_components(links).collect()) == expected
 
 
@@ -80,4 +81,4 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     gone = Counter(row[:2] for row in rows) - counted(kept, "doc_id", "text")
-    assert Counter(doc_id for doc_id, _ in gone.elements()) == Counter([9, 101, 102, 105, 106, None])
+    assert Counter(row[0] for row in gone.elements()) == Counter([9, 101, 102, 105, 106, None])
