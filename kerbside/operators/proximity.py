@@ -14,6 +14,9 @@ from kerbside.sources.scratch import materialize_with
 # A tile with more probes than this is split into lanes of about this many.
 PROBES_PER_LANE = 2_000
 
+# So many crowded buckets take some tens of megabytes at most.
+_BROADCAST_BUCKETS = 200_000
+
 # More than the tiles around the globe at any useful size, so that tile numbers are unique.
 _TILES_PER_ROW = 2**28
 
@@ -70,7 +73,7 @@ def join_nearby(
 ) -> DataFrame:
     """Join rows that agree on ``key``, meet a condition and lie within ``metres``, now a column.
 
-    Both points must lie in ``area``. The matches come from an equi-join on the tile; see ``Tiling``.
+    Both points must lie in ``area``. The matches come from an equi-join on a ``Tiling``.
     The probes are read twice, first to find the crowded tiles.
 
     The result is partitioned by ``tile``, ``lane`` and ``key``. Grouping by those too needs no
@@ -99,6 +102,8 @@ def into_lanes(
     )
     if not found["buckets"]:
         return probes.withColumn("lane", F.lit(0)), sites.withColumn("lane", F.lit(0))
+    if found["buckets"] <= _BROADCAST_BUCKETS:
+        crowded = F.broadcast(crowded)
 
     count = F.coalesce("_lanes", F.lit(1))
     one_lane = F.pmod(F.xxhash64(*probes.columns), count)

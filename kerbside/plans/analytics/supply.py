@@ -60,7 +60,7 @@ def requests_and_offers(
     tiling = Tiling(metres, fineness or _fineness(requests, Tiling(metres), window))
     width = max(1, window // tiling.fineness)
     offers = (
-        tiling.spread(_drop_offs(events, requests, width), "dest")
+        tiling.spread(_drop_offs(events, requests, width, window), "dest")
         .withColumn("slot", F.explode(slots_between("first", shifted("last", window), width)))
         .withColumn("from_centre", distance_km("centre", "dest") * 1000)
     )
@@ -80,7 +80,7 @@ def _fineness(requests: DataFrame, coarse: Tiling, window: int) -> int:
     return max(1, round((company / _REQUESTS_PER_CELL) ** (1 / 3)))
 
 
-def _drop_offs(events: DataFrame, requests: DataFrame, width: int) -> DataFrame:
+def _drop_offs(events: DataFrame, requests: DataFrame, width: int, window: int) -> DataFrame:
     """The drop-offs of one ride at one point within a slot, as one row.
 
     No slot is longer than the window, so their ``first`` and ``last`` tell whether any falls in it.
@@ -91,11 +91,16 @@ def _drop_offs(events: DataFrame, requests: DataFrame, width: int) -> DataFrame:
         .groupBy("ride_id", "driver_id", "dest_lat", "dest_lon", "slot")
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     )
-    # With a wrong clock, a ride can end before its own request, for which it doesn't count.
+    # With a wrong clock, a ride can end just before its own request, for which it doesn't count.
+    watched = F.explode(slots_between(shifted("requested_at", -window), "requested_at", width))
+    own = requests.select("ride_id", "requested_at", watched.alias("slot"))
     is_early = F.coalesce(F.col("first") <= F.col("requested_at"), F.lit(False))
-    own = lookup(merged, requests.select("ride_id", "requested_at"), ["ride_id"], "left")
-    marked = own.withColumn("before_own_request", is_early).drop("requested_at")
-    return marked.withColumnRenamed("ride_id", "ended_ride")
+    return (
+        merged.join(own, ["ride_id", "slot"], "left")
+        .withColumn("before_own_request", is_early)
+        .withColumnRenamed("ride_id", "ended_ride")
+        .drop("requested_at")
+    )
 
 
 def _thinned(offers: DataFrame, tiling: Tiling) -> DataFrame:
