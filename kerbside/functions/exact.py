@@ -44,7 +44,7 @@ def cents(name: str) -> Column:
 
 
 def whole_sum(amount: Column) -> Column:
-    """Aggregate: the sum of integers; null, rather than too small, if one is null or on overflow."""
+    """Aggregate: the sum of integers; null, rather than wrong, if one is null or on overflow."""
     return F.when(F.bool_and(amount.isNotNull()), F.try_sum(amount))
 
 

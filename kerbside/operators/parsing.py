@@ -48,8 +48,8 @@ def _with_json(rows: DataFrame, json_schema: StructType, doubts: Sequence[str])
     """Add the parsed ``_json``, and whether it came from one whole object.
 
     Spark carries on past a mistyped value, as it should, but also past some broken syntax, and it
-    doesn't tell whether a value was quoted. So the few payloads with any trouble or doubt are parsed
-    a second time, into ``_members`` that keep their JSON types.
+    doesn't tell whether a value was quoted. So the few payloads with any trouble or doubt are
+    parsed a second time, into ``_members`` that keep their JSON types.
     """
     options = wire.READ_OPTIONS | {"columnNameOfCorruptRecord": "_trouble"}
     schema = StructType(list(json_schema)).add("_trouble", StringType())

@@ -47,8 +47,8 @@ def refresh_gold(
     """Replace the six tables under ``root``, register them as views, and return them by name.
 
     All six are built aside before any is touched, so a failed refresh leaves the previous ones.
-    Replaced tables are kept under ``_builds``, to go back to or to expire. Delta Lake keeps versions
-    itself, so its tables are written in place.
+    Replaced tables are kept under ``_builds``, to go back to or to expire. Delta Lake keeps
+    versions itself, so its tables are written in place.
     """
     spark, folder = events.sparkSession, Location(events.sparkSession, root)
     if file_format == DELTA:

@@ -81,7 +81,8 @@ def test_catalog_discovers_tables_and_stamps_each_entry(spark, worked_case, tmp_
     assert len({entry["generated_at"] for entry in entries.values()}) == 1
     assert entries["newcomer"]["row_count"] == 4
     for name, entry in entries.items():
-        assert {"description" in part for part in (entry, *entry["columns"])} == {name != "newcomer"}
+        described = {"description" in part for part in (entry, *entry["columns"])}
+        assert described == {name != "newcomer"}
     shares = {c["column_name"]: c["null_pct"] for c in entries["ride_events"]["columns"]}
     assert [shares[name] for name in ("driver_id", "fare", "rating")] == [37.5, 50.0, 62.5]
     assert set(entries["ride_events"]["high_null_columns"]) == {n for n in shares if shares[n]}

@@ -202,10 +202,11 @@ def test_the_earliest_message_wins_whichever_batch_brings_it(spark, tmp_path, or
     for number in order:
         told = event("a", ["cancelled", "completed", "cancelled"][number], "2026-01-01")
         bystander = event(f"b{number}", "requested", "2026-01-01")
-        sent = [message(n, f"2026-01-0{number + 2}", e, number) for n, e in enumerate((told, bystander))]
+        day = f"2026-01-0{number + 2}"
+        sent = [message(0, day, told, number), message(1, day, bystander, number)]
         add_file(tmp_path / "topic", sent, MESSAGE_SCHEMA)
         lakehouse.ingest(topic.read_stream())
-    statuses = [status for _, status in sorted(tuples(lakehouse.silver.read(), "ride_id", "status"))]
+    statuses = [row.status for row in lakehouse.silver.read().orderBy("ride_id").collect()]
     assert statuses == ["cancelled", "requested", "requested", "requested"]
 
 

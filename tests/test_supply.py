@@ -20,7 +20,8 @@ def crowded_dir(tmp_path_factory):
         driver = "fleet" if ride % 3 == 0 else f"d{rng.randrange(700)}"
         times = sorted(rng.sample(range(600), 2), reverse=ride % 10 == 0)
         for second, status, point in zip(times, ("requested", "completed"), ("origin", "dest")):
-            place = {f"{point}_lat": -23.6 + rng.random() / 100, f"{point}_lon": -46.6 + rng.random() / 100}
+            north, east = rng.random() / 100, rng.random() / 100
+            place = {f"{point}_lat": -23.6 + north, f"{point}_lon": -46.6 + east}
             time = at("2026-01-01") + dt.timedelta(seconds=second)
             events.append(event(f"r{ride}", status, time, driver_id=driver, **place))
     return write_dataset(tmp_path_factory.mktemp("crowded"), ride_events=events)
@@ -33,8 +34,10 @@ def test_any_fineness_gives_the_result_of_trying_all_pairs(spark, crowded_dir, f
 
 
 def test_finer_cells_leave_fewer_pairs(spark, crowded_dir):
+    events = Dataset(spark, crowded_dir).events()
+
     def pairs(fineness):
-        requests, offers = requests_and_offers(Dataset(spark, crowded_dir).events(), 300, 500, fineness)
+        requests, offers = requests_and_offers(events, 300, 500, fineness)
         return requests.join(offers, ["tile", "slot"]).count()
 
     coarse, chosen, fine = map(pairs, (1, None, 9))

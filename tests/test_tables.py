@@ -129,7 +129,8 @@ def test_a_stream_written_table_shows_only_commits(spark, tmp_path):
         table.append(frame(spark, [LATER]))
 
     report = compact(table, into=str(tmp_path / "packed"))
-    assert sorted(tuples(report, "rows_before", "rows_after", "files_after")) == [(1, 1, 1), (2, 1, 1)]
+    sizes = sorted(tuples(report, "rows_before", "rows_after", "files_after"))
+    assert sizes == [(1, 1, 1), (2, 1, 1)]
     with pytest.raises(FileExistsError):
         compact(table, into=str(tmp_path / "packed"))
 

@@ -91,11 +91,11 @@ def test_keys_are_exact_and_top_level(spark):
 
 
 def test_a_nested_key_does_not_decide_the_type_of_a_top_level_one(spark):
-    quoted_time = '{"ride_id":"a","status":"b","timestamp":"20260105","gps":{"timestamp":1767225600}}'
-    assert _parse(spark, [quoted_time], "event_time") == [None]
+    payload = '{"ride_id":"a","status":"b","timestamp":"20260105","gps":{"timestamp":1767225600}}'
+    assert _parse(spark, [payload], "event_time") == [None]
     assert _parse(spark, ['{"fare":"NaN","quote":{"fare":12}}'], "fare") == [None]
     assert math.isnan(*_parse(spark, ['{"quote":{"fare":"12"},"fare":NaN}'], "fare"))
-    assert tuples(rejected_messages(_bronze(spark, [quoted_time])), "reason") == [("no_event_time",)]
+    assert tuples(rejected_messages(_bronze(spark, [payload])), "reason") == [("no_event_time",)]
 
 
 def test_destination_is_read_under_either_key(spark):
