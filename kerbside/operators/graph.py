@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import lookup
-from kerbside.sources.scratch import materialize, materialize_with
+from kerbside.sources.scratch import Passes, materialize
 
 _STEPS_PER_PASS = 8
 
@@ -26,6 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent")
     links, moved = materialize(edges.select(*ends).distinct()), True
+    passes = Passes(edges.sparkSession)
     while moved:
         small = _with_least_parent(links, "node").select(
             F.when(parent == least, node).otherwise(parent).alias("node"),
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(node, F.least(parent, least).alias("parent"))
             .agg(F.max(F.col("moved") | (least < parent)).alias("moved"))
         )
-        links, seen = materialize_with(large, moved=F.max("moved"))
+        links, seen = passes.store(large, moved=F.max("moved"))
         links, moved = links.drop("moved"), seen["moved"]
     members = F.explode(F.array(node, parent)).alias("node")
     return links.select(members, parent.alias("component")).distinct()
@@ -59,10 +60,11 @@ def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-13) ->
     )
     arrivals = [F.sum(chance * F.col(name)).alias(name) for name in ("share", "change")]
     totals = {"change": F.sum(F.abs("change")), "share": F.sum(F.when(~at_hub, F.col("share")))}
+    passes = Passes(edges.sparkSession)
     for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), _STEPS_PER_PASS):
         for _ in range(_STEPS_PER_PASS):
             state = lookup(moves, state, ["src"]).groupBy(F.col("dst").alias("src")).agg(*arrivals)
-        state, total = materialize_with(state, **totals)
+        state, total = passes.store(state, **totals)
         if (total["change"] or 0) < tolerance:
             break
     share = F.col("share") / F.lit(total["share"])

@@ -87,3 +87,20 @@ class OwnFolder:
         for location in [self.location / marker, self.location] if marker else [self.location]:
             system, path = location.resolve()
             system.delete(path, True)
+
+
+class Passes:
+    """Stores the results of a loop in the shared folder, each in the place of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._root, self._latest = Location(spark, shared_root(spark)), None
+
+    def store(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like ``materialize_with``. What the previous call returned can no longer be read."""
+        folder, (observed, observation) = OwnFolder(self._root, "pass-"), _observe(rows, aggregates)
+        path = (folder.location / "rows").path
+        observed.write.parquet(path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
