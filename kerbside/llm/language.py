@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 
 _SLOT_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_CHARACTERS_AT_ONCE = 100_000
 _TEXTS_AT_ONCE = 128
 _TEXTS_PER_TRAINING_TASK = 500
 
@@ -118,11 +119,12 @@ def fit_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.2
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.4
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
-    Null, empty and letterless texts go. A model that has learned no language rejects only those.
+    The default lets through an even mix of two languages, which scores about a half. Null, empty
+    and letterless texts go. A model that has learned no language rejects only those.
     """
     if not model.languages:
         return docs.where(_has_letter(text_of(text)))
@@ -154,11 +156,14 @@ def _has_letter(text: Column) -> Column:
 
 def _presence(text: str, longest_gram: int) -> np.ndarray:
     """Which hash slots the n-grams of a text fall in, ignoring case."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    present, grams = np.zeros(2**_SLOT_BITS, bool), np.ones(len(codes) + 1, np.uint32)
-    for length in range(longest_gram):
-        grams = (grams[:-1] + codes[length:]) * _MULTIPLIER
-        present[(grams >> (32 - _SLOT_BITS)).astype(np.intp)] = True
+    padded, present = f" {text.lower()} ", np.zeros(2**_SLOT_BITS, bool)
+    for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
+        stretch = padded[start : start + _CHARACTERS_AT_ONCE + longest_gram]
+        codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
+        grams = np.ones(len(codes) + 1, np.uint32)
+        for length in range(longest_gram):
+            grams = (grams[:-1] + codes[length:]) * _MULTIPLIER
+            present[(grams >> (32 - _SLOT_BITS)).astype(np.intp)] = True
     return present
 
 
