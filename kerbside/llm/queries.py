@@ -122,13 +122,17 @@ def training_recipe() -> mixing.Recipe:
     return mixing.Recipe(mixing.repeating_weights([5, 2, 1]), budget=1.5, max_passes=2)
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    docs: DataFrame, with_ids: bool = False, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode documents with the tokenizer in a folder, by default ``$TOKENIZER_DIR``."""
     bpe = WordBpe.from_file(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     encoded = bpe.encode(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
-        "ids",
+        F.col("ids").alias("to_decode"),
+        *(["ids"] if with_ids else []),
     )
-    return bpe.decode(encoded).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = bpe.decode(encoded, "to_decode")
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

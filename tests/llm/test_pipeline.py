@@ -26,10 +26,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     (changed,) = set(results[2]) - set(results[1])
     assert changed.text.endswith("password=[REDACTED]") and changed.n_chars == len(changed.text)
     assert set(results[3]) <= set(results[2]) and mixed[300] == 2
-    assert tokenized == mixed and all(row.n_tokens for row in results[4])
+    assert tokenized == mixed and all(len(row.ids) == row.n_tokens > 0 for row in results[4])
 
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
-    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "ids", "decoded_sha256"]
     assert result.collect() == []
