@@ -4,11 +4,14 @@ Every stage takes the session, the documents that the stage before kept, and the
 but the last return rows with the columns that they were given, and give no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import language, mixing, queries, secrets, simhash
 from kerbside.llm.frames import store
+from kerbside.session import build_session
 from kerbside.sources.scratch import scratch_folder
 
 # Set this to a lasting folder, and later runs scan only the texts that are new.
@@ -39,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, repeats included: the number of tokens, and digests of the ids and their text."""
-    return queries.token_digests(docs)
+    """Per row, repeats included: the token ids, their number, and digests of them and their text."""
+    return queries.token_digests(docs, with_ids=True)
 
 
 STAGES = [
@@ -53,8 +56,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, storing each one's result as Parquet."""
+    """Take the folder's documents through all stages, passing each result on as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenized mix")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
