@@ -53,17 +53,26 @@ def visit_shares(edges: DataFrame, damping: float, tolerance: float = 1e-13) ->
     """
     moves = materialize(_moves(materialize(edges.select("src", "dst", "weight")), damping))
     at_hub, chance = F.col("src").isNull(), F.col("chance")
-    state = moves.where(at_hub).select(
-        F.col("dst").alias("src"),
-        chance.alias("share"),
-        (chance - F.col("dst").isNull().cast("int")).alias("change"),
-    )
-    arrivals = [F.sum(chance * F.col(name)).alias(name) for name in ("share", "change")]
+    figures = ["share", "change"]
+
+    def step(state: DataFrame, along: DataFrame = moves) -> DataFrame:
+        arrivals = [F.sum(chance * F.col(name)).alias(name) for name in figures]
+        return lookup(along, state, ["src"]).groupBy(F.col("dst").alias("src")).agg(*arrivals)
+
+    # Parts that no edge leaves would settle only by the factor ``damping`` per step. One step that
+    # takes back that share of every node removes this error at once, and keeps the fixed point
+    # (Haveliwala et al., "Computing PageRank using power extrapolation", 2003).
+    jumps = moves.where(at_hub)
+    taking_back = moves.union(jumps.select("dst", "dst", F.lit(-damping)))
+    start = jumps.select("dst", chance, chance - F.isnull("dst").cast("int")).toDF("src", *figures)
+    state = step(start, taking_back.withColumn("chance", chance / (1 - damping)))
+
     totals = {"change": F.sum(F.abs("change")), "share": F.sum(F.when(~at_hub, F.col("share")))}
     passes = Passes(edges.sparkSession)
-    for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), _STEPS_PER_PASS):
+    most_steps = math.log(tolerance * (1 - damping) / 4, damping)
+    for _ in range(math.ceil(most_steps / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
-            state = lookup(moves, state, ["src"]).groupBy(F.col("dst").alias("src")).agg(*arrivals)
+            state = step(state)
         state, total = passes.store(state, **totals)
         if (total["change"] or 0) < tolerance:
             break
