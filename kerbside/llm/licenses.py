@@ -8,6 +8,7 @@ Each template is therefore listed under the size bands that it can match, and a
 those of its own band. Texts are never shuffled; only matches are.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
