@@ -5,6 +5,8 @@ text's edit embedding. Texts that agree in a whole band are candidates, and thei
 distance verifies them. The fewer edits for its length, the surer a copy is to become a candidate.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ from kerbside.operators.joins import lookup
 BANDS = WALKS * SAMPLES_PER_WALK // 8
 MAX_EDITS = 16
 
+_BUCKET = ["band", "value"]
+# Another turn of pivots is worth it while this share of the verified pairs are links.
+_LEAST_YIELD = 0.1
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
@@ -84,52 +89,72 @@ def edit_classes(
     Texts link if they are equal, or share a band and are at most ``max_edits`` apart. Null counts
     as empty, keys may be null or repeat, and other columns are ignored.
 
-    A bucket's texts are first verified against one pivot each, which settles a crowd of copies in
-    linear work. Those that are then still apart from the pivot meet every text of the bucket that
-    isn't in their class yet, so no link between candidates is lost.
+    In each turn, a bucket's texts are verified against one pivot, unless they are in its class
+    already. A few turns settle a crowd of copies in linear work. Once a turn finds little, those
+    outside a bucket's largest class meet all others of about their length, so no link is lost.
     """
     content = F.unhex(F.sha2(text_of(text), 256)).alias("node")
     rows = docs.select(column(key).alias("key"), content, text_of(text).alias("text"))
     texts = rows.groupBy("node").agg(F.min("key").alias("first"), F.first("text").alias("text"))
     texts = store(texts.withColumn("bands", fingerprint(F.col("text"), seed)))
-
-    bucket = ["band", "value"]
-    members = texts.select("node", F.posexplode("bands").alias(*bucket))
-    pivots = members.groupBy(*bucket).agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = store(lookup(members, pivots.where(F.col("size") > 1), bucket))
-    spokes = members.where(F.col("node") != F.col("pivot")).select("node", "pivot")
-    links = store(_verified(spokes.toDF("src", "dst"), texts, max_edits))
-
-    classes = store(connected_components(links))
-    placed = _with_class(_with_class(members, classes, "node", "own"), classes, "pivot", "pivots")
-    strays = placed.where(F.col("own") != F.col("pivots"))
-    others = placed.select(*bucket, F.col("node").alias("dst"), F.col("own").alias("other"))
-    rest = strays.join(others, bucket).where(F.col("own") != F.col("other"))
-    ends = F.least("node", "dst").alias("src"), F.greatest("node", "dst").alias("dst")
-    links = links.union(_verified(rest.select(*ends), texts, max_edits))
-
-    texts = _with_class(texts.select("node", "first"), connected_components(links), "node", "own")
+    texts = _with_class(texts.select("node", "first"), _links(texts, max_edits))
     leaders = texts.groupBy("own").agg(F.min("first").alias("class_id"))
     labelled = lookup(rows.drop("text"), lookup(texts, leaders, ["own"]), ["node"])
     return labelled.select(F.col("key").alias(key), "class_id")
 
 
+def _links(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Enough verified pairs ``src``, ``dst`` to connect all candidates that are close."""
+    size, band = F.length("text").alias("size"), F.posexplode("bands").alias(*_BUCKET)
+    members = _unsettled(texts.select("node", F.col("node").alias("own"), size, band))
+    member, links = F.struct("node", "own", "size"), None
+    for turn in count():
+        pivot = F.min_by(member, F.xxhash64("node", F.lit(turn))).alias("other")
+        spokes = _pairs(lookup(members, members.groupBy(*_BUCKET).agg(pivot), _BUCKET), max_edits)
+        found = _verified(spokes, texts, max_edits)
+        links = found if links is None else links.union(found)
+        if not (hits := found.count()):
+            break
+        members = _unsettled(_with_class(members.drop("own"), links))
+        if hits < _LEAST_YIELD * spokes.count():
+            break
+
+    classes = members.groupBy(*_BUCKET, "own").count()
+    largest = classes.groupBy(*_BUCKET).agg(F.max(F.struct("count", "own"))["own"].alias("own"))
+    strays = lookup(members, largest, [*_BUCKET, "own"], "left_anti")
+    rest = strays.join(members.select(*_BUCKET, member.alias("other")), _BUCKET)
+    return links.union(_verified(_pairs(rest, max_edits), texts, max_edits))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold more than one class."""
+    mixed = members.groupBy(*_BUCKET).agg((F.min("own") != F.max("own")).alias("mixed"))
+    return store(lookup(members, mixed.where("mixed"), _BUCKET, "left_semi"))
+
+
+def _pairs(met: DataFrame, max_edits: int) -> DataFrame:
+    """Each member and ``other`` once, unless they share a class or their lengths rule it out."""
+    is_open = F.col("own") != F.col("other.own")
+    may_be_close = F.abs(F.col("size") - F.col("other.size")) <= max_edits
+    ends = F.least("node", "other.node").alias("src"), F.greatest("node", "other.node").alias("dst")
+    return store(met.where(is_open & may_be_close).select(*ends).distinct())
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_close(first: pa.Array, second: pa.Array) -> pa.Array:
         both = zip(first.to_pylist(), second.to_pylist())
         return pa.array([edit_distance(*pair, max_edits) is not None for pair in both], pa.bool_())
 
-    pairs = pairs.distinct()
     for end in ("src", "dst"):
         pairs = lookup(pairs, texts.select("node", "text").toDF(end, f"{end}_text"), [end])
-    return pairs.where(is_close("src_text", "dst_text")).select("src", "dst")
+    return store(pairs.where(is_close("src_text", "dst_text")).select("src", "dst"))
 
 
-def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
-    """Add the class of a node, which is the node itself if it has no link."""
-    labelled = lookup(rows, classes.toDF(node, name), [node], "left")
-    return labelled.withColumn(name, F.coalesce(name, node))
+def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``own`` class, which is the node itself if it has no link."""
+    labelled = lookup(rows, connected_components(links).toDF("node", "own"), ["node"], "left")
+    return labelled.withColumn("own", F.coalesce("own", "node"))
 
 
 def _bands(texts: list[str], seed: int) -> np.ndarray:
