@@ -1,6 +1,6 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words. Each batch of documents is then stored as a *block*: its distinct
+Spark splits the texts into words. Documents are then stored in *blocks*, each with its distinct
 words, and for every occurrence the position of its word among them. Only those distinct words go
 through the join with the word table, so the most common word is shuffled no more often than there
 are blocks. The ids come back in order of position, and the occurrences pick theirs.
@@ -36,7 +36,7 @@ _WAVES = 3
 _TASK_SHIFT = 33
 # Handling a row costs far more than looking up an id, so each row of the decoding join has several.
 _IDS_PER_ROW = 8
-_WORDS_PER_OUTPUT_BATCH = 250_000
+_WORDS_PER_BLOCK = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,10 @@ class WordBpe:
         """
         words = docs.select(column(key), F.split(text_of(text), WORD_BREAK)).toDF("key", "words")
         key_type = words.schema["key"].dataType
-        block_schema = (
-            StructType()
-            .add("keys", ArrayType(key_type))
-            .add("word_counts", ArrayType(IntegerType()))
-            .add("positions", "binary")
-            .add("words", ArrayType(StringType()))
-        )
+        batch_schema = StructType().add("keys", ArrayType(key_type))
+        batch_schema.add("word_counts", ArrayType(IntegerType())).add("positions", "binary")
+        block_schema = StructType().add("batches", ArrayType(batch_schema))
+        block_schema.add("words", ArrayType(StringType()))
         blocks = words.mapInArrow(_to_blocks, block_schema)
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
@@ -85,10 +82,10 @@ class WordBpe:
         table = store(self.word_table(wanted))
         by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
         pack = F.arrow_udf(_pack_word_ids, "lengths binary, ids binary")
-        task_and_batch = F.shiftright("block", _TASK_SHIFT) + F.col("block") % 2**_TASK_SHIFT
+        task_and_count = F.shiftright("block", _TASK_SHIFT) + F.col("block") % 2**_TASK_SHIFT
         waves = [
             store(
-                wanted.where(task_and_batch % _WAVES == wave)
+                wanted.where(task_and_count % _WAVES == wave)
                 .join(table, "word")
                 .groupBy("block")
                 .agg(pack(by_position).alias("answer"))
@@ -163,37 +160,49 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch. Common words get the low positions, which compress best."""
+    """One row for every few million words."""
+    held, size = [], 0
     for keys, words in (batch.columns for batch in batches):
         coded = words.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        tally = pa.table({"count": np.bincount(codes), "word": coded.dictionary})
-        order = pc.sort_indices(tally, [("count", "descending"), ("word", "ascending")])
-        positions = np.argsort(order.to_numpy()).astype("<u4")[codes]
-        yield pa.record_batch(
-            {
-                "keys": _as_one_list(keys),
-                "word_counts": _as_one_list(words.value_lengths()),
-                "positions": [_compress(positions)],
-                "words": _as_one_list(coded.dictionary.take(order)),
-            }
-        )
-
-
-def _from_blocks(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block with their ids, a few at a time."""
-    for block in (block for batch in batches for block in batch.to_struct_array()):
-        keys, word_ids = block["keys"].values, _unpack_word_ids(block["answer"])
-        positions = _decompress(block["positions"].as_buffer())
-        starts = np.append(0, np.cumsum(block["word_counts"].values.to_numpy()))
-        _, firsts = np.unique(starts[:-1] // _WORDS_PER_OUTPUT_BATCH, return_index=True)
-        for first, end in pairwise([*firsts, len(keys)]):
-            words = word_ids.take(positions[starts[first] : starts[end]])
-            texts = pa.ListArray.from_arrays(starts[first : end + 1] - starts[first], words)
+        # The keys are copied, or they would keep their whole batch in memory.
+        held.append((pa.concat_arrays([keys]), words.value_lengths(), coded))
+        if (size := size + len(coded)) >= _WORDS_PER_BLOCK:
+            yield _block(*zip(*held))
+            held, size = [], 0
+    if held:
+        yield _block(*zip(*held))
+    held.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _block(keys: tuple, word_counts: tuple, words: tuple) -> pa.RecordBatch:
+    """Some batches as a block. Common words get the low positions, which compress best."""
+    merged = pa.chunked_array([coded.dictionary for coded in words]).dictionary_encode().chunks
+    distinct, counts = merged[0].dictionary, np.zeros(len(merged[0].dictionary), np.int64)
+    for coded, places in zip(words, merged):
+        counts[places.indices] += np.bincount(coded.indices)
+    tally = pa.table({"count": counts, "word": distinct})
+    order = pc.sort_indices(tally, [("count", "descending"), ("word", "ascending")])
+    ranks = np.argsort(order.to_numpy())
+    positions = [_compress(ranks[at.indices][coded.indices]) for coded, at in zip(words, merged)]
+    fields = [pa.concat_arrays(list(map(_as_one_list, lists))) for lists in (keys, word_counts)]
+    batches = pa.StructArray.from_arrays([*fields, positions], ["keys", "word_counts", "positions"])
+    lists = {"batches": _as_one_list(batches), "words": _as_one_list(distinct.take(order))}
+    return pa.record_batch(lists)
+
+
+def _from_blocks(id_type: np.dtype, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of each block again, with ids in the place of words."""
+    for block in (block for some in rows for block in some.to_struct_array()):
+        word_ids = _unpack_word_ids(block["answer"])
+        for batch in block["batches"].values:
+            words = word_ids.take(_decompress(batch["positions"].as_buffer()))
+            starts = np.append(0, batch["word_counts"].values).cumsum()
+            texts = pa.ListArray.from_arrays(starts, words)
             joined = pc.binary_join(texts, pa.scalar(b"", words.type)).to_pylist()
             ids = [np.frombuffer(text, id_type).astype("<i4") for text in joined]
             lists, packed = pa.array(ids, pa.list_(pa.int32())), [row.tobytes() for row in ids]
-            yield pa.record_batch({"key": keys[first:end], "ids": lists, "packed_ids": packed})
+            yield pa.record_batch({"key": batch["keys"].values, "ids": lists, "packed_ids": packed})
 
 
 def _join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +232,8 @@ def _join_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _pack_word_ids(answers: pa.Array) -> pa.Array:
     """Each block's list of ids per word, compressed much better than a shuffle would do it."""
     lengths = [_compress(pc.binary_length(answer.values).to_numpy()) for answer in answers]
-    ids = [zstandard.compress(b"".join(answer.values.to_pylist())) for answer in answers]
+    joined = pc.binary_join(answers, pa.scalar(b"", answers.type.value_type))
+    ids = [zstandard.compress(answer.as_buffer()) for answer in joined]
     return pa.StructArray.from_arrays([lengths, ids], ["lengths", "ids"])
 
 

@@ -15,6 +15,8 @@ FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a step is stored, the shuffle files that led up to it are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker keeps the memory of the largest batch that it has ever been sent.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
