@@ -30,11 +30,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def row_digest() -> Column:
-    """A 64-bit ``digest`` of all columns, which tells apart rows that share an id."""
-    return F.xxhash64(F.to_json(F.struct("*"))).alias("digest")
-
-
 def once(value: Column) -> Column:
     """The value, kept from being copied into later filters and so computed again."""
     return F.explode(F.array(value))

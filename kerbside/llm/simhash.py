@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.exact import int_div
 from kerbside.functions.names import column
-from kerbside.llm.frames import row_digest, store, text_of, whole_row
+from kerbside.llm.frames import store, text_of, whole_row
 from kerbside.operators.graph import connected_components
 from kerbside.operators.joins import lookup
 
@@ -80,13 +80,13 @@ def drop_near_duplicates(
 
     The least key stays, null last. Between rows that share it, a hash of the row decides.
     """
-    identity = F.struct(column(key).isNull().alias("last"), column(key).alias("key"), row_digest())
-    fingerprint = simhash(text_of(text), shingle_words).alias("fingerprint")
-    prints = docs.select(identity.alias("identity"), fingerprint)
-    first = F.min("identity").alias("identity")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+    rank = F.struct(column(key).isNull().alias("last"), column(key).alias("key"), digest)
+    prints = docs.select(rank, simhash(text_of(text), shingle_words)).toDF("rank", "fingerprint")
+    first = F.min("rank").alias("rank")
     leaders = _grouped(prints.groupBy("fingerprint").agg(first), radius).groupBy("group").agg(first)
-    rows = docs.select(identity.alias("identity"), whole_row()).dropDuplicates(["identity"])
-    return rows.join(leaders, "identity", "left_semi").select("row.*")
+    rows = docs.select(digest, whole_row()).dropDuplicates(["digest"])
+    return rows.join(leaders.select("rank.digest"), "digest", "left_semi").select("row.*")
 
 
 def close_links(fingerprints: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
