@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, repeats included: the token ids, their number, and digests of them and their text."""
+    """Per row, repeats included: the token ids, their number, and digests of ids and text."""
     return queries.token_digests(docs, with_ids=True)
 
 
