@@ -10,7 +10,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,16 +25,16 @@ from kerbside.functions.names import column
 from kerbside.llm.frames import store, text_of
 from kerbside.sources.frames import declared_frame
 
-# Places that no token spans: white space, and between a letter and a closing punctuation mark.
-# Case, accents and finer cuts are left to the tokenizer, whose Unicode tables aren't the JVM's.
-WORD_BREAK = r"[ \t-\r]+|(?=[.,;:!?])(?<=[a-zß-öø-ÿ])"
+# No token spans white space, or joins a lower-case letter to one of these marks after it. Case,
+# accents and finer cuts are left to the tokenizer, whose Unicode tables aren't the JVM's.
+_CLOSING_MARK = r"[.,;:!?](?<=[a-zß-öø-ÿ].)"
 
 # The blocks meet the word table in turns, so that only a part of that shuffle is on disk at once.
 _WAVES = 3
 # Where ``monotonically_increasing_id`` keeps the number of the task.
 _TASK_SHIFT = 33
 # Handling a row costs far more than looking up an id, so each row of the decoding join has several.
-_IDS_PER_ROW = 8
+_IDS_PER_ROW = 16
 _WORDS_PER_BLOCK = 6_000_000
 
 
@@ -69,7 +68,9 @@ class WordBpe:
         No special token is added, and nothing is truncated or padded. A null or blank text has no
         ids. The key is only carried along, so it may be null or repeat. Other columns are ignored.
         """
-        words = docs.select(column(key), F.split(text_of(text), WORD_BREAK)).toDF("key", "words")
+        one_line = F.replace(text_of(text), F.lit("\n"), F.lit(" "))
+        spaced = F.regexp_replace(one_line, _CLOSING_MARK, " $0")
+        words = docs.select(column(key), F.split(spaced, " ")).toDF("key", "words")
         key_type = words.schema["key"].dataType
         batch_schema = StructType().add("keys", ArrayType(key_type))
         batch_schema.add("word_counts", ArrayType(IntegerType())).add("positions", "binary")
