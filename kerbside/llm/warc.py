@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.functions.names import column
 from kerbside.llm.frames import FRUGAL_WRITES, store, text_of
-from kerbside.llm.warc_format import format_record, parse_records, sha1_base32
+from kerbside.llm.warc_format import EMPTY_MEMBER, format_record, parse_records, sha1_base32
 from kerbside.operators.joins import lookup
 from kerbside.session import preferring
 from kerbside.sources.files import Location
@@ -86,12 +86,20 @@ def write_archives(
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = (row.as_py() for row in batch.to_struct_array())
-            lines = [_as_line(_transaction(row, date, level)) for row in rows]
+            lines = [_as_line(_transaction(row, date, level)) for row in batch.to_pylist()]
             yield pa.record_batch([pa.array(lines, pa.binary())], ["line"])
 
+    original = F.when(F.col("original") != F.col("page"), F.col("original"))
+    transactions = lookup(rows, originals, ["content"], "left").select(
+        "payload",
+        "page.url",
+        "page.metadata",
+        F.concat("content", "page.metadata").alias("name"),
+        original["url"].alias("original_url"),
+        F.concat("content", original["metadata"]).alias("original_name"),
+    )
     # The text writer passes bytes through, and its commit protocol makes retried tasks harmless.
-    lines = lookup(rows, originals, ["content"], "left").mapInArrow(serialize, "line binary")
+    lines = transactions.mapInArrow(serialize, "line binary")
     with preferring(pages.sparkSession, FRUGAL_WRITES):
         lines.select(F.col("line").cast("string")).write.text(folder, "none", lineSep="\0")
     written = Location(pages.sparkSession, folder)
@@ -111,7 +119,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for name, content in (file for batch in batches for file in zip(*batch.columns)):
             try:
                 yield from _in_batches(_row(*record) for record in parse_records(content.as_py()))
-            except (ValueError, EOFError, OSError, zlib.error) as error:
+            except (ValueError, zlib.error) as error:
                 raise ValueError(f"Damaged archive {name}: {error}") from error
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -160,41 +168,43 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def _transaction(row: dict, date: str, level: int) -> bytes:
-    page, payload, original = row["page"], row["payload"], row["original"]
-
-    def record_id(kind: str, of: dict = page) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + row['content'] + of['metadata']).urn}>"
+    name, payload, uri = row["name"], row["payload"], _uri(row["url"])
+    capture_id = _record_id(name)
 
-    def record(kind: str, own_id: str, content_type: str, block: bytes, more: dict) -> bytes:
+    def record(kind: str, content_type: str, block: bytes, more: dict) -> bytes:
+        own_id = capture_id if kind in _CAPTURE_TYPES else _record_id(kind + name)
         fields = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date}
         fields |= {"WARC-Target-URI": uri, "Content-Type": content_type}
         return format_record(fields | more, block, level)
 
-    uri, capture_id = _uri(page), record_id("capture")
     host, target = _HOST_AND_TARGET.match(uri).groups("")
     request = f"GET /{target} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     response += b"Content-Length: %d\r\n\r\n" % len(payload)
     kind, about = "revisit", {"WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}"}
-    if original in (None, page):
+    if row["original_name"] is None:
         kind, response = "response", response + payload
     else:
         about |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": record_id("capture", original),
-            "WARC-Refers-To-Target-URI": _uri(original),
+            "WARC-Refers-To": _record_id(row["original_name"]),
+            "WARC-Refers-To-Target-URI": _uri(row["original_url"]),
             "WARC-Refers-To-Date": date,
         }
-    tie, metadata = {"WARC-Concurrent-To": capture_id}, page["metadata"].encode()
+    tie, metadata = {"WARC-Concurrent-To": capture_id}, row["metadata"].encode()
     return (
-        record("request", record_id("request"), "application/http; msgtype=request", request, tie)
-        + record(kind, capture_id, "application/http; msgtype=response", response, about)
-        + record("metadata", record_id("metadata"), "application/json", metadata, tie)
+        record("request", "application/http; msgtype=request", request, tie)
+        + record(kind, "application/http; msgtype=response", response, about)
+        + record("metadata", "application/json", metadata, tie)
     )
 
 
-def _uri(page: dict) -> str:
-    return quote(page["url"], _URI_MARKS) or "about:blank"
+def _record_id(name: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+
+
+def _uri(url: str) -> str:
+    return quote(url, _URI_MARKS) or "about:blank"
 
 
 def _as_line(members: bytes) -> bytes:
@@ -202,7 +212,7 @@ def _as_line(members: bytes) -> bytes:
 
     A member ends in the top byte of its length. If that isn't zero, an empty member is added.
     """
-    return (members if members[-1] == 0 else members + zlib.compress(b"", wbits=31))[:-1]
+    return (members if members[-1] == 0 else members + EMPTY_MEMBER)[:-1]
 
 
 def _row(fields: dict[str, list[str]], block: bytes) -> dict:

@@ -1,12 +1,17 @@
 """The bytes of WARC 1.1 records (ISO 28500)."""
 
 import base64
-import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator, Mapping
 
 _GZIP_MAGIC = b"\x1f\x8b"
+# Tells zlib to use the gzip framing and the largest window.
+_GZIP_BITS = 31
+_BYTES_FED = 8192
+
+EMPTY_MEMBER = zlib.compress(b"", wbits=_GZIP_BITS)
 
 
 def sha1_base32(data: bytes) -> str:
@@ -18,7 +23,7 @@ def format_record(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     """One record as a gzip member of its own, so that a reader can start at any record."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     header = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
-    return gzip.compress(header.encode() + block + b"\r\n\r\n", level, mtime=0)
+    return zlib.compress(header.encode() + block + b"\r\n\r\n", level, _GZIP_BITS)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]]:
@@ -26,9 +31,8 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]
 
     Records are inflated one at a time. Damage raises an error; nothing is skipped silently.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    is_gzipped = archive.startswith(_GZIP_MAGIC)
+    stream = io.BufferedReader(_Members(archive)) if is_gzipped else io.BytesIO(archive)
     for version in filter(bytes.strip, stream):
         if not version.startswith(b"WARC/"):
             raise ValueError(f"Expected a record, but found {version[:40]!r}")
@@ -44,3 +48,26 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]
         if length < 0 or len(block := stream.read(length)) < length:
             raise ValueError("A record is cut short")
         yield fields, block
+
+
+class _Members(io.RawIOBase):
+    """Inflates a run of gzip members. ``gzip`` spends more on a small one's frame than its data."""
+
+    def __init__(self, data: bytes):
+        self._rest, self._member = memoryview(data), None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while self._rest and not data:
+            member, fed = self._member or zlib.decompressobj(_GZIP_BITS), self._rest[:_BYTES_FED]
+            data = member.decompress(fed, len(buffer))
+            left_over = member.unused_data if member.eof else member.unconsumed_tail
+            self._rest = self._rest[len(fed) - len(left_over) :]
+            self._member = None if member.eof else member
+        if self._member and not data:
+            raise ValueError("A gzip member is cut short")
+        buffer[: len(data)] = data
+        return len(data)
