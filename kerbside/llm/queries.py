@@ -85,11 +85,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             stored["payload_digest"].alias("payload_digest"),
             "capture.record_type",
             "capture.record_id",
-            F.col("original.record_id").alias("original_id"),
+            stored["record_id"].alias("stored_in"),
         )
     )
-    responses = pages.select("record_id", "page_id").toDF("original_id", "refers_to").distinct()
-    return lookup(pages, responses, ["original_id"], "left").drop("record_id", "original_id")
+    owners = pages.select("record_id", "page_id").toDF("stored_in", "refers_to").distinct()
+    return (
+        lookup(pages, owners, ["stored_in"])
+        .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("refers_to")))
+        .drop("record_id", "stored_in")
+    )
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,10 +161,13 @@ def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.min(record).alias("original"))
     )
-    rows = captures.select(capture_id, "refers_to", record.alias("capture"))
+    # A capture that refers to nothing looks up itself, so that the nulls don't meet in one task.
+    sought = F.coalesce("refers_to", "record_id").alias("refers_to")
+    rows = captures.select(capture_id, sought, record.alias("capture"))
     rows = lookup(lookup(rows, together, ["capture_id"], "left"), originals, ["refers_to"], "left")
     lists = [F.coalesce(F.sort_array(name), F.array()).alias(name) for name in together.columns[1:]]
-    return rows.select("capture", *lists, "original")
+    original = F.when(F.isnotnull("capture.refers_to"), F.col("original"))
+    return rows.select("capture", *lists, original.alias("original"))
 
 
 def _transaction(row: dict, date: str, level: int) -> bytes:
