@@ -21,7 +21,7 @@ from kerbside.sources.scratch import materialize
 _CELL = ["tile", "slot"]
 
 # Entering a drop-off in one more cell costs about as much as trying it on this many requests.
-_REQUESTS_PER_CELL = 20
+_REQUESTS_PER_CELL = 50
 
 
 def nearby_supply(
@@ -64,8 +64,10 @@ def requests_and_offers(
         .withColumn("slot", F.explode(slots_between("first", shifted("last", window), width)))
         .withColumn("from_centre", distance_km("centre", "dest") * 1000)
     )
+    # Where no tile fits in the circle, the constant lets the planner drop all that follows from it.
     is_sure = (
-        ~F.col("before_own_request")
+        F.lit(tiling.half_diagonal <= metres)
+        & ~F.col("before_own_request")
         & (F.col("from_centre") + tiling.half_diagonal <= metres)
         & (F.unix_micros("first") <= F.col("slot") * width)
         & (F.unix_micros("last") + window >= (F.col("slot") + 1) * width)
