@@ -123,9 +123,9 @@ class WordBpe:
         tokenizer's file. It is broadcast, so a row's tokens stay together and need no shuffle.
         """
         vocabulary = _load(self.definition).get_vocab()
-        pieces = declared_frame(
-            encoded.sparkSession, id=list(vocabulary.values()), piece=list(vocabulary)
-        )
+        listed = {"id": list(vocabulary.values()), "piece": list(vocabulary)}
+        # Stored, or the plan would hold a copy of the rows for every join.
+        pieces = store(declared_frame(encoded.sparkSession, **listed).coalesce(1))
         slots = [(f"id{slot}", f"piece{slot}") for slot in range(_IDS_PER_ROW)]
         others = encoded.drop(ids, into).columns
 
