@@ -1,7 +1,7 @@
 """What the silver and gold tables and their columns mean, for people who browse a catalog."""
 
 TABLES = {
-    "ride_events": "Every valid step of every ride, filed by the day on which it happened.",
+    "ride_events": "A row per stored step of a ride, repeats included, filed by its UTC date.",
     "completed_rides": "A row per completion that has a driver and a fare; the basis of revenue.",
     "cancelled_rides": "A row per cancellation, whether or not a driver had been found.",
     "driver_summary": "A row per driver with completions: rides, revenue, mean fare and rating.",

@@ -15,6 +15,10 @@ from kerbside.sources.files import Location
 from kerbside.sources.frames import DELTA, replace_table
 from kerbside.sources.scratch import OwnFolder
 
+Definitions = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+_BUILDS = "_builds"
+
 _FROM_SILVER = {
     "completed_rides": tables.completed_rides,
     "cancelled_rides": tables.cancelled_rides,
@@ -41,22 +45,33 @@ def define_gold(events: DataFrame) -> dict[str, DataFrame]:
     return gold | {name: build(gold["completed_rides"]) for name, build in _FROM_COMPLETED.items()}
 
 
+def source_tables(silver_name: str) -> dict[str, str]:
+    """For each gold table, the table that it is built from."""
+    from_silver = dict.fromkeys(_FROM_SILVER, silver_name)
+    return from_silver | dict.fromkeys(_FROM_COMPLETED, "completed_rides")
+
+
 def refresh_gold(
-    events: DataFrame, root: str, file_format: str = "parquet"
+    events: DataFrame,
+    root: str,
+    file_format: str = "parquet",
+    definitions: Definitions | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the six tables under ``root``, register them as views, and return them by name.
 
     All six are built aside before any is touched, so a failed refresh leaves the previous ones.
     Replaced tables are kept under ``_builds``, to go back to or to expire. Delta Lake keeps
     versions itself, so its tables are written in place.
+
+    ``definitions`` builds the tables that it names in another way, each from its usual source.
     """
     spark, folder = events.sparkSession, Location(events.sparkSession, root)
     if file_format == DELTA:
-        gold = _build(events, folder, file_format)
+        gold = _build(events, folder, file_format, definitions or {})
     else:
-        build = OwnFolder(folder / "_builds", prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
+        build = OwnFolder(folder / _BUILDS, prefix=f"{datetime.now(UTC):%Y%m%dT%H%M%S}-")
         try:
-            built = _build(events, build.location / "new", file_format)
+            built = _build(events, build.location / "new", file_format, definitions or {})
         except Exception:
             build.discard()
             raise
@@ -96,6 +111,23 @@ def open_gold(spark: SparkSession, root: str, file_format: str = "parquet") -> d
     return {name: spark.read.format(file_format).load((folder / name).path) for name in names}
 
 
+def attach_gold(spark: SparkSession, root: str, file_format: str = "parquet") -> list[str]:
+    """Let a session that shares no catalog query the tables under ``root`` by name; list these.
+
+    Attach them again after a refresh, which replaces their files.
+    """
+    gold = open_gold(spark, root, file_format)
+    for name, table in gold.items():
+        table.createOrReplaceTempView(name)
+    return list(gold)
+
+
+def kept_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders of a table's replaced versions, and of those built but never moved in."""
+    builds = Location(spark, root) / _BUILDS
+    return [(builds / folder).path for folder in builds.find(f"*/*/{name}")]
+
+
 def coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its ``row_count`` and the number of source rows that these account for."""
     counts = [
@@ -109,16 +141,19 @@ def coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _build(events: DataFrame, folder: Location, file_format: str) -> dict[str, DataFrame]:
+def _build(
+    events: DataFrame, folder: Location, file_format: str, definitions: Definitions
+) -> dict[str, DataFrame]:
     """The driver tables are built from the stored revenue fact, a fraction of silver's size."""
     spark, stored = events.sparkSession, {}
 
     def store(name: str, build: Callable[[DataFrame], DataFrame], source: DataFrame) -> None:
-        stored[name] = replace_table(build(source), (folder / name).path, file_format)
+        rows = definitions.get(name, build)(source)
+        stored[name] = replace_table(rows, (folder / name).path, file_format)
         if name == "completed_rides":
             store_all(_FROM_COMPLETED, stored[name])
 
-    def store_all(builders: Mapping[str, Callable], source: DataFrame) -> None:
+    def store_all(builders: Definitions, source: DataFrame) -> None:
         run_together(spark, [partial(store, *builder, source) for builder in builders.items()])
 
     with preferring(spark, WRITE_SETTINGS):

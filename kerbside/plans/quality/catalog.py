@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.profiling import HIGH_NULL_PCT, inventory, profile
 from kerbside.plans.gold import descriptions
-from kerbside.plans.gold.refresh import open_gold
+from kerbside.plans.gold.refresh import open_gold, source_tables
 
 SILVER_NAME = "ride_events"
 
@@ -87,6 +87,27 @@ def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     )
 
 
+def data_dictionary(catalog_path: str, outcomes: DataFrame) -> DataFrame:
+    """Per column of the saved entries: what it means, where it comes from, and its guarantees.
+
+    ``outcomes`` are those of ``run_checks``. ``checks`` names a column's rules and ``checks_hold``
+    says whether all of them passed; both are null for a column without rules.
+    """
+    entries = outcomes.sparkSession.read.schema(_ENTRY_SCHEMA).json(catalog_path)
+    described = entries.withColumn("column", F.explode("columns")).select(
+        "table_name",
+        "column.column_name",
+        F.col("description").alias("table_description"),
+        F.col("column.description").alias("column_description"),
+        _as_map(source_tables(SILVER_NAME))[F.col("table_name")].alias("source_table"),
+    )
+    guarantees = outcomes.groupBy("table_name", "column_name").agg(
+        F.array_join(F.sort_array(F.collect_set("rule_kind")), ",").alias("checks"),
+        F.bool_and("passed").alias("checks_hold"),
+    )
+    return described.join(guarantees, ["table_name", "column_name"], "left")
+
+
 def _by_table(parts: Mapping[str, DataFrame]) -> DataFrame:
     named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in parts.items()]
     return reduce(DataFrame.unionByName, named)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import profiling
 from kerbside.operators.checks import null_cells
+from kerbside.operators.overlap import column_overlaps
 from kerbside.plans.gold.refresh import define_gold, open_gold, refresh_gold
 from kerbside.plans.layers.bronze import unwrap
-from kerbside.plans.quality import alerts, anomalies, catalog, checks, ingestion
+from kerbside.plans.quality import alerts, anomalies, catalog, checks, drift, ingestion
 from kerbside.schemas import ARRIVAL_ORDER, REQUIRED_FIELDS
 from kerbside.sources.dataset import Dataset
 from kerbside.sources.dated import with_date_parts
@@ -86,10 +87,27 @@ def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold, save a catalog entry for silver and each gold table, and return the catalog."""
-    root, silver = scratch_folder(spark, "catalog"), _silver(spark, data_dir)
-    refresh_gold(silver, f"{root}/gold")
-    catalog.refresh_catalog(silver, f"{root}/gold", f"{root}/catalog")
-    return catalog.read_catalog(spark, f"{root}/catalog")
+    path, _ = _catalogued(spark, data_dir)
+    return catalog.read_catalog(spark, path)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each silver and gold column means, what it is built from, and if its checks hold."""
+    path, gold = _catalogued(spark, data_dir)
+    return catalog.data_dictionary(path, checks.run_checks(gold))
+
+
+def column_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text columns of silver, the outbox and gold that share values, and what a join loses."""
+    data = Dataset(spark, data_dir)
+    inputs = {name: data.discover(name) for name in ("ride_events", "ride_outbox")}
+    return column_overlaps(inputs | define_gold(data.events()))
+
+
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's incoming fares, ratings and positions lie from those of the history."""
+    data = Dataset(spark, data_dir)
+    return drift.drift_alerts(unwrap(data.messages()), data.events())
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +168,13 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.fare_outliers(Dataset(spark, data_dir).events())
 
 
+def _catalogued(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
+    """Store gold and save the catalog. Return the catalog's folder and the gold tables."""
+    root, silver = scratch_folder(spark, "catalog"), _silver(spark, data_dir)
+    gold = refresh_gold(silver, f"{root}/gold")
+    catalog.refresh_catalog(silver, f"{root}/gold", f"{root}/catalog")
+    return f"{root}/catalog", gold
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_date_parts(Dataset(spark, data_dir).discover("ride_events"), "event_time")

@@ -48,5 +48,5 @@ def test_slicing_every_key_changes_no_result(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_other_queries_take_empty_tables(spark, empty_dir, name):
-    fixed_sizes = {"approx_column_quantiles": 42, "demand_forecast": 168}
+    fixed_sizes = {"approx_column_quantiles": 42, "data_dictionary": 57, "demand_forecast": 168}
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
