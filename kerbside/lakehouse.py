@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.plans.gold.refresh import refresh_gold
 from kerbside.plans.layers.silver import extent_by_date
 from kerbside.plans.quality.checks import run_checks
-from kerbside.sources.dated import DatedTable, bronze_table, silver_table
+from kerbside.sources.dated import DatedTable, bronze_table, quarantine_table, silver_table
 from kerbside.sources.frames import replace_table
 from kerbside.streaming.ingest import start_bronze, start_silver
 from kerbside.streaming.runner import Live, Run
@@ -17,7 +17,7 @@ from kerbside.streaming.runner import Live, Run
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The folders ``bronze``, ``silver``, ``gold``, ``check_results`` and ``checkpoints``."""
+    """A folder for each layer, and ``quarantine``, ``check_results`` and ``checkpoints``."""
 
     spark: SparkSession
     root: str
@@ -33,6 +33,16 @@ class Lakehouse:
         """The clean events."""
         return silver_table(self.spark, f"{self.root}/silver", self.file_format)
 
+    @property
+    def quarantine(self) -> DatedTable:
+        """The rejected messages, if they are kept."""
+        return quarantine_table(self.spark, f"{self.root}/quarantine", self.file_format)
+
+    @property
+    def gold_root(self) -> str:
+        """The folder of the gold tables."""
+        return f"{self.root}/gold"
+
     def start_bronze(self, messages: DataFrame, every: str | None = None) -> Live:
         """Start the stream from the topic into bronze."""
         return start_bronze(messages, self.bronze, Run(f"{self.root}/checkpoints/bronze", every))
@@ -62,5 +72,5 @@ class Lakehouse:
 
         A failed check is reported, not raised: the tables are still the best there is.
         """
-        gold = refresh_gold(self.silver.read(), f"{self.root}/gold", self.file_format)
+        gold = refresh_gold(self.silver.read(), self.gold_root, self.file_format)
         return gold, replace_table(run_checks(gold), f"{self.root}/check_results", self.file_format)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import filed_on
-from kerbside.plans.maintenance import repairs
+from kerbside.plans.layers.silver import quarantine
+from kerbside.plans.maintenance import repairs, salvage
 from kerbside.plans.maintenance.changes import UNCHANGED
 from kerbside.schemas import EVENT_KEY
 from kerbside.sources.dataset import Dataset
-from kerbside.sources.dated import DatedTable, bronze_table, dates_in
+from kerbside.sources.dated import DatedTable, bronze_table, dates_in, quarantine_table
 from kerbside.sources.scratch import scratch_folder
 
 
@@ -49,6 +50,16 @@ def destination_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reread bronze's rejected messages tolerantly, merge them into silver, and report on each."""
+    data = Dataset(spark, data_dir)
+    silver = data.as_silver(distinct=True)
+    repairs.merge_bronze(silver, data.payloads())
+    rejected = quarantine_table(spark, scratch_folder(spark, "quarantine"))
+    quarantine(data.payloads(), rejected)
+    return salvage.repair_quarantine(rejected, silver)
+
+
 def _annotated(table: DatedTable, marks: DataFrame, name: str, default: object) -> DataFrame:
     """All of a table with a column from ``marks``. Only the dates that have marks are joined."""
     rows, is_marked = table.read(), filed_on(dates_in(marks, table.time_column))

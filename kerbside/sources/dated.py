@@ -31,7 +31,7 @@ from kerbside.functions.clock import (
 from kerbside.schemas import DATE_PARTS
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
-from kerbside.sources.frames import DELTA, empty_frame, stream_files
+from kerbside.sources.frames import DELTA, empty_frame, replace_table, stream_files
 from kerbside.sources.scratch import OwnFolder, cached, materialize
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -177,6 +177,19 @@ class DatedTable:
         self._apply_staged(staging.location, layout)
         staging.discard(marker=_READY)
 
+    def rewrite(self, dates: Collection[dt.date], rows: DataFrame) -> None:
+        """Like ``replace_dates``, where some of the ``dates`` may be left without any row."""
+        emptied = set(dates) - set(dates_in(rows, self.time_column))
+        self.replace_dates(rows)
+        folders, nothing = self._folders(), empty_frame(self.spark, self.schema)
+        for date in emptied & folders.keys():
+            replace_table(nothing, folders[date], self.file_format)
+
+    def leftovers(self) -> list[str]:
+        """The folders in which interrupted rewrites staged rows. After ``recover`` they can go."""
+        staging = self.location / _STAGING
+        return [(staging / name).path for name in staging.find()]
+
     def require_empty(self) -> None:
         """Raise an error if anything is stored here, which a rebuild would double or destroy."""
         if self.location.find() or self.location.is_file():
@@ -272,6 +285,11 @@ class DeltaDatedTable(DatedTable):
     def replace_dates(self, rows: DataFrame, layout: Layout = gather_by_date) -> None:
         self._write(layout(self.dated(rows)), "overwrite")
 
+    def rewrite(self, dates: Collection[dt.date], rows: DataFrame) -> None:
+        chosen = (f"(year = {d.year} AND month = {d.month} AND day = {d.day})" for d in dates)
+        writer = self.dated(rows).write.option("replaceWhere", " OR ".join(chosen) or "false")
+        writer.save(self.path, DELTA, "overwrite")
+
     def _is_created(self) -> bool:
         return (self.location / "_delta_log").exists()
 
