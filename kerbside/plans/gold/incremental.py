@@ -49,17 +49,19 @@ class DriverSummary:
     version, so subtotals left by an interrupted run are replaced by the next.
     """
 
+    event_schema = EVENT_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str, name: str = "driver_summary"):
-        days = _driver_days(empty_frame(spark, EVENT_SCHEMA))
-        schema = tables.driver_summary_from_days(days).schema
+        days = self._subtotals(empty_frame(spark, self.event_schema))
+        schema = self._totals(days).schema
         self.table = KeyedTable(spark, f"{root}/{name}", schema, ["driver_id"])
         self.days = KeyedTable(spark, f"{root}/{name}/days", days.schema, _DRIVER_DAY)
 
     def rebuild(self, history: DataFrame) -> None:
         """Compute every driver."""
         version = self.table.next_version()
-        self.days.replace(version, _driver_days(history))
-        self.table.replace(version, tables.driver_summary_from_days(self.days.read()))
+        self.days.replace(version, self._subtotals(history))
+        self.table.replace(version, self._totals(self.days.read()))
 
     def update(self, history: DataFrame, changes: DataFrame) -> None:
         """Upsert the drivers whose subtotals change, and delete those left without a ride."""
@@ -71,14 +73,20 @@ class DriverSummary:
             return
         version = self.table.next_version()
         stored = self.days.read(before=version, within=filed_on(dates))
-        differing = materialize(_differences(_driver_days(events), stored))
+        differing = materialize(_differences(self._subtotals(events), stored))
         self.days.merge(version, differing, deleted=F.col("fare_count").isNull())
 
         drivers = differing.select("driver_id").distinct()
         their_days = self.days.read().join(drivers, "driver_id", "left_semi")
-        rows = drivers.join(tables.driver_summary_from_days(their_days), "driver_id", "left")
+        rows = drivers.join(self._totals(their_days), "driver_id", "left")
         self.table.merge(version, rows, deleted=F.col("ride_count").isNull())
 
+    def _subtotals(self, events: DataFrame) -> DataFrame:
+        return tables.driver_days(tables.completed_rides(events))
+
+    def _totals(self, days: DataFrame) -> DataFrame:
+        return tables.driver_summary_from_days(days)
+
 
 def rebuild_summaries(root: str, history: DataFrame) -> None:
     """Compute both tables in full, which also takes in the events that streams have added."""
@@ -105,10 +113,6 @@ def _changed_dates(history: DataFrame, changes: DataFrame) -> tuple[list[dt.date
     return dates, with_changes(history.where(filed_on(dates)), changes)
 
 
-def _driver_days(events: DataFrame) -> DataFrame:
-    return tables.driver_days(tables.completed_rides(events))
-
-
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh subtotals that differ from the stored ones; all null for a day that is gone."""
     figures = F.struct(*fresh.drop(*_DRIVER_DAY).columns)

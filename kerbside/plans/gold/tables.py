@@ -14,8 +14,8 @@ from kerbside.operators.dedup import all_present
 from kerbside.schemas import DATE_PARTS, ROUTE_FIELDS
 
 
-def completed_rides(events: DataFrame) -> DataFrame:
-    """The revenue fact: every completion that has a driver and a fare."""
+def completed_rides(events: DataFrame, *more: Column) -> DataFrame:
+    """The revenue fact: every completion with a driver and a fare, and any ``more`` columns."""
     billable = has_status("completed") & all_present(["ride_id", "driver_id", "fare"])
     return events.where(billable).select(
         "ride_id",
@@ -26,6 +26,7 @@ def completed_rides(events: DataFrame) -> DataFrame:
         "rating",
         *ROUTE_FIELDS,
         *date_parts(utc_date("event_time"), "bigint"),
+        *more,
     )
 
 
@@ -48,16 +49,16 @@ def driver_summary(completed: DataFrame) -> DataFrame:
     return completed.groupBy("driver_id").agg(rides, *_driver_figures(from_subtotals=False))
 
 
-def driver_days(completed: DataFrame) -> DataFrame:
+def driver_days(completed: DataFrame, *aggregates: Column) -> DataFrame:
     """Exact subtotals per driver and day, from which the dimension can be put together."""
     by_day = completed.groupBy("driver_id", *DATE_PARTS)
-    return by_day.agg(*subtotals("fare"), *subtotals("rating"))
+    return by_day.agg(*subtotals("fare"), *subtotals("rating"), *aggregates)
 
 
-def driver_summary_from_days(days: DataFrame) -> DataFrame:
+def driver_summary_from_days(days: DataFrame, *aggregates: Column) -> DataFrame:
     """The same as ``driver_summary``, computed from ``driver_days``."""
     rides = F.sum("fare_count").alias("ride_count")
-    return days.groupBy("driver_id").agg(rides, *_driver_figures(from_subtotals=True))
+    return days.groupBy("driver_id").agg(rides, *_driver_figures(from_subtotals=True), *aggregates)
 
 
 def _driver_figures(from_subtotals: bool) -> list[Column]:

@@ -41,14 +41,18 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
     return _first_messages(bronze).select(*EVENT_FIELDS)
 
 
+def first_arrivals(bronze: DataFrame) -> DataFrame:
+    """Like ``first_deliveries``, with the time and position of that message as ``arrival``."""
+    return _first_messages(bronze).select(*EVENT_FIELDS, F.struct(*ARRIVAL_ORDER).alias("arrival"))
+
+
 def file_first_deliveries(bronze: DataFrame, silver: DatedTable) -> None:
     """Store each event as its earliest message told it, in whatever order the batches come.
 
     The files note each event's message in an extra column, ``arrival``, and an earlier message
     replaces the event. Maintenance jobs don't write that column, so what they store is final.
     """
-    arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
-    events = _first_messages(bronze).select(*EVENT_FIELDS, arrival)
+    events = first_arrivals(bronze)
     replace(silver, schema=events.schema.toNullable()).insert_missing(events, "arrival")
 
 

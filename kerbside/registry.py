@@ -19,7 +19,7 @@ from kerbside.plans.analytics import (
 from kerbside.plans.gold import tables
 from kerbside.plans.models import demand, ratings, routes
 from kerbside.plans.quality import alerts, anomalies, checks, ingestion
-from kerbside.streaming import monitors, rides, sessions
+from kerbside.streaming import earnings, monitors, rides, sessions
 
 # Functions of the silver events.
 REPORTS = {
@@ -80,6 +80,7 @@ PREDICTIONS = {
 TOPIC_VIEWS = {
     "topic_health": monitors.start_topic_health,
     "window_demand": monitors.start_window_demand,
+    "driver_earnings": earnings.start_driver_earnings,
 }
 EVENT_VIEWS = {
     "cancellation_alerts": monitors.start_cancellation_alerts,

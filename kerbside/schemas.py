@@ -63,6 +63,11 @@ MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 # Total order of messages; it settles which delivery of an event counts as the first.
 ARRIVAL_ORDER = ["msg_time", *MESSAGE_KEY]
 
+# An event with the message that brought it.
+ARRIVED_EVENT_SCHEMA = StructType(
+    EVENT_SCHEMA.fields + _fields(arrival=StructType([BRONZE_SCHEMA[n] for n in ARRIVAL_ORDER]))
+)
+
 QUARANTINE_SCHEMA = StructType(
     [BRONZE_SCHEMA[name] for name in (*MESSAGE_KEY, "msg_time", "payload")]
     + _fields(reason=StringType())
