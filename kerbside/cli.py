@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import registry
 from kerbside.lakehouse import Lakehouse
+from kerbside.operators.overlap import column_overlaps
 from kerbside.operators.profiling import profile
 from kerbside.plans.analytics import activity
 from kerbside.plans.gold import incremental, refresh
 from kerbside.plans.layers import publish, silver
-from kerbside.plans.maintenance import changes, compaction, repairs
-from kerbside.plans.quality import catalog, checks, ingestion
+from kerbside.plans.maintenance import changes, compaction, erasure, repairs, salvage
+from kerbside.plans.quality import catalog, checks, drift, ingestion
 from kerbside.schemas import TOPIC_NAME
 from kerbside.session import build_session
 from kerbside.sources.dated import DatedTable, bronze_table, quarantine_table, silver_table
@@ -111,12 +112,20 @@ class Job:
         """The input table."""
         return self.spark.read.format(self.args.input_format).load(self.args.input)
 
-    def rows_of(self, table: DatedTable) -> DataFrame:
+    def gold(self) -> dict[str, DataFrame]:
+        """The gold tables, all six of which must exist."""
+        gold = refresh.open_gold(self.spark, self.args.gold, self.args.format)
+        missing = sorted(checks.GOLD_CHECKS.keys() - gold.keys())
+        if missing:
+            raise FileNotFoundError(f"{self.args.gold} lacks the tables {', '.join(missing)}")
+        return gold
+
+    def rows_of(self, table: DatedTable, all_dates: bool = False) -> DataFrame:
         """The chosen dates of a table. A mistyped path is an error, not an empty table."""
         if not table.location.exists():
             raise FileNotFoundError(f"There is no table at {table.path}")
         dates = getattr(self.args, "dates", None)
-        return table.read_range(*dates) if dates else table.read()
+        return table.read_range(*dates) if dates and not all_dates else table.read()
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to the output folder if there is one, or else show it."""
@@ -217,11 +226,7 @@ def _gold(job: Job) -> None:
 @_command("check", "gold output")
 def _check(job: Job) -> int:
     """Run the checks declared on gold; exit with 1 if any fails."""
-    gold = refresh.open_gold(job.spark, job.args.gold, job.args.format)
-    missing = sorted(checks.GOLD_CHECKS.keys() - gold.keys())
-    if missing:
-        raise FileNotFoundError(f"{job.args.gold} lacks the tables {', '.join(missing)}")
-    return job.judge(checks.run_checks(gold), "not passed")
+    return job.judge(checks.run_checks(job.gold()), "not passed")
 
 
 @_command("rules", "silver input input-format dates output")
@@ -238,6 +243,25 @@ def _catalog(job: Job) -> None:
     catalog.refresh_catalog(events, job.args.gold, job.args.catalog, job.args.format)
 
 
+@_command("dictionary", "gold catalog output")
+def _dictionary(job: Job) -> None:
+    """Say what every catalogued column means, where it comes from, and whether its checks hold."""
+    job.deliver(catalog.data_dictionary(job.args.catalog, checks.run_checks(job.gold())))
+
+
+@_command("overlap", "silver gold output")
+def _overlap(job: Job) -> None:
+    """Find the text columns of silver and gold that share values, and what their joins lose."""
+    job.deliver(column_overlaps({catalog.SILVER_NAME: job.rows_of(job.silver)} | job.gold()))
+
+
+@_command("drift", "bronze silver dates output")
+def _drift(job: Job) -> int:
+    """Compare the numbers that landed each day with all of silver; exit with 1 on an alert."""
+    history = job.rows_of(job.silver, all_dates=True)
+    return job.judge(drift.drift_alerts(job.rows_of(job.bronze), history), "alert")
+
+
 @_command("profile", "input input-format output")
 def _profile(job: Job) -> None:
     """Describe every column of any table."""
@@ -270,6 +294,21 @@ def _quarantine(job: Job) -> None:
     silver.quarantine(job.rows_of(job.bronze), table)
 
 
+@_command("salvage", "table silver output")
+def _salvage(job: Job) -> None:
+    """Reread quarantined messages tolerantly, and insert the events that silver lacks."""
+    table = quarantine_table(job.spark, job.args.table, job.args.format)
+    job.deliver(salvage.repair_quarantine(table, job.silver))
+
+
+@_command("erase", "root input input-format output")
+def _erase(job: Job) -> None:
+    """Erase every passenger_id of the input from all layers under one root."""
+    if not job.lakehouse.silver.location.exists():
+        raise FileNotFoundError(f"There is no silver table under {job.args.root}")
+    job.deliver(erasure.erase_passengers(job.lakehouse, job.input()))
+
+
 @_command("catch-up", "topic topic-name bronze option")
 def _catch_up(job: Job) -> None:
     """Land the messages of the topic that bronze lacks."""
