@@ -33,6 +33,9 @@ _CREATIVE_COMMONS_WORDINGS = [
     "This work is licensed under a Creative Commons {name} 4.0 International License.",
 ]
 
+# Right above a license, these words close its copyright line and don't make the work proprietary.
+_RESERVED = "All rights reserved."
+
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -100,21 +103,25 @@ TEMPLATES = {
         "Licensed under the MIT License.",
         _MIT_GRANT,
         _MIT_GRANT + _MIT_TERMS,
+        _RESERVED + _MIT_GRANT + _MIT_TERMS,
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         _APACHE_HEADER,
         _APACHE_HEADER + _APACHE_DISCLAIMER,
+        _RESERVED + _APACHE_HEADER + _APACHE_DISCLAIMER,
     ],
     "BSD-2-Clause": [
         "Licensed under the BSD 2-Clause License.",
         _BSD_CONDITIONS,
         _BSD_CONDITIONS + _BSD_DISCLAIMER,
+        _RESERVED + _BSD_CONDITIONS + _BSD_DISCLAIMER,
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         _BSD_CONDITIONS + _BSD_THIRD_CONDITION,
         _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER,
+        _RESERVED + _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER,
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
@@ -128,7 +135,7 @@ TEMPLATES = {
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["This work is marked with CC0 1.0 Universal."],
-    "LicenseRef-Proprietary": ["All rights reserved."],
+    "LicenseRef-Proprietary": [_RESERVED],
     **{
         spdx: [wording.format(name=name, version=version) for wording in _GNU_WORDINGS]
         for spdx, (name, version) in _GNU_NAMES.items()

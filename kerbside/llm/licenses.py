@@ -1,16 +1,16 @@
 """Finding license texts and notices, by the Dice coefficient of word bigrams.
 
-A notice is usually one line or one paragraph of a much longer text, so the *passages* that are
-compared with the templates are every line, every paragraph and the whole text.
+A license may fill any part of a much longer text, so the *passages* that are compared with the
+templates are all runs of consecutive lines, from a single line to the whole text.
 
-Two sets can reach a coefficient ``t`` only if their sizes lie within a factor of ``(2 - t) / t``.
-Each template is therefore listed under the size bands that it can match, and a passage meets only
-those of its own band. Texts are never shuffled; only matches are.
+Two sets can reach a coefficient ``t`` only if their sizes lie within a factor of ``(2 - t) / t``,
+and the lower bound holds for what they share too. So a text is searched only for the templates of
+which it holds that much, and a run ends when it outgrows them. Only matches are shuffled, no texts.
 """
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,14 @@ from kerbside.operators.joins import lookup
 
 THRESHOLD = 0.8
 
-_BAND_RATIO = 1.1
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_BAND_RATIO = 2
+_MOST_BIGRAMS = 2**31
 _WORD = r"[\p{L}\p{N}]+"
 
+# A match weighs its size times its score above this. From one half up, unrelated words only ever
+# make a match lighter, so none gains by reaching into the text around it.
+_WEIGHTLESS_SCORE = 2 / 3
+
 # Who holds the copyright, and since when, differs between copies of one license.
 _HOLDER = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright|c\)|(?<=© ))[ (c)©]*+\d{4}.*?(?=all rights|$)"
 
@@ -40,19 +44,22 @@ def scan_licenses(
     """One row per input row: its ``key``, best ``license`` and ``score``, and all ``licenses``.
 
     ``templates`` gives each license's wordings. Each passage counts for the license that it
-    resembles most, if the score reaches the threshold; ties go to the first by name. Without a
-    match, as for a null or empty text, the license is null, the score 0 and the list empty. Keys
-    may be null or repeat, and other columns are ignored.
+    resembles most, if the score reaches the threshold; ties go to the first by name. Licenses quote
+    and extend each other, so a line belongs to one match only, and long, close matches go first.
+    Without a match, as for a null or empty text, the license is null, the score 0 and the list
+    empty. Keys may be null or repeat, and other columns are ignored.
     """
     texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
-    best = F.min(F.struct((-F.col("score")).alias("shortfall"), "license")).alias("best")
+    lightness, shortfall = (-F.col("weight")).alias("lightness"), -F.col("score")
+    span = (F.col("last") - F.col("first")).alias("span")
+    match = F.struct(lightness, span, "first", "last", shortfall.alias("shortfall"), "license")
+    best = F.array_min(F.arrays_zip("kept.shortfall", "kept.license")).alias("best")
     found = (
         matching_passages(texts, templates, threshold)
-        .groupBy("key", "digest", "passage")
-        .agg(best)
         .groupBy("key", "digest")
-        .agg(F.min("best").alias("best"), F.collect_set("best.license").alias("licenses"))
+        .agg(_disjoint(F.sort_array(F.collect_set(match))).alias("kept"))
+        .select("key", "digest", best, F.array_distinct("kept.license").alias("licenses"))
     )
     return lookup(texts.drop("text"), found, ["key", "digest"], "left").select(
         F.col("key").alias(key),
@@ -65,30 +72,100 @@ def scan_licenses(
 def matching_passages(
     texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float
 ) -> DataFrame:
-    """Add ``passage`` (a number), ``license`` and ``score`` for each match in a row's ``text``."""
+    """Replace ``text`` with each match's lines, ``license``, ``score`` and ``weight``.
+
+    ``first`` and ``last`` number the lines that hold words. A match that merely pads a heavier one
+    may be left out.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    lines, paragraphs = F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK)
-    pieces = F.array_distinct(F.concat(F.array("text"), paragraphs, lines))
     others = texts.drop("text").columns
-    passages = texts.withColumn("text", once(_normalised(F.col("text")))).select(
-        *others, F.posexplode(pieces).alias("passage", "text")
-    )
-    size = F.size("bigrams")
-    banded = _with_bigrams(passages).withColumn("band", _band(size))
+    whole = _with_bigrams(texts.withColumn("text", once(_normalised(F.col("text")))))
+    banded = whole.withColumn("band", _band(F.size("bigrams")))
 
     # The templates came from this process's memory, so their size is known to be modest.
     candidates = F.broadcast(_template_bands(texts.sparkSession, templates, threshold))
-    dice = 2 * F.size(F.array_intersect("bigrams", "wording")) / (size + F.size("wording"))
-    score = F.when(size.between(F.col("smallest"), F.col("largest")), dice).alias("score")
-    scored = banded.join(candidates, "band").select(*others, "passage", "license", score)
-    return scored.where(F.col("score") >= threshold)
+    held = F.when(F.size("bigrams") >= F.col("smallest"), F.size(_shared(F.col("bigrams"))))
+    runs = F.flatten(F.transform("lines", lambda _, first: _matches_from(first, threshold)))
+    return (
+        banded.join(candidates, "band")
+        .where(held >= F.col("smallest"))
+        .withColumn("lines", once(_bigrams_by_line(F.col("text"))))
+        .select(*others, "license", F.inline(runs))
+    )
+
+
+def _matches_from(first: Column, threshold: float) -> Column:
+    """The runs of ``lines`` from this one on that match the ``wording``."""
+
+    def run(length: Column) -> Column:
+        opening = F.get("lines", first)
+        inner = F.slice(opening, 2, F.size(opening))
+        return F.concat(F.array(inner), F.slice("lines", first + 2, length - 1))
+
+    def if_too_large(lines: Column) -> Column:
+        return F.when(F.size(F.array_distinct(F.flatten(lines))) > F.col("largest"), lines)
+
+    # Repeated lines add nothing to a run's size, so it may take all the rest to outgrow a wording.
+    guesses = [F.ceil(F.col("largest") * share).cast("int") + 1 for share in (1 / 6, 1 / 2, 4, 64)]
+    within_reach = F.coalesce(*(_let(run(n), if_too_large) for n in guesses), run(F.size("lines")))
+    return _let(within_reach, lambda lines: _matching_prefixes(lines, first, threshold))
+
+
+def _matching_prefixes(lines: Column, first: Column, threshold: float) -> Column:
+    """Grow a run line by line, and list each match that outweighs the shorter ones.
+
+    Distinct bigrams stay in the order in which they first appear. So those that a line adds to the
+    run are the next in that list, and two counts are all that must be carried along.
+    """
+    none = F.array().cast("array<struct<first:int,last:int,score:double,weight:double>>")
+
+    def state(last: Column, size: Column, shared: Column, found: Column) -> Column:
+        fields = {"last": last, "size": size, "shared": shared, "found": found}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def recorded(run: Column) -> Column:
+        score = 2 * run["shared"] / (run["size"] + F.size("wording"))
+        weight = run["size"] * (score - _WEIGHTLESS_SCORE)
+        heavier = F.coalesce(weight > F.get(run["found"], 0)["weight"], F.lit(True))
+        fields = {"first": first, "last": run["last"], "score": score, "weight": weight}
+        match = F.struct(*(value.alias(name) for name, value in fields.items()))
+        longer = run.withField("found", F.concat(F.array(match), run["found"]))
+        return F.when((score >= threshold) & heavier, longer).otherwise(run)
+
+    def search(distinct: Column, shared: Column) -> Column:
+        def grow(run: Column, line: Column) -> Column:
+            counts = (
+                seen + F.size(F.array_intersect(F.slice(bigrams, seen + 1, F.size(line)), line))
+                for seen, bigrams in ((run["size"], distinct), (run["shared"], shared))
+            )
+            grown = _let(state(run["last"] + 1, *counts, run["found"]), recorded)
+            may_gain = (run["size"] < F.col("largest")) & (run["shared"] < F.size(shared))
+            return F.when(may_gain, grown).otherwise(run)
+
+        found = F.aggregate(lines, state(first - 1, F.lit(0), F.lit(0), none), grow)["found"]
+        return F.when(F.size(shared) >= F.col("smallest"), found).otherwise(none)
+
+    bigrams = F.array_distinct(F.flatten(lines))
+    return _let(bigrams, lambda own: _let(_shared(own), lambda shared: search(own, shared)))
+
+
+def _disjoint(matches: Column) -> Column:
+    """In the given order, the matches that share no line with one that was kept before."""
+
+    def keep(kept: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= match["last"]) & (match["first"] <= other["last"])
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.concat(kept, F.array(match)))
+
+    return _let(matches, lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), keep))
 
 
 def _template_bands(
     spark: SparkSession, templates: Mapping[str, Sequence[str]], threshold: float
 ) -> DataFrame:
-    """Each template's bigrams as ``wording``, once per ``band`` of the sizes that can match it."""
+    """Each template's bigrams as ``wording``, once per ``band`` of the texts that can hold it."""
     by_license = F.from_json(F.lit(json.dumps(dict(templates))), "map<string,array<string>>")
     listed = spark.range(1, numPartitions=1).select(F.explode(by_license).alias("license", "text"))
     listed = listed.withColumn("text", F.explode("text"))
@@ -101,7 +178,7 @@ def _template_bands(
             F.greatest(F.floor(size / factor), F.lit(1)).alias("smallest"),
             F.ceil(size * factor).alias("largest"),
         )
-        .withColumn("band", F.explode(F.sequence(_band("smallest"), _band("largest"))))
+        .withColumn("band", F.explode(F.sequence(_band("smallest"), _band(F.lit(_MOST_BIGRAMS)))))
     )
 
 
@@ -112,17 +189,41 @@ def _normalised(text: Column) -> Column:
 
 
 def _with_bigrams(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` with the 64-bit hashes of its distinct pairs of neighbouring words."""
+    """Add the 64-bit hashes of the distinct pairs of neighbouring words in ``text``."""
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     pairs = [F.slice("words", first, F.size("words") - 1) for first in (1, 2)]
     return (
         texts.withColumn("words", once(words))
         .where(F.size("words") > 1)
         .withColumn("bigrams", once(F.array_distinct(F.zip_with(*pairs, _hash_pair))))
-        .drop("text", "words")
+        .drop("words")
     )
 
 
+def _bigrams_by_line(text: Column) -> Column:
+    """Per line with words, the bigrams that end in it. The first begins in the line before."""
+
+    def paired(lines: Column) -> Column:
+        def bigrams(words: Column, number: Column) -> Column:
+            before = F.array(F.try_element_at(F.get(lines, number - 1), F.lit(-1)))
+            return F.zip_with(F.slice(F.concat(before, words), 1, F.size(words)), words, _hash_pair)
+
+        return F.transform(lines, bigrams)
+
+    lines = F.split(text, "\n")
+    split = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(_WORD), 0))
+    return _let(F.filter(split, lambda words: F.size(words) > 0), paired)
+
+
+def _shared(bigrams: Column) -> Column:
+    return F.array_intersect(bigrams, "wording")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _hash_pair(first: Column, second: Column) -> Column:
     return F.xxhash64(first, second)
 

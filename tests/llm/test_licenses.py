@@ -19,13 +19,32 @@ def _bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+def _runs(text, wordings):
+    """Every run of lines: its start, length, number of bigrams, and how many each wording has."""
+    lines = [words for line in text.lower().split("\n") if (words := re.findall(r"[^\W_]+", line))]
+    for first in range(len(lines)):
+        run, before, shared = set(), [], [0] * len(wordings)
+        for length, words in enumerate(lines[first:], 1):
+            new, before = set(pairwise(before + words)) - run, words[-1:]
+            run |= new
+            shared = [count + len(new & wording) for count, wording in zip(shared, wordings)]
+            yield first, length, len(run), shared
+
+
 def _scanner(templates, threshold):
     known = [(name, _bigrams(text)) for name, texts in templates.items() for text in texts]
 
     def scan(text):
-        passages = map(_bigrams, {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")})
-        best = [min((-2 * len(p & t) / (len(p) + len(t)), n) for n, t in known) for p in passages]
-        found = [(score, name) for score, name in best if -score >= threshold]
+        matches = []
+        for first, length, size, shared in _runs(text, [wording for _, wording in known]):
+            score, name = min((-2 * s / (size + len(t)), n) for s, (n, t) in zip(shared, known))
+            if -score >= threshold:
+                matches.append((size * (score + 2 / 3), length, first, score, name))
+        found, used = [], set()
+        for _, length, first, score, name in sorted(matches):
+            if used.isdisjoint(range(first, first + length)):
+                used.update(range(first, first + length))
+                found.append((score, name))
         score, name = min(found, default=(0, None))
         return name, -score, ",".join(sorted({name for _, name in found}))
 
@@ -65,3 +84,39 @@ def test_licenses_are_recognised_as_people_write_them(spark):
     }
     found = scan_licenses(texts_frame(spark, list(cases))).select("doc_id", "licenses")
     assert dict(found.collect()) == dict(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8])
+def test_no_run_of_short_or_repeated_lines_is_lost(spark, threshold):
+    rng, words = random.Random(6), [f"w{number}" for number in range(40)]
+    templates = {f"L{end}": [" ".join(words[end // 3 : end])] for end in (2, 6, 9, 20, 24, 40)}
+    texts = ["w2 w3\n" * 1000 + "w4\nw5"]
+    scan = _scanner(templates, threshold)
+    expected = [scan("w2 w3\n" * 20 + "w4\nw5")]
+    for _ in range(100):
+        parts = [word for _ in range(4) for word in words[rng.randrange(15) : rng.randrange(41)]]
+        texts.append("".join(word + rng.choice([" ", " ", " ", "\n", "\n\n"]) for word in parts))
+        expected.append(scan(texts[-1]))
+    found = sorted(scan_licenses(texts_frame(spark, texts), templates, threshold).collect())
+    assert [(name, score, ",".join(every)) for _, name, score, every in found] == expected
+
+
+def test_every_wording_is_found_inside_long_prose(spark):
+    before, after = (textwrap.fill(prose(seed, 600), 80) for seed in (1, 2))
+    cases = [
+        (name, f"{before}{gap}{layout}{gap}{after}")
+        for name, wordings in TEMPLATES.items()
+        for text in wordings
+        for layout, gap in ((text, "\n\n"), (textwrap.fill(text, 60), "\n"))
+    ]
+    found = scan_licenses(texts_frame(spark, [text for _, text in cases])).collect()
+    assert sorted(found) == [(n, name, 1.0, [name]) for n, (name, _) in enumerate(cases)]
+
+
+def test_a_license_takes_in_its_copyright_line_but_no_other_notice(spark):
+    # The holder is made up for the test.
+    terms = re.sub("(?i)the copyright holders?", "Nobody Real Ltd", TEMPLATES["BSD-3-Clause"][2])
+    header = textwrap.indent(f"Copyright 2011 Nobody Real Ltd\nAll rights reserved.\n{terms}", "# ")
+    texts = [header + prose(1, 900), f"{header}Licensed under CC BY 4.0.\n{prose(1, 900)}"]
+    found = scan_licenses(texts_frame(spark, texts)).select("doc_id", "licenses")
+    assert dict(found.collect()) == {0: ["BSD-3-Clause"], 1: ["BSD-3-Clause", "CC-BY-4.0"]}
