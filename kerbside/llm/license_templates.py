@@ -1,9 +1,13 @@
 """The wordings that a license scan looks for by default.
 
-These are the licenses' own public texts, their standard headers and their customary one-line
-notices, under their SPDX identifiers.
+These are the licenses' whole public texts, their standard headers and their customary one-line
+notices, under their SPDX identifiers. The whole texts of MIT and BSD are here, and the others are
+the files in ``license_texts``. AGPL-3.0 and the Creative Commons licenses with NC or ND have no
+such file. Lest they pass for a laxer relative, its text stands in, with their own title or clause.
 """
 
+from importlib.resources import files
+
 _GNU_NAMES = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
@@ -19,6 +23,16 @@ _GNU_WORDINGS = [
     " License, or (at your option) any later version.",
 ]
 
+_AFFERO_CLAUSE = """
+Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network
+(if your version supports such interaction) an opportunity to receive the Corresponding Source of
+your version by providing access to the Corresponding Source from a network server at no charge,
+through some standard or customary means of facilitating copying of software.
+"""
+
 _CREATIVE_COMMONS_NAMES = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -97,7 +111,7 @@ or implied. See the License for the specific language governing permissions and
 the License.
 """
 
-TEMPLATES = {
+_WORDINGS = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -145,3 +159,21 @@ TEMPLATES = {
         for code, name in _CREATIVE_COMMONS_NAMES.items()
     },
 }
+
+
+def _whole_texts() -> dict[str, list[str]]:
+    folder = files("kerbside.llm") / "license_texts"
+    stored = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    texts = {spdx: [text] for spdx, text in stored.items()}
+    texts["ISC"].append(f"{_RESERVED}\n{stored['ISC']}")
+    texts.setdefault("AGPL-3.0", [stored["GPL-3.0"] + _AFFERO_CLAUSE])
+    for code, name in _CREATIVE_COMMONS_NAMES.items():
+        relative = "BY-SA" if code.endswith("SA") else "BY"
+        title, text = f"{_CREATIVE_COMMONS_NAMES[relative]} 4.0", stored[f"CC-{relative}-4.0"]
+        texts.setdefault(f"CC-{code}-4.0", [text.replace(title, f"{name} 4.0")])
+    return texts
+
+
+_WHOLE_TEXTS = _whole_texts()
+
+TEMPLATES = {spdx: wordings + _WHOLE_TEXTS.get(spdx, []) for spdx, wordings in _WORDINGS.items()}

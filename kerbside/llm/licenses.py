@@ -80,21 +80,44 @@ def matching_passages(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     others = texts.drop("text").columns
+    # The templates came from this process's memory, so their size is known to be modest.
+    candidates = _template_bands(texts.sparkSession, templates, threshold)
     whole = _with_bigrams(texts.withColumn("text", once(_normalised(F.col("text")))))
-    banded = whole.withColumn("band", _band(F.size("bigrams")))
+    known = whole.withColumn("bigrams", once(_in_any_wording(candidates)))
+    banded = known.withColumn("band", _band(F.size("bigrams")))
 
-    # The templates came from this process's memory, so their size is known to be modest.
-    candidates = F.broadcast(_template_bands(texts.sparkSession, templates, threshold))
     held = F.when(F.size("bigrams") >= F.col("smallest"), F.size(_shared(F.col("bigrams"))))
-    runs = F.flatten(F.transform("lines", lambda _, first: _matches_from(first, threshold)))
+    runs = F.flatten(F.transform(_first_lines(), lambda first: _matches_from(first, threshold)))
     return (
-        banded.join(candidates, "band")
+        banded.join(F.broadcast(candidates), "band")
         .where(held >= F.col("smallest"))
         .withColumn("lines", once(_bigrams_by_line(F.col("text"))))
         .select(*others, "license", F.inline(runs))
     )
 
 
+def _in_any_wording(candidates: DataFrame) -> Column:
+    """Those of a text's ``bigrams`` that some template has, at the cost of one look-up each."""
+    listed = candidates.select(F.explode("wording")).distinct().collect()
+    known = ", ".join(f"{bigram}L" for (bigram,) in listed) or "null"
+    return F.expr(f"filter(bigrams, bigram -> bigram in ({known}))")
+
+
+def _first_lines() -> Column:
+    """The ``lines`` that touch the ``wording`` and have enough of it ahead to begin a match."""
+
+    def leap(first: Column, step: Column) -> Column:
+        ahead = _shared(F.flatten(F.slice("lines", first + step + 1, F.size("lines"))))
+        enough = (first + step < F.size("lines")) & (F.size(ahead) >= F.col("smallest"))
+        return F.when(enough, first + step).otherwise(first)
+
+    def touches(first: Column) -> Column:
+        return F.arrays_overlap(F.flatten(F.slice("lines", first + 1, 2)), "wording")
+
+    latest = F.aggregate(F.lit([2**power for power in reversed(range(30))]), F.lit(0), leap)
+    return F.filter(F.sequence(F.lit(0), latest), touches)
+
+
 def _matches_from(first: Column, threshold: float) -> Column:
     """The runs of ``lines`` from this one on that match the ``wording``."""
 
@@ -103,12 +126,13 @@ def _matches_from(first: Column, threshold: float) -> Column:
         inner = F.slice(opening, 2, F.size(opening))
         return F.concat(F.array(inner), F.slice("lines", first + 2, length - 1))
 
-    def if_too_large(lines: Column) -> Column:
-        return F.when(F.size(F.array_distinct(F.flatten(lines))) > F.col("largest"), lines)
+    def if_long_enough(lines: Column) -> Column:
+        too_large = F.size(F.array_distinct(F.flatten(lines))) > F.col("largest")
+        return F.when((first + F.size(lines) == F.size("lines")) | too_large, lines)
 
     # Repeated lines add nothing to a run's size, so it may take all the rest to outgrow a wording.
     guesses = [F.ceil(F.col("largest") * share).cast("int") + 1 for share in (1 / 6, 1 / 2, 4, 64)]
-    within_reach = F.coalesce(*(_let(run(n), if_too_large) for n in guesses), run(F.size("lines")))
+    within_reach = F.coalesce(*(_let(run(n), if_long_enough) for n in guesses), run(F.size("lines")))
     return _let(within_reach, lambda lines: _matching_prefixes(lines, first, threshold))
 
 
@@ -133,12 +157,14 @@ def _matching_prefixes(lines: Column, first: Column, threshold: float) -> Column
         longer = run.withField("found", F.concat(F.array(match), run["found"]))
         return F.when((score >= threshold) & heavier, longer).otherwise(run)
 
+    def advanced(seen: Column, bigrams: Column, line: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole list for every line.
+        upcoming = F.transform(line, lambda _, offset: F.get(bigrams, seen + offset))
+        return seen + F.size(F.array_intersect(upcoming, line))
+
     def search(distinct: Column, shared: Column) -> Column:
         def grow(run: Column, line: Column) -> Column:
-            counts = (
-                seen + F.size(F.array_intersect(F.slice(bigrams, seen + 1, F.size(line)), line))
-                for seen, bigrams in ((run["size"], distinct), (run["shared"], shared))
-            )
+            counts = advanced(run["size"], distinct, line), advanced(run["shared"], shared, line)
             grown = _let(state(run["last"] + 1, *counts, run["found"]), recorded)
             may_gain = (run["size"] < F.col("largest")) & (run["shared"] < F.size(shared))
             return F.when(may_gain, grown).otherwise(run)

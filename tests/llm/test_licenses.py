@@ -19,6 +19,13 @@ def _bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+def _wrapped(text):
+    """Filled anew and without blank lines. A copyright line stays a line of its own."""
+    parts = re.split(r"(?m)^( *Copyright \(C\) \d{4}.*)$", text)
+    parts[::2] = [textwrap.fill(part, 60, break_long_words=False) for part in parts[::2]]
+    return "\n".join(parts)
+
+
 def _runs(text, wordings):
     """Every run of lines: its start, length, number of bigrams, and how many each wording has."""
     lines = [words for line in text.lower().split("\n") if (words := re.findall(r"[^\W_]+", line))]
@@ -107,7 +114,7 @@ def test_every_wording_is_found_inside_long_prose(spark):
         (name, f"{before}{gap}{layout}{gap}{after}")
         for name, wordings in TEMPLATES.items()
         for text in wordings
-        for layout, gap in ((text, "\n\n"), (textwrap.fill(text, 60), "\n"))
+        for layout, gap in ((text, "\n\n"), (_wrapped(text), "\n"))
     ]
     found = scan_licenses(texts_frame(spark, [text for _, text in cases])).collect()
     assert sorted(found) == [(n, name, 1.0, [name]) for n, (name, _) in enumerate(cases)]
@@ -120,3 +127,13 @@ def test_a_license_takes_in_its_copyright_line_but_no_other_notice(spark):
     texts = [header + prose(1, 900), f"{header}Licensed under CC BY 4.0.\n{prose(1, 900)}"]
     found = scan_licenses(texts_frame(spark, texts)).select("doc_id", "licenses")
     assert dict(found.collect()) == {0: ["BSD-3-Clause"], 1: ["BSD-3-Clause", "CC-BY-4.0"]}
+
+
+def test_whole_texts_are_known_without_the_notices_that_they_quote(spark):
+    names = """Apache-2.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0
+        MPL-2.0 Unlicense""".split()
+    whole = [max(TEMPLATES[name], key=len).split() for name in names]
+    assert min(map(len, whole)) > 100
+    texts = [" ".join(words[: len(words) * 5 // 6]) for words in whole]
+    found = scan_licenses(texts_frame(spark, texts)).select("doc_id", "licenses")
+    assert dict(found.collect()) == {n: [name] for n, name in enumerate(names)}
