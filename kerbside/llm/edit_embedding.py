@@ -1,4 +1,4 @@
-"""Turning edit distance into Hamming distance, and measuring small edit distances exactly.
+"""Turning edit distance into Hamming distance, and measuring edit distances exactly.
 
 A walk reads a text from the left. At each step it writes the character under it, and a coin that
 depends only on the step and that character tells whether it moves on. All texts share the coins, so
@@ -24,6 +24,8 @@ _CHARACTERS_AT_ONCE = 6_000_000
 _JUMPS = 64
 _CODE_POINT_BITS = 21
 _MULTIPLIER = 0x9E3779B97F4A7C15
+# Up to one edit in so many characters, diagonals cost only a small part of the whole table.
+_CHARACTERS_PER_DIAGONAL = 200
 
 
 class EditEmbedding:
@@ -80,7 +82,43 @@ class EditEmbedding:
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points, or None if it is above the limit.
+    """The Levenshtein distance in code points, or None if it is above the limit."""
+    if abs(len(left) - len(right)) > limit:
+        return None
+    # A common start or end costs nothing, and reversing both texts keeps their distance.
+    for _ in range(2):
+        common = _common_run(left, 0, right, 0)
+        left, right = left[common:][::-1], right[common:][::-1]
+    shorter, longer = sorted((left, right), key=len)
+    few = min(limit, len(shorter) // _CHARACTERS_PER_DIAGONAL)
+    edits = _by_diagonals(left, right, few)
+    if edits is not None or few == limit:
+        return edits
+    edits = _by_bit_vectors(longer, shorter)
+    return edits if edits <= limit else None
+
+
+def _by_bit_vectors(longer: str, shorter: str) -> int:
+    """The distance, however large (Myers, 1999).
+
+    A column of the table is two integers, whose bits tell where it rises and falls from row to row.
+    """
+    places = dict.fromkeys(longer + shorter, 0)
+    for place, character in enumerate(longer):
+        places[character] |= 1 << place
+    rows = (1 << len(longer)) - 1
+    rises, falls = rows, 0
+    for character in shorter:
+        free = places[character] | falls
+        level = ((rises + (free & rises)) ^ rises) | free
+        no_gain = ((rises | level) ^ falls) << 1
+        both = no_gain & level
+        rises, falls = (((rises & level) << 1) | (no_gain ^ both)) & rows, level ^ both
+    return len(shorter) + rises.bit_count() - (falls & rows).bit_count()
+
+
+def _by_diagonals(left: str, right: str, limit: int) -> int | None:
+    """The distance, or None if it is above the limit.
 
     This keeps how far each diagonal gets with so many edits (Ukkonen, 1985), and so takes about
     ``limit ** 2`` steps and one comparison of the texts, however long they are.

@@ -3,6 +3,9 @@
 A fingerprint is an array of *bands*, each a 64-bit number that packs eight sampled bytes of a
 text's edit embedding. Texts that agree in a whole band are candidates, and their exact edit
 distance verifies them. The fewer edits for its length, the surer a copy is to become a candidate.
+
+Two texts are *close* if they are at most ``max_edits`` apart. By default that bound follows their
+length: a quarter of the longer one's characters, but at least 16.
 """
 
 from itertools import count
@@ -19,7 +22,8 @@ from kerbside.operators.graph import connected_components
 from kerbside.operators.joins import lookup
 
 BANDS = WALKS * SAMPLES_PER_WALK // 8
-MAX_EDITS = 16
+EDIT_SHARE = 0.25
+LEAST_EDIT_BOUND = 16
 
 _BUCKET = ["band", "value"]
 # Another turn of pivots is worth it while this share of the verified pairs are links.
@@ -55,11 +59,13 @@ def as_hex(bands: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(bands, lambda band: F.lpad(F.hex(band), 16, "0")), ""))
 
 
-def compare_texts(left: Column, right: Column, max_edits: int = MAX_EDITS, seed: int = 0) -> Column:
+def compare_texts(
+    left: Column, right: Column, max_edits: int | None = None, seed: int = 0
+) -> Column:
     """Fingerprint, band and verify a given pair of texts; null counts as empty.
 
     The struct has both fingerprints as ``left`` and ``right``, the number of ``shared_bands``, and
-    the exact number of ``edits`` if a band is shared and they are at most ``max_edits``.
+    the exact number of ``edits`` if a band is shared and the texts are close.
     """
 
     @F.arrow_udf("left array<long>, right array<long>, shared_bands long, edits int")
@@ -68,7 +74,7 @@ def compare_texts(left: Column, right: Column, max_edits: int = MAX_EDITS, seed:
         ours, theirs = _bands(texts, seed).reshape(2, -1, BANDS)
         shared = (ours == theirs).sum(axis=1)
         edits = [
-            edit_distance(one, other, max_edits) if bands else None
+            _edits(one, other, max_edits) if bands else None
             for bands, one, other in zip(shared, texts, texts[len(first) :])
         ]
         parts = [_as_lists(ours), _as_lists(theirs), shared, pa.array(edits, pa.int32())]
@@ -81,13 +87,13 @@ def edit_classes(
     docs: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    max_edits: int = MAX_EDITS,
+    max_edits: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """One row per input row: its ``key`` and ``class_id``, the least key that links lead to.
 
-    Texts link if they are equal, or share a band and are at most ``max_edits`` apart. Null counts
-    as empty, keys may be null or repeat, and other columns are ignored.
+    Texts link if they are equal, or share a band and are close. Null counts as empty, keys may be
+    null or repeat, and other columns are ignored.
 
     In each turn, a bucket's texts are verified against one pivot, unless they are in its class
     already. A few turns settle a crowd of copies in linear work. Once a turn finds little, those
@@ -103,7 +109,7 @@ def edit_classes(
     return labelled.select(F.col("key").alias(key), "class_id")
 
 
-def _links(texts: DataFrame, max_edits: int) -> DataFrame:
+def _links(texts: DataFrame, max_edits: int | None) -> DataFrame:
     """Enough verified pairs ``src``, ``dst`` to connect all candidates that are close."""
     size, band = F.length("text").alias("size"), F.posexplode("bands").alias(*_BUCKET)
     members = _unsettled(texts.select("node", F.col("node").alias("own"), size, band))
@@ -132,19 +138,21 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return store(lookup(members, mixed.where("mixed"), _BUCKET, "left_semi"))
 
 
-def _pairs(met: DataFrame, max_edits: int) -> DataFrame:
+def _pairs(met: DataFrame, max_edits: int | None) -> DataFrame:
     """Each member and ``other`` once, unless they share a class or their lengths rule it out."""
     is_open = F.col("own") != F.col("other.own")
-    may_be_close = F.abs(F.col("size") - F.col("other.size")) <= max_edits
+    by_length = F.greatest(F.greatest("size", "other.size") * EDIT_SHARE, F.lit(LEAST_EDIT_BOUND))
+    bound = by_length if max_edits is None else max_edits
+    may_be_close = F.abs(F.col("size") - F.col("other.size")) <= bound
     ends = F.least("node", "other.node").alias("src"), F.greatest("node", "other.node").alias("dst")
     return store(met.where(is_open & may_be_close).select(*ends).distinct())
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int | None) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_close(first: pa.Array, second: pa.Array) -> pa.Array:
         both = zip(first.to_pylist(), second.to_pylist())
-        return pa.array([edit_distance(*pair, max_edits) is not None for pair in both], pa.bool_())
+        return pa.array([_edits(*pair, max_edits) is not None for pair in both], pa.bool_())
 
     for end in ("src", "dst"):
         pairs = lookup(pairs, texts.select("node", "text").toDF(end, f"{end}_text"), [end])
@@ -157,6 +165,12 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("own", F.coalesce("own", "node"))
 
 
+def _edits(one: str, other: str, max_edits: int | None) -> int | None:
+    """The edit distance of two texts, or None unless they are close."""
+    by_length = max(int(max(len(one), len(other)) * EDIT_SHARE), LEAST_EDIT_BOUND)
+    return edit_distance(one, other, by_length if max_edits is None else max_edits)
+
+
 def _bands(texts: list[str], seed: int) -> np.ndarray:
     return EditEmbedding(seed).fingerprints(texts).view("<i8")
 

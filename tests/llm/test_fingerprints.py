@@ -34,6 +34,25 @@ def test_edit_distance_is_exact_up_to_its_limit():
         assert edit_distance(left, right, limit) == (distance if distance <= limit else None)
 
 
+def test_edit_distance_is_exact_for_few_and_many_edits_of_long_texts():
+    rng, text = random.Random(10), prose(6, 300)
+    for edits in (2, 3, 5, 8, 13, 40, 400, 4000):
+        other = _edited(rng, text, edits)
+        distance = int(_levenshtein(text, other))
+        found = [edit_distance(text, other, distance + spare) for spare in (-1, 0, 500)]
+        assert found == [None, distance, distance]
+
+
+def test_the_edit_bound_grows_with_the_text(spark):
+    text = prose(7, 600)
+    copies = [text[:-100] + "#" * 100, text + "#" * 60]
+    docs = texts_frame(spark, [text, *copies, prose(8, 600)])
+    pairs = (fingerprints.compare_texts(F.lit(text), F.col("text"), *bound) for bound in ([], [16]))
+    found = sorted(docs.select("doc_id", *(pair["edits"] for pair in pairs)).collect())
+    assert found == [(0, 0, 0), (1, 100, None), (2, 60, None), (3, None, None)]
+    assert dict(fingerprints.edit_classes(docs).collect()) == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
 def test_a_fingerprint_does_not_depend_on_its_batch():
     texts, embedding = ["", "a", prose(1, 500), "😀" * 70, prose(2, 9)], EditEmbedding(0)
     alone = [EditEmbedding(0).fingerprints([text])[0] for text in texts]
