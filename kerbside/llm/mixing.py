@@ -29,6 +29,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # A source's documents are sorted in 2 ** _SLICE_BITS independent slices.
 _SLICE_BITS = 12
 
+# A target that ends within a pass spans at least so many blocks, or else blocks are single words.
+_LEAST_BLOCKS = 8
+
 # What tells documents apart. The pool is the source in a struct, so that null is a source too.
 _DOCUMENT = ["pool", "key", "lot"]
 
@@ -39,8 +42,9 @@ class Recipe:
 
     ``weight`` is evaluated on a table with a row per source, which has the columns ``source`` and
     ``source_size``; null or less than zero counts as zero. ``budget`` is the size of the mix as a
-    multiple of the corpus's. Targets are met to within a few of the ``shards * blocks_per_shard``
-    blocks. No word is taken more than ``max_passes`` times, even if the mix then falls short.
+    multiple of the corpus's. It is cut into ``shards * blocks_per_shard`` blocks, or into more and
+    shorter ones if a source's target would otherwise be lost to rounding. No word is taken more
+    than ``max_passes`` times, even if the mix then falls short.
     """
 
     weight: Column
@@ -83,8 +87,7 @@ class Mix:
         self._sizes = store(docs.select(*self._identity, size))
 
         targets = store(_targets(self._sizes, recipe))
-        words = targets.agg(F.sum(F.round("target"))).first()[0] or 1
-        self.block_words = math.ceil(words / (recipe.shards * recipe.blocks_per_shard))
+        self.block_words = _block_words(targets, recipe)
         blocks = F.ceil(F.col("source_size") / self.block_words)
         self._sources = targets.withColumn("blocks", blocks)
         self._quotas = store(self._apportion())
@@ -134,29 +137,50 @@ class Mix:
         quota = [before.alias("first_draw"), (drawn - before).alias("quota")]
         return won.select("pool", "blocks", "shard", *quota).where(F.col("quota") > 0)
 
-    def _pieces(self) -> DataFrame:
-        last_draw = F.col("first_draw") + F.col("quota") - 1
-        opening = F.pmod(F.xxhash64(F.lit(self._recipe.seed), "pool"), F.col("blocks"))
-        draws = self._quotas.withColumn("draw", F.explode(F.sequence("first_draw", last_draw)))
-        draws = draws.withColumn("block", (opening + F.col("draw")) % F.col("blocks"))
+    def _opening(self) -> Column:
+        """The block that a source's first draw takes."""
+        return F.pmod(F.xxhash64(F.lit(self._recipe.seed), "pool"), F.col("blocks"))
 
+    def _laid_out(self) -> DataFrame:
+        """Per document, its ``count`` of rows, and its ``start`` and ``end`` within its source."""
         length = F.col("size") * F.col("count")
         documents = self._sizes.where(F.col("size") > 0).groupBy(*_DOCUMENT, "size").count()
         slice_of = F.shiftright("lot", 64 - _SLICE_BITS)
         laid_out = running_totals(documents, ["pool"], ["lot", "key"], slice_of, {"end": length})
-        start, end, width = F.col("end") - length, F.col("end"), self.block_words
+        return laid_out.withColumn("start", F.col("end") - length)
+
+    def _pieces(self) -> DataFrame:
+        last_draw = F.col("first_draw") + F.col("quota") - 1
+        draws = self._quotas.withColumn("draw", F.explode(F.sequence("first_draw", last_draw)))
+        draws = draws.withColumn("block", (self._opening() + F.col("draw")) % F.col("blocks"))
+
+        start, end, width = F.col("start"), F.col("end"), self.block_words
         touched = F.explode(F.sequence(int_div(start, width), int_div(end - 1, width)))
         low = F.greatest(start, F.col("block") * width)
         high = F.least(end, (F.col("block") + 1) * width)
-        pieces = laid_out.withColumn("block", touched).join(draws, ["pool", "block"])
+        pieces = self._laid_out().withColumn("block", touched).join(draws, ["pool", "block"])
         return pieces.withColumns({"first_word": low - start, "words": high - low})
 
     def _taken(self) -> DataFrame:
-        """Per document that is in the mix, its ``own_size`` and the words ``taken`` of each row."""
+        """Per document that is in the mix, its ``own_size`` and the words ``taken`` of each row.
+
+        A source's draws are consecutive, so this lists no blocks, however short they are.
+        """
+
+        def words_before(block: Column) -> Column:
+            """How many of the document's words come before a block, counting round and round."""
+            passes = F.call_function("div", block, F.col("blocks"))
+            rest = block % F.col("blocks") * self.block_words - F.col("start")
+            length = F.col("end") - F.col("start")
+            return passes * length + F.least(F.greatest(rest, F.lit(0)), length)
+
+        drawn = self._quotas.groupBy("pool", "blocks").agg(F.sum("quota").alias("draws"))
+        words = words_before(self._opening() + F.col("draws")) - words_before(self._opening())
+        taken = F.call_function("div", words, F.col("count")).alias("taken")
         return (
-            self._pieces()
-            .groupBy(*_DOCUMENT, F.col("size").alias("own_size"))
-            .agg(F.expr("sum(words) div max(count)").alias("taken"))
+            lookup(self._laid_out(), drawn, ["pool"])
+            .select(*_DOCUMENT, F.col("size").alias("own_size"), taken)
+            .where(F.col("taken") > 0)
         )
 
 
@@ -184,6 +208,14 @@ def sainte_lague(ballots: DataFrame, election: str, party: str) -> DataFrame:
     )
 
 
+def _block_words(targets: DataFrame, recipe: Recipe) -> int:
+    """A block's length. Whole passes are asked for in whole blocks, so any length suits them."""
+    partial = F.when(F.try_mod("target", "source_size") > 0, F.col("target"))
+    words, smallest = targets.agg(F.sum(F.round("target")), F.min(partial)).first()
+    usual = math.ceil((words or 1) / (recipe.shards * recipe.blocks_per_shard))
+    return usual if smallest is None else min(usual, max(int(smallest / _LEAST_BLOCKS), 1))
+
+
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source, its ``source_size`` and its ``target`` in words.
 

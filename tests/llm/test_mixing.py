@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ def test_each_shard_is_a_fair_mix_of_equal_blocks(spark):
     assert counted(blocks, "words") == {(mix.block_words,): 40}
 
 
+def test_no_source_is_lost_when_sources_outnumber_the_blocks_asked_for(spark):
+    rows = [document(n, prose(n, 40), source=f"s{n // 3:03}") for n in range(270)]
+    recipe = replace(queries.training_recipe(), shards=4, blocks_per_shard=10)
+    mix = Mix(frame(spark, "documents", rows), recipe)
+    report, taken = mix.report().collect(), Counter()
+    for row in report:
+        taken[rows[row.doc_id][3]] += row.taken
+    targets = _targets(dict.fromkeys(taken, 120))
+    assert dict(taken) == pytest.approx(targets, rel=0.1)
+
+    written = mix.pieces().groupBy("doc_id").agg(F.sum("words")).collect()
+    assert dict(written) == {row.doc_id: row.taken for row in report if row.taken}
+
+
 def test_the_seed_alone_decides_which_documents_are_taken(spark):
     docs = frame(spark, "documents", [document(n, prose(n, 20)) for n in range(100)])
     first, again, other = (
