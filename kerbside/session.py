@@ -49,6 +49,20 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+@contextmanager
+def insisting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``preferring``, also where the session has chosen otherwise."""
+    with preferring(spark, settings):
+        chosen = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in chosen.items():
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

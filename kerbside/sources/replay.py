@@ -9,6 +9,9 @@ from kerbside.sources.files import Location
 from kerbside.sources.frames import stream_files
 from kerbside.sources.scratch import scratch_folder
 
+# Tasks share a Parquet file by row groups. At the usual 128 MB, one would get a whole period.
+_ROW_GROUP_BYTES = 2**20
+
 
 def deliveries(rows: DataFrame, time: str, period: int) -> Iterator[DataFrame]:
     """The same stream again and again, each time with the rows of one more ``period`` in it.
@@ -21,7 +24,7 @@ def deliveries(rows: DataFrame, time: str, period: int) -> Iterator[DataFrame]:
     root = Location(spark, scratch_folder(spark, "deliveries"))
     held, released = root / "held", root / "released"
     filed = rows.withColumn("period", slot(time, period)).hint("rebalance", "period")
-    filed.write.partitionBy("period").parquet(held.path)
+    filed.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("period").parquet(held.path)
 
     released.make_folder()
     options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": 2**31 - 1}

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from kerbside.plans.layers.bronze import unwrap
 from kerbside.plans.layers.silver import file_first_deliveries, valid_events
 from kerbside.schemas import EVENT_KEY
+from kerbside.session import preferring
 from kerbside.sources.dated import DatedTable
 from kerbside.streaming.dedup import drop_repeats
-from kerbside.streaming.runner import Live, Run, append_to, insert_into
+from kerbside.streaming.runner import EXPIRING_STATE_SETTINGS, Live, Run, append_to, insert_into
 
 
 def start_bronze(messages: DataFrame, bronze: DatedTable, run: Run) -> Live:
@@ -34,4 +35,7 @@ def start_event_feed(
     A batch then costs the same however large the table is. In return the state grows with the
     history, unless ``lateness`` bounds it, and the table is append-only.
     """
-    return append_to(drop_repeats(valid_events(bronze_rows), EVENT_KEY, lateness), table, run)
+    events = drop_repeats(valid_events(bronze_rows), EVENT_KEY, lateness)
+    settings = EXPIRING_STATE_SETTINGS if lateness and not run.every else {}
+    with preferring(events.sparkSession, settings):
+        return append_to(events, table, run)

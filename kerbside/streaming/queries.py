@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events without redeliveries, using state that expires after a day."""
     path, run = _workspace(spark)
+    # This state doesn't grow with the history, so it needs no more partitions than there are cores.
+    run = replace(run, state_partitions=spark.sparkContext.defaultParallelism)
     table = silver_table(spark, path)
     for messages in deliveries(Dataset(spark, data_dir).messages(), "msg_time", DAY):
         ingest.start_event_feed(unwrap(messages), table, run, "24 hours").query.awaitTermination()

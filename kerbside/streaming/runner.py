@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.schemas import DATE_PARTS
-from kerbside.session import WRITE_SETTINGS, is_single_machine, preferring
+from kerbside.session import WRITE_SETTINGS, insisting, is_single_machine, preferring
 from kerbside.sources.dated import DatedTable
 from kerbside.sources.keyed import KeyedTable
 
@@ -21,6 +21,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "2048",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A start replays the uploaded changes, long expired keys included. Small state that is loaded at
+# every run is therefore saved as it stands.
+EXPIRING_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -29,15 +36,21 @@ class Run:
 
     Without ``every`` (such as ``"30 seconds"``) it takes in what is there now and stops. Starting
     again on the same checkpoint continues where it left off.
+
+    ``state_partitions`` takes the place of the session's number of shuffle partitions. Every batch
+    opens and commits each of them, however few rows it brings.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream with its own copy of the settings; the session is left as it was."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with preferring(spark, WRITE_SETTINGS | STATE_SETTINGS | _state_partitions(spark)):
+        defaults = WRITE_SETTINGS | STATE_SETTINGS | _state_partitions(spark)
+        own = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with preferring(spark, defaults), insisting(spark, own):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(
@@ -85,4 +98,4 @@ def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """One per core. The first run fixes the number for good, so a cluster gets room to grow."""
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_single_machine(spark) else max(cores, 200)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {_PARTITIONS: str(partitions)}

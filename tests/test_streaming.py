@@ -4,6 +4,7 @@ import random
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -27,7 +28,7 @@ from kerbside.streaming.rides import start_driver_totals
 from kerbside.streaming.runner import Run
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import add_file, at, data_files, event, frame, message, tuples
+from tests.rows import add_file, at, data_files, event, frame, message, tuples, write_dataset
 
 MESSAGE_SCHEMA = TABLE_SCHEMAS["ride_messages"]
 VIEWS = registry.TOPIC_VIEWS | registry.EVENT_VIEWS
@@ -196,6 +197,29 @@ def test_state_is_evicted_when_a_table_is_replayed_day_by_day(spark, tmp_path):
     assert evicted == [0, 10, 10, 10, 10] and table.read().count() == 50
 
 
+def test_a_replayed_day_can_be_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.replay.scratch_folder", lambda *_: str(tmp_path))
+    rows = spark.range(400_000).selectExpr("timestamp_micros(id) time", "sha2(string(id), 256) x")
+    next(deliveries(rows, "time", DAY))
+    files = [pq.read_metadata(path) for path in tmp_path.glob("released/*/*.parquet")]
+    groups = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
+    assert sum(groups) == 400_000 and max(groups) < 40_000
+
+
+def test_the_bounded_feed_restarts_from_a_snapshot_per_core(spark, tmp_path, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", cores + 1)
+    workspace = str(tmp_path / "out"), Run(str(tmp_path / "saved"))
+    monkeypatch.setattr(queries, "_workspace", lambda _: workspace)
+    sent = [message(n, f"2026-01-0{n}", event("a", "requested", "2026-01-01")) for n in (1, 2)]
+    folder = write_dataset(tmp_path / "in", ride_messages=sent)
+
+    assert tuples(queries.stream_bounded_dedup(session, folder), "ride_id") == [("a",)]
+    assert not list(tmp_path.glob("saved/state/0/*/*.changelog"))
+    assert len(list(tmp_path.glob("saved/state/0/*/1.zip"))) == cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(cores + 1)
+
+
 @pytest.mark.parametrize("order", [(2, 1, 0), (2, 0, 1)])
 def test_the_earliest_message_wins_whichever_batch_brings_it(spark, tmp_path, order):
     lakehouse, topic = Lakehouse(spark, str(tmp_path)), FolderTopic(spark, str(tmp_path / "topic"))
