@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import MINUTE, slot
+
+ROWS_PER_TASK = 250_000
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null. Empty text and NaN count as present."""
@@ -31,6 +35,26 @@ def last_per_key(
     return _pick(rows, key, order, F.max_by, aggregates)
 
 
+def distinct_by_time(
+    rows: DataFrame, time: str, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The distinct rows, in tasks of about ``rows_per_task`` that each hold one stretch of time.
+
+    Copies share their time, so a single shuffle both finds them and gathers the rows by date. Only
+    a minute with more rows than a task can hide a flood of copies; it is thinned beforehand.
+    """
+    minute = slot(time, MINUTE)
+    sizes = rows.groupBy(minute.alias("minute")).count()
+    if_crowded = F.when(F.col("count") > rows_per_task, F.col("minute"))
+    total, crowded = sizes.agg(F.sum("count"), F.collect_list(if_crowded)).first()
+    if crowded:
+        is_crowded = minute.isin(crowded).eqNullSafe(True)
+        rows = rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (total or 0) // rows_per_task + 1)
+    return rows.repartitionByRange(tasks, *dict.fromkeys([time, *key])).distinct()
+
+
 def weigh_once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add a ``weight`` whose sum counts each key once, without shuffling whole rows.
 

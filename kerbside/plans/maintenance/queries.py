@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import filed_on
+from kerbside.operators.screening import screen
 from kerbside.plans.layers.silver import quarantine
 from kerbside.plans.maintenance import repairs, salvage
 from kerbside.plans.maintenance.changes import UNCHANGED
@@ -61,8 +62,9 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _annotated(table: DatedTable, marks: DataFrame, name: str, default: object) -> DataFrame:
-    """All of a table with a column from ``marks``. Only the dates that have marks are joined."""
+    """All of a table with a column from ``marks``. Only the rows that may have one are joined."""
     rows, is_marked = table.read(), filed_on(dates_in(marks, table.time_column))
-    joined = rows.where(is_marked).join(marks.select(*table.key, name), list(table.key), "left")
-    whole = rows.where(~is_marked).unionByName(joined, allowMissingColumns=True)
+    candidates, others = screen(rows.where(is_marked), marks, table.key)
+    joined = candidates.join(marks.select(*table.key, name), list(table.key), "left")
+    whole = rows.where(~is_marked).union(others).unionByName(joined, allowMissingColumns=True)
     return whole.withColumn(name, F.coalesce(name, F.lit(default)))

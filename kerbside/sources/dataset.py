@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
-from kerbside.sources.dated import DatedTable, silver_table
+from kerbside.operators.dedup import distinct_by_time
+from kerbside.sources.dated import DatedTable, as_they_come, silver_table
 from kerbside.sources.frames import stream_files
 from kerbside.sources.scratch import scratch_folder
 
@@ -44,7 +45,11 @@ class Dataset:
     def as_silver(self, distinct: bool = False) -> DatedTable:
         """A working copy of the history in date folders, with or without its copied rows."""
         silver = silver_table(self.spark, scratch_folder(self.spark, "silver"))
-        silver.append(self.events().distinct() if distinct else self.events())
+        events = self.events()
+        if distinct:
+            silver.append(distinct_by_time(events, silver.time_column, silver.key), as_they_come)
+        else:
+            silver.append(events)
         return silver
 
     def rules(self) -> DataFrame:

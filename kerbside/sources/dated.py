@@ -28,6 +28,7 @@ from kerbside.functions.clock import (
     slot,
     utc_date,
 )
+from kerbside.operators.screening import screen
 from kerbside.schemas import DATE_PARTS
 from kerbside.session import WRITE_SETTINGS, preferring
 from kerbside.sources.files import Location
@@ -42,8 +43,12 @@ _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 _GAPS_SKIPPED = 100
+# A filter that long is slow for each row, which counts when a batch spans much of the table.
+_GAPS_SKIPPED_IN_BULK = 12
 # A page is the least that a time filter can skip in a Parquet file.
 _ROWS_PER_PAGE = 1024
+# Stored rows grow about tenfold in memory, so a task that sorted Spark's usual 128 MB would spill.
+_SORTED_WRITE_SETTINGS = WRITE_SETTINGS | {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def with_date_parts(rows: DataFrame, time_column: str) -> DataFrame:
@@ -127,8 +132,9 @@ class DatedTable:
         """The rows whose key isn't stored, written down so that they outlast their insertion."""
         self.recover()
         with cached(rows):
-            stored = self._read_around(rows).select(*self.key).distinct()
-            return materialize(rows.join(stored, list(self.key), "left_anti"))
+            nearby = self._read_around(rows, _GAPS_SKIPPED_IN_BULK).select(*self.key)
+            stored, _ = screen(nearby, rows, self.key)
+            return materialize(rows.join(stored.distinct(), list(self.key), "left_anti"))
 
     def insert_missing(self, rows: DataFrame, precedence: str | None = None) -> None:
         """Add the rows whose key isn't stored, so that doing it twice is the same as once.
@@ -222,10 +228,10 @@ class DatedTable:
             # Under the default attempt number, this commit would adopt a crashed write's files.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         )
-        with preferring(dated_rows.sparkSession, WRITE_SETTINGS):
+        with preferring(dated_rows.sparkSession, _SORTED_WRITE_SETTINGS):
             writer.save(self.path)
 
-    def _read_around(self, rows: DataFrame) -> DataFrame:
+    def _read_around(self, rows: DataFrame, most_gaps: int = _GAPS_SKIPPED) -> DataFrame:
         """Stored rows near the times of ``rows``: in each hour, from their first to their last."""
         time, micros = self.time_column, F.unix_micros(self.time_column)
         hours = rows.groupBy(slot(time, HOUR), utc_date(time))
@@ -234,7 +240,7 @@ class DatedTable:
             return self._load([])
         _, dates, firsts, lasts = zip(*spans)
         # The filter is kept short enough to push down by leaving open only the widest gaps.
-        gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[:_GAPS_SKIPPED]
+        gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[:most_gaps]
         bounds = sorted([firsts[0], *chain(*gaps), lasts[-1]])
         touched = [may_overlap(time, time, *span) for span in zip(bounds[::2], bounds[1::2])]
         return self.read_dates(set(dates)).where(reduce(or_, touched))
