@@ -3,11 +3,13 @@
 import math
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import folder_date
+from kerbside.operators.dedup import distinct_by_time
 from kerbside.schemas import DATE_PARTS
 from kerbside.sources.dated import DatedTable
 from kerbside.sources.frames import declared_frame
@@ -15,8 +17,6 @@ from kerbside.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 
-_FILES_PER_TASK = 4
-
 
 def compact(
     table: DatedTable, rows_per_file: int = ROWS_PER_FILE, into: str | None = None
@@ -44,7 +44,8 @@ def compact(
         if into or day["rows_before"] > day["keys"] or day["files_before"] > wanted:
             files_wanted[day["stored_date"]] = wanted
     if files_wanted:
-        distinct = table.read_dates(files_wanted).drop(*DATE_PARTS).distinct()
+        untidy = table.read_dates(files_wanted).drop(*DATE_PARTS)
+        distinct = distinct_by_time(untidy, table.time_column, table.key)
         target.replace_dates(distinct, partial(_spread, table, files_wanted))
 
     report = before.join(materialize(_measure(target, "after")), "stored_date")
@@ -59,14 +60,14 @@ def _measure(table: DatedTable, moment: str) -> DataFrame:
 
 
 def _spread(table: DatedTable, files_wanted: dict, rows: DataFrame) -> DataFrame:
-    """Layout that hashes each date's rows into its wanted number of files."""
+    """Layout that hashes each date's rows into its wanted number of files, a task for each file."""
+    dates, files = list(files_wanted), list(files_wanted.values())
+    *firsts, tasks = accumulate(files, initial=0)
     # One row per date, so the size of this broadcast is bounded by the calendar.
-    plan = declared_frame(table.spark, _date=list(files_wanted), _files=list(files_wanted.values()))
-    file_number = F.pmod(F.xxhash64(*table.key), F.col("_files"))
-    cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(cores, sum(files_wanted.values()) // _FILES_PER_TASK)
+    plan = declared_frame(table.spark, _date=dates, _files=files, _first=firsts)
+    file_number = F.col("_first") + F.pmod(F.xxhash64(*table.key), F.col("_files"))
     return (
         rows.join(F.broadcast(plan), folder_date() == F.col("_date"), "left")
-        .repartition(tasks, *DATE_PARTS, file_number)
+        .repartitionById(tasks, F.coalesce(file_number, F.lit(0)).cast("int"))
         .select(*rows.columns)
     )

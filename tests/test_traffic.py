@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from kerbside.operators.dedup import distinct_by_time
 from kerbside.operators.screening import screen
 from kerbside.plans.maintenance import queries
-from kerbside.schemas import EVENT_KEY
+from kerbside.plans.maintenance.compaction import compact
+from kerbside.schemas import DATE_PARTS, EVENT_KEY
+from kerbside.sources.dated import silver_table
 from tests.comparing import assert_same_rows
-from tests.rows import event, frame, message, tuples, write_dataset
+from tests.rows import data_files, event, frame, message, tuples, write_dataset
 
 ROWS = 12_000
 DAYS = [f"2026-01-{day:02d}" for day in range(1, 13)]
@@ -30,6 +32,13 @@ def spark(spark):
     return session
 
 
+@pytest.fixture
+def silver(spark, tmp_path):
+    table = silver_table(spark, str(tmp_path / "silver"))
+    table.append(frame(spark, HISTORY))
+    return table
+
+
 @contextmanager
 def _shuffled(spark):
     """Count, as ``rows``, what the jobs that the block starts write to shuffles."""
@@ -78,3 +87,11 @@ def test_a_merge_into_every_date_shuffles_the_history_once(spark, tmp_path):
     assert len(result) == ROWS + len(new)
     assert all(inserted == (ride == "new") for ride, inserted in result)
     assert 0 < shuffled.rows < 1.4 * ROWS
+
+
+def test_compaction_gives_every_file_a_task_of_its_own(spark, silver):
+    silver.append(frame(spark, HISTORY[: len(DAYS)]))
+    compact(silver, rows_per_file=400)
+    tasks = [name.partition("part-")[2][:5] for name in data_files(silver.path)]
+    assert len(tasks) == len(set(tasks)) == 3 * len(DAYS)
+    assert_same_rows(silver.read().drop(*DATE_PARTS), frame(spark, HISTORY))
