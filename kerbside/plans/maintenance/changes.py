@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import filed_on
+from kerbside.operators.screening import screen
 from kerbside.plans.layers.silver import first_queued, keep_valid, last_queued
 from kerbside.schemas import EVENT_FIELDS, EVENT_KEY
 from kerbside.sources.dated import dates_in
@@ -22,7 +23,7 @@ UNCHANGED = "unchanged"
 
 def new_events(history: DataFrame, outbox: DataFrame) -> DataFrame:
     """The first queued copy of each event that the history lacks, marked as inserted."""
-    stored = _on_queued_dates(history, outbox).select(*EVENT_KEY).distinct()
+    stored = _maybe_queued(history, outbox).select(*EVENT_KEY).distinct()
     missing = first_queued(outbox).join(stored, EVENT_KEY, "left_anti")
     return materialize(missing.select(*EVENT_FIELDS, F.lit(INSERTED).alias("change_kind")))
 
@@ -33,7 +34,7 @@ def changed_events(history: DataFrame, outbox: DataFrame) -> DataFrame:
     Two nulls, or two NaNs, are no difference.
     """
     event = F.struct(*EVENT_FIELDS)
-    stored = _on_queued_dates(history, outbox).dropDuplicates(EVENT_KEY)
+    stored = _maybe_queued(history, outbox).dropDuplicates(EVENT_KEY)
     kind = F.when(F.col("stored").isNull(), INSERTED).otherwise(UPDATED)
     return materialize(
         last_queued(outbox)
@@ -57,5 +58,9 @@ def with_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def _on_queued_dates(history: DataFrame, outbox: DataFrame) -> DataFrame:
-    return history.where(filed_on(dates_in(keep_valid(outbox), "event_time")))
+def _maybe_queued(history: DataFrame, outbox: DataFrame) -> DataFrame:
+    """The stored events that are queued, and a few more."""
+    queued = keep_valid(outbox)
+    on_queued_dates = history.where(filed_on(dates_in(queued, "event_time")))
+    candidates, _ = screen(on_queued_dates, queued, EVENT_KEY)
+    return candidates

@@ -167,8 +167,14 @@ class DatedTable:
         """Put rows in the place of the stored ones with their keys, by rewriting their dates."""
         dates = dates_in(rows, self.time_column)
         if dates:
-            others = self.read_dates(dates).join(rows, list(self.key), "left_anti")
-            self.replace_dates(self.dated(others).union(self.dated(rows)))
+            candidates, others = screen(self.read_dates(dates), rows, self.key)
+            standing = candidates.join(rows, list(self.key), "left_anti")
+            moved = self.dated(standing).union(self.dated(rows))
+            self.replace_dates(self.reunited(others, moved), as_they_come)
+
+    def reunited(self, unmoved: DataFrame, moved: DataFrame) -> DataFrame:
+        """Rows that lie as they were read, and shuffled ones, fit to be written as they come."""
+        return self.dated(unmoved).union(gather_by_date(self.dated(moved)))
 
     def replace_dates(self, rows: DataFrame, layout: Layout = gather_by_date) -> None:
         """Make ``rows`` the whole content of the dates they fall on. Other dates stay as they are.

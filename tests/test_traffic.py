@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.dedup import distinct_by_time
 from kerbside.operators.screening import screen
-from kerbside.plans.maintenance import queries
+from kerbside.plans.maintenance import queries, repairs
 from kerbside.plans.maintenance.compaction import compact
-from kerbside.schemas import DATE_PARTS, EVENT_KEY
+from kerbside.schemas import DATE_PARTS, EVENT_KEY, OUTBOX_SCHEMA
 from kerbside.sources.dated import silver_table
 from tests.comparing import assert_same_rows
 from tests.rows import data_files, event, frame, message, tuples, write_dataset
@@ -95,3 +95,12 @@ def test_compaction_gives_every_file_a_task_of_its_own(spark, silver):
     tasks = [name.partition("part-")[2][:5] for name in data_files(silver.path)]
     assert len(tasks) == len(set(tasks)) == 3 * len(DAYS)
     assert_same_rows(silver.read().drop(*DATE_PARTS), frame(spark, HISTORY))
+
+
+def test_corrections_on_every_date_shuffle_few_other_events(spark, silver):
+    corrected = [row | {"fare": 1.0, "outbox_id": n} for n, row in enumerate(HISTORY[:24])]
+    with _shuffled(spark) as shuffled:
+        repairs.upsert_outbox(silver, frame(spark, corrected, OUTBOX_SCHEMA))
+    assert_same_rows(silver.read().drop(*DATE_PARTS), frame(spark, corrected + HISTORY[24:]))
+    assert 0 < shuffled.rows < ROWS / 4
+    assert len(data_files(silver.path)) <= 2 * len(DAYS)
