@@ -14,8 +14,9 @@ from kerbside.functions.clock import folder_date
 from kerbside.lakehouse import Lakehouse
 from kerbside.operators.joins import lookup
 from kerbside.operators.parsing import parse_payloads
+from kerbside.operators.screening import screen
 from kerbside.plans.gold.refresh import kept_versions, open_gold, refresh_gold
-from kerbside.sources.dated import DatedTable, dates_in
+from kerbside.sources.dated import DatedTable, as_they_come, dates_in
 from kerbside.sources.frames import replace_table
 from kerbside.sources.scratch import materialize
 
@@ -58,11 +59,14 @@ def _erase_payloads(table: DatedTable, listed: DataFrame) -> None:
     if not table.location.exists():
         return
     position = [*table.key, table.time_column]
-    named = lookup(_mentions(table.read(), position, listed), listed, _PASSENGER, "left_semi")
+    mentions, _ = screen(_mentions(table.read(), position, listed), listed, _PASSENGER)
+    named = lookup(mentions, listed, _PASSENGER, "left_semi")
     hits = materialize(named.select(*position, F.lit(True).alias("is_hit")).distinct())
     if dates := dates_in(hits, table.time_column):
-        rows = lookup(table.read_dates(dates), hits, position, "left")
-        table.replace_dates(rows.withColumn("payload", F.expr("if(is_hit, null, payload)")))
+        candidates, others = screen(table.read_dates(dates), hits, position)
+        judged = lookup(candidates, hits, position, "left")
+        erased = judged.withColumn("payload", F.expr("if(is_hit, null, payload)"))
+        table.replace_dates(table.reunited(others, erased), as_they_come)
 
 
 def _mentions(messages: DataFrame, keep: list[str], listed: DataFrame) -> DataFrame:
@@ -86,8 +90,11 @@ def _mentions(messages: DataFrame, keep: list[str], listed: DataFrame) -> DataFr
 
 
 def _erase_events(silver: DatedTable, listed: DataFrame) -> None:
-    if dates := dates_in(lookup(silver.read(), listed, _PASSENGER, "left_semi"), "event_time"):
-        silver.rewrite(dates, lookup(silver.read_dates(dates), listed, _PASSENGER, "left_anti"))
+    anywhere, _ = screen(silver.read(), listed, _PASSENGER)
+    if dates := dates_in(lookup(anywhere, listed, _PASSENGER, "left_semi"), "event_time"):
+        candidates, others = screen(silver.read_dates(dates), listed, _PASSENGER)
+        spared = lookup(candidates, listed, _PASSENGER, "left_anti")
+        silver.rewrite(dates, silver.reunited(others, spared), as_they_come)
 
 
 def _erase_gold(lakehouse: Lakehouse, listed: DataFrame) -> None:
@@ -96,9 +103,10 @@ def _erase_gold(lakehouse: Lakehouse, listed: DataFrame) -> None:
     for name in _FACTS:
         for path in kept_versions(spark, root, name):
             rows = spark.read.load(path, file_format, gold[name].schema)
-            if not lookup(rows, listed, _PASSENGER, "left_semi").isEmpty():
-                others = materialize(lookup(rows, listed, _PASSENGER, "left_anti"))
-                replace_table(others, path, file_format)
+            candidates, others = screen(rows, listed, _PASSENGER)
+            if not lookup(candidates, listed, _PASSENGER, "left_semi").isEmpty():
+                spared = lookup(candidates, listed, _PASSENGER, "left_anti")
+                replace_table(materialize(others.union(spared)), path, file_format)
 
 
 def _row_counts(lakehouse: Lakehouse, name: str) -> DataFrame:

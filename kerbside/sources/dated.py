@@ -190,10 +190,12 @@ class DatedTable:
         self._apply_staged(staging.location, layout)
         staging.discard(marker=_READY)
 
-    def rewrite(self, dates: Collection[dt.date], rows: DataFrame) -> None:
+    def rewrite(
+        self, dates: Collection[dt.date], rows: DataFrame, layout: Layout = gather_by_date
+    ) -> None:
         """Like ``replace_dates``, where some of the ``dates`` may be left without any row."""
         emptied = set(dates) - set(dates_in(rows, self.time_column))
-        self.replace_dates(rows)
+        self.replace_dates(rows, layout)
         folders, nothing = self._folders(), empty_frame(self.spark, self.schema)
         for date in emptied & folders.keys():
             replace_table(nothing, folders[date], self.file_format)
@@ -298,10 +300,12 @@ class DeltaDatedTable(DatedTable):
     def replace_dates(self, rows: DataFrame, layout: Layout = gather_by_date) -> None:
         self._write(layout(self.dated(rows)), "overwrite")
 
-    def rewrite(self, dates: Collection[dt.date], rows: DataFrame) -> None:
+    def rewrite(
+        self, dates: Collection[dt.date], rows: DataFrame, layout: Layout = as_they_come
+    ) -> None:
         chosen = (f"(year = {d.year} AND month = {d.month} AND day = {d.day})" for d in dates)
-        writer = self.dated(rows).write.option("replaceWhere", " OR ".join(chosen) or "false")
-        writer.save(self.path, DELTA, "overwrite")
+        writer = layout(self.dated(rows)).write
+        writer.save(self.path, DELTA, "overwrite", replaceWhere=" OR ".join(chosen) or "false")
 
     def _is_created(self) -> bool:
         return (self.location / "_delta_log").exists()

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.lakehouse import Lakehouse
 from kerbside.operators.dedup import distinct_by_time
 from kerbside.operators.screening import screen
 from kerbside.plans.maintenance import queries, repairs
 from kerbside.plans.maintenance.compaction import compact
-from kerbside.schemas import DATE_PARTS, EVENT_KEY, OUTBOX_SCHEMA
+from kerbside.plans.maintenance.erasure import erase_passengers
+from kerbside.schemas import BRONZE_SCHEMA, DATE_PARTS, EVENT_KEY, OUTBOX_SCHEMA
 from kerbside.sources.dated import silver_table
 from tests.comparing import assert_same_rows
 from tests.rows import data_files, event, frame, message, tuples, write_dataset
@@ -104,3 +106,17 @@ def test_corrections_on_every_date_shuffle_few_other_events(spark, silver):
     assert_same_rows(silver.read().drop(*DATE_PARTS), frame(spark, corrected + HISTORY[24:]))
     assert 0 < shuffled.rows < ROWS / 4
     assert len(data_files(silver.path)) <= 2 * len(DAYS)
+
+
+def test_an_erasure_on_every_date_shuffles_few_rows_of_other_passengers(spark, tmp_path):
+    # With a single ride, gold's count of distinct rides adds next to nothing to the shuffles.
+    lake, events = Lakehouse(spark, str(tmp_path)), [row | {"ride_id": "r"} for row in HISTORY]
+    messages = [message(n, row["event_time"], row) for n, row in enumerate(events)]
+    lake.bronze.append(frame(spark, messages, BRONZE_SCHEMA))
+    lake.silver.append(frame(spark, events))
+    with _shuffled(spark) as shuffled:
+        erase_passengers(lake, frame(spark, events[:24]))
+    blanked = [row | {"payload": None} for row in messages[:24]] + messages[24:]
+    assert_same_rows(lake.bronze.read().drop(*DATE_PARTS), frame(spark, blanked, BRONZE_SCHEMA))
+    assert_same_rows(lake.silver.read().drop(*DATE_PARTS), frame(spark, events[24:]))
+    assert 0 < shuffled.rows < ROWS / 2
