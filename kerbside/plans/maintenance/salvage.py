@@ -8,6 +8,7 @@ from kerbside.functions import wire
 from kerbside.functions.clock import MINUTE, slot_start
 from kerbside.operators.dedup import all_present, first_per_key
 from kerbside.operators.parsing import parse_payloads
+from kerbside.operators.screening import screen
 from kerbside.plans.layers.silver import keep_valid
 from kerbside.plans.maintenance.changes import INSERTED
 from kerbside.schemas import ARRIVAL_ORDER, ESSENTIAL_FIELDS, EVENT_FIELDS, EVENT_KEY, MESSAGE_KEY
@@ -61,13 +62,15 @@ def repair_quarantine(quarantine: DatedTable, silver: DatedTable) -> DataFrame:
 
 def _without_rounded_copies(events: DataFrame, silver: DatedTable) -> DataFrame:
     """A day-first time has lost its seconds, so it matches the same step anywhere in its minute."""
-    stored = silver.read_dates(dates_in(events.where("day_first"), "event_time")).select(
+    rounded = events.where("day_first")
+    stored = silver.read_dates(dates_in(rounded, "event_time")).select(
         "ride_id",
         "status",
         slot_start("event_time", MINUTE).alias("event_time"),
         F.lit(True).alias("day_first"),
     )
-    return events.join(stored.distinct(), stored.columns, "left_anti")
+    candidates, _ = screen(stored, rounded, stored.columns)
+    return events.join(candidates.distinct(), stored.columns, "left_anti")
 
 
 def _unwrapped(payload: Column) -> Column:

@@ -1,5 +1,6 @@
 """How many rows the jobs on stored tables shuffle, and how these are shared out between tasks."""
 
+import json
 import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from kerbside.lakehouse import Lakehouse
 from kerbside.operators.dedup import distinct_by_time
 from kerbside.operators.screening import screen
+from kerbside.plans.layers.silver import quarantine
 from kerbside.plans.maintenance import queries, repairs
 from kerbside.plans.maintenance.compaction import compact
 from kerbside.plans.maintenance.erasure import erase_passengers
+from kerbside.plans.maintenance.salvage import repair_quarantine
 from kerbside.schemas import BRONZE_SCHEMA, DATE_PARTS, EVENT_KEY, OUTBOX_SCHEMA
-from kerbside.sources.dated import silver_table
+from kerbside.sources.dated import quarantine_table, silver_table
 from tests.comparing import assert_same_rows
 from tests.rows import data_files, event, frame, message, tuples, write_dataset
 
@@ -120,3 +123,16 @@ def test_an_erasure_on_every_date_shuffles_few_rows_of_other_passengers(spark, t
     assert_same_rows(lake.bronze.read().drop(*DATE_PARTS), frame(spark, blanked, BRONZE_SCHEMA))
     assert_same_rows(lake.silver.read().drop(*DATE_PARTS), frame(spark, events[24:]))
     assert 0 < shuffled.rows < ROWS / 2
+
+
+def test_recovering_messages_of_every_date_shuffles_few_stored_events(spark, silver, tmp_path):
+    # Made-up payloads, whose times are day-first on purpose. Only the first is a stored event.
+    times = [f"{day[-2:]}/01/2026 10h{minute}" for day in DAYS for minute in ("00", "59")]
+    texts = [json.dumps({"ride_id": "r0", "status": "requested", "timestamp": t}) for t in times]
+    messages = [message(n, "2026-02-01", text) for n, text in enumerate(texts)]
+    rejected = quarantine_table(spark, str(tmp_path / "rejected"))
+    quarantine(frame(spark, messages, BRONZE_SCHEMA), rejected)
+    with _shuffled(spark) as shuffled:
+        outcomes = dict(tuples(repair_quarantine(rejected, silver), "msg_offset", "outcome"))
+    assert outcomes == dict.fromkeys(range(len(texts)), "inserted") | {0: "duplicate"}
+    assert 0 < shuffled.rows < ROWS / 4
