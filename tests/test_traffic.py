@@ -57,7 +57,9 @@ def _shuffled(spark):
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    found.rows = sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    # A long session forgets its skipped stages first. They wrote nothing.
+    known = filter(tracker.getStageInfo, stages)
+    found.rows = sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
 
 
 def _task_sizes(rows) -> list[int]:
