@@ -25,6 +25,8 @@ STATE_SETTINGS = {
 # every run is therefore saved as it stands.
 EXPIRING_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # The stores of earlier runs stay open for a while, and each would reserve megabytes of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
